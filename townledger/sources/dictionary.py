@@ -1,0 +1,55 @@
+"""The data dictionary: which columns each dataset's files have, and of what type."""
+
+from collections.abc import Iterable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+
+from townledger.errors import InputError
+
+# The dictionary's type codes: text, factor, integer and double.
+COLUMN_TYPES = {"c": StringType(), "f": StringType(), "i": LongType(), "d": DoubleType()}
+
+MAX_VARIABLES = 2_000
+
+
+class Variable(NamedTuple):
+    """One column of one dataset, under the upper-case names that the files use."""
+
+    budget_item: str
+    name: str
+    col_type: str
+
+    @property
+    def data_type(self) -> DataType:
+        """The Spark type; a column with an unknown type code is kept as text."""
+        return COLUMN_TYPES.get(self.col_type, StringType())
+
+
+class DataDictionary:
+    """The dictionary held in memory, so that it can shape schemas and expressions."""
+
+    def __init__(self, variables: Iterable[tuple[str, str, str]]):
+        self.variables = [Variable(*variable) for variable in variables]
+        if any(None in variable for variable in self.variables):
+            raise InputError("the data dictionary lacks a budget_item, variable or col_type")
+        self.budget_items = sorted({variable.budget_item for variable in self.variables})
+
+    @classmethod
+    def from_table(cls, variable_types: DataFrame) -> "DataDictionary":
+        """Load the dictionary after checking that it is as small as a dictionary should be."""
+        rows = variable_types.select("budget_item", "variable", "col_type").take(MAX_VARIABLES + 1)
+        if len(rows) > MAX_VARIABLES:
+            raise InputError(f"the data dictionary has more than {MAX_VARIABLES} rows")
+        return cls(rows)
+
+    def of(self, budget_item: str) -> list[Variable]:
+        """The variables of a dataset."""
+        return [variable for variable in self.variables if variable.budget_item == budget_item]
+
+    def schema(self, budget_item: str) -> StructType:
+        """A dataset's schema, to read its files with ``csv_files.read_csv``."""
+        if budget_item not in self.budget_items:
+            raise InputError(f"unknown dataset {budget_item!r}; choose from {self.budget_items}")
+        return StructType([StructField(each.name, each.data_type) for each in self.of(budget_item)])

@@ -1,9 +1,11 @@
 """Municipal budget analytics on Apache Spark.
 
 ``functions``  column expressions for money, periods, chart labels and CSV text
+``lookups``    the category lookup and the data dictionary
 ``sources``    reading the input tables and publishing results
 ``operators``  DataFrame-to-DataFrame transformations
-``models``     clustering, forecasts and scores learned from the ledgers
+``models``     peers, forecasts and scores learned from the ledgers
+``upkeep``     changing stored tables one batch at a time
 ``plans``      batch jobs: read a folder of tables, run operators, store or return the result
 ``streaming``  jobs that keep a result table current while rows arrive
 """

@@ -1,4 +1,7 @@
-"""Errors that point at the caller's data or settings rather than at a fault in the library."""
+"""Errors that point at the caller's data or settings, and the checks that raise them."""
+
+from collections.abc import Collection
+from datetime import MAXYEAR, MINYEAR
 
 
 class InputError(ValueError):
@@ -7,3 +10,24 @@ class InputError(ValueError):
 
 class CommitConflict(RuntimeError):
     """Another writer committed to the same output folder first."""
+
+
+def check_choice(what: str, value: str, choices: Collection[str]) -> None:
+    """Stop unless the value is one of the choices."""
+    if value not in choices:
+        raise InputError(f"unknown {what} {value!r}; choose from {list(choices)}")
+
+
+def check_years(base_year: int, selected_year: int) -> None:
+    """Stop unless these are two different calendar years."""
+    for year in (base_year, selected_year):
+        if not isinstance(year, int) or not MINYEAR <= year <= MAXYEAR:
+            raise InputError(f"{year!r} is not a year")
+    if base_year == selected_year:
+        raise InputError(f"the base year and the selected year are both {base_year}")
+
+
+def check_count(what: str, value: int, at_least: int = 1) -> None:
+    """Stop unless the value is a whole number that is large enough."""
+    if not isinstance(value, int) or value < at_least:
+        raise InputError(f"{what} must be a whole number of at least {at_least}, not {value!r}")

@@ -1,5 +1,8 @@
 """Column expressions. All of them are built-in Spark functions that run in the JVM."""
 
+import json
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +12,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column by name as well as by expression."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def constant(value: Sequence | Mapping, data_type: str) -> Column:
+    """Nested Python lists and dicts as one literal of a type such as ``array<string>``."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

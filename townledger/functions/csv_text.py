@@ -1,4 +1,4 @@
-"""Strict RFC 4180 splitting of single CSV lines.
+"""Strict RFC 4180 reading of CSV text that is held in a column.
 
 ``from_csv`` repairs stray quotes and pads short lines without saying so, and it needs one column
 order for all rows. Exports have to be rejected for exactly those faults and bring their own order.
@@ -19,10 +19,9 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def without_carriage_return(line: ColumnOrName) -> Column:
-    """A line without the carriage return that a CRLF ending leaves behind."""
-    line = as_column(line)
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def split_lines(body: ColumnOrName) -> Column:
+    """A file's lines without their LF or CRLF endings, empty ones included."""
+    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def header_line(body: ColumnOrName) -> Column:
@@ -31,14 +30,14 @@ def header_line(body: ColumnOrName) -> Column:
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """A line's fields with their quotes still on, or null if the line is badly quoted."""
+    """A line's values, each null if it is empty or ``NA``; null if the line is badly quoted."""
     line = as_column(line)
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted)
+    return F.transform(fields, _field_value)
 
 
-def field_value(field: Column) -> Column:
-    """What a field of ``split_fields`` holds: unquoted, and null if it is empty or ``NA``."""
+def _field_value(field: Column) -> Column:
     missing = [*NULL_TEXTS, *(f'"{text}"' for text in NULL_TEXTS)]
     unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin(missing), None).when(field.startswith('"'), unquoted).otherwise(field)

@@ -17,6 +17,8 @@ from townledger.functions import ColumnOrName, as_column
 CENTS_PER_UNIT = 100.0
 CENTS_PER_MILLION = 1e8
 
+_LOW_BITS = 20
+
 
 def cents(amount: ColumnOrName) -> Column:
     """An amount in currency units as whole cents."""
@@ -40,22 +42,23 @@ def strict_sum(value: ColumnOrName) -> Column:
 
 def sum_or_zero(value: ColumnOrName) -> Column:
     """Aggregate: the sum of the non-null values, 0 without any."""
-    return or_zero(F.sum(value))
-
+    return F.zeroifnull(F.sum(value))
 
-def grand_total(in_cents: ColumnOrName) -> Column:
-    """Aggregate: ``sum_or_zero`` in decimals, for totals that may outgrow 64 bits."""
-    return sum_or_zero(as_column(in_cents).cast("decimal(28, 0)"))
 
+def grand_total(in_cents: str) -> Column:
+    """Aggregate: ``sum_or_zero`` of a column as a decimal, for totals that may outgrow 64 bits.
 
-def or_zero(value: ColumnOrName) -> Column:
-    """The value, with null counted as 0."""
-    return F.coalesce(value, F.lit(0))
+    The high and the low bits are added apart as integers, which is far cheaper per row than
+    adding wide decimals.
+    """
+    high = f"CAST(sum(shiftright({in_cents}, {_LOW_BITS})) AS DECIMAL(20, 0))"
+    low = f"sum({in_cents} & {2**_LOW_BITS - 1})"
+    return F.zeroifnull(F.expr(f"{high} * {2**_LOW_BITS} + {low}"))
 
 
 def add_up(*values: ColumnOrName) -> Column:
     """The sum of a row's non-null values, 0 without any."""
-    return reduce(add, map(or_zero, values)) if values else F.lit(0).cast("long")
+    return reduce(add, map(F.zeroifnull, values))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

@@ -2,8 +2,6 @@
 
 from collections.abc import Iterable
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 from townledger.functions import ColumnOrName, as_column
 
 # How the raw files write a period: MM.YYYY and nothing else.
+PERIOD_FORMAT = "MM.yyyy"
 PERIOD_PATTERN = r"\A(0[1-9]|1[0-2])\.[0-9]{4}\z"
 
 
@@ -31,8 +30,13 @@ def in_year(year: int, period: ColumnOrName = "rep_period") -> Column:
     return F.make_date(F.lit(year), F.month(period), F.lit(1))
 
 
-def within_years(years: Iterable[int], period: ColumnOrName = "rep_period") -> Column:
-    """Whether a period lies in one of the years, as date ranges that reach the Parquet scan."""
-    period = as_column(period)
-    spans = [period.between(date(year, 1, 1), date(year, 12, 31)) for year in sorted(set(years))]
-    return reduce(or_, spans, F.lit(False))
+def within_years(years: Iterable[int]) -> Column:
+    """Whether ``rep_period`` lies in one of the years, as date ranges that reach the scan."""
+    spans = (f"rep_period BETWEEN DATE '{y:04d}-01-01' AND DATE '{y:04d}-12-31'" for y in years)
+    return F.expr(" OR ".join(sorted(set(spans))) or "false")
+
+
+def within_periods(periods: Iterable[date | str]) -> Column:
+    """Whether ``rep_period`` is one of these dates or ISO texts, in a form that reaches the scan."""
+    dates = ", ".join(sorted({f"DATE '{period}'" for period in periods}))
+    return F.expr(f"rep_period IN ({dates})" if dates else "false")

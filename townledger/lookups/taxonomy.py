@@ -8,74 +8,67 @@ from pyspark.sql import functions as F
 
 from townledger.categories import CATEGS
 from townledger.errors import InputError
-
-MAX_INTERVALS = 2_000
+from townledger.functions import ColumnOrName, as_column, constant
+from townledger.lookups import lookup_rows
 
 
 class Interval(NamedTuple):
     """A row of a lookup. It covers ``first_code`` to ``break_end``; ``break_start`` is a remark."""
 
     categ: str
-    category: str
+    name_type: str
     break_start: int | None
     break_end: int
     first_code: int
 
 
 class Taxonomy:
-    """A category lookup, compiled into expressions over a ledger's ``categ`` and ``code``.
+    """A category lookup, as expressions over a ledger's ``categ`` and ``code``.
 
     A positive code belongs to the row with its categ's smallest ``break_end`` at or above it.
-    The lookup is small and fixed, so it becomes a binary search inside the scan's generated code:
-    classifying needs neither a range join nor a shuffle, and can never multiply a row.
+    The lookup is small and fixed, so it becomes a nested ``IF`` that halves the candidates at each
+    step: classifying needs neither a range join nor a shuffle, and can never multiply a row.
     """
 
     def __init__(self, rows: Iterable[Sequence], name: str = "the category lookup"):
         """Take rows of (categ, name_type, break_start, break_end), in any order."""
-        rows = list(rows)
-        if any(None in (categ, category, end) for categ, category, _, end in rows):
-            raise InputError(f"{name} has a row without categ, name_type or break_end")
         self.intervals: list[Interval] = []
         ends: dict[str, int] = {}
-        for categ, category, start, end in sorted(rows, key=_display_order):
+        for categ, label, start, end in sorted(rows, key=_display_order):
             if ends.get(categ) == end:
                 raise InputError(f"{name} has break_end {end} twice in categ {categ}")
             first_code = max(ends.get(categ, 0) + 1, 1)
-            self.intervals.append(Interval(categ, category, start, end, first_code))
+            self.intervals.append(Interval(categ, label, start, end, first_code))
             ends[categ] = end
-        pairs = dict.fromkeys((each.categ, each.category) for each in self.intervals)
+        pairs = dict.fromkeys((each.categ, each.name_type) for each in self.intervals)
         self.positions = {pair: position for position, pair in enumerate(pairs, start=1)}
 
     @classmethod
     def from_table(cls, lookup: DataFrame, name: str = "the category lookup") -> "Taxonomy":
-        """Load a lookup after checking that it is as small as a classification should be."""
-        columns = ("categ", "name_type", "break_start", "break_end")
-        rows = lookup.select(*columns).take(MAX_INTERVALS + 1)
-        if len(rows) > MAX_INTERVALS:
-            raise InputError(f"{name} has more than {MAX_INTERVALS} rows")
-        return cls(rows, name)
+        """Load and validate a lookup."""
+        lookup = lookup.select("categ", "name_type", "break_start", "break_end")
+        return cls(lookup_rows(lookup, name, filled=("categ", "name_type", "break_end")), name)
 
     def position(self) -> Column:
         """The number of a row's category in display order, from 1; null if it is unclassified."""
-        return self._search([self.positions[each.categ, each.category] for each in self.intervals])
+        return self._search([self.positions[each.categ, each.name_type] for each in self.intervals])
 
     def interval_index(self) -> Column:
         """The index in ``intervals`` of the one that covers a row's code; null if none does."""
         return self._search(range(len(self.intervals)))
 
-    def label(self, position: Column | None = None) -> Column:
-        """The category that a position stands for, by default that in ``category_pos``."""
-        labels = F.lit([category for _, category in self.positions]).cast("array<string>")
-        return F.get(labels, (F.col("category_pos") if position is None else position) - 1)
+    def label(self, position: ColumnOrName = "category_pos") -> Column:
+        """The category that a position stands for."""
+        labels = constant([label for _, label in self.positions], "array<string>")
+        return F.try_element_at(labels, position)
 
-    def positions_of(self, categories: Collection[str]) -> list[int]:
+    def positions_of(self, labels: Collection[str]) -> list[int]:
         """The positions of the categories with these labels."""
-        return [position for (_, label), position in self.positions.items() if label in categories]
+        return [position for (_, label), position in self.positions.items() if label in labels]
 
-    def is_any_of(self, categories: Collection[str], position: Column | None = None) -> Column:
+    def is_any_of(self, labels: Collection[str], position: ColumnOrName = "category_pos") -> Column:
         """Whether a position is one of these categories; false, not null, if it is unclassified."""
-        position = F.col("category_pos") if position is None else position
-        return F.coalesce(position.isin(self.positions_of(categories)), F.lit(False))
+        return F.coalesce(as_column(position).isin(self.positions_of(labels)), F.lit(False))
 
     def last_code(self, categ: str) -> int:
         """The largest code of a categ that the lookup covers, 0 if it covers none."""
@@ -89,7 +82,7 @@ class Taxonomy:
                 for interval, result in zip(self.intervals, results)
                 if interval.categ == categ
             ]
-            covered = f"categ = '{categ}' AND code BETWEEN 1 AND {self.last_code(categ)}"
+            covered = f"categ = '{categ}' AND code >= 1 AND code <= {self.last_code(categ)}"
             cases.append(f"WHEN {covered} THEN {_bisect(steps) if steps else 'NULL'}")
         return F.expr(f"CAST(CASE {' '.join(cases)} END AS INT)")
 

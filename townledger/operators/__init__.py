@@ -1,7 +1,8 @@
 """DataFrame-to-DataFrame transformations.
 
 A *ledger* is incomes and expenses stacked, as ``Inputs.ledger`` reads them: ``categ``, ``city``,
-``rep_period``, ``fund_typ``, ``code`` and ``fakt_amt``. Amounts in it are year to date.
+``rep_period``, ``fund_typ``, ``code`` and ``fakt_amt``. Amounts in it are year to date. A *report*
+is a city and a month with at least one row of the total fund.
 
 Ledger rows are always reduced by an aggregate with a map-side step before any window sees them,
 so a window over one city holds months, categories or codes, however many rows that city sent.

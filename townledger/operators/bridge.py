@@ -4,30 +4,22 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.categories import CAPITAL_CATEGORIES, CATEGORY_COLUMNS, CURRENT_CATEGORIES, EXPENSE
-from townledger.errors import InputError
+from townledger.errors import check_years
+from townledger.functions import constant
 from townledger.functions.labels import whole_number, year_to_date
-from townledger.functions.money import add_up, grand_total, millions, sum_or_zero
-from townledger.functions.periods import within_years
-from townledger.operators.taxonomy import Taxonomy
-from townledger.operators.totals import category_totals, classified_lines
+from townledger.functions.money import grand_total, millions, sum_or_zero
+from townledger.functions.periods import within_periods, within_years
+from townledger.lookups.taxonomy import Taxonomy
+from townledger.operators.ordering import first_rows
+from townledger.operators.totals import CATEGORY, category_totals, classified_lines, named_cities
 
 BARS = ("base", *CURRENT_CATEGORIES, "current")
-BRIDGE = ("base_year", "selected_year", "city")
-BAR_COLUMNS = (
-    "city",
-    "report_month",
-    "pos",
-    "bar",
-    "value",
-    "accu",
-    "prior",
-    "next_bar",
-    "direction",
-)
+YEARS = ("base_year", "selected_year")
+BRIDGE = (*YEARS, "city", "report_month")
 
 _CHANGES = [CATEGORY_COLUMNS[category] for category in CURRENT_CATEGORIES]
 
@@ -45,19 +37,6 @@ class Comparison(NamedTuple):
         years = (self.base_year, self.selected_year) if self.report_month else ()
         return [date(year, self.report_month, 1) for year in years]
 
-    def is_base(self) -> Column:
-        """Whether a row of the two periods belongs to the base year."""
-        return F.year("rep_period") == self.base_year
-
-
-def check_years(base_year: int, selected_year: int) -> None:
-    """Stop unless these are two different calendar years."""
-    for year in (base_year, selected_year):
-        if not isinstance(year, int) or not date.min.year <= year <= date.max.year:
-            raise InputError(f"{year!r} is not a year")
-    if base_year == selected_year:
-        raise InputError(f"the base year and the selected year are both {base_year}")
-
 
 def latest_comparisons(rows: DataFrame, year_pairs: Sequence[tuple[int, int]]) -> list[Comparison]:
     """Set each (base, selected) pair at the selected year's latest month among all the rows.
@@ -66,15 +45,14 @@ def latest_comparisons(rows: DataFrame, year_pairs: Sequence[tuple[int, int]]) -
     """
     for pair in year_pairs:
         check_years(*pair)
-    selected = rows.where(within_years(year for _, year in year_pairs))
-    latest = dict(selected.groupBy(F.year("rep_period")).agg(F.month(F.max("rep_period"))).collect())
+    years = rows.where(within_years(year for _, year in year_pairs)).groupBy(F.year("rep_period"))
+    latest = dict(years.agg(F.expr("month(max(rep_period))")).collect())
     return [Comparison(base, year, latest.get(year)) for base, year in year_pairs]
 
 
 def compared_rows(rows: DataFrame, comparisons: Iterable[Comparison]) -> DataFrame:
     """The rows of the periods that the comparisons look at."""
-    periods = {period for comparison in comparisons for period in comparison.periods}
-    return rows.where(F.col("rep_period").isin(sorted(periods)))
+    return rows.where(within_periods(period for each in comparisons for period in each.periods))
 
 
 def surplus_changes(reports: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
@@ -83,24 +61,22 @@ def surplus_changes(reports: DataFrame, comparisons: Sequence[Comparison]) -> Da
     ``base_surplus`` is null without a base report. Each current category's column holds its
     change, a missing or null total counting as 0. All are in cents.
     """
-    choices = F.array(
-        *(
-            F.struct(*(F.lit(value).cast("int").alias(name) for name, value in each._asdict().items()))
-            for each in comparisons
-        )
+    choices = constant(
+        [comparison._asdict() for comparison in comparisons],
+        "array<struct<base_year: int, selected_year: int, report_month: int>>",
     )
     return (
         compared_rows(reports, comparisons)
-        .select("*", F.inline(choices))
-        .where("month(rep_period) = report_month AND year(rep_period) IN (base_year, selected_year)")
-        .withColumn("is_base", F.expr("year(rep_period) = base_year"))
-        .groupBy(*BRIDGE, "report_month")
+        .select("*", F.year("rep_period").alias("report_year"), F.inline(choices))
+        .where("month(rep_period) = report_month AND report_year IN (base_year, selected_year)")
+        .selectExpr("*", "report_year = base_year AS is_base")
+        .groupBy(*BRIDGE)
         .agg(
             F.expr("max(IF(is_base, current_surplus, NULL)) AS base_surplus"),
             F.expr("max(IF(is_base, NULL, current_surplus)) AS current_surplus"),
             *(F.expr(f"sum(IF(is_base, -1, 1) * coalesce({c}, 0)) AS {c}") for c in _CHANGES),
         )
-        .where(F.col("current_surplus").isNotNull())
+        .where("current_surplus IS NOT NULL")
     )
 
 
@@ -111,56 +87,51 @@ def waterfall(changes: DataFrame) -> DataFrame:
     as a step before it. Without a base report only that last bar has a value.
     """
     steps = [f"IF(base_surplus IS NULL, NULL, {column})" for column in _CHANGES]
-    values = ["base_surplus", *steps, "current_surplus"]
     reached = [" + ".join(["base_surplus", *_CHANGES[:n]]) for n in range(len(_CHANGES) + 1)]
-    is_last, is_total = F.col("pos") == len(BARS), F.col("pos").isin(1, len(BARS))
-    names = F.lit(list(BARS))
+    prior = f"coalesce(IF(pos < {len(BARS)}, get(reached, index - 1), NULL), 0)"
+    direction = f"IF(pos IN (1, {len(BARS)}), 'Total', IF(cents >= 0, 'Increase', 'Decrease'))"
+    names = constant(BARS, "array<string>")
     return (
         changes.selectExpr(
             *BRIDGE,
-            "report_month",
             f"array({', '.join(reached)}, current_surplus) AS reached",
-            f"posexplode(array({', '.join(values)})) AS (index, cents)",
+            f"posexplode(array(base_surplus, {', '.join(steps)}, current_surplus)) (index, cents)",
         )
-        .withColumn("pos", F.col("index") + 1)
+        .selectExpr("*", "index + 1 AS pos")
         .select(
             *BRIDGE,
-            "report_month",
             "pos",
             F.get(names, "index").alias("bar"),
             millions("cents").alias("value"),
             millions(F.get("reached", "index")).alias("accu"),
-            millions(add_up(F.when(~is_last, F.get("reached", F.col("index") - 1)))).alias("prior"),
+            millions(F.expr(prior)).alias("prior"),
             F.get(names, "pos").alias("next_bar"),
-            F.when(is_total, "Total")
-            .when(F.col("cents") >= 0, "Increase")
-            .otherwise("Decrease")
-            .alias("direction"),
+            F.expr(direction).alias("direction"),
         )
     )
 
 
 def bar_labels(bars: DataFrame) -> DataFrame:
     """Add each bar's axis ``label``, its ``tooltip`` and the side on which its figure stands."""
-    bar, value = F.col("bar"), F.col("value")
-    year = F.when(bar == BARS[0], F.col("base_year")).when(bar == BARS[-1], F.col("selected_year"))
-    label = F.coalesce(F.concat(F.lit("Current surplus \n"), year_to_date("report_month", year)), bar)
+    year = F.expr("CASE bar WHEN 'base' THEN base_year WHEN 'current' THEN selected_year END")
+    total_label = F.concat(F.lit("Current surplus \n"), year_to_date("report_month", year))
+    label = F.coalesce(total_label, "bar")
     tooltip = F.concat(
         label,
         F.lit("\nProfit: "),
-        whole_number(value),
+        whole_number("value"),
         F.lit("\nRunning Total: "),
         whole_number("accu"),
     )
-    side = F.when(value >= 0, "above").when(value < 0, "below")
+    side = F.expr("CASE WHEN value >= 0 THEN 'above' WHEN value < 0 THEN 'below' END")
     return bars.withColumns({"label": label, "tooltip": tooltip, "label_side": side})
 
 
 def reconcile(changes: DataFrame) -> DataFrame:
     """For cities with both reports, how much of the change in surplus the bars explain."""
     explained = F.expr(" + ".join(_CHANGES))
-    residual = F.col("current_surplus") - F.col("base_surplus") - explained
-    return changes.where(F.col("base_surplus").isNotNull()).select(
+    residual = F.expr("current_surplus - base_surplus") - explained
+    return changes.where("base_surplus IS NOT NULL").select(
         "city",
         millions("base_surplus").alias("base_surplus"),
         millions("current_surplus").alias("current_surplus"),
@@ -172,31 +143,26 @@ def reconcile(changes: DataFrame) -> DataFrame:
 
 def national_bridge(ledger: DataFrame, taxonomy: Taxonomy, comparison: Comparison) -> DataFrame:
     """One bridge for all cities: category changes of those in both years, and who came or went."""
-    city = Window.partitionBy("city")
-    is_base, is_capital = F.col("is_base"), F.col("is_capital")
     groups = (
         category_totals(compared_rows(ledger, [comparison]), taxonomy)
-        .withColumns(
-            {"is_base": comparison.is_base(), "is_capital": taxonomy.is_any_of(CAPITAL_CATEGORIES)}
-        )
-        .withColumn("stayed", F.bool_or(is_base).over(city) & F.bool_or(~is_base).over(city))
+        .withColumn("is_base", F.year("rep_period") == comparison.base_year)
+        .withColumn("is_capital", taxonomy.is_any_of(CAPITAL_CATEGORIES))
+        .transform(_with_stayed, "rep_period", "rep_period")
         .groupBy("stayed", "is_base", "is_capital", "category")
-        .agg(grand_total(F.when(~is_capital, F.col("cents"))).alias("cents"))
+        .agg(F.when(~F.col("is_capital"), grand_total("cents")).alias("cents"))
     )
-    stayed, amount = F.col("stayed"), F.col("cents")
-    shares = {
-        "base": F.when(is_base, amount),
-        "left": F.when(is_base & ~stayed, -amount),
-        "category": F.when(is_base, -amount).otherwise(amount),
-        "entered": F.when(~is_base & ~stayed, amount),
-        "current": F.when(~is_base, amount),
+    contributions = {
+        "base": "IF(is_base, cents, 0)",
+        "left": "IF(is_base AND NOT stayed, -cents, 0)",
+        "category": "IF(is_base, -cents, cents)",
+        "entered": "IF(is_base OR stayed, 0, cents)",
+        "current": "IF(is_base, 0, cents)",
     }
-    parts = [F.struct(F.lit(kind).alias("kind"), part.alias("part")) for kind, part in shares.items()]
-    by_category = F.col("kind") == "category"
+    by_kind = ", ".join(f"'{kind}', {part}" for kind, part in contributions.items())
     return (
-        groups.select("*", F.inline(F.array(*parts)))
-        .where(~by_category | (stayed & ~is_capital))
-        .groupBy("kind", F.when(by_category, F.col("category")).alias("category"))
+        groups.selectExpr("*", f"explode(map({by_kind})) AS (kind, part)")
+        .where("kind != 'category' OR (stayed AND NOT is_capital)")
+        .groupBy("kind", F.expr("IF(kind = 'category', category, NULL) AS category"))
         .agg(millions(sum_or_zero("part")).alias("value"))
     )
 
@@ -210,10 +176,10 @@ def detailed_bridge(
     """
     lines = classified_lines(compared_rows(ledger, [comparison]), detailed)
     lines = lines.withColumn("is_capital", coarse.is_any_of(CAPITAL_CATEGORIES, coarse.position()))
-    totals = _in_both_years(lines, comparison, "categ", "category_pos", "is_capital")
+    totals = _in_both_years(lines, comparison, *CATEGORY, "is_capital").where("NOT is_capital")
     city = Window.partitionBy("city")
     bars = city.orderBy(F.col("categ") == EXPENSE, F.asc_nulls_last("category_pos"))
-    return totals.where(~F.col("is_capital")).select(
+    return totals.select(
         "city",
         "categ",
         detailed.label().alias("category"),
@@ -230,36 +196,40 @@ def largest_code_changes(
 ) -> DataFrame:
     """The ``count`` line codes that moved each city's current surplus most, in either direction."""
     lines = classified_lines(compared_rows(ledger, [comparison]), taxonomy)
-    largest = Window.partitionBy("city").orderBy(F.abs("change").desc(), "categ", "code")
-    return (
-        _in_both_years(lines, comparison, "categ", "code", "category_pos")
-        .where(F.col("code").isNotNull() & ~taxonomy.is_any_of(CAPITAL_CATEGORIES))
-        .where(F.col("change") != 0)
-        .select(
-            "city",
-            F.row_number().over(largest).alias("rank_pos"),
-            "categ",
-            "code",
-            taxonomy.label().alias("category"),
-            millions("change").alias("value_change"),
-        )
-        .where(F.col("rank_pos") <= count)
+    changes = (
+        _in_both_years(lines, comparison, *CATEGORY, "code")
+        .where("code IS NOT NULL AND change != 0")
+        .where(~taxonomy.is_any_of(CAPITAL_CATEGORIES))
+    )
+    return first_rows(changes, ["city"], [F.abs("change").desc(), "categ", "code"], count).select(
+        "city",
+        "rank_pos",
+        "categ",
+        "code",
+        taxonomy.label().alias("category"),
+        millions("change").alias("value_change"),
     )
 
 
 def _in_both_years(lines: DataFrame, comparison: Comparison, *keys: str) -> DataFrame:
-    """``base``, ``current`` and ``change`` by keys, for named cities that reported in both years."""
-    is_base, city = comparison.is_base(), Window.partitionBy("city")
+    """``base``, ``current`` and ``change`` by keys, for named cities with reports in both years."""
+    is_base = f"year(rep_period) = {comparison.base_year:d}"
     return (
-        lines.where(F.col("city").isNotNull())
+        named_cities(lines)
         .groupBy("city", *keys)
         .agg(
-            sum_or_zero(F.when(is_base, F.col("cents"))).alias("base"),
-            sum_or_zero(F.when(~is_base, F.col("cents"))).alias("current"),
-            F.min("rep_period").alias("earliest"),
-            F.max("rep_period").alias("latest"),
+            sum_or_zero(F.expr(f"IF({is_base}, cents, 0)")).alias("base"),
+            sum_or_zero(F.expr(f"IF({is_base}, 0, cents)")).alias("current"),
+            F.expr("min(rep_period) AS earliest"),
+            F.expr("max(rep_period) AS latest"),
         )
-        .withColumn("in_both", F.min("earliest").over(city) < F.max("latest").over(city))
-        .where("in_both")
-        .withColumn("change", F.col("current") - F.col("base"))
+        .transform(_with_stayed, "earliest", "latest")
+        .where("stayed")
+        .selectExpr("*", "current - base AS change")
     )
+
+
+def _with_stayed(totals: DataFrame, earliest: str, latest: str) -> DataFrame:
+    """Add whether a city's totals span both of the compared periods."""
+    city = Window.partitionBy("city")
+    return totals.withColumn("stayed", F.min(earliest).over(city) < F.max(latest).over(city))

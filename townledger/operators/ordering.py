@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from townledger.functions import ColumnOrName
+from townledger.operators.joins import join_on
 from townledger.workspace import checkpoint
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few Python rows as a relation that Spark can size and broadcast without a Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
@@ -27,7 +28,25 @@ def first_rows(
     Spark applies such a limit in every map task before it shuffles, so a hot key stays cheap.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank_pos", rank).where(F.col("rank_pos") <= count)
+    return rows.withColumn("rank_pos", rank).where(f"rank_pos <= {count:d}")
+
+
+def latest_of_year(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of each key's latest month in every year, with that ``report_year``."""
+    months = Window.partitionBy(key, "report_year").orderBy(F.desc("rep_period"))
+    return (
+        rows.withColumn("report_year", F.year("rep_period"))
+        .withColumn("_recency", F.rank().over(months))
+        .where("_recency = 1")
+        .drop("_recency")
+    )
+
+
+def preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The first rows in ascending order of some columns, nulls last, numbered in ``row_pos``."""
+    # A top-k leaves its rows sorted in one partition, where the row ids simply count up from 0.
+    position = F.expr("CAST(monotonically_increasing_id() + 1 AS INT) AS row_pos")
+    return rows.orderBy(*map(F.asc_nulls_last, order)).limit(count).select(position, "*")
 
 
 def with_position(
@@ -41,14 +60,14 @@ def with_position(
     cannot draw other boundaries. ``order`` must leave no ties for the result to be repeatable.
     """
     ordered = checkpoint(
-        rows.orderBy(*within, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+        rows.orderBy(*within, *order).selectExpr(
+            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
         )
     )
     keys = [*within, "_slice"]
-    runs = ordered.groupBy(*keys).agg(F.min("_row").alias("_shift"), F.count("*").alias("group_size"))
+    runs = ordered.groupBy(*keys).agg(F.expr("min(_row) AS _shift"), F.expr("count(*) AS _size"))
     sizes, shifts = Counter(), []
-    for *group, slice_id, first_row, length in sorted(runs.collect(), key=lambda run: run["_shift"]):
+    for *group, slice_id, first_row, length in sorted(runs.collect(), key=lambda r: r["_shift"]):
         group = tuple(group)
         shifts.append((group, slice_id, sizes[group] + 1 - first_row))
         sizes[group] += length
@@ -57,47 +76,39 @@ def with_position(
         [(*group, slice_id, shift, sizes[group]) for group, slice_id, shift in shifts],
         runs.schema,
     )
-    same_run = [ordered[key].eqNullSafe(offsets[key]) for key in keys]
-    return ordered.join(F.broadcast(offsets), same_run).select(
-        *(ordered[column] for column in rows.columns),
-        (F.col("_row") + F.col("_shift")).alias("position"),
-        "group_size",
+    return join_on(ordered, F.broadcast(offsets), keys).selectExpr(
+        *rows.columns, "_row + _shift AS position", "_size AS group_size"
     )
 
 
 def exact_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, tie_break: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], value: str, identity: Sequence[str]
 ) -> DataFrame:
     """The exact ``median`` and the ``group_size`` of a few large groups of non-null values.
 
-    ``tie_break`` columns let the sort split a run of equal values over several tasks.
+    The ``identity`` columns tell rows apart, so that the sort can split a run of equal values.
     """
-    numbered = with_position(rows.select(*keys, value, *tie_break), [value, *tie_break], keys)
-    in_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1
-    return numbered.where(in_middle).groupBy(*keys, "group_size").agg(F.avg(value).alias("median"))
+    values = rows.select(*keys, value, F.hash(*identity).alias("_salt"))
+    return (
+        with_position(values, [value, "_salt"], within=keys)
+        .where("abs(2 * position - group_size - 1) <= 1")
+        .groupBy(*keys, "group_size")
+        .agg(F.avg(value).alias("median"))
+    )
 
 
 def binned_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], step: float
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Quantiles to the nearest ``step``, for values of bounded range such as logarithms.
+    """Quantiles of whole numbers from a bounded range, such as logarithms in thousandths.
 
     They come from a histogram, so unlike a sketch they are the same on every run and cluster.
     """
-    histogram = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, (F.rint(F.col(value) / step) * step).alias("bin"))
-        .count()
-    )
     group = Window.partitionBy(*keys)
-    reached = F.sum("count").over(group.orderBy("bin")) / F.sum("count").over(group)
-    return (
-        histogram.withColumn("reached", reached)
-        .groupBy(*keys)
-        .agg(
-            *(
-                F.min(F.when(F.col("reached") >= fraction, F.col("bin"))).alias(name)
-                for name, fraction in fractions.items()
-            )
-        )
-    )
+    reached = F.sum("count").over(group.orderBy(value)) / F.sum("count").over(group)
+    quantiles = [
+        F.expr(f"min({value}) FILTER (WHERE reached >= {fraction}) AS {name}")
+        for name, fraction in fractions.items()
+    ]
+    histogram = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).count()
+    return histogram.withColumn("reached", reached).groupBy(*keys).agg(*quantiles)

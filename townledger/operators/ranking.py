@@ -6,55 +6,33 @@ and month but does not always, so a month's *figure* is the largest non-null val
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.categories import RANKING_INDICATORS
-from townledger.errors import InputError
+from townledger.errors import check_choice, check_years
+from townledger.functions import constant
 from townledger.functions.labels import signed_percent, year_to_date
 from townledger.functions.money import relative_change
 from townledger.functions.periods import within_years
-from townledger.operators.bridge import check_years
 from townledger.operators.ordering import with_position
 
 RANKING = ("indicator", "selected_year")
-RANKING_COLUMNS = (
-    "city",
-    "report_month",
-    "base_value",
-    "current_value",
-    "pct_change",
-    "growth",
-    "rank_pos",
-)
-
-
-def check_indicator(indicator: str) -> None:
-    """Stop unless cities can be ranked by this column."""
-    if indicator not in RANKING_INDICATORS:
-        raise InputError(f"unknown indicator {indicator!r}; choose from {list(RANKING_INDICATORS)}")
 
 
 def year_pivot(rows: DataFrame, indicators: Sequence[str], years: Sequence[int]) -> DataFrame:
     """Per city, calendar month and indicator, each year's figure in a column like ``y2021``."""
+    by_indicator = []
     for indicator in indicators:
-        check_indicator(indicator)
-    figures = [
-        F.expr(f"max(IF(year(rep_period) = {year:d}, {indicator}, NULL)) AS {indicator}_{year}")
-        for indicator in indicators
-        for year in years
-    ]
-    by_indicator = ", ".join(
-        f"struct('{indicator}' AS indicator, "
-        + ", ".join(f"{indicator}_{year} AS y{year}" for year in years)
-        + ")"
-        for indicator in indicators
-    )
+        check_choice("indicator", indicator, RANKING_INDICATORS)
+        figures = (f"max({indicator}) FILTER (WHERE report_year = {y:d}) AS y{y}" for y in years)
+        by_indicator.append(f"struct('{indicator}' AS indicator, {', '.join(figures)})")
     return (
         rows.where(within_years(years))
-        .groupBy("city", F.month("rep_period").alias("report_month"))
-        .agg(*figures)
-        .selectExpr("city", "report_month", f"inline(array({by_indicator}))")
+        .selectExpr("*", "year(rep_period) AS report_year", "month(rep_period) AS report_month")
+        .groupBy("city", "report_month")
+        .agg(F.expr(f"array({', '.join(by_indicator)}) AS figures"))
+        .selectExpr("city", "report_month", "inline(figures)")
     )
 
 
@@ -74,7 +52,7 @@ def monthly_changes(
             f"y{base_year} AS base_value",
             f"inline(array({by_year}))",
         )
-        .where(F.col("current_value").isNotNull())
+        .where("current_value IS NOT NULL")
         .withColumn("pct_change", relative_change("base_value", "current_value"))
     )
 
@@ -83,15 +61,12 @@ def latest_changes(
     rows: DataFrame, indicators: Sequence[str], base_year: int, years: Sequence[int]
 ) -> DataFrame:
     """Each city's change at its own latest month with a figure, and whether that is ``growth``."""
-    values = ("base_value", "current_value", "pct_change")
+    values = ("report_month", "base_value", "current_value", "pct_change")
     return (
         monthly_changes(rows, indicators, base_year, years)
         .groupBy(*RANKING, "city")
-        .agg(
-            F.max("report_month").alias("report_month"),
-            *(F.max_by(value, "report_month").alias(value) for value in values),
-        )
-        .withColumn("growth", F.coalesce(F.col("pct_change") > 0, F.lit(False)))
+        .agg(*(F.expr(f"max_by({value}, report_month) AS {value}") for value in values))
+        .selectExpr("*", "coalesce(pct_change > 0, false) AS growth")
     )
 
 
@@ -104,41 +79,55 @@ def rank_cities(changes: DataFrame) -> DataFrame:
 
 def with_rank_change(ranking: DataFrame) -> DataFrame:
     """Add ``rank_change``: how many places a city moved since the year before, if it was ranked."""
-    year_before = Window.partitionBy("indicator", "city").orderBy("selected_year").rangeBetween(-1, -1)
-    return ranking.withColumn("rank_change", F.col("rank_pos") - F.max("rank_pos").over(year_before))
+    years = Window.partitionBy("indicator", "city").orderBy("selected_year")
+    rank_before = F.max("rank_pos").over(years.rangeBetween(-1, -1))
+    return ranking.withColumn("rank_change", F.col("rank_pos") - rank_before)
 
 
 def growth_split(changes: DataFrame, base_year: int) -> DataFrame:
     """Count the growing and the other cities of each ranking, and add the chart's caption."""
     groups = changes.groupBy(*RANKING, "growth").agg(
-        F.count("*").alias("city_count"),
-        F.min("pct_change").alias("min_change"),
-        F.max("pct_change").alias("max_change"),
-        F.max("report_month").alias("latest_month"),
+        F.expr("count(*) AS city_count"),
+        F.expr("min(pct_change) AS min_change"),
+        F.expr("max(pct_change) AS max_change"),
+        F.expr("max(report_month) AS latest_month"),
     )
-    month = F.max("latest_month").over(Window.partitionBy(*RANKING))
     caption = F.format_string(
         f"Change in %s, %s vs {base_year} YoY",
-        _display_name("indicator"),
-        year_to_date(month, "selected_year"),
+        constant(RANKING_INDICATORS, "map<string, string>")[F.col("indicator")],
+        year_to_date(F.max("latest_month").over(Window.partitionBy(*RANKING)), "selected_year"),
     )
     return groups.withColumn("caption", caption).drop("latest_month")
 
 
 def percent_labels(changes: DataFrame) -> DataFrame:
     """Add the ``label`` beside each city's bar and the end at which that text is anchored."""
-    anchor = F.when(F.col("growth"), "start").otherwise("end")
+    anchor = F.expr("IF(growth, 'start', 'end')")
     return changes.withColumns({"label": signed_percent("pct_change"), "text_anchor": anchor})
 
 
-def preview(rows: DataFrame, count: int) -> DataFrame:
-    """The first rows when ordered by all columns, nulls last, numbered in ``row_pos``."""
-    order = [F.asc_nulls_last(column) for column in rows.columns]
-    # A top-k leaves its rows sorted in one partition, where the row ids simply count up from 0.
-    position = (F.monotonically_increasing_id() + 1).cast("int")
-    return rows.orderBy(*order).limit(count).select(position.alias("row_pos"), "*")
-
+def newest_changes(rows: DataFrame, indicator: str, base_year: int) -> DataFrame:
+    """Each city's latest figure after the base year, against the same month of the base year.
 
-def _display_name(indicator: str) -> Column:
-    names = F.create_map(*(F.lit(text) for pair in RANKING_INDICATORS.items() for text in pair))
-    return names[F.col(indicator)]
+    The rows may be a stream in any order: a city's state is that figure and twelve base figures.
+    """
+    check_choice("indicator", indicator, RANKING_INDICATORS)
+    newest = f"max(IF(year(rep_period) > {base_year:d}, struct(rep_period, current_value), NULL))"
+    base_figures = ", ".join(
+        f"max(IF(rep_period = make_date({base_year:d}, {month}, 1), current_value, NULL))"
+        for month in range(1, 13)
+    )
+    return (
+        rows.selectExpr("city", "rep_period", f"{indicator} AS current_value")
+        .where(f"current_value IS NOT NULL AND rep_period >= make_date({base_year:d}, 1, 1)")
+        .groupBy("city")
+        .agg(F.expr(f"{newest} AS newest"), F.expr(f"array({base_figures}) AS base_figures"))
+        .where("newest IS NOT NULL")
+        .selectExpr(
+            "city",
+            "newest.rep_period",
+            "element_at(base_figures, month(newest.rep_period)) AS base_value",
+            "newest.current_value",
+        )
+        .withColumn("pct_change", relative_change("base_value", "current_value"))
+    )

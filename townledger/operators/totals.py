@@ -1,9 +1,9 @@
 """Category totals per city and month: the long table, the wide mart and what derives from it."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.categories import (
@@ -17,12 +17,13 @@ from townledger.categories import (
     REVENUE_CATEGORIES,
     TOTAL_FUND,
 )
-from townledger.errors import InputError
+from townledger.errors import InputError, check_choice
 from townledger.functions.money import CENTS_PER_MILLION, add_up, cents, millions, strict_sum
 from townledger.functions.periods import in_year
-from townledger.operators.taxonomy import Taxonomy
+from townledger.lookups.taxonomy import Taxonomy
 
 REPORT = ("city", "rep_period")
+CATEGORY = ("categ", "category_pos")
 MART_COLUMNS = (*CATEGORY_COLUMNS.values(), "unclassified", "total_revenues", "current_surplus")
 
 # The year on whose calendar the line chart lays all years.
@@ -34,32 +35,31 @@ MAX_MART_CATEGORIES = 62
 
 def total_fund(rows: DataFrame) -> DataFrame:
     """The rows of the total fund; adding the general and special funds would count money twice."""
-    return rows.where(F.col("fund_typ") == TOTAL_FUND)
+    return rows.where(f"fund_typ = '{TOTAL_FUND}'")
 
 
-def signed_cents(amount: str = "fakt_amt") -> Column:
-    """A ledger amount in cents, negative for expenses."""
-    return cents(amount) * F.when(F.col("categ") == EXPENSE, -1).otherwise(1)
+def named_cities(rows: DataFrame) -> DataFrame:
+    """The rows whose city is known."""
+    return rows.where("city IS NOT NULL")
 
 
 def classified_lines(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """The total fund's rows with their ``category_pos`` and their signed ``cents``."""
-    return total_fund(ledger).withColumns(
-        {"category_pos": taxonomy.position(), "cents": signed_cents()}
-    )
+    """The total fund's rows with their ``category_pos`` and ``cents``, negative for expenses."""
+    signed = cents(F.expr(f"IF(categ = '{EXPENSE}', -fakt_amt, fakt_amt)"))
+    return total_fund(ledger).withColumns({"category_pos": taxonomy.position(), "cents": signed})
 
 
 def category_totals(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """One row per city, month, categ and category, with its signed ``cents`` and ``row_count``.
+    """One row per city, month, categ and category: its ``row_count`` and its signed total.
 
-    A total is null if any of its amounts is. Unclassified codes have a null category. The ledger
-    may be a stream.
+    The total is given in ``cents`` and as ``value`` in millions, and is null if any of its
+    amounts is. Unclassified codes have a null category. The ledger may be a stream.
     """
     return (
         classified_lines(ledger, taxonomy)
-        .groupBy(*REPORT, "categ", "category_pos")
-        .agg(strict_sum("cents").alias("cents"), F.count("*").alias("row_count"))
-        .withColumn("category", taxonomy.label())
+        .groupBy(*REPORT, *CATEGORY)
+        .agg(strict_sum("cents").alias("cents"), F.expr("count(*) AS row_count"))
+        .withColumns({"category": taxonomy.label(), "value": millions("cents")})
     )
 
 
@@ -75,39 +75,33 @@ def monthly_reports(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """
     if len(taxonomy.positions) > MAX_MART_CATEGORIES:
         raise InputError(f"the mart takes a lookup of at most {MAX_MART_CATEGORIES} categories")
+    # A category's slot is its position; unclassified incomes come first and expenses last.
     slots = range(len(taxonomy.positions) + 2)
-    unclassified = (slots[0], slots[-1])
-    capital = taxonomy.positions_of(CAPITAL_CATEGORIES)
-
-    def total(of_slots: Iterable[int], otherwise: str = "0L") -> str:
-        values = [f"value_{slot}" for slot in of_slots]
-        known = " OR ".join(f"{value} IS NOT NULL" for value in values) or "false"
-        added = " + ".join(f"coalesce({value}, 0L)" for value in values) or "0L"
-        return added if otherwise == "0L" else f"IF({known}, {added}, {otherwise})"
-
-    columns = {
-        column: total(taxonomy.positions_of([category]), "0L" if column == "interest" else "NULL")
-        for category, column in CATEGORY_COLUMNS.items()
-    }
-    columns["unclassified"] = total(unclassified, "NULL")
-    columns["total_revenues"] = total(taxonomy.positions_of(REVENUE_CATEGORIES))
-    columns["current_surplus"] = total(slot for slot in slots if slot not in capital)
-
-    slot = "coalesce(category_pos, IF(categ = '{}', {}, {}))".format(INCOME, *unclassified)
-    return (
+    slot = f"coalesce(category_pos, IF(categ = '{INCOME}', {slots[0]}, {slots[-1]}))"
+    totals = (
         classified_lines(ledger, taxonomy)
         .selectExpr(*REPORT, "cents", f"{slot} AS slot")
         .groupBy(*REPORT)
         .agg(
             F.expr("bit_or(IF(cents IS NULL, shiftleft(1L, slot), 0L)) AS unknown_slots"),
-            *(F.expr(f"sum(IF(slot = {n}, cents, NULL)) AS sum_{n}") for n in slots),
+            *(F.expr(f"sum(cents) FILTER (WHERE slot = {n}) AS sum_{n}") for n in slots),
         )
         .selectExpr(
             *REPORT,
-            *(f"IF(bit_get(unknown_slots, {n}) = 0, sum_{n}, NULL) AS value_{n}" for n in slots),
+            *(f"IF(bit_get(unknown_slots, {n}) = 0, sum_{n}, NULL) AS slot_{n}" for n in slots),
         )
-        .selectExpr(*REPORT, *(f"{value} AS {name}" for name, value in columns.items()))
     )
+    capital = taxonomy.positions_of(CAPITAL_CATEGORIES)
+    columns = {
+        column: _known_or_null(taxonomy.positions_of([label]))
+        for label, column in CATEGORY_COLUMNS.items()
+    } | {
+        "interest": _known_or_zero(taxonomy.positions_of(["Interest"])),
+        "unclassified": _known_or_null([slots[0], slots[-1]]),
+        "total_revenues": _known_or_zero(taxonomy.positions_of(REVENUE_CATEGORIES)),
+        "current_surplus": _known_or_zero([n for n in slots if n not in capital]),
+    }
+    return totals.selectExpr(*REPORT, *(f"{value} AS {name}" for name, value in columns.items()))
 
 
 def in_millions(reports: DataFrame, columns: Iterable[str] = MART_COLUMNS) -> DataFrame:
@@ -141,43 +135,53 @@ def calendar_overlay(
     reports: DataFrame, city: str | None = None, indicator: str | None = None
 ) -> DataFrame:
     """The points of the line chart: every year on one calendar, each year's last point marked."""
-    if indicator is not None and indicator not in CHART_INDICATORS:
-        raise InputError(f"unknown indicator {indicator!r}; choose from {list(CHART_INDICATORS)}")
+    if indicator is not None:
+        check_choice("indicator", indicator, CHART_INDICATORS)
     if city is not None:
         reports = reports.where(F.col("city") == city)
-    points = [
-        F.struct(F.lit(name).alias("indicator"), millions(column).alias("value"))
+    points = ", ".join(
+        f"struct('{name}' AS indicator, {column} AS cents)"
         for name, column in CHART_INDICATORS.items()
         if indicator in (None, name)
-    ]
-    last_period = F.max("rep_period").over(Window.partitionBy("city", "report_year"))
+    )
+    last_period = F.max("rep_period").over(Window.partitionBy("city", F.year("rep_period")))
     return (
-        reports.withColumn("report_year", F.year("rep_period"))
-        .withColumn("is_last", F.col("rep_period") == last_period)
-        .select(*REPORT, "report_year", "is_last", F.inline(F.array(*points)))
+        reports.withColumn("is_last", last_period == F.col("rep_period"))
+        .selectExpr(*REPORT, "is_last", f"inline(array({points}))")
         .select(
             "city",
             "indicator",
             "rep_period",
-            "report_year",
+            F.year("rep_period").alias("report_year"),
             in_year(OVERLAY_YEAR).alias("aligned_date"),
-            "value",
+            millions("cents").alias("value"),
             "is_last",
         )
     )
 
 
 def pivot_categories(values: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Spread a long table's ``value`` into one column per categ and label of any lookup.
+    """Spread the ``value`` of ``category_totals`` into a column per categ and label of any lookup.
 
-    A column is named like ``exp_heat_power_and_water`` and has the exact label as its comment.
+    A column is named like ``exp_heat_power_and_water``; a name that is taken gets an underscore.
     """
     cells = {}
     for categ, label in [*taxonomy.positions, *((categ, None) for categ in CATEGS)]:
         name = "_".join(re.findall(r"\w+", f"{categ} {label or 'unclassified'}".lower()))
         while name in cells:
             name += "_"
-        chosen = (F.col("categ") == categ) & F.col("category").eqNullSafe(label)
-        cell = F.max(F.when(chosen, F.col("value")))
-        cells[name] = cell.alias(name, metadata={"comment": label or "Unclassified"})
+        if label is None:
+            chosen = f"category_pos IS NULL AND categ = '{categ}'"
+        else:
+            chosen = f"category_pos = {taxonomy.positions[categ, label]}"
+        cells[name] = F.expr(f"max(value) FILTER (WHERE {chosen}) AS `{name}`")
     return values.groupBy(*REPORT).agg(*cells.values())
+
+
+def _known_or_zero(slots: Sequence[int]) -> str:
+    return " + ".join(f"coalesce(slot_{n}, 0L)" for n in slots) or "0L"
+
+
+def _known_or_null(slots: Sequence[int]) -> str:
+    any_known = " OR ".join(f"slot_{n} IS NOT NULL" for n in slots) or "false"
+    return f"IF({any_known}, {_known_or_zero(slots)}, NULL)"

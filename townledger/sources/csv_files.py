@@ -8,14 +8,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 _DIALECT = {"header": "true", "escape": '"'}
 
 # A value that does not fit its type stops the job, and so does a file with another header.
-READ_OPTIONS = {**_DIALECT, "nullValue": "NA", "mode": "FAILFAST", "enforceSchema": "false"}
+INPUT_OPTIONS = {**_DIALECT, "nullValue": "NA", "mode": "FAILFAST", "enforceSchema": "false"}
 
-# Spaces around a city's name are part of it.
-WRITE_OPTIONS = {
+# Published files read back exactly as written, even with spaces or line breaks in a city's name.
+PUBLISHED_OPTIONS = {
     **_DIALECT,
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
 }
 
 
@@ -29,4 +30,4 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], declared: StructTy
     types = {plain_name(field.name): field.dataType for field in declared}
     header = spark.read.options(**_DIALECT).csv(paths).columns
     fields = [StructField(name, types.get(plain_name(name), StringType())) for name in header]
-    return spark.read.options(**READ_OPTIONS).schema(StructType(fields)).csv(paths)
+    return spark.read.options(**INPUT_OPTIONS).schema(StructType(fields)).csv(paths)

@@ -26,6 +26,10 @@ class Folder:
         """Whether the entry is a single file."""
         return self._system.isFile(self._hadoop_path(name))
 
+    def has_files(self, name: str) -> bool:
+        """Whether the entry is a file or has one anywhere below it."""
+        return self._system.listFiles(self._hadoop_path(name), True).hasNext()
+
     def names(self, name: str) -> list[str]:
         """The sorted names inside a subfolder, none if it does not exist."""
         if not self.exists(name):

@@ -1,23 +1,29 @@
 """The input tables of a job: found in one folder, checked and typed before any work starts."""
 
-from collections.abc import Sequence
-from functools import cached_property, reduce
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.categories import CATEGS
 from townledger.errors import InputError
-from townledger.operators.taxonomy import Taxonomy
-from townledger.sources import csv_files
-from townledger.sources.dictionary import DataDictionary
+from townledger.functions.periods import PERIOD_FORMAT
+from townledger.lookups.dictionary import DataDictionary
+from townledger.lookups.taxonomy import Taxonomy
+from townledger.sources.csv_files import INPUT_OPTIONS, plain_name, read_csv
 from townledger.sources.folders import Folder
-from townledger.sources.schemas import LEDGERS, SCHEMAS
+from townledger.sources.schemas import DATE, LEDGERS, SCHEMAS, TEXT
 from townledger.sources.store import Store
+from townledger.workspace import run_together
 
 FORMATS = ("parquet", "csv")
 LEDGER_COLUMNS = ("city", "rep_period", "fund_typ", "code", "fakt_amt")
 
+# The two category lookups.
+COARSE = "budget_categories"
+DETAILED = "budget_categories_l2"
+
 
 class Inputs:
     """A folder of input tables.
@@ -30,9 +36,8 @@ class Inputs:
         self.spark = spark
         self.folder = Folder(spark, data_dir)
 
-    def has(self, name: str) -> bool:
-        """Whether the folder holds the table."""
-        return self._format(name) is not None or name in self._store.tables
+    def __contains__(self, name: str) -> bool:
+        return self._format(name) is not None or name in self._store
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with whatever columns it has."""
@@ -41,29 +46,37 @@ class Inputs:
             return self._published(name).read(name)
         path = self.folder.path(f"{name}.{file_format}")
         if file_format == "csv":
-            return csv_files.read_csv(self.spark, path, SCHEMAS[name])
+            return read_csv(self.spark, path, SCHEMAS[name])
         return self.spark.read.parquet(path)
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """Some columns of a table, or all declared ones, with their declared names and types."""
-        return _conform(self._open(name), name, columns or SCHEMAS[name].names)
+        return _conform(self._open(name), name, columns)
 
     def ledger(self, *more_columns: str, categs: Sequence[str] = CATEGS) -> DataFrame:
         """Incomes and expenses as one table: ``categ``, ``LEDGER_COLUMNS`` and any more asked for.
 
         ``code`` and ``line_name`` stand for each ledger's own code and name columns.
         """
-        sides = [self._ledger_side(categ, (*LEDGER_COLUMNS, *more_columns)) for categ in categs]
-        return reduce(DataFrame.unionByName, sides)
-
-    def taxonomy(self, name: str = "budget_categories") -> Taxonomy:
+        columns = (*LEDGER_COLUMNS, *more_columns)
+        sides = [partial(self._ledger_side, categ, columns) for categ in categs]
+        return reduce(DataFrame.unionByName, run_together(self.spark, sides))
+
+    def ledger_with(
+        self, *lookups: str, columns: Sequence[str] = (), categs: Sequence[str] = CATEGS
+    ) -> tuple:
+        """The ``ledger`` followed by the ``taxonomy`` of each lookup, all opened at once."""
+        readers = [partial(self.ledger, *columns, categs=categs)]
+        readers += [partial(self.taxonomy, name) for name in lookups]
+        return tuple(run_together(self.spark, readers))
+
+    def taxonomy(self, name: str = COARSE) -> Taxonomy:
         """A category lookup, validated."""
-        return Taxonomy.from_table(_conform(self.as_stored(name), name, SCHEMAS[name].names), name)
+        return Taxonomy.from_table(self._lookup(name), name)
 
     def dictionary(self) -> DataDictionary:
-        """The data dictionary."""
-        name, columns = "variable_types", ("budget_item", "variable", "col_type")
-        return DataDictionary.from_table(_conform(self.as_stored(name), name, columns))
+        """The data dictionary, validated."""
+        return DataDictionary.from_table(self._lookup("variable_types"))
 
     def fingerprint(self, *names: str) -> str:
         """A value that changes when a file of these tables is added, removed or rewritten."""
@@ -75,10 +88,17 @@ class Inputs:
     def _open(self, name: str) -> DataFrame:
         return self.as_stored(name)
 
+    def _lookup(self, name: str) -> DataFrame:
+        if self._format(name) != "parquet":
+            return _conform(self.as_stored(name), name)
+        # A missing column reads as null, which loading a lookup reports without a look at footers.
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.folder.path(f"{name}.parquet"))
+
     def _ledger_side(self, categ: str, columns: Sequence[str]) -> DataFrame:
         name, own_names = LEDGERS[categ]
-        side = self.table(name, *(own_names.get(column, column) for column in columns))
-        return side.toDF(*columns).withColumn("categ", F.lit(categ))
+        rows = self._open(name)
+        wanted = {column: own_names.get(column, column) for column in columns}
+        return rows.selectExpr(f"'{categ}' AS categ", *_typed_columns(rows, name, wanted))
 
     def _format(self, name: str) -> str | None:
         return next((each for each in FORMATS if self.folder.exists(f"{name}.{each}")), None)
@@ -90,10 +110,13 @@ class Inputs:
         return [self.folder.path(f"{name}.{file_format}")]
 
     def _published(self, name: str) -> Store:
-        if name not in self._store.tables:
-            raise InputError(f"{self.folder.root} has neither {name}.parquet nor {name}.csv")
+        if name not in self._store:
+            raise self._missing(name)
         return self._store
 
+    def _missing(self, name: str) -> InputError:
+        return InputError(f"{self.folder.root} has neither {name}.parquet nor {name}.csv")
+
     @cached_property
     def _store(self) -> Store:
         return Store(self.spark, self.folder.root)
@@ -109,24 +132,39 @@ class ArrivingInputs(Inputs):
     def _open(self, name: str) -> DataFrame:
         file_format = self._format(name)
         if file_format is None:
-            raise InputError(f"{self.folder.root} has neither {name}.parquet nor {name}.csv")
+            raise self._missing(name)
         entry = f"{name}.{file_format}"
+        schema = self.as_stored(name).schema if self.folder.has_files(entry) else SCHEMAS[name]
         # A file source wants a folder or a pattern, so a single file is named by a pattern.
         path = self.folder.path(f"{{{entry}}}" if self.folder.is_file(entry) else entry)
-        options = csv_files.READ_OPTIONS if file_format == "csv" else {}
+        options = INPUT_OPTIONS if file_format == "csv" else {}
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.load(path, file_format, self.as_stored(name).schema, **options)
+        # By default Spark skips a file that is a week older than the newest one it has seen.
+        return reader.load(path, file_format, schema, maxFileAge="36500d", **options)
+
+
+def csv_table(spark: SparkSession, path: str, name: str, *columns: str) -> DataFrame:
+    """Like ``Inputs.table``, from a CSV file with a header that may have any name."""
+    return _conform(read_csv(spark, str(path), SCHEMAS[name]), name, columns)
+
+
+def _conform(rows: DataFrame, name: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Give rows the declared names and types of a table's columns; stop if one is missing."""
+    wanted = {column: column for column in columns or SCHEMAS[name].names}
+    return rows.selectExpr(*_typed_columns(rows, name, wanted))
 
 
-def _conform(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
-    found = {csv_files.plain_name(column): column for column in rows.columns}
-    missing = [column for column in columns if csv_files.plain_name(column) not in found]
+def _typed_columns(rows: DataFrame, name: str, wanted: Mapping[str, str]) -> list[str]:
+    """SQL that reads each declared column in ``wanted`` under the name that maps to it."""
+    found = {plain_name(field.name): field for field in rows.schema}
+    missing = [column for column in wanted.values() if plain_name(column) not in found]
     if missing:
         raise InputError(f"{name} lacks the column(s) {', '.join(missing)}")
-    return rows.selectExpr(
-        *(
-            f"CAST(`{found[csv_files.plain_name(column)]}` AS "
-            f"{SCHEMAS[name][column].dataType.simpleString()}) AS {column}"
-            for column in columns
-        )
-    )
+    expressions = []
+    for alias, column in wanted.items():
+        field, declared = found[plain_name(column)], SCHEMAS[name][column].dataType
+        if (field.dataType, declared) == (DATE, TEXT):
+            expressions.append(f"date_format(`{field.name}`, '{PERIOD_FORMAT}') AS {alias}")
+        else:
+            expressions.append(f"CAST(`{field.name}` AS {declared.simpleString()}) AS {alias}")
+    return expressions

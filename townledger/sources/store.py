@@ -5,21 +5,17 @@ Here Spark always writes into a new subfolder, and a small numbered JSON file th
 subfolders that make up each table::
 
     <root>/_commits/0000000007.json
-    <root>/<table>/v-<id>/part-*.parquet
-    <root>/<table>/v-<id>/month=2024-09-01/part-*.parquet
+    <root>/data/budget_mart-<id>/part-*.parquet
+    <root>/data/incomes-<id>/month=2024-09-01/part-*.parquet
 
 Nothing is ever deleted, which lets running readers finish; ``Store.superseded`` names what a
 retention job may remove. A folder takes one writing job at a time.
 """
 
 import json
-import re
 import threading
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,68 +25,20 @@ from pyspark.sql.types import StructType
 from townledger.errors import CommitConflict, InputError
 from townledger.sources import csv_files
 from townledger.sources.folders import Folder
-from townledger.workspace import new_folder, run_together
+from townledger.workspace import new_folder
 
-_COMMITS = "_commits"
-_MONTH = "month"
-_TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-
-
-@dataclass(frozen=True)
-class Change:
-    """Rows to write to a table, as ``parquet`` or ``csv``."""
-
-    table: str
-    rows: DataFrame
-    format: str = "parquet"
-
-    def write(self, root: Folder, version: str) -> list[str]:
-        """Write the rows below ``version`` and return the folders that hold them."""
-        options = csv_files.WRITE_OPTIONS if self.format == "csv" else {}
-        self.rows.write.save(root.path(version), self.format, **options)
-        return [version]
-
-    def keeps(self, folder: str) -> bool:
-        """Whether one of the table's present folders stays part of it."""
-        raise NotImplementedError
-
-
-class Replace(Change):
-    """The rows become the whole table."""
-
-    def keeps(self, folder: str) -> bool:
-        return False
+# The first days of some months as ISO text; None stands for all months.
+Months = Collection[str] | None
 
-
-class Append(Change):
-    """The rows join those that the table has."""
-
-    def keeps(self, folder: str) -> bool:
-        return True
-
-
-@dataclass(frozen=True)
-class ReplaceMonths(Change):
-    """The rows replace some months of a table that is stored by month; all of them by default."""
-
-    months: Collection[date] | None = None
-    column: str = "rep_period"
-
-    def write(self, root: Folder, version: str) -> list[str]:
-        rows = self.rows.withColumn(_MONTH, F.trunc(self.column, "month"))
-        # Rebalancing gives a small month one file and splits a large one over many tasks.
-        rows.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(root.path(version))
-        folders = [f"{version}/{name}" for name in root.names(version) if name.startswith(_MONTH)]
-        if any(map(self.keeps, folders)):
-            raise ValueError(f"rows for {self.table} lie outside the months that they replace")
-        return folders
-
-    def keeps(self, folder: str) -> bool:
-        return self.months is not None and not _holds(folder, self.months)
+_COMMITS = "_commits"
+_DATA = "data"
+_OPTIONS = {"parquet": {}, "csv": csv_files.PUBLISHED_OPTIONS}
 
 
-def _holds(folder: str, months: Collection[date]) -> bool:
-    return folder.endswith(tuple(f"/{_MONTH}={month.isoformat()}" for month in months))
+def months_of(rows: DataFrame, column: str = "rep_period") -> list[str]:
+    """The months in which a date column falls, as ``Store`` names them."""
+    months = rows.select(F.trunc(column, "month").alias("month")).distinct()
+    return sorted(month for (month,) in months.selectExpr("CAST(month AS STRING)").collect())
 
 
 class Store:
@@ -103,11 +51,14 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, root or new_folder(spark))
         self._lock = threading.Lock()
-        self._state = {"number": 0, "tables": {}, "notes": {}}
+        self._state = {"number": 0, "tables": {}}
         commits = [name for name in self.root.names(_COMMITS) if name.endswith(".json")]
         if commits:
             self._state = json.loads(self.root.read_text(f"{_COMMITS}/{commits[-1]}"))
 
+    def __contains__(self, table: str) -> bool:
+        return table in self._state["tables"]
+
     @property
     def tables(self) -> list[str]:
         """The names of the committed tables."""
@@ -118,59 +69,137 @@ class Store:
         """How many commits the folder has had."""
         return self._state["number"]
 
-    def note(self, key: str, default: Any = None) -> Any:
-        """A value that was committed along with the tables, such as a job's progress."""
-        return self._state["notes"].get(key, default)
+    def note(self, table: str) -> Any:
+        """What the commit that last wrote a table noted about it, such as what it was built from."""
+        return self._entry(table).get("note") if table in self else None
 
-    def paths(self, table: str, months: Collection[date] | None = None) -> list[str]:
-        """The folders that hold a table, or only some months of one that is stored by month."""
-        folders = self._entry(table)["folders"]
-        return [self.root.path(each) for each in folders if months is None or _holds(each, months)]
+    def paths(self, table: str) -> list[str]:
+        """The folders that hold a table's files, for readers other than Spark."""
+        return [self.root.path(folder) for folder in self._entry(table)["folders"]]
 
-    def read(self, table: str, months: Collection[date] | None = None) -> DataFrame:
-        """The committed rows of a table; later commits do not change what this frame reads."""
+    def read(self, table: str, months: Months = None) -> DataFrame:
+        """A table, or some months of one; later commits do not change what this frame reads."""
         entry = self._entry(table)
-        options = csv_files.READ_OPTIONS if entry["format"] == "csv" else {}
-        schema = StructType.fromJson(entry["schema"])
-        return self.spark.read.load(self.paths(table, months), entry["format"], schema, **options)
+        return self._load(entry, [each for each in entry["folders"] if _is_within(each, months)])
 
-    def publish(self, table: str, rows: DataFrame, format: str = "parquet") -> DataFrame:
+    def publish(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a table and return it as stored."""
-        self.commit(Replace(table, rows, format))
+        draft = Draft(self)
+        draft.replace(table, rows, file_format)
+        draft.commit()
         return self.read(table)
 
-    def commit(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
-        """Write the changes side by side, then make them and the notes visible in one step."""
-        written = run_together(self.spark, [partial(self._write, change) for change in changes])
+    def declare(self, table: str, schema: StructType) -> None:
+        """Create a table without rows, unless it exists."""
+        if table not in self:
+            self._commit({table: _table_entry(schema, [])})
+
+    def superseded(self) -> list[str]:
+        """The data folders of which no table uses anything. Ask only while no job is writing."""
+        entries = self._state["tables"].values()
+        used = {folder.split("/")[1] for entry in entries for folder in entry["folders"]}
+        unused = [name for name in self.root.names(_DATA) if name not in used]
+        return [self.root.path(f"{_DATA}/{name}") for name in unused]
+
+    def _entry(self, table: str) -> dict[str, Any]:
+        if table not in self:
+            raise InputError(f"{self.root.root} has no table {table}")
+        return self._state["tables"][table]
+
+    def _load(self, entry: Mapping[str, Any], folders: Sequence[str]) -> DataFrame:
+        paths, schema = list(map(self.root.path, folders)), StructType.fromJson(entry["schema"])
+        return self.spark.read.load(paths, entry["format"], schema, **_OPTIONS[entry["format"]])
+
+    def _commit(self, entries: dict[str, Any]) -> None:
         with self._lock:
-            tables = dict(self._state["tables"])
-            for change, folders in zip(changes, written):
-                present = tables.get(change.table, {}).get("folders", [])
-                tables[change.table] = {
-                    "format": change.format,
-                    "schema": change.rows.schema.jsonValue(),
-                    "folders": [*filter(change.keeps, present), *folders],
-                }
             number = self.commit_number + 1
-            state = {"number": number, "tables": tables, "notes": self._state["notes"] | (notes or {})}
+            state = {"number": number, "tables": self._state["tables"] | entries}
             if not self.root.create_text(f"{_COMMITS}/{number:010d}.json", json.dumps(state)):
                 raise CommitConflict(f"another job wrote to {self.root.root}; run this one again")
             self._state = state
 
-    def superseded(self) -> list[str]:
-        """The version folders of which the latest commit uses nothing."""
-        unused = []
-        for table in self.tables:
-            used = {folder.split("/")[1] for folder in self._entry(table)["folders"]}
-            unused += [f"{table}/{name}" for name in self.root.names(table) if name not in used]
-        return [self.root.path(folder) for folder in unused]
-
-    def _write(self, change: Change) -> list[str]:
-        if not _TABLE_NAME.fullmatch(change.table):
-            raise InputError(f"{change.table!r} cannot be the name of a table")
-        return change.write(self.root, f"{change.table}/v-{uuid.uuid4().hex}")
 
-    def _entry(self, table: str) -> dict[str, Any]:
-        if table not in self._state["tables"]:
-            raise InputError(f"{self.root.root} has no table {table}")
-        return self._state["tables"][table]
+class Draft:
+    """Writes to a store, one per table, which stay invisible until ``commit`` shows them all."""
+
+    def __init__(self, store: Store):
+        self.store = store
+        self._entries: dict[str, dict[str, Any]] = {}
+        self._written: dict[str, list[str]] = {}
+
+    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:
+        """The rows become the whole table."""
+        folder = self._write(table, rows, file_format)
+        self._record(table, rows.schema, [folder], [], file_format)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """The rows join those that the table has."""
+        self._record(table, rows.schema, [self._write(table, rows)], self._present(table))
+
+    def replace_months(
+        self, table: str, rows: DataFrame, months: Months = None, column: str = "rep_period"
+    ) -> None:
+        """The rows replace some months of a table that is stored by the month of a date column."""
+        # Rebalancing gives a small month one file and splits a large one over many tasks.
+        by_month = rows.withColumn("month", F.trunc(column, "month")).hint("rebalance", "month")
+        folders = self._write_parts(table, by_month, "month")
+        if not all(_is_within(folder, months) for folder in folders):
+            raise ValueError(f"rows for {table} lie outside the months that they replace")
+        kept = [folder for folder in self._present(table) if not _is_within(folder, months)]
+        self._record(table, rows.schema, folders, kept)
+
+    def route(
+        self, rows: DataFrame, tables: Mapping[str, Sequence[str]], append: bool = False
+    ) -> None:
+        """In one pass, send each row to the table that its ``target`` column names.
+
+        ``tables`` gives each table's columns. They are replaced, unless ``append`` is set.
+        """
+        folders = self._write_parts("routed", rows, "target")
+        for table, columns in tables.items():
+            schema = StructType([rows.schema[column] for column in columns])
+            own = [folder for folder in folders if folder.endswith(f"/target={table}")]
+            self._record(table, schema, own, self._present(table) if append else [])
+
+    def written(self, table: str) -> DataFrame:
+        """The rows that this draft has written to a table, read back from their files."""
+        return self.store._load(self._entries[table], self._written[table])
+
+    def commit(self, note: Any = None) -> None:
+        """Make all the writes visible in one step, with a note of any JSON value on their tables."""
+        self.store._commit({name: entry | {"note": note} for name, entry in self._entries.items()})
+
+    def _present(self, table: str) -> list[str]:
+        return self.store._entry(table)["folders"] if table in self.store else []
+
+    def _write(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", by: str | None = None
+    ) -> str:
+        folder = f"{_DATA}/{name}-{uuid.uuid4().hex}"
+        path = self.store.root.path(folder)
+        rows.write.save(path, file_format, partitionBy=by, **_OPTIONS[file_format])
+        return folder
+
+    def _write_parts(self, name: str, rows: DataFrame, by: str) -> list[str]:
+        folder = self._write(name, rows, by=by)
+        parts = self.store.root.names(folder)
+        return [f"{folder}/{part}" for part in parts if part.startswith(f"{by}=")]
+
+    def _record(
+        self,
+        table: str,
+        schema: StructType,
+        written: list[str],
+        kept: list[str],
+        file_format: str = "parquet",
+    ) -> None:
+        self._written[table] = written
+        self._entries[table] = _table_entry(schema, kept + written, file_format)
+
+
+def _table_entry(schema: StructType, folders: list[str], file_format: str = "parquet") -> dict:
+    return {"format": file_format, "schema": schema.jsonValue(), "folders": folders}
+
+
+def _is_within(folder: str, months: Months) -> bool:
+    return months is None or folder.rpartition("/month=")[2] in months

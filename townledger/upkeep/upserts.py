@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame
 
 from townledger.operators.joins import join_on
 from townledger.sources.store import Draft, Store, months_of
-from townledger.workspace import cached
+from townledger.workspace import checkpoint
 
 
 def upsert(
     store: Store, table: str, rows: DataFrame, keys: Sequence[str], by_month_of: str | None = None
 ) -> None:
-    """Insert or replace rows of an existing table; null is a key value like any other.
+    """Insert or replace rows of a declared table; null is a key value like any other.
 
     If the table is stored ``by_month_of`` one of its keys, only the rows' months are rewritten.
+    The rows are computed just once, as the output of a stateful stream has to be.
     """
-    with cached(rows):
+    months = None
+    if store.paths(table):
+        rows = checkpoint(rows)
         months = months_of(rows, by_month_of) if by_month_of else None
-        if months == []:
-            return
         kept = join_on(store.read(table, months), rows.select(*keys), keys, "left_anti")
-        draft = Draft(store)
-        if by_month_of:
-            draft.replace_months(table, kept.unionByName(rows), months, by_month_of)
-        else:
-            draft.replace(table, kept.unionByName(rows))
-        draft.commit()
+    else:
+        kept = store.read(table)
+    draft = Draft(store)
+    if by_month_of:
+        draft.replace_months(table, kept.unionByName(rows), months, by_month_of)
+    else:
+        draft.replace(table, kept.unionByName(rows))
+    draft.commit()

@@ -134,7 +134,7 @@ def odd_tables(seed: int) -> dict[str, list]:
     )
     unknown = [("INCOMES", None, "EXTRA", None, "x"), ("RESERVES", "NA", "COD_RES", None, "i")]
     return {name: rows + draw.sample(rows, len(rows) // 10) for name, rows in tables.items()} | dict(
-        city_codes=[("Velmarosk", "0100"), ("a", "0101"), ("Listed only", "0101"), ("0100", "77")],
+        city_codes=[("Velmarosk", "0100"), ("a", "0101"), ("Listed only", "0200"), ("0100", "77")],
         variable_types=VARIABLES + unknown,
     )
 

@@ -1,16 +1,24 @@
-"""Joins that hold up when one key has a large share of the rows.
+"""Combining tables in ways that hold up when one key has a large share of the rows.
 
-None of them forces a broadcast: the lookups here grow with the data, so Spark broadcasts one only
+No join here forces a broadcast: these lookups grow with the data, so Spark broadcasts one only
 while its measured size is under the threshold, and otherwise shuffles and splits hot partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the tables, matched by column name; a column that one lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def join_on(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join a lookup with one row per key onto the rows; a null key matches a null key.
 
     Spark splits a hot partition only if both sides of the join come straight from a shuffle, which

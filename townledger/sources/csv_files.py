@@ -11,14 +11,16 @@ _DIALECT = {"header": "true", "escape": '"'}
 INPUT_OPTIONS = {**_DIALECT, "nullValue": "NA", "mode": "FAILFAST", "enforceSchema": "false"}
 
 # Published files read back exactly as written, even with spaces or line breaks in a city's name.
-PUBLISHED_OPTIONS = {
+WRITE_OPTIONS = {
     **_DIALECT,
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
 }
 
+# Spark reads the quoted empty text as null too, unless null is given a spelling of its own.
+READ_BACK_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "nullValue": "\0"}
+
 
 def plain_name(name: str) -> str:
     """What ``REP_PERIOD``, ``rep_period`` and ``repPeriod`` have in common."""

@@ -32,7 +32,8 @@ Months = Collection[str] | None
 
 _COMMITS = "_commits"
 _DATA = "data"
-_OPTIONS = {"parquet": {}, "csv": csv_files.PUBLISHED_OPTIONS}
+_READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_BACK_OPTIONS}
+_WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS}
 
 
 def months_of(rows: DataFrame, column: str = "rep_period") -> list[str]:
@@ -108,7 +109,8 @@ class Store:
 
     def _load(self, entry: Mapping[str, Any], folders: Sequence[str]) -> DataFrame:
         paths, schema = list(map(self.root.path, folders)), StructType.fromJson(entry["schema"])
-        return self.spark.read.load(paths, entry["format"], schema, **_OPTIONS[entry["format"]])
+        options = _READ_OPTIONS[entry["format"]]
+        return self.spark.read.load(paths, entry["format"], schema, **options)
 
     def _commit(self, entries: dict[str, Any]) -> None:
         with self._lock:
@@ -177,7 +179,7 @@ class Draft:
     ) -> str:
         folder = f"{_DATA}/{name}-{uuid.uuid4().hex}"
         path = self.store.root.path(folder)
-        rows.write.save(path, file_format, partitionBy=by, **_OPTIONS[file_format])
+        rows.write.save(path, file_format, partitionBy=by, **_WRITE_OPTIONS[file_format])
         return folder
 
     def _write_parts(self, name: str, rows: DataFrame, by: str) -> list[str]:

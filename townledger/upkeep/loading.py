@@ -1,14 +1,13 @@
 """Loading raw exports into stored tables, each file exactly once."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townledger.lookups.dictionary import DataDictionary
 from townledger.operators.exports import file_log, parse_exports
-from townledger.operators.joins import with_city
+from townledger.operators.joins import stack, with_city
 from townledger.sources.store import Draft, Store
 
 FILE_LOG = "file_log"
@@ -18,6 +17,7 @@ FILE_COLUMNS = ("file_id", "budget_item", "body")
 QUARANTINE_COLUMNS = ("file_id", "line_no", "budget_item", "reason", "line_text")
 
 _ORIGIN = ("file_id", "line_no", "budget_item", "city")
+_COMMON_VARIABLES = ("rep_period", "fund_typ", "cod_budget", "code", "zat_amt", "fakt_amt")
 
 
 def load_new_files(
@@ -50,13 +50,9 @@ def load_new_files(
 
 
 def loaded_lines(read: Callable[[str], DataFrame], dictionary: DataDictionary) -> DataFrame:
-    """The tables of all datasets as one, with the columns that they have in common."""
-    datasets = (
-        read(item.lower()).selectExpr(
-            *(*_ORIGIN, "rep_period", "fund_typ", "cod_budget"),
-            f"`{dictionary.code_column(item)}` AS code",
-            *("zat_amt", "fakt_amt"),
-        )
+    """The tables of all datasets as one; a column that a dataset does not declare is null."""
+    datasets = [
+        read(item.lower()).withColumnRenamed(dictionary.code_column(item), "code")
         for item in dictionary.budget_items
-    )
-    return reduce(DataFrame.unionByName, datasets)
+    ]
+    return stack(datasets).select(*_ORIGIN, *_COMMON_VARIABLES)

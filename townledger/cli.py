@@ -33,8 +33,20 @@ from townledger.sources.store import Store
 from townledger.streaming import jobs as streams
 
 JOB_MODULES = (
-    *(dashboard, marts, bridges, rankings, trends, structure, financing),
-    *(codes, quality, intake, corrections, peers, predictions, streams),
+    dashboard,
+    marts,
+    bridges,
+    rankings,
+    trends,
+    structure,
+    financing,
+    codes,
+    quality,
+    intake,
+    corrections,
+    peers,
+    predictions,
+    streams,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -1,7 +1,12 @@
-"""Column expressions. All of them are built-in Spark functions that run in the JVM."""
+"""Column expressions. All of them are built-in Spark functions that run in the JVM.
+
+Throughout the package, an expression that is repeated for every category, month or year is written
+as SQL text: it then costs one call into the JVM instead of one for each of its operators. Only
+numbers, the package's own constants and checked names go into such text, never values from rows.
+"""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +19,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def array_of(expressions: Iterable[str]) -> Column:
+    """An array with one element for each SQL expression."""
+    return F.expr(f"array({', '.join(expressions)})")
+
+
 def constant(value: Sequence | Mapping, data_type: str) -> Column:
     """Nested Python lists and dicts as one literal of a type such as ``array<string>``."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -3,10 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from townledger.functions import ColumnOrName, as_column
+from townledger.functions import ColumnOrName, as_column, constant
 
 MINUS_SIGN = "\N{MINUS SIGN}"
 
+# The SI prefixes for the powers of 1,000, from 1e-24 to 1e24.
+SI_PREFIXES = ("y", "z", "a", "f", "p", "n", "µ", "m", "", "k", "M", "G", "T", "P", "E", "Z", "Y")
+
 
 def signed_percent(fraction: ColumnOrName) -> Column:
     """A fraction as text like ``+12.3%``; halves go up, and a tiny loss keeps its minus."""
@@ -21,6 +24,22 @@ def whole_number(value: ColumnOrName) -> Column:
     return F.concat(F.when(whole < 0, MINUS_SIGN).otherwise(""), F.format_number(F.abs(whole), 0))
 
 
+def short_number(value: ColumnOrName) -> Column:
+    """A number with two significant digits and an SI prefix, like ``1.2k``, ``42`` or ``530m``."""
+    value = as_column(value)
+    # Rounding comes first, because it can reach the next prefix: 996 is 1.0k.
+    rounded = F.when(value.isNotNull(), F.format_string("%.1e", F.abs(value)))
+    mantissa, exponent = rounded.substr(1, 3), F.substring_index(rounded, "e", -1).cast("int")
+    whole_digits = F.pmod(exponent, 3) + 1
+    padded = F.rpad(F.replace(mantissa, F.lit(".")), whole_digits, "0")
+    thousands = F.floor(exponent / 3).cast("int")
+    return F.concat(
+        F.when(value < 0, MINUS_SIGN).otherwise(""),
+        F.when(whole_digits == 1, mantissa).otherwise(padded),
+        F.get(constant(SI_PREFIXES, "array<string>"), thousands + SI_PREFIXES.index("")),
+    )
+
+
 def year_to_date(month: ColumnOrName, year: ColumnOrName) -> Column:
     """The span from January to a month, as text like ``9m 2024``."""
     return F.concat(as_column(month).cast("string"), F.lit("m "), as_column(year).cast("string"))

@@ -37,6 +37,6 @@ def within_years(years: Iterable[int]) -> Column:
 
 
 def within_periods(periods: Iterable[date | str]) -> Column:
-    """Whether ``rep_period`` is one of these dates or ISO texts, in a form that reaches the scan."""
+    """Whether ``rep_period`` is one of these dates or ISO texts, as a filter for the scan."""
     dates = ", ".join(sorted({f"DATE '{period}'" for period in periods}))
     return F.expr(f"rep_period IN ({dates})" if dates else "false")

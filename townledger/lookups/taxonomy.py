@@ -1,6 +1,6 @@
 """Assigning line codes to categories by their size."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,8 @@ from townledger.errors import InputError
 from townledger.functions import ColumnOrName, as_column, constant
 from townledger.lookups import lookup_rows
 
+CATEGORY_ID = "category_id"
+
 
 class Interval(NamedTuple):
     """A row of a lookup. It covers ``first_code`` to ``break_end``; ``break_start`` is a remark."""
@@ -22,26 +24,36 @@ class Interval(NamedTuple):
     first_code: int
 
 
+class Category(NamedTuple):
+    """A label of one ledger with its place in display order, or neither for unclassified codes."""
+
+    categ: str
+    label: str | None = None
+    position: int | None = None
+
+
 class Taxonomy:
     """A category lookup, as expressions over a ledger's ``categ`` and ``code``.
 
     A positive code belongs to the row with its categ's smallest ``break_end`` at or above it.
     The lookup is small and fixed, so it becomes a nested ``IF`` that halves the candidates at each
     step: classifying needs neither a range join nor a shuffle, and can never multiply a row.
+
+    Rows are grouped and shuffled by a *category id*, the index into ``categories``, and get their
+    names only at the end. Ids follow display order: incomes before expenses, and in each ledger
+    the labels by their first interval, then the unclassified.
     """
 
     def __init__(self, rows: Iterable[Sequence], name: str = "the category lookup"):
         """Take rows of (categ, name_type, break_start, break_end), in any order."""
-        self.intervals: list[Interval] = []
-        ends: dict[str, int] = {}
-        for categ, label, start, end in sorted(rows, key=_display_order):
-            if ends.get(categ) == end:
-                raise InputError(f"{name} has break_end {end} twice in categ {categ}")
-            first_code = max(ends.get(categ, 0) + 1, 1)
-            self.intervals.append(Interval(categ, label, start, end, first_code))
-            ends[categ] = end
-        pairs = dict.fromkeys((each.categ, each.name_type) for each in self.intervals)
-        self.positions = {pair: position for position, pair in enumerate(pairs, start=1)}
+        self.intervals = _intervals(rows, name)
+        labels = dict.fromkeys((each.categ, each.name_type) for each in self.intervals)
+        labelled = [Category(*pair, position) for position, pair in enumerate(labels, start=1)]
+        self.categories: list[Category] = []
+        for categ in CATEGS:
+            self.categories += [each for each in labelled if each.categ == categ]
+            self.categories.append(Category(categ))
+        self.ids = range(len(self.categories))
 
     @classmethod
     def from_table(cls, lookup: DataFrame, name: str = "the category lookup") -> "Taxonomy":
@@ -49,42 +61,69 @@ class Taxonomy:
         lookup = lookup.select("categ", "name_type", "break_start", "break_end")
         return cls(lookup_rows(lookup, name, filled=("categ", "name_type", "break_end")), name)
 
-    def position(self) -> Column:
-        """The number of a row's category in display order, from 1; null if it is unclassified."""
-        return self._search([self.positions[each.categ, each.name_type] for each in self.intervals])
+    def classify(self) -> Column:
+        """A row's category id, which is never null."""
+        ids = {(each.categ, each.label): index for index, each in enumerate(self.categories)}
+        return self._search(
+            inside=[ids.get((each.categ, each.name_type)) for each in self.intervals],
+            outside={categ: ids[categ, None] for categ in CATEGS},
+        )
 
     def interval_index(self) -> Column:
-        """The index in ``intervals`` of the one that covers a row's code; null if none does."""
-        return self._search(range(len(self.intervals)))
+        """The index in ``intervals`` of the one that covers a row's code; -1 if none does."""
+        return self._search(inside=range(len(self.intervals)), outside=dict.fromkeys(CATEGS, -1))
+
+    def categ(self) -> Column:
+        """The ledger of a row's category id."""
+        return F.get(constant([c.categ for c in self.categories], "array<string>"), CATEGORY_ID)
 
-    def label(self, position: ColumnOrName = "category_pos") -> Column:
-        """The category that a position stands for."""
-        labels = constant([label for _, label in self.positions], "array<string>")
-        return F.try_element_at(labels, position)
+    def label(self, category_id: ColumnOrName = CATEGORY_ID) -> Column:
+        """The label of a category id; null for the unclassified."""
+        return F.get(constant([c.label for c in self.categories], "array<string>"), category_id)
+
+    def position(self) -> Column:
+        """The place of a row's category among the labels, from 1; null for the unclassified."""
+        return F.get(constant([c.position for c in self.categories], "array<int>"), CATEGORY_ID)
 
-    def positions_of(self, labels: Collection[str]) -> list[int]:
-        """The positions of the categories with these labels."""
-        return [position for (_, label), position in self.positions.items() if label in labels]
+    def names(self) -> list[Column]:
+        """The result columns ``categ`` and ``category`` that a row's category id stands for."""
+        return [self.categ().alias("categ"), self.label().alias("category")]
 
-    def is_any_of(self, labels: Collection[str], position: ColumnOrName = "category_pos") -> Column:
-        """Whether a position is one of these categories; false, not null, if it is unclassified."""
-        return F.coalesce(as_column(position).isin(self.positions_of(labels)), F.lit(False))
+    def ids_of(self, labels: Collection[str | None]) -> list[int]:
+        """The ids of the categories with these labels, in either ledger."""
+        return [index for index, each in enumerate(self.categories) if each.label in labels]
+
+    def is_any_of(self, labels: Collection[str], category_id: ColumnOrName = CATEGORY_ID) -> Column:
+        """Whether a category id has one of these labels."""
+        return as_column(category_id).isin(self.ids_of(labels))
 
     def last_code(self, categ: str) -> int:
         """The largest code of a categ that the lookup covers, 0 if it covers none."""
         return max([0, *(each.break_end for each in self.intervals if each.categ == categ)])
 
-    def _search(self, results: Sequence[int]) -> Column:
+    def _search(self, inside: Sequence[int | None], outside: Mapping[str, int]) -> Column:
+        """The result given for the interval that has a row's code, or else that for its categ."""
         cases = []
         for categ in CATEGS:
-            steps = [
-                (interval.break_end, result)
-                for interval, result in zip(self.intervals, results)
-                if interval.categ == categ
-            ]
-            covered = f"categ = '{categ}' AND code >= 1 AND code <= {self.last_code(categ)}"
-            cases.append(f"WHEN {covered} THEN {_bisect(steps) if steps else 'NULL'}")
-        return F.expr(f"CAST(CASE {' '.join(cases)} END AS INT)")
+            covered = {
+                interval.break_end: result
+                for interval, result in zip(self.intervals, inside)
+                if interval.categ == categ and interval.break_end > 0
+            }
+            results = [outside[categ], *covered.values(), outside[categ]]
+            cases.append(f"WHEN '{categ}' THEN {_bisect([0, *covered], results)}")
+        return F.expr(f"CASE categ {' '.join(cases)} END")
+
+
+def _intervals(rows: Iterable[Sequence], name: str) -> list[Interval]:
+    intervals, ends = [], {}
+    for categ, label, start, end in sorted(rows, key=_display_order):
+        if ends.get(categ) == end:
+            raise InputError(f"{name} has break_end {end} twice in categ {categ}")
+        first_code = max(ends.get(categ, 0) + 1, 1)
+        intervals.append(Interval(categ, label, start, end, first_code))
+        ends[categ] = end
+    return intervals
 
 
 def _display_order(row: Sequence) -> tuple:
@@ -92,9 +131,14 @@ def _display_order(row: Sequence) -> tuple:
     return (CATEGS.index(categ) if categ in CATEGS else len(CATEGS), categ, break_end)
 
 
-def _bisect(steps: Sequence[tuple[int, int]]) -> str:
-    """SQL for the result of the first (break_end, result) step that reaches ``code``."""
-    if len(steps) == 1:
-        return str(steps[0][1])
-    lower, upper = steps[: len(steps) // 2], steps[len(steps) // 2 :]
-    return f"IF(code <= {lower[-1][0]}, {_bisect(lower)}, {_bisect(upper)})"
+def _bisect(breaks: Sequence[int], results: Sequence[int]) -> str:
+    """SQL for the result at the first break that reaches ``code``.
+
+    There is one more result than breaks: that for larger codes, and for null.
+    """
+    if not breaks:
+        return str(results[0])
+    middle = len(breaks) // 2
+    lower = _bisect(breaks[:middle], results[: middle + 1])
+    upper = _bisect(breaks[middle + 1 :], results[middle + 1 :])
+    return f"IF(code <= {breaks[middle]:d}, {lower}, {upper})"

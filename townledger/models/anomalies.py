@@ -1,13 +1,16 @@
 """Scoring monthly reports by how far they are from what the city and its peers usually report.
 
-A category's *pace* is the logarithm of its year-to-date total per elapsed month. It is compared
-with the middle pace of the city's last three reports, so that one bad report does not spoil the
-next; where those lack the category, with the middle category of the same report. From earlier years
-the model learns, over all cities, how large that difference normally is for each category and
-calendar month. This absorbs the seasons, and the wide swings with which every year begins.
+A category's *pace* is the logarithm of its year-to-date total per elapsed month. From earlier years
+the model learns, over all cities, how far a pace normally lies from the middle pace of the city's
+last three reports, for each category and calendar month. This absorbs the seasons, and the wide
+swings with which every year begins.
+
+A new report is then compared with whichever of those three it is closest to, so that neither one
+bad report nor a lasting change raises a second alarm. A category that the city has not reported
+lately is compared with the middle category of the same report, as it usually stands in all cities.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.categories import CATEGORY_COLUMNS
@@ -27,7 +30,9 @@ MIN_SPREAD = 50
 
 # The median, and one standard deviation to either side if differences are normally distributed.
 _NORMS = {"low": 0.16, "typical": 0.5, "high": 0.84}
-_SITUATION = ("basis", "index", "report_month")
+
+# What a norm is learned for: two bases, eleven categories and twelve months.
+_SITUATION = ["basis", "index", "report_month"]
 
 
 def score_reports(reports: DataFrame, year: int, limit: float = REVIEW_SCORE) -> DataFrame:
@@ -39,65 +44,77 @@ def score_reports(reports: DataFrame, year: int, limit: float = REVIEW_SCORE) ->
     last three reports had and this one lacks. Either can set ``needs_review``.
     """
     categories = _category_paces(named_cities(reports))
-    history = categories.where(F.year("rep_period") < year).selectExpr(
-        "index",
-        "report_month",
-        "stack(2, 'own_history', pace - recent, 'peer_mix', pace - middle) AS (basis, difference)",
-    )
-    norms = binned_quantiles(history, _SITUATION, "difference", _NORMS)
-    surprise = "(pace - coalesce(recent, middle) - typical)"
+    norms = _norms(categories.where(F.year("rep_period") < year))
+    spread = F.greatest((F.col("high") - F.col("low")) / 2, F.lit(MIN_SPREAD))
     finding = F.struct(
-        F.expr(f"abs({surprise}) / greatest((high - low) / 2, {MIN_SPREAD}) AS score"),
+        (F.abs("surprise") / spread).alias("score"),
         "category",
         millions("cents").alias("value"),
-        millions(F.expr(f"cents / exp({surprise} / {STEPS})")).alias("expected_value"),
+        (millions("cents") / F.exp(F.col("surprise") / STEPS)).alias("expected_value"),
         "basis",
     )
+    is_missing = F.isnull("pace") & (F.size("recent") == RECENT_REPORTS)
+    needs_review = (F.zeroifnull("score") >= limit) | (F.size("missing_categories") > 0)
     return (
         categories.where(F.year("rep_period") == year)
-        .selectExpr("*", "IF(recent IS NULL, 'peer_mix', 'own_history') AS basis")
-        .join(F.broadcast(norms), list(_SITUATION), "left")
+        .withColumn("basis", F.when(F.size("recent") > 0, "own_history").otherwise("peer_mix"))
+        .join(F.broadcast(norms), _SITUATION, "left")
         .withColumn("category", F.get(constant(list(CATEGORY_COLUMNS), "array<string>"), "index"))
-        .withColumn("finding", finding)
+        .withColumn("surprise", _smallest_surprise())
         .groupBy(*REPORT)
         .agg(
-            F.expr("max(finding) FILTER (WHERE finding.score IS NOT NULL) AS worst"),
-            F.expr("collect_list(category) FILTER (WHERE is_regular AND pace IS NULL) AS missing"),
-        )
-        .select(
-            *REPORT,
-            "worst.*",
-            F.sort_array("missing").alias("missing_categories"),
-            ((F.zeroifnull("worst.score") >= limit) | (F.size("missing") > 0)).alias("needs_review"),
+            F.max(F.when(F.isnotnull("surprise"), finding)).alias("worst"),
+            F.collect_list(F.when(is_missing, F.col("category"))).alias("missing"),
         )
+        .select(*REPORT, "worst.*", F.sort_array("missing").alias("missing_categories"))
+        .withColumn("needs_review", needs_review)
     )
 
 
 def _category_paces(reports: DataFrame) -> DataFrame:
-    """One row per report and category: its ``pace`` and the two paces it may be compared with."""
+    """A row per report and category: its ``pace``, its ``recent`` ones, the report's ``middle``."""
     pace = f"CAST(ln(nullif(abs(total), 0) / month(rep_period)) * {STEPS} AS INT)"
     earlier = Window.partitionBy("city").orderBy("rep_period").rowsBetween(-RECENT_REPORTS, -1)
     return (
         reports.select(*REPORT, F.array(*CATEGORY_COLUMNS.values()).alias("totals"))
         .selectExpr("*", f"transform(totals, total -> {pace}) AS paces")
-        .withColumns(
-            {
-                "earlier": F.collect_list("paces").over(earlier),
-                "middle": F.expr(_middle("array_compact(paces)")),
-            }
-        )
-        .selectExpr("*", "posexplode(paces) AS (index, pace)")
-        .selectExpr("*", "array_compact(transform(earlier, report -> report[index])) AS known")
+        .withColumn("earlier", F.collect_list("paces").over(earlier))
+        .withColumn("middle", _middle(F.array_compact("paces")))
+        .select("*", F.posexplode("paces").alias("index", "pace"))
         .selectExpr(
-            *(*REPORT, "index", "pace", "middle"),
+            *REPORT,
+            "index",
+            "pace",
+            "middle",
             "month(rep_period) AS report_month",
             "totals[index] AS cents",
-            f"{_middle('known')} AS recent",
-            f"size(known) = {RECENT_REPORTS} AS is_regular",
+            "array_compact(transform(earlier, report -> report[index])) AS recent",
         )
     )
 
 
-def _middle(values: str) -> str:
-    """SQL for the middle of an array without nulls, the lower of two; null if it is empty."""
-    return f"get(sort_array({values}), CAST((size({values}) - 1) div 2 AS INT))"
+def _norms(history: DataFrame) -> DataFrame:
+    """Per situation, the ``_NORMS`` of the difference between a pace and its basis."""
+    differences = history.select(
+        "index",
+        "report_month",
+        (F.col("pace") - _middle(F.col("recent"))).alias("own_history"),
+        (F.col("pace") - F.col("middle")).alias("peer_mix"),
+    ).unpivot(["index", "report_month"], None, "basis", "difference")
+    return binned_quantiles(differences, _SITUATION, "difference", _NORMS)
+
+
+def _smallest_surprise() -> Column:
+    """How far a pace is from the closest of those that it could be expected to have."""
+
+    def surprise(basis: Column) -> Column:
+        difference = F.col("pace") - basis - F.col("typical")
+        return F.struct(F.abs(difference).alias("size"), difference.alias("signed"))
+
+    bases = F.when(F.size("recent") > 0, F.col("recent")).otherwise(F.array("middle"))
+    return F.array_min(F.transform(bases, surprise))["signed"]
+
+
+def _middle(values: Column) -> Column:
+    """The middle of an array without nulls, the lower of two; null if it is empty."""
+    return F.get(F.sort_array(values), ((F.size(values) - 1) / 2).cast("int"))

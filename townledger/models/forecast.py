@@ -60,8 +60,8 @@ def forecast_year_end(revenues: DataFrame, years: Sequence[int]) -> DataFrame:
         .selectExpr("*", "least(greatest(growth, low), high) - typical AS excess")
         .groupBy("report_year", "city")
         .agg(
-            F.expr("count(*) AS seen"),
-            F.expr("sum(excess) AS total"),
+            F.count("*").alias("seen"),
+            F.sum("excess").alias("total"),
             F.expr("sum(excess * excess) AS squares"),
         )
     )
@@ -86,7 +86,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
         forecasts.where("december > 0")
         .groupBy("report_year")
         .agg(
-            F.expr("count(*) AS city_count"),
+            F.count("*").alias("city_count"),
             F.expr(f"{median_error('forecast')} AS model_error"),
             F.expr(f"{median_error(f'september * {EVEN_GROWTH}D')} AS simple_rule_error"),
         )

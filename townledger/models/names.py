@@ -33,7 +33,7 @@ def named_lines(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         ledger.where("line_name IS NOT NULL")
         .select("categ", "code", "line_name")
         .distinct()
-        .withColumns({"true_category": taxonomy.label(taxonomy.position()), "words": words})
+        .withColumns({"true_category": taxonomy.label(taxonomy.classify()), "words": words})
         .selectExpr("*", f"true_category IS NOT NULL AND code % {HOLD_OUT_DIVISOR} > 0 is_training")
     )
 
@@ -90,7 +90,7 @@ def _category_sizes(training: DataFrame, vocabulary: DataFrame) -> DataFrame:
     known_words = vocabulary.groupBy("categ").count()
     return (
         training.groupBy("categ", "category")
-        .agg(F.expr("count(*) AS examples"), F.expr("sum(size(words)) AS length"))
+        .agg(F.count("*").alias("examples"), F.expr("sum(size(words)) AS length"))
         .join(F.broadcast(known_words), "categ", "left")
         .selectExpr("* EXCEPT (length, count)", f"length + {SMOOTHING}D * count AS smoothed_length")
     )

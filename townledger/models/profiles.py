@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from townledger.categories import EXPENSE
 from townledger.errors import InputError
+from townledger.functions import array_of
+from townledger.functions.money import add_up
 from townledger.functions.periods import within_periods
 from townledger.lookups.taxonomy import Taxonomy
 from townledger.operators.totals import classified_lines, named_cities
@@ -17,16 +19,19 @@ def spending_profiles(expenses: DataFrame, taxonomy: Taxonomy, year: int) -> Dat
 
     A missing or negative category counts as 0, and a city without any spending has no profile.
     """
-    positions = [position for (categ, _), position in taxonomy.positions.items() if categ == EXPENSE]
-    if not positions:
+    spent = {
+        f"spent_{n}": f"greatest(sum(-cents) FILTER (WHERE category_id = {n}), 0)"
+        for n, category in enumerate(taxonomy.categories)
+        if category.categ == EXPENSE and category.label is not None
+    }
+    if not spent:
         raise InputError("the category lookup has no expense categories")
-    sums = {f"spent_{n}": f"greatest(sum(-cents) FILTER (WHERE category_pos = {n}), 0)" for n in positions}
     return (
         classified_lines(named_cities(expenses), taxonomy)
         .where(within_periods([date(year, 12, 1)]))
         .groupBy("city")
-        .agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items()))
-        .selectExpr("*", f"{' + '.join(sums)} AS total")
+        .agg(*(F.expr(total).alias(name) for name, total in spent.items()))
+        .withColumn("total", add_up(*spent))
         .where("total > 0")
-        .selectExpr("city", f"array({', '.join(f'{name} / total' for name in sums)}) AS profile")
+        .select("city", array_of(f"{name} / total" for name in spent).alias("profile"))
     )

@@ -66,9 +66,9 @@ def risk_errors(risks: DataFrame) -> DataFrame:
         risks.selectExpr("*", "CAST(in_deficit AS INT) AS outcome")
         .groupBy("target_year")
         .agg(
-            F.expr("count(outcome) AS city_count"),
+            F.count("outcome").alias("city_count"),
             F.expr("avg(pow(risk - outcome, 2)) AS model_error"),
-            F.expr("avg(outcome) AS share"),
+            F.avg("outcome").alias("share"),
             F.expr("avg(CAST(previous_surplus < 0 AS INT)) AS guess"),
         )
         .where("city_count > 0")

@@ -1,7 +1,6 @@
 """Checks of the ledgers against themselves, the list of budget codes and the data dictionary."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +9,9 @@ from townledger.categories import CAPITAL_CATEGORIES, GENERAL_FUND, SPECIAL_FUND
 from townledger.functions import constant
 from townledger.functions.money import add_up, cents, millions, sum_or_zero, units
 from townledger.lookups.dictionary import COLUMN_TYPES
-from townledger.lookups.taxonomy import Taxonomy
-from townledger.operators.joins import with_city
-from townledger.operators.totals import CATEGORY, REPORT, classified_lines
+from townledger.lookups.taxonomy import CATEGORY_ID, Taxonomy
+from townledger.operators.joins import stack, with_city
+from townledger.operators.totals import REPORT, classified_lines
 
 # Senders give percentages with two decimals, so only a larger difference is an error.
 PERCENT_TOLERANCE = 0.01
@@ -26,22 +25,23 @@ def wiped_out_totals(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     The ledger needs ``cod_budget``. The budget at fault is at first a grouping key: the minimum
     of a text would make Spark sort the whole ledger instead of hashing it.
     """
-    at_fault = F.expr("IF(cents IS NULL, cod_budget, NULL) AS at_fault")
+    at_fault = F.when(F.isnull("cents"), F.col("cod_budget")).alias("at_fault")
     return (
         classified_lines(ledger, taxonomy)
-        .groupBy(*REPORT, *CATEGORY, at_fault)
-        .agg(F.expr("count(*) AS lines"), F.expr("sum(cents) AS cents"))
-        .groupBy(*REPORT, *CATEGORY)
+        .groupBy(*REPORT, CATEGORY_ID, at_fault)
+        .agg(F.count("*").alias("lines"), F.sum("cents").alias("cents"))
+        .repartition(*REPORT, CATEGORY_ID)
+        .groupBy(*REPORT, CATEGORY_ID)
         .agg(
-            taxonomy.label().alias("category"),
-            F.expr("sum(lines) AS row_count"),
-            F.expr("sum(lines) FILTER (WHERE at_fault IS NOT NULL) AS null_count"),
+            *taxonomy.names(),
+            F.sum("lines").alias("row_count"),
+            F.sum(F.when(F.isnotnull("at_fault"), F.col("lines"))).alias("null_count"),
             millions(sum_or_zero("cents")).alias("hidden_value"),
-            F.expr("min(at_fault) AS first_budget"),
+            F.min("at_fault").alias("first_budget"),
         )
         .where("null_count > 0")
         .withColumn("affects_surplus", ~taxonomy.is_any_of(CAPITAL_CATEGORIES))
-        .drop("category_pos")
+        .drop(CATEGORY_ID)
     )
 
 
@@ -54,7 +54,7 @@ def duplicate_lines(ledger: DataFrame) -> DataFrame:
         .withColumn("cents", cents("fakt_amt"))
         .groupBy(*line)
         .agg(
-            F.expr("count(*) AS row_count"),
+            F.count("*").alias("row_count"),
             F.expr(f"IF({agree}, 'repeat', 'conflict') AS kind"),
             units(F.expr("sum(cents) - max(cents)")).alias("excess_amt"),
         )
@@ -99,8 +99,8 @@ def percent_errors(ledger: DataFrame) -> DataFrame:
         .selectExpr("*", "abs(done_corr_year_pct - true_pct) AS gap")
         .groupBy("categ", "city", F.expr("year(rep_period) AS report_year"))
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(true_pct) AS checkable_count"),
+            F.count("*").alias("row_count"),
+            F.count("true_pct").alias("checkable_count"),
             F.expr("count(true_pct) - count(gap) AS missing_count"),
             F.expr(f"count_if({is_wrong}) AS wrong_count"),
             F.expr(f"max(gap) FILTER (WHERE {is_wrong}) AS worst_gap"),
@@ -111,17 +111,21 @@ def percent_errors(ledger: DataFrame) -> DataFrame:
 def mislabelled_budgets(ledger: DataFrame, city_codes: DataFrame) -> DataFrame:
     """The pairs of budget and city in the ledger that the list of budget codes does not confirm."""
     pairs = ledger.groupBy("cod_budget", "city").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("min(rep_period) AS first_period"),
-        F.expr("max(rep_period) AS last_period"),
+        F.count("*").alias("row_count"),
+        F.min("rep_period").alias("first_period"),
+        F.max("rep_period").alias("last_period"),
     )
     return (
         with_city(pairs, city_codes, "listed_city")
         .where("(city = listed_city) IS NOT TRUE")
         .selectExpr(
-            *("cod_budget", "city", "listed_city"),
+            "cod_budget",
+            "city",
+            "listed_city",
             "IF(listed_city IS NULL, 'unlisted', IF(city IS NULL, 'no_city', 'different')) AS kind",
-            *("row_count", "first_period", "last_period"),
+            "row_count",
+            "first_period",
+            "last_period",
         )
     )
 
@@ -130,9 +134,9 @@ def dictionary_coverage(variable_types: DataFrame, datasets: Mapping[str, DataFr
     """Each declared variable with its type and its dataset's counts of rows and of nulls.
 
     ``datasets`` holds at least one table, by lower-case name. The counts are null where the
-    dataset or the column does not exist.
+    dataset or the column does not exist. What is broadcast has one row per column.
     """
-    counts = reduce(DataFrame.unionByName, (_null_counts(*each) for each in datasets.items()))
+    counts = stack(_null_counts(name, rows) for name, rows in datasets.items())
     types = {code: data_type.simpleString() for code, data_type in COLUMN_TYPES.items()}
     same_column = F.expr("lower(budget_item) = dataset AND lower(variable) = column_name")
     return variable_types.join(F.broadcast(counts), same_column, "left").select(

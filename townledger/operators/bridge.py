@@ -7,15 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from townledger.categories import CAPITAL_CATEGORIES, CATEGORY_COLUMNS, CURRENT_CATEGORIES, EXPENSE
+from townledger.categories import CAPITAL_CATEGORIES, CATEGORY_COLUMNS, CURRENT_CATEGORIES
 from townledger.errors import check_years
-from townledger.functions import constant
-from townledger.functions.labels import whole_number, year_to_date
-from townledger.functions.money import grand_total, millions, sum_or_zero
+from townledger.functions import array_of, constant
+from townledger.functions.labels import short_number, whole_number, year_to_date
+from townledger.functions.money import add_up, grand_total, millions, sum_or_zero
 from townledger.functions.periods import within_periods, within_years
-from townledger.lookups.taxonomy import Taxonomy
+from townledger.lookups.taxonomy import CATEGORY_ID, Taxonomy
 from townledger.operators.ordering import first_rows
-from townledger.operators.totals import CATEGORY, category_totals, classified_lines, named_cities
+from townledger.operators.totals import category_totals, classified_lines, named_cities
 
 BARS = ("base", *CURRENT_CATEGORIES, "current")
 YEARS = ("base_year", "selected_year")
@@ -41,12 +41,13 @@ class Comparison(NamedTuple):
 def latest_comparisons(rows: DataFrame, year_pairs: Sequence[tuple[int, int]]) -> list[Comparison]:
     """Set each (base, selected) pair at the selected year's latest month among all the rows.
 
-    Knowing the months beforehand lets the real work skip every other month at the scan.
+    One row per selected year is collected. Knowing the months beforehand lets the real work skip
+    every other month at the scan.
     """
     for pair in year_pairs:
         check_years(*pair)
     years = rows.where(within_years(year for _, year in year_pairs)).groupBy(F.year("rep_period"))
-    latest = dict(years.agg(F.expr("month(max(rep_period))")).collect())
+    latest = dict(years.agg(F.month(F.max("rep_period"))).collect())
     return [Comparison(base, year, latest.get(year)) for base, year in year_pairs]
 
 
@@ -87,32 +88,33 @@ def waterfall(changes: DataFrame) -> DataFrame:
     as a step before it. Without a base report only that last bar has a value.
     """
     steps = [f"IF(base_surplus IS NULL, NULL, {column})" for column in _CHANGES]
-    reached = [" + ".join(["base_surplus", *_CHANGES[:n]]) for n in range(len(_CHANGES) + 1)]
-    prior = f"coalesce(IF(pos < {len(BARS)}, get(reached, index - 1), NULL), 0)"
-    direction = f"IF(pos IN (1, {len(BARS)}), 'Total', IF(cents >= 0, 'Increase', 'Decrease'))"
-    names = constant(BARS, "array<string>")
-    return (
-        changes.selectExpr(
-            *BRIDGE,
-            f"array({', '.join(reached)}, current_surplus) AS reached",
-            f"posexplode(array(base_surplus, {', '.join(steps)}, current_surplus)) (index, cents)",
-        )
-        .selectExpr("*", "index + 1 AS pos")
-        .select(
-            *BRIDGE,
-            "pos",
-            F.get(names, "index").alias("bar"),
-            millions("cents").alias("value"),
-            millions(F.get("reached", "index")).alias("accu"),
-            millions(F.expr(prior)).alias("prior"),
-            F.get(names, "pos").alias("next_bar"),
-            F.expr(direction).alias("direction"),
-        )
+    running = [" + ".join(["base_surplus", *_CHANGES[:n]]) for n in range(len(_CHANGES) + 1)]
+    bars = changes.select(
+        *BRIDGE,
+        array_of([*running, "current_surplus"]).alias("levels"),
+        F.posexplode(array_of(["base_surplus", *steps, "current_surplus"])).alias("index", "cents"),
+    )
+    index, last, names = F.col("index"), len(BARS) - 1, constant(BARS, "array<string>")
+    prior = F.zeroifnull(F.when(index < last, F.get("levels", index - 1)))
+    direction = (
+        F.when(index.isin(0, last), "Total")
+        .when(F.col("cents") >= 0, "Increase")
+        .otherwise("Decrease")
+    )
+    return bars.select(
+        *BRIDGE,
+        (index + 1).alias("pos"),
+        F.get(names, index).alias("bar"),
+        millions("cents").alias("value"),
+        millions(F.get("levels", index)).alias("accu"),
+        millions(prior).alias("prior"),
+        F.get(names, index + 1).alias("next_bar"),
+        direction.alias("direction"),
     )
 
 
 def bar_labels(bars: DataFrame) -> DataFrame:
-    """Add each bar's axis ``label``, its ``tooltip`` and the side on which its figure stands."""
+    """Add each bar's axis ``label``, its ``tooltip``, its short ``figure`` and that one's side."""
     year = F.expr("CASE bar WHEN 'base' THEN base_year WHEN 'current' THEN selected_year END")
     total_label = F.concat(F.lit("Current surplus \n"), year_to_date("report_month", year))
     label = F.coalesce(total_label, "bar")
@@ -123,14 +125,16 @@ def bar_labels(bars: DataFrame) -> DataFrame:
         F.lit("\nRunning Total: "),
         whole_number("accu"),
     )
-    side = F.expr("CASE WHEN value >= 0 THEN 'above' WHEN value < 0 THEN 'below' END")
-    return bars.withColumns({"label": label, "tooltip": tooltip, "label_side": side})
+    side = F.when(F.col("value") >= 0, "above").when(F.col("value") < 0, "below")
+    return bars.withColumns(
+        {"label": label, "tooltip": tooltip, "figure": short_number("value"), "label_side": side}
+    )
 
 
 def reconcile(changes: DataFrame) -> DataFrame:
     """For cities with both reports, how much of the change in surplus the bars explain."""
-    explained = F.expr(" + ".join(_CHANGES))
-    residual = F.expr("current_surplus - base_surplus") - explained
+    explained = add_up(*_CHANGES)
+    residual = F.col("current_surplus") - F.col("base_surplus") - explained
     return changes.where("base_surplus IS NOT NULL").select(
         "city",
         millions("base_surplus").alias("base_surplus"),
@@ -151,18 +155,18 @@ def national_bridge(ledger: DataFrame, taxonomy: Taxonomy, comparison: Compariso
         .groupBy("stayed", "is_base", "is_capital", "category")
         .agg(F.when(~F.col("is_capital"), grand_total("cents")).alias("cents"))
     )
-    contributions = {
-        "base": "IF(is_base, cents, 0)",
-        "left": "IF(is_base AND NOT stayed, -cents, 0)",
-        "category": "IF(is_base, -cents, cents)",
-        "entered": "IF(is_base OR stayed, 0, cents)",
-        "current": "IF(is_base, 0, cents)",
-    }
-    by_kind = ", ".join(f"'{kind}', {part}" for kind, part in contributions.items())
+    contributions = """
+        explode(map(
+            'base',     IF(is_base, cents, 0),
+            'left',     IF(is_base AND NOT stayed, -cents, 0),
+            'category', IF(is_base, -cents, cents),
+            'entered',  IF(is_base OR stayed, 0, cents),
+            'current',  IF(is_base, 0, cents)
+        )) AS (kind, part)"""
     return (
-        groups.selectExpr("*", f"explode(map({by_kind})) AS (kind, part)")
+        groups.selectExpr("*", contributions)
         .where("kind != 'category' OR (stayed AND NOT is_capital)")
-        .groupBy("kind", F.expr("IF(kind = 'category', category, NULL) AS category"))
+        .groupBy("kind", F.when(F.col("kind") == "category", F.col("category")).alias("category"))
         .agg(millions(sum_or_zero("part")).alias("value"))
     )
 
@@ -175,14 +179,13 @@ def detailed_bridge(
     The coarse lookup still decides which lines are capital, since the two lookups do not nest.
     """
     lines = classified_lines(compared_rows(ledger, [comparison]), detailed)
-    lines = lines.withColumn("is_capital", coarse.is_any_of(CAPITAL_CATEGORIES, coarse.position()))
-    totals = _in_both_years(lines, comparison, *CATEGORY, "is_capital").where("NOT is_capital")
+    lines = lines.withColumn("is_capital", coarse.is_any_of(CAPITAL_CATEGORIES, coarse.classify()))
+    totals = _in_both_years(lines, comparison, CATEGORY_ID, "is_capital").where("NOT is_capital")
     city = Window.partitionBy("city")
-    bars = city.orderBy(F.col("categ") == EXPENSE, F.asc_nulls_last("category_pos"))
+    bars = city.orderBy(CATEGORY_ID)
     return totals.select(
         "city",
-        "categ",
-        detailed.label().alias("category"),
+        *detailed.names(),
         F.row_number().over(bars).alias("pos"),
         millions("base").alias("base_value"),
         millions("current").alias("current_value"),
@@ -197,31 +200,26 @@ def largest_code_changes(
     """The ``count`` line codes that moved each city's current surplus most, in either direction."""
     lines = classified_lines(compared_rows(ledger, [comparison]), taxonomy)
     changes = (
-        _in_both_years(lines, comparison, *CATEGORY, "code")
+        _in_both_years(lines, comparison, CATEGORY_ID, "code")
         .where("code IS NOT NULL AND change != 0")
         .where(~taxonomy.is_any_of(CAPITAL_CATEGORIES))
+        .select("*", *taxonomy.names(), millions("change").alias("value_change"))
     )
-    return first_rows(changes, ["city"], [F.abs("change").desc(), "categ", "code"], count).select(
-        "city",
-        "rank_pos",
-        "categ",
-        "code",
-        taxonomy.label().alias("category"),
-        millions("change").alias("value_change"),
-    )
+    largest = first_rows(changes, ["city"], [F.abs("change").desc(), "categ", "code"], count)
+    return largest.select("city", "rank_pos", "categ", "code", "category", "value_change")
 
 
 def _in_both_years(lines: DataFrame, comparison: Comparison, *keys: str) -> DataFrame:
     """``base``, ``current`` and ``change`` by keys, for named cities with reports in both years."""
-    is_base = f"year(rep_period) = {comparison.base_year:d}"
+    is_base = F.year("rep_period") == comparison.base_year
     return (
         named_cities(lines)
         .groupBy("city", *keys)
         .agg(
-            sum_or_zero(F.expr(f"IF({is_base}, cents, 0)")).alias("base"),
-            sum_or_zero(F.expr(f"IF({is_base}, 0, cents)")).alias("current"),
-            F.expr("min(rep_period) AS earliest"),
-            F.expr("max(rep_period) AS latest"),
+            sum_or_zero(F.when(is_base, F.col("cents"))).alias("base"),
+            sum_or_zero(F.when(~is_base, F.col("cents"))).alias("current"),
+            F.min("rep_period").alias("earliest"),
+            F.max("rep_period").alias("latest"),
         )
         .transform(_with_stayed, "earliest", "latest")
         .where("stayed")

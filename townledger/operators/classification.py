@@ -16,14 +16,17 @@ def with_categories(ledger: DataFrame, coarse: Taxonomy, detailed: Taxonomy) ->
     """Add each row's ``category`` and ``detailed_category``, null where a lookup has none."""
     return ledger.withColumns(
         {
-            "category": coarse.label(coarse.position()),
-            "detailed_category": detailed.label(detailed.position()),
+            "category": coarse.label(coarse.classify()),
+            "detailed_category": detailed.label(detailed.classify()),
         }
     )
 
 
 def interval_usage(ledger: DataFrame, taxonomies: Mapping[str, Taxonomy]) -> DataFrame:
-    """Per lookup row: the codes it really covers, whether its declared start agrees, its use."""
+    """Per lookup row: the codes it really covers, whether its declared start agrees, its use.
+
+    The ledger is read once for all the lookups, and reduced to one row per interval.
+    """
     intervals = small_table(
         ledger.sparkSession,
         [
@@ -42,7 +45,11 @@ def interval_usage(ledger: DataFrame, taxonomies: Mapping[str, Taxonomy]) -> Dat
         .agg(F.sum("count").alias("ledger_rows"))
     )
     return intervals.join(F.broadcast(usage), ["taxonomy", "index"], "left").selectExpr(
-        *("taxonomy", "categ", "break_end", "name_type", "first_code"),
+        "taxonomy",
+        "categ",
+        "break_end",
+        "name_type",
+        "first_code",
         """CASE WHEN greatest(break_start, 1) < first_code THEN 'overlap'
                 WHEN greatest(break_start, 1) > first_code THEN 'gap'
                 ELSE 'ok'
@@ -63,7 +70,7 @@ def crosswalk(ledger: DataFrame, coarse: Taxonomy, detailed: Taxonomy) -> DataFr
     return (
         with_categories(codes, coarse, detailed)
         .groupBy("rep_period", "categ", "category", "detailed_category")
-        .agg(F.expr("count(code) AS code_count"), F.expr("sum(cents) AS cents"))
+        .agg(F.count("code").alias("code_count"), F.sum("cents").alias("cents"))
         .withColumns({"amount": millions("cents"), "share": ratio("cents", whole)})
         .drop("cents")
     )
@@ -80,7 +87,7 @@ def uncovered_codes(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         total_fund(ledger)
         .where(" OR ".join(["code IS NULL", "code <= 0", *too_large]))
         .groupBy(*keys, "city")
-        .agg(F.expr("count(*) AS row_count"), F.sum(cents("fakt_amt")).alias("cents"))
+        .agg(F.count("*").alias("row_count"), F.sum(cents("fakt_amt")).alias("cents"))
         .groupBy(*keys)
         .agg(
             F.expr("""
@@ -88,8 +95,8 @@ def uncovered_codes(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
                      WHEN code <= 0 THEN 'not_positive'
                      ELSE 'above_last_break'
                 END AS reason"""),
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("count(city) AS city_count"),
+            F.sum("row_count").alias("row_count"),
+            F.count("city").alias("city_count"),
             millions(grand_total("cents")).alias("amount"),
         )
     )
@@ -112,7 +119,7 @@ def code_catalog(ledger: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"min(IF(name IS NULL, NULL, {precedence})).name AS latest_name"),
             F.expr("count(DISTINCT name) AS name_count"),
-            F.expr("min(rep_period) AS first_period"),
-            F.expr("max(rep_period) AS last_period"),
+            F.min("rep_period").alias("first_period"),
+            F.max("rep_period").alias("last_period"),
         )
     )

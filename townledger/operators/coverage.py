@@ -17,9 +17,9 @@ def city_list(ledger: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("city")
         .agg(
-            F.expr("min(rep_period) AS first_period"),
-            F.expr("max(rep_period) AS last_period"),
-            F.expr("count(*) AS period_count"),
+            F.min("rep_period").alias("first_period"),
+            F.max("rep_period").alias("last_period"),
+            F.count("*").alias("period_count"),
             F.expr("sort_array(collect_set(year(rep_period))) AS report_years"),
         )
     )
@@ -28,13 +28,16 @@ def city_list(ledger: DataFrame) -> DataFrame:
 
 
 def latest_months(ledger: DataFrame) -> DataFrame:
-    """Each city's latest month of every year, and how far that is behind the latest of all."""
+    """Each city's latest month of every year, and how far that is behind the latest of all.
+
+    The latest of all is one broadcast row per year; a window would put a whole year in one task.
+    """
     cities = (
         total_fund(ledger)
         .groupBy("city", F.expr("year(rep_period) AS report_year"))
         .agg(F.expr("month(max(rep_period)) AS city_month"))
     )
-    years = cities.groupBy("report_year").agg(F.expr("max(city_month) AS overall_month"))
+    years = cities.groupBy("report_year").agg(F.max("city_month").alias("overall_month"))
     return cities.join(F.broadcast(years), "report_year").selectExpr(
         *cities.columns,
         "overall_month",
@@ -48,22 +51,22 @@ def missing_months(ledger: DataFrame) -> DataFrame:
 
     Each report stands for the months up to the next one, so no calendar has to be joined.
     """
-    rows = named_cities(total_fund(ledger))
-    end = F.add_months(rows.agg(F.max("rep_period")).scalar(), 1)
+    reports = (
+        named_cities(total_fund(ledger))
+        .groupBy(*REPORT)
+        .agg(
+            F.bool_or(F.col("categ") == INCOME).alias("has_incomes"),
+            F.bool_or(F.col("categ") == EXPENSE).alias("has_expenses"),
+        )
+    )
+    # Always true, but with the same columns in use Spark reuses the shuffle and reads only once.
+    latest = reports.where("has_incomes OR has_expenses").agg(F.max("rep_period"))
+    end = F.add_months(latest.scalar(), 1)
     months = Window.partitionBy("city").orderBy("rep_period")
     complete = F.expr("IF(has_incomes AND has_expenses, rep_period, NULL)")
     return (
-        rows.groupBy(*REPORT)
-        .agg(
-            F.expr(f"bool_or(categ = '{INCOME}') AS has_incomes"),
-            F.expr(f"bool_or(categ = '{EXPENSE}') AS has_expenses"),
-        )
-        .withColumns(
-            {
-                "last_complete": F.max(complete).over(months),
-                "next_period": F.lead("rep_period").over(months),
-            }
-        )
+        reports.withColumn("last_complete", F.max(complete).over(months))
+        .withColumn("next_period", F.lead("rep_period").over(months))
         .withColumn("span", month_index(F.coalesce("next_period", end)) - month_index())
         .selectExpr("*", "explode(sequence(0, span - 1)) AS step")
         .where("step > 0 OR NOT (has_incomes AND has_expenses)")

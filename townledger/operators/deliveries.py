@@ -39,7 +39,7 @@ def sender_delays(pairs: DataFrame) -> DataFrame:
     """Per sender, how many days after a month's last day its ``pair_exports`` were complete."""
     delay = "date_diff(CAST(complete_at AS DATE), last_day(rep_period))"
     return pairs.groupBy("sender").agg(
-        F.expr("count(complete_at) AS complete_count"),
+        F.count("complete_at").alias("complete_count"),
         F.expr("count(*) - count(complete_at) AS awaiting_count"),
         F.expr(f"avg({delay}) AS mean_delay_days"),
         F.expr(f"max({delay}) AS worst_delay_days"),

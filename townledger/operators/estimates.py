@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townledger.lookups.taxonomy import Taxonomy
-from townledger.operators.totals import CATEGORY, classified_lines, named_cities, total_fund
+from townledger.functions import array_of
+from townledger.lookups.taxonomy import CATEGORY_ID, Taxonomy
+from townledger.operators.totals import classified_lines, named_cities, total_fund
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -24,14 +25,13 @@ def amount_quantiles(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     return (
         classified_lines(ledger, taxonomy)
         .where("fakt_amt IS NOT NULL")
-        .groupBy("rep_period", *CATEGORY)
-        .agg(F.expr("count(*) AS row_count"), estimates.alias("estimates"))
+        .groupBy("rep_period", CATEGORY_ID)
+        .agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
         .select(
-            "categ",
-            taxonomy.label().alias("category"),
+            *taxonomy.names(),
             "rep_period",
             "row_count",
-            *(F.expr(f"estimates[{index}] AS {name}") for index, name in enumerate(QUANTILES)),
+            *(F.get("estimates", index).alias(name) for index, name in enumerate(QUANTILES)),
         )
     )
 
@@ -48,12 +48,12 @@ def budgets_per_code(ledger: DataFrame) -> DataFrame:
         .where("code IS NOT NULL AND fakt_amt != 0")
         .groupBy("code", "categ", F.expr("year(rep_period) AS year"))
         .agg(
-            F.expr("count(*) AS row_count"),
+            F.count("*").alias("row_count"),
             F.expr(f"hll_sketch_agg(xxhash64(cod_budget), {REGISTER_BITS}) AS budgets"),
         )
         .selectExpr("*", "explode(array(year, NULL)) AS report_year")
         .groupBy("categ", "code", "report_year")
-        .agg(F.expr("sum(row_count) AS row_count"), F.expr(f"{estimate} AS budget_count"))
+        .agg(F.sum("row_count").alias("row_count"), F.expr(f"{estimate} AS budget_count"))
     )
 
 
@@ -64,13 +64,13 @@ def change_standings(changes: DataFrame) -> DataFrame:
     and each row finds by halving how many of them it reaches.
     """
     count = 2**SEARCH_DEPTH - 1
-    fractions = ", ".join(f"{(index + 0.5) / count}D" for index in range(count))
+    fractions = array_of(f"{(index + 0.5) / count}D" for index in range(count))
     known = named_cities(changes).where("pct_change IS NOT NULL")
     known = known.selectExpr(
         "city", "make_date(selected_year, report_month, 1) AS rep_period", "pct_change"
     )
     cuts = known.groupBy("rep_period").agg(
-        F.expr(f"percentile_approx(pct_change, array({fractions}), {QUANTILE_ACCURACY}) AS cuts")
+        F.percentile_approx("pct_change", fractions, QUANTILE_ACCURACY).alias("cuts")
     )
     placed = known.join(F.broadcast(cuts), "rep_period").withColumn("reached", F.lit(0))
     for step in (2**level for level in reversed(range(SEARCH_DEPTH))):

@@ -9,8 +9,10 @@ from townledger.categories import TOTAL_FUND
 from townledger.errors import InputError
 from townledger.functions import constant
 from townledger.functions.csv_text import header_line, split_fields, split_lines
-from townledger.functions.periods import parse_period
-from townledger.lookups.dictionary import DataDictionary
+from townledger.functions.money import received_total
+from townledger.functions.periods import PERIOD_PATTERN, parse_period
+from townledger.lookups.dictionary import DataDictionary, Variable
+from townledger.operators.joins import stack
 
 # A large file is cut into blocks of this many lines, which different tasks can parse.
 BLOCK_LINES = 500
@@ -30,40 +32,35 @@ def parse_exports(files: DataFrame, dictionary: DataDictionary) -> DataFrame:
     fault: 'shape', 'period', 'budget' or 'number'. Only a rejected line keeps its ``line_text``.
     """
     variables = dictionary.distinct_variables()
-    text = {each.name: f"get(fields, places[{index}])" for index, each in enumerate(variables)}
-    if not {PERIOD, BUDGET} <= text.keys():
+    names = [each.name for each in variables]
+    if PERIOD not in names or BUDGET not in names:
         raise InputError(f"the data dictionary must declare {PERIOD} and {BUDGET}")
-    typed = {
-        each.column: F.expr(f"try_cast({text[each.name]} AS {each.data_type.simpleString()})")
-        for each in variables
-    } | {PERIOD.lower(): parse_period(F.expr(text[PERIOD]))}
-    integers_fit, decimals_fit = (
-        _all_match([text[each.name] for each in variables if each.col_type == col_type], pattern)
-        for col_type, pattern in NUMBER_PATTERNS.items()
-    )
-    reason = (
-        F.when(F.expr("(array_size(fields) = width) IS NOT TRUE"), "shape")
-        .when(F.isnull(PERIOD.lower()), "period")
-        .when(F.isnull(BUDGET.lower()), "budget")
-        .when(~(integers_fit & decimals_fit), "number")
-    )
     about = [column for column in files.columns if column != "body"]
-    return (
+
+    def by_name(fields: Column) -> Column:
+        texts = (fields[F.expr(f"places[{n}]")].alias(name) for n, name in enumerate(names))
+        return F.struct(*texts)
+
+    def if_well_shaped(fields: Column) -> Column:
+        return F.when(F.array_size(fields) == F.col("width"), by_name(fields))
+
+    # As a generator's output a line is split once, not again in each filter on its values. That
+    # also keeps the code generated for the remaining steps small enough for the JVM to compile.
+    record = F.explode(F.transform(F.array(split_fields("line")), if_well_shaped))
+    texts = (
         _line_blocks(files, about)
-        .transform(_with_layout, dictionary, list(text))
+        .transform(_with_layout, dictionary, names)
         .select("*", F.posexplode("lines").alias("index", "line"))
         .where("line != ''")
-        # As a generator's output the fields are split once, not again in each filter on them.
-        .select("*", F.explode(F.array(split_fields("line"))).alias("fields"))
-        .withColumns(typed)
-        .withColumn("reason", reason)
-        .select(
-            *about,
-            F.expr("block.first_line + index AS line_no"),
-            *typed,
-            "reason",
-            F.expr("IF(reason IS NULL, NULL, line) AS line_text"),
-        )
+        .select("*", record.alias("record"))
+        .select("*", "record.*")
+    )
+    return texts.withColumn("reason", _first_fault(variables)).select(
+        *about,
+        F.expr("block.first_line + index AS line_no"),
+        *(_typed(variable) for variable in variables),
+        "reason",
+        F.when(F.isnotnull("reason"), F.col("line")).alias("line_text"),
     )
 
 
@@ -87,22 +84,21 @@ def header_drift(files: DataFrame, dictionary: DataDictionary) -> DataFrame:
 
 
 def file_log(files: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Per file: how many lines loaded, how many did not, and the total fund's money in the former.
-
-    A sender can write a number of any size. One that cannot be money is left out of the total, so
-    that no file is able to stop a load.
-    """
-    amount = f"IF(fund_typ = '{TOTAL_FUND}', try_cast(fakt_amt AS DECIMAL(28, 2)), NULL) AS amount"
+    """Per file: how many lines loaded, how many did not, and the former's total-fund money."""
+    amount = f"IF(fund_typ = '{TOTAL_FUND}', fakt_amt, NULL) AS amount"
     file = ("file_id", "budget_item")
+    parts = [
+        loaded.selectExpr(*file, "true AS is_loaded", amount),
+        rejected.selectExpr(*file, "false AS is_loaded"),
+        files.select(*file),
+    ]
     return (
-        loaded.selectExpr(*file, "true AS is_loaded", amount)
-        .unionByName(rejected.selectExpr(*file, "false AS is_loaded"), allowMissingColumns=True)
-        .unionByName(files.select(*file), allowMissingColumns=True)
+        stack(parts)
         .groupBy(*file)
         .agg(
-            F.expr("count_if(is_loaded) AS loaded_count"),
-            F.expr("count_if(NOT is_loaded) AS rejected_count"),
-            F.expr("CAST(coalesce(sum(amount), 0) AS DOUBLE) AS total_amt"),
+            F.count_if("is_loaded").alias("loaded_count"),
+            F.count_if(~F.col("is_loaded")).alias("rejected_count"),
+            received_total("amount").alias("total_amt"),
         )
         .selectExpr(
             "*",
@@ -134,7 +130,7 @@ def _line_blocks(files: DataFrame, about: Sequence[str]) -> DataFrame:
 def _with_layout(blocks: DataFrame, dictionary: DataDictionary, names: Sequence[str]) -> DataFrame:
     """Add the header's ``width`` and the ``places`` in a line of those names that a file has.
 
-    A name that the header or the file's dataset lacks gets a place at which nothing is found.
+    The place is null for a name that the header or the file's dataset lacks.
     """
     declared = {
         item: [name if name in dictionary.names(item) else None for name in names]
@@ -148,11 +144,29 @@ def _with_layout(blocks: DataFrame, dictionary: DataDictionary, names: Sequence[
     ).selectExpr(
         "*",
         "array_size(found) AS width",
-        "transform(wanted, name -> CAST(array_position(found, name) AS INT) - 1) AS places",
+        "transform(wanted, name -> int(nullif(array_position(found, name), 0)) - 1) AS places",
+    )
+
+
+def _first_fault(variables: Sequence[Variable]) -> Column:
+    """Why a line is rejected, from the text of its variables; null if it is not."""
+    return (
+        F.when(F.isnull("record"), "shape")
+        .when(F.isnull(PERIOD) | ~F.col(PERIOD).rlike(PERIOD_PATTERN), "period")
+        .when(F.isnull(BUDGET), "budget")
+        .when(~(_numbers_fit(variables, "i") & _numbers_fit(variables, "d")), "number")
     )
 
 
-def _all_match(values: Sequence[str], pattern: str) -> Column:
-    """Whether each non-null value matches. No value holds a line feed, so one search checks all."""
-    joined = F.concat_ws("\n", *map(F.expr, values))
-    return joined.rlike(rf"\A(?:{pattern}(?:\n{pattern})*+)?\z")
+def _numbers_fit(variables: Sequence[Variable], col_type: str) -> Column:
+    """Whether each non-null value of a type is well formed. One search checks them all."""
+    pattern = NUMBER_PATTERNS[col_type]
+    values = F.concat_ws("\n", *(each.name for each in variables if each.col_type == col_type))
+    return values.rlike(rf"\A(?:{pattern}(?:\n{pattern})*+)?\z")
+
+
+def _typed(variable: Variable) -> Column:
+    if variable.name == PERIOD:
+        return parse_period(PERIOD).alias(variable.column)
+    data_type = variable.data_type.simpleString()
+    return F.expr(f"try_cast(`{variable.name}` AS {data_type}) AS `{variable.column}`")

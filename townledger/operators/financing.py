@@ -1,13 +1,11 @@
 """Loans and deficit financing, which arrive with a period as text and without a city."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.functions.money import add_up, cents, millions, sum_or_zero, units
 from townledger.functions.periods import parse_period
-from townledger.operators.joins import with_city
+from townledger.operators.joins import stack, with_city
 from townledger.operators.ordering import latest_of_year
 from townledger.operators.totals import REPORT, named_cities, total_fund
 
@@ -27,7 +25,13 @@ def assign_cities(financing: DataFrame, credits: DataFrame, city_codes: DataFram
         .transform(with_city, city_codes)
         .withColumn("rep_period", parse_period("period_text"))
         .selectExpr(
-            *("dataset", "city", "period_text", "rep_period", "fund_typ", "cod_budget", "code"),
+            "dataset",
+            "city",
+            "period_text",
+            "rep_period",
+            "fund_typ",
+            "cod_budget",
+            "code",
             "fakt_amt",
             """CASE WHEN rep_period IS NULL THEN 'bad_period'
                     WHEN city IS NULL THEN 'unknown_budget'
@@ -50,12 +54,9 @@ def overall_balance(
         "lending": _dated(credits),
         "financing": _dated(financing),
     }
-    stacked = reduce(
-        DataFrame.unionByName,
-        (
-            total_fund(rows).selectExpr(*BUDGET_MONTH, "fakt_amt", f"{number} AS side")
-            for number, rows in enumerate(sides.values())
-        ),
+    stacked = stack(
+        total_fund(rows).selectExpr(*BUDGET_MONTH, "fakt_amt", f"{number} AS side")
+        for number, rows in enumerate(sides.values())
     )
     totals = (F.expr(f"sum(cents) FILTER (WHERE side = {n}) AS {s}") for n, s in enumerate(sides))
     return (
@@ -90,7 +91,7 @@ def net_lending(credits: DataFrame, city_codes: DataFrame) -> DataFrame:
             millions(F.sum("lent")).alias("granted"),
             millions(F.sum("back")).alias("repaid"),
             millions(F.expr("sum(lent) - sum(back)")).alias("net_lent"),
-            F.expr("count(*) AS budget_count"),
+            F.count("*").alias("budget_count"),
         )
     )
 

@@ -29,7 +29,7 @@ def name_groups(ledger: DataFrame, city_codes: DataFrame) -> DataFrame:
 def with_group_sizes(groups: DataFrame) -> DataFrame:
     """The ``name_groups`` with each group's numbers of names and codes."""
     sizes = groups.groupBy("group_city").agg(
-        F.expr("count(*) AS name_count"), F.expr("sum(codes) AS code_count")
+        F.count("*").alias("name_count"), F.sum("codes").alias("code_count")
     )
     return join_on(groups.drop("codes"), sizes, ["group_city"])
 

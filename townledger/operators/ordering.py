@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,9 +45,10 @@ def latest_of_year(rows: DataFrame, key: str) -> DataFrame:
 
 def preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first rows in ascending order of some columns, nulls last, numbered in ``row_pos``."""
-    # A top-k leaves its rows sorted in one partition, where the row ids simply count up from 0.
-    position = F.expr("CAST(monotonically_increasing_id() + 1 AS INT) AS row_pos")
-    return rows.orderBy(*map(F.asc_nulls_last, order)).limit(count).select(position, "*")
+    ascending = [F.asc_nulls_last(column) for column in order]
+    # The limit comes first and is applied in every task, so the window sees ``count`` rows at most.
+    position = F.row_number().over(Window.orderBy(*ascending))
+    return rows.orderBy(*ascending).limit(count).select(position.alias("row_pos"), "*")
 
 
 def with_position(
@@ -64,20 +66,19 @@ def with_position(
             "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
         )
     )
-    keys = [*within, "_slice"]
-    runs = ordered.groupBy(*keys).agg(F.expr("min(_row) AS _shift"), F.expr("count(*) AS _size"))
-    sizes, shifts = Counter(), []
-    for *group, slice_id, first_row, length in sorted(runs.collect(), key=lambda r: r["_shift"]):
-        group = tuple(group)
-        shifts.append((group, slice_id, sizes[group] + 1 - first_row))
-        sizes[group] += length
+    run = [*within, "_slice"]
+    runs = ordered.groupBy(*run).agg(F.min("_row").alias("_first"), F.count("*").alias("_length"))
+    sizes, starts = Counter(), []
+    for *group, slice_id, first_row, length in sorted(runs.collect(), key=itemgetter("_first")):
+        starts.append((tuple(group), slice_id, sizes[tuple(group)] + 1 - first_row))
+        sizes[tuple(group)] += length
     offsets = small_table(
         rows.sparkSession,
-        [(*group, slice_id, shift, sizes[group]) for group, slice_id, shift in shifts],
-        runs.schema,
+        [(*group, slice_id, offset, sizes[group]) for group, slice_id, offset in starts],
+        runs.toDF(*run, "_offset", "group_size").schema,
     )
-    return join_on(ordered, F.broadcast(offsets), keys).selectExpr(
-        *rows.columns, "_row + _shift AS position", "_size AS group_size"
+    return join_on(ordered, F.broadcast(offsets), run).selectExpr(
+        *rows.columns, "_row + _offset AS position", "group_size"
     )
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from townledger.functions import array_of
 from townledger.functions.money import cents, millions, units
-from townledger.lookups.taxonomy import Taxonomy
-from townledger.operators.totals import CATEGORY, REPORT, classified_lines, total_fund
+from townledger.lookups.taxonomy import CATEGORY_ID, Taxonomy
+from townledger.operators.totals import REPORT, classified_lines, total_fund
 
 PLAN = ("cod_budget", "cod_cons_ek", "report_year")
 
@@ -15,12 +16,11 @@ def plan_execution(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     return (
         classified_lines(ledger, taxonomy)
         .where("zat_amt IS NOT NULL AND fakt_amt IS NOT NULL")
-        .groupBy(*REPORT, *CATEGORY)
+        .groupBy(*REPORT, CATEGORY_ID)
         .agg(F.sum(cents("zat_amt")).alias("plan"), F.sum(cents("fakt_amt")).alias("done"))
         .select(
             *REPORT,
-            "categ",
-            taxonomy.label().alias("category"),
+            *taxonomy.names(),
             millions("plan").alias("planned"),
             millions("done").alias("executed"),
             F.expr("IF(plan > 0, 100D * done / plan, NULL) AS execution_pct"),
@@ -35,14 +35,14 @@ def plan_versions(expenses: DataFrame) -> DataFrame:
     A line's year is gathered into one row of twelve plans before the shuffle and spread out again
     after it, so the window and the last grouping need no shuffle of their own.
     """
-    plans = ", ".join(f"max(zat_amt) FILTER (WHERE month = {month})" for month in range(1, 13))
+    plans = array_of(f"max(zat_amt) FILTER (WHERE month = {month})" for month in range(1, 13))
     months = Window.partitionBy(*PLAN).orderBy("index")
     return (
         total_fund(expenses)
         .where("cod_cons_ek IS NOT NULL AND zat_amt IS NOT NULL")
         .selectExpr("*", "year(rep_period) AS report_year", "month(rep_period) AS month")
         .groupBy(*PLAN)
-        .agg(F.expr(f"array({plans}) AS plans"))
+        .agg(plans.alias("plans"))
         .selectExpr(*PLAN, "posexplode(plans) AS (index, zat_amt)")
         .where("zat_amt IS NOT NULL")
         .withColumn("change", cents("zat_amt") - cents(F.lag("zat_amt").over(months)))
@@ -51,7 +51,7 @@ def plan_versions(expenses: DataFrame) -> DataFrame:
         .agg(
             F.expr("make_date(report_year, min(index) + 1, 1) AS first_period"),
             F.expr("make_date(report_year, max(index) + 1, 1) AS last_period"),
-            F.expr("max(zat_amt) AS zat_amt"),
+            F.max("zat_amt").alias("zat_amt"),
             units(F.min_by("change", "index")).alias("amt_change"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.categories import TOTAL_FUND
-from townledger.functions.money import cents, sum_or_zero, units
+from townledger.functions.money import cents, received_total, sum_or_zero, units
 from townledger.operators.joins import join_on
 from townledger.operators.ordering import first_rows, with_position
 from townledger.operators.totals import total_fund
@@ -65,23 +65,24 @@ def replace_reports(ledger: DataFrame, lines: DataFrame, winners: DataFrame) ->
 
 def merge_summary(merged: DataFrame, original: DataFrame) -> DataFrame:
     """Per report of the merged ledgers: its file, its size, its total and what the merge did."""
-    amount = cents(F.expr(f"IF(fund_typ = '{TOTAL_FUND}', fakt_amt, NULL)"))
-    before = original.selectExpr(*BUDGET_REPORT, "true AS is_original")
-    return (
-        merged.select(*BUDGET_REPORT, "file_id", amount.alias("cents"))
-        .unionByName(before, allowMissingColumns=True)
-        .groupBy(*BUDGET_REPORT)
-        .agg(
-            F.expr("max(file_id) AS file_id"),
-            F.expr("""
-                CASE WHEN max(file_id) IS NULL THEN 'kept'
-                     WHEN count(is_original) > 0 THEN 'replaced'
-                     ELSE 'added'
-                END AS merge_action"""),
-            F.expr("count(*) - count(is_original) AS row_count"),
-            units(sum_or_zero("cents")).alias("total_amt"),
-        )
+    amount = F.when(F.col("fund_typ") == TOTAL_FUND, F.col("fakt_amt"))
+    size = F.count("*").alias("row_count")
+    kept = (
+        merged.where("file_id IS NULL")
+        .groupBy(*BUDGET_REPORT, "file_id")
+        .agg(size, units(sum_or_zero(cents(amount))).alias("total_amt"))
+        .withColumn("merge_action", F.lit("kept"))
+    )
+    known = original.select(*BUDGET_REPORT).distinct().withColumn("merge_action", F.lit("replaced"))
+    received = (
+        merged.where("file_id IS NOT NULL")
+        .groupBy(*BUDGET_REPORT, "file_id")
+        .agg(size, received_total(amount).alias("total_amt"))
+        .join(known, list(BUDGET_REPORT), "left")
+        .fillna({"merge_action": "added"})
     )
+    reports = kept.unionByName(received)
+    return reports.select(*BUDGET_REPORT, "file_id", "merge_action", "row_count", "total_amt")
 
 
 def line_history(revisions: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
@@ -127,7 +128,7 @@ def restatements(incomes: DataFrame, revisions: DataFrame, known_by_year: int) -
         .agg(
             F.expr(f"max(IF({was_known}, {revision}, NULL)).cents AS asof"),
             F.expr(f"max({revision}).cents AS final"),
-            F.expr("count(*) AS revisions"),
+            F.count("*").alias("revisions"),
         )
     )
     lines = (
@@ -153,32 +154,6 @@ def restatements(incomes: DataFrame, revisions: DataFrame, known_by_year: int) -
     )
 
 
-def line_states(revisions: DataFrame) -> DataFrame:
-    """Each line's winning revision and its number of revisions. The feed may be a stream."""
-    state = ("city", "withdrawn", "fakt_amt")
-    return (
-        revisions.dropDuplicates(["revision_id"])
-        .groupBy(*LINE)
-        .agg(F.max(F.struct(*REVISION, *state)).alias("winner"), F.expr("count(*) AS revisions"))
-        .selectExpr(*LINE, "winner.*", "revisions AS revision_count")
-        .drop("received_at")
-    )
-
-
-def daily_counts(revisions: DataFrame) -> DataFrame:
-    """The revisions per city and day of receipt. The feed may be a stream."""
-    return (
-        revisions.dropDuplicates(["revision_id"])
-        .groupBy("city", F.expr("CAST(received_at AS DATE) AS received_day"))
-        .agg(
-            F.expr("count(*) AS revision_count"),
-            F.expr("count_if(withdrawn) AS withdrawn_count"),
-            F.expr("count_if(year(rep_period) < year(received_at)) AS closed_year_count"),
-            F.expr("min(rep_period) AS oldest_period"),
-        )
-    )
-
-
 def _versions_by_window(revisions: DataFrame) -> DataFrame:
     line = Window.partitionBy(*LINE)
     return (

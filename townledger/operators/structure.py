@@ -1,13 +1,17 @@
 """What budgets are made of: ratios, regions, sources of income and of special-fund spending."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.categories import SPECIAL_FUND
-from townledger.functions.money import cents, grand_total, millions, ratio, sum_or_zero
+from townledger.functions import array_of
+from townledger.functions.money import cents, millions, ratio, sum_or_zero
 from townledger.lookups.taxonomy import Taxonomy
+from townledger.operators.joins import stack
 from townledger.operators.ordering import latest_of_year
-from townledger.operators.totals import CATEGORY, REPORT, classified_lines, named_cities, total_fund
+from townledger.operators.totals import REPORT, classified_lines, named_cities, total_fund
 
 # Where special-fund money comes from: the plain amount and the one with bank accounts included.
 SPECIAL_FUND_SOURCES = {
@@ -39,37 +43,48 @@ def regional_rollup(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Each category's known money and number of budgets per city, per region and in the nation.
 
     The ledger needs ``cod_budget``, whose first two characters are the region. Rows are reduced
-    to budgets first, which turns the distinct counts into plain ones. A budget can appear under
-    several cities, so the upper levels merge those before they count.
+    to one per budget and month, with a column per category, which keeps the later shuffles small
+    and turns the distinct counts into plain ones. A budget can appear under several cities, so
+    the upper levels merge those before they count.
     """
-    cell = ("rep_period", *CATEGORY)
-    region = F.expr("left(cod_budget, 2)")
-    measures = (millions(grand_total("cents")).alias("value"), F.expr("count(*) AS budget_count"))
+    sums = [f"sum_{n}" for n in taxonomy.ids]
+    by_category = (
+        F.expr(f"sum(coalesce(cents, 0)) FILTER (WHERE category_id = {n}) AS {name}")
+        for n, name in enumerate(sums)
+    )
     city_budgets = (
-        classified_lines(ledger, taxonomy)
-        .groupBy(*cell, "cod_budget", "city")
-        .agg(F.sum("cents").alias("cents"))
+        classified_lines(ledger, taxonomy).groupBy(*REPORT, "cod_budget").agg(*by_category)
     )
+    budgets = city_budgets.groupBy("rep_period", "cod_budget").agg(
+        *(F.sum(name).alias(name) for name in sums)
+    )
+
+    region = F.substring("cod_budget", 1, 2)
     cities = (
-        city_budgets.groupBy(*cell, region.alias("region_code"), "city")
-        .agg(*measures)
-        .withColumn("geo_level", F.lit("city"))
+        city_budgets.withColumn("region_code", region)
+        .groupBy(*REPORT, "region_code")
+        .agg(_measures(sums, "BIGINT"), F.lit("city").alias("geo_level"))
     )
     above = (
-        city_budgets.groupBy(*cell, "cod_budget")
-        .agg(F.sum("cents").alias("cents"))
-        .withColumn("region_code", region)
-        .groupingSets([[*cell, "region_code"], cell], *cell, "region_code")
-        .agg(*measures, F.expr("IF(grouping(region_code) = 0, 'region', 'nation') AS geo_level"))
+        budgets.withColumn("region_code", region)
+        .groupingSets([["rep_period", "region_code"], ["rep_period"]], "rep_period", "region_code")
+        .agg(
+            _measures(sums, "DECIMAL(19, 0)"),
+            F.expr("IF(grouping(region_code) = 0, 'region', 'nation') AS geo_level"),
+        )
     )
-    return cities.unionByName(above, allowMissingColumns=True).select(
-        "geo_level",
-        "region_code",
-        *REPORT,
-        "categ",
-        taxonomy.label().alias("category"),
-        "value",
-        "budget_count",
+    return (
+        stack([cities, above])
+        .select("*", F.inline("measures"))
+        .where("budget_count > 0")
+        .select(
+            "geo_level",
+            "region_code",
+            *REPORT,
+            *taxonomy.names(),
+            millions("cents").alias("value"),
+            "budget_count",
+        )
     )
 
 
@@ -98,7 +113,7 @@ def revenue_concentration(incomes: DataFrame) -> DataFrame:
         )
         .groupBy(*REPORT, "report_year")
         .agg(
-            F.expr("count(*) AS source_count"),
+            F.count("*").alias("source_count"),
             F.expr("min_by(code, ahead) AS top_code"),
             F.expr("max(cents / total) AS top_share"),
             F.expr("least(sum(pow(cents / total, 2)), 1) AS concentration"),
@@ -133,3 +148,13 @@ def special_fund_sources(expenses: DataFrame) -> DataFrame:
             ratio("plain", "total").alias("share"),
         )
     )
+
+
+def _measures(sums: Sequence[str], added_as: str) -> Column:
+    """Aggregate: the ``cents`` and ``budget_count`` of each category, from its column of sums."""
+    return array_of(
+        f"""struct({n} AS category_id,
+                   CAST(sum(CAST({name} AS {added_as})) AS DOUBLE) AS cents,
+                   count({name}) AS budget_count)"""
+        for n, name in enumerate(sums)
+    ).alias("measures")

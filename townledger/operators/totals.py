@@ -3,39 +3,32 @@
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townledger.categories import (
     CAPITAL_CATEGORIES,
     CATEGORY_COLUMNS,
-    CATEGS,
-    CHART_INDICATORS,
     CURRENT_CATEGORIES,
     EXPENSE,
-    INCOME,
     REVENUE_CATEGORIES,
     TOTAL_FUND,
 )
-from townledger.errors import InputError, check_choice
+from townledger.errors import InputError
+from townledger.functions import array_of
 from townledger.functions.money import CENTS_PER_MILLION, add_up, cents, millions, strict_sum
-from townledger.functions.periods import in_year
-from townledger.lookups.taxonomy import Taxonomy
+from townledger.lookups.taxonomy import CATEGORY_ID, Taxonomy
 
 REPORT = ("city", "rep_period")
-CATEGORY = ("categ", "category_pos")
 MART_COLUMNS = (*CATEGORY_COLUMNS.values(), "unclassified", "total_revenues", "current_surplus")
 
-# The year on whose calendar the line chart lays all years.
-OVERLAY_YEAR = 2021
-
-# One 64-bit mask marks a report's unknown categories, and the unclassified take two of its bits.
-MAX_MART_CATEGORIES = 62
+# A report marks the categories that a null amount blanks out in the bits of one long integer.
+MAX_REPORT_CATEGORIES = 64
 
 
 def total_fund(rows: DataFrame) -> DataFrame:
     """The rows of the total fund; adding the general and special funds would count money twice."""
-    return rows.where(f"fund_typ = '{TOTAL_FUND}'")
+    return rows.where(F.col("fund_typ") == TOTAL_FUND)
 
 
 def named_cities(rows: DataFrame) -> DataFrame:
@@ -44,9 +37,9 @@ def named_cities(rows: DataFrame) -> DataFrame:
 
 
 def classified_lines(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """The total fund's rows with their ``category_pos`` and ``cents``, negative for expenses."""
+    """The total fund's rows with their ``category_id`` and ``cents``, negative for expenses."""
     signed = cents(F.expr(f"IF(categ = '{EXPENSE}', -fakt_amt, fakt_amt)"))
-    return total_fund(ledger).withColumns({"category_pos": taxonomy.position(), "cents": signed})
+    return total_fund(ledger).withColumns({CATEGORY_ID: taxonomy.classify(), "cents": signed})
 
 
 def category_totals(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -57,51 +50,61 @@ def category_totals(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """
     return (
         classified_lines(ledger, taxonomy)
-        .groupBy(*REPORT, *CATEGORY)
-        .agg(strict_sum("cents").alias("cents"), F.expr("count(*) AS row_count"))
-        .withColumns({"category": taxonomy.label(), "value": millions("cents")})
+        .groupBy(*REPORT, CATEGORY_ID)
+        .agg(strict_sum("cents").alias("cents"), F.count("*").alias("row_count"))
+        .select("*", *taxonomy.names(), millions("cents").alias("value"))
     )
 
 
-def monthly_reports(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """One row per city and month with the ``MART_COLUMNS``, in signed cents.
+def report_totals(lines: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Total ``classified_lines`` into one row per report, with two arrays by category id.
+
+    ``totals`` holds the cents, null for a category without rows or with any null amount, and
+    ``reported`` tells which categories have rows. Every category is a conditional sum of the same
+    aggregate, so a single shuffle carries one row per report, and so does any window after it.
+    """
+    if len(taxonomy.ids) > MAX_REPORT_CATEGORIES:
+        raise InputError(f"a report has room for {MAX_REPORT_CATEGORIES} categories at most")
+    ids = taxonomy.ids
+    sums = lines.groupBy(*REPORT).agg(
+        F.expr("bit_or(IF(cents IS NULL, shiftleft(1L, category_id), 0L)) AS blanked"),
+        *(F.expr(f"sum(cents) FILTER (WHERE category_id = {n}) AS sum_{n}") for n in ids),
+    )
+    return sums.select(
+        *REPORT,
+        array_of(f"IF(bit_get(blanked, {n}) = 1, NULL, sum_{n})" for n in ids).alias("totals"),
+        array_of(f"bit_get(blanked, {n}) = 1 OR isnotnull(sum_{n})" for n in ids).alias("reported"),
+    )
+
+
+def reported_categories(reports: DataFrame) -> DataFrame:
+    """Spread ``report_totals`` into a row per reported category, with its id and ``cents``."""
+    categories = reports.select("*", F.posexplode("totals").alias(CATEGORY_ID, "cents"))
+    return categories.where(F.get("reported", CATEGORY_ID))
+
+
+def mart_columns(reports: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Turn ``report_totals`` into the ``MART_COLUMNS``, in signed cents.
 
     A category is null if it has no rows or any null amount, except ``interest``, which is then 0.
     Total revenues and the current surplus add up what is known. The surplus leaves out capital
     categories but includes unclassified money.
-
-    Every category is a conditional sum of the same aggregate, so there is a single shuffle that
-    carries one row per report, instead of one to total the categories and another to pivot them.
     """
-    if len(taxonomy.positions) > MAX_MART_CATEGORIES:
-        raise InputError(f"the mart takes a lookup of at most {MAX_MART_CATEGORIES} categories")
-    # A category's slot is its position; unclassified incomes come first and expenses last.
-    slots = range(len(taxonomy.positions) + 2)
-    slot = f"coalesce(category_pos, IF(categ = '{INCOME}', {slots[0]}, {slots[-1]}))"
-    totals = (
-        classified_lines(ledger, taxonomy)
-        .selectExpr(*REPORT, "cents", f"{slot} AS slot")
-        .groupBy(*REPORT)
-        .agg(
-            F.expr("bit_or(IF(cents IS NULL, shiftleft(1L, slot), 0L)) AS unknown_slots"),
-            *(F.expr(f"sum(cents) FILTER (WHERE slot = {n}) AS sum_{n}") for n in slots),
-        )
-        .selectExpr(
-            *REPORT,
-            *(f"IF(bit_get(unknown_slots, {n}) = 0, sum_{n}, NULL) AS slot_{n}" for n in slots),
-        )
-    )
-    capital = taxonomy.positions_of(CAPITAL_CATEGORIES)
+    capital = taxonomy.ids_of(CAPITAL_CATEGORIES)
     columns = {
-        column: _known_or_null(taxonomy.positions_of([label]))
+        column: _known_or_null(taxonomy.ids_of([label]))
         for label, column in CATEGORY_COLUMNS.items()
-    } | {
-        "interest": _known_or_zero(taxonomy.positions_of(["Interest"])),
-        "unclassified": _known_or_null([slots[0], slots[-1]]),
-        "total_revenues": _known_or_zero(taxonomy.positions_of(REVENUE_CATEGORIES)),
-        "current_surplus": _known_or_zero([n for n in slots if n not in capital]),
     }
-    return totals.selectExpr(*REPORT, *(f"{value} AS {name}" for name, value in columns.items()))
+    columns["interest"] = _known_or_zero(taxonomy.ids_of(["Interest"]))
+    columns["unclassified"] = _known_or_null(taxonomy.ids_of([None]))
+    columns["total_revenues"] = _known_or_zero(taxonomy.ids_of(REVENUE_CATEGORIES))
+    columns["current_surplus"] = _known_or_zero([n for n in taxonomy.ids if n not in capital])
+    return reports.selectExpr(*REPORT, *(f"{value} AS {name}" for name, value in columns.items()))
+
+
+def monthly_reports(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """From the ledger to one row per city and month with the ``mart_columns``."""
+    return mart_columns(report_totals(classified_lines(ledger, taxonomy), taxonomy), taxonomy)
 
 
 def in_millions(reports: DataFrame, columns: Iterable[str] = MART_COLUMNS) -> DataFrame:
@@ -112,12 +115,13 @@ def in_millions(reports: DataFrame, columns: Iterable[str] = MART_COLUMNS) -> Da
 
 def revenue_dataset(reports: DataFrame) -> DataFrame:
     """Total revenues and their three parts, in millions."""
-    return in_millions(reports, [*map(CATEGORY_COLUMNS.get, REVENUE_CATEGORIES), "total_revenues"])
+    parts = [CATEGORY_COLUMNS[label] for label in REVENUE_CATEGORIES]
+    return in_millions(reports, [*parts, "total_revenues"])
 
 
 def surplus_dataset(reports: DataFrame) -> DataFrame:
     """The current surplus and its parts, in millions."""
-    parts = map(CATEGORY_COLUMNS.get, CURRENT_CATEGORIES)
+    parts = [CATEGORY_COLUMNS[label] for label in CURRENT_CATEGORIES]
     return in_millions(reports, [*parts, "unclassified", "current_surplus"])
 
 
@@ -131,57 +135,29 @@ def ranking_indicators(reports: DataFrame) -> DataFrame:
     )
 
 
-def calendar_overlay(
-    reports: DataFrame, city: str | None = None, indicator: str | None = None
-) -> DataFrame:
-    """The points of the line chart: every year on one calendar, each year's last point marked."""
-    if indicator is not None:
-        check_choice("indicator", indicator, CHART_INDICATORS)
-    if city is not None:
-        reports = reports.where(F.col("city") == city)
-    points = ", ".join(
-        f"struct('{name}' AS indicator, {column} AS cents)"
-        for name, column in CHART_INDICATORS.items()
-        if indicator in (None, name)
-    )
-    last_period = F.max("rep_period").over(Window.partitionBy("city", F.year("rep_period")))
-    return (
-        reports.withColumn("is_last", last_period == F.col("rep_period"))
-        .selectExpr(*REPORT, "is_last", f"inline(array({points}))")
-        .select(
-            "city",
-            "indicator",
-            "rep_period",
-            F.year("rep_period").alias("report_year"),
-            in_year(OVERLAY_YEAR).alias("aligned_date"),
-            millions("cents").alias("value"),
-            "is_last",
-        )
-    )
-
-
 def pivot_categories(values: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Spread the ``value`` of ``category_totals`` into a column per categ and label of any lookup.
 
     A column is named like ``exp_heat_power_and_water``; a name that is taken gets an underscore.
     """
-    cells = {}
-    for categ, label in [*taxonomy.positions, *((categ, None) for categ in CATEGS)]:
+    names: list[str] = []
+    for categ, label, _ in taxonomy.categories:
         name = "_".join(re.findall(r"\w+", f"{categ} {label or 'unclassified'}".lower()))
-        while name in cells:
+        while name in names:
             name += "_"
-        if label is None:
-            chosen = f"category_pos IS NULL AND categ = '{categ}'"
-        else:
-            chosen = f"category_pos = {taxonomy.positions[categ, label]}"
-        cells[name] = F.expr(f"max(value) FILTER (WHERE {chosen}) AS `{name}`")
-    return values.groupBy(*REPORT).agg(*cells.values())
+        names.append(name)
+    cells = (
+        F.expr(f"max(value) FILTER (WHERE category_id = {n}) AS `{name}`")
+        for n, name in enumerate(names)
+    )
+    # Every cell is a single row, so there is nothing to combine: the rows travel while narrow.
+    return values.repartition(*REPORT).groupBy(*REPORT).agg(*cells)
 
 
-def _known_or_zero(slots: Sequence[int]) -> str:
-    return " + ".join(f"coalesce(slot_{n}, 0L)" for n in slots) or "0L"
+def _known_or_zero(ids: Sequence[int]) -> str:
+    return " + ".join(f"coalesce(totals[{n}], 0L)" for n in ids) or "0L"
 
 
-def _known_or_null(slots: Sequence[int]) -> str:
-    any_known = " OR ".join(f"slot_{n} IS NOT NULL" for n in slots) or "false"
-    return f"IF({any_known}, {_known_or_zero(slots)}, NULL)"
+def _known_or_null(ids: Sequence[int]) -> str:
+    any_known = " OR ".join(f"totals[{n}] IS NOT NULL" for n in ids) or "false"
+    return f"IF({any_known}, {_known_or_zero(ids)}, NULL)"

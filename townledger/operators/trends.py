@@ -1,59 +1,66 @@
 """How a city's figures move through time.
 
-Every window here runs on ``category_totals`` or ``monthly_reports`` and so spans no more than the
-months of one series.
+Every window here runs on totals per report and so spans no more than the months of one city.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.functions.money import millions, ratio
 from townledger.functions.periods import month_index
-from townledger.lookups.taxonomy import Taxonomy
+from townledger.lookups.taxonomy import CATEGORY_ID, Taxonomy
 from townledger.operators.ordering import exact_medians
-from townledger.operators.totals import CATEGORY, REPORT, category_totals, named_cities
-
-SERIES = ("city", *CATEGORY)
+from townledger.operators.totals import (
+    REPORT,
+    classified_lines,
+    named_cities,
+    report_totals,
+    reported_categories,
+)
 
 
 def same_month_changes(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Each total against the same calendar month of the latest earlier year that has one."""
-    years = Window.partitionBy(*SERIES, F.month("rep_period")).orderBy("rep_period")
-    return _with_previous(category_totals(ledger, taxonomy), years).select(
+    years = Window.partitionBy("city", CATEGORY_ID, F.month("rep_period")).orderBy("rep_period")
+    previous = F.lag("cents").over(years)
+    # A city's reports are brought together before they are spread into categories.
+    reports = report_totals(classified_lines(ledger, taxonomy), taxonomy).repartition("city")
+    return reported_categories(reports).select(
         *REPORT,
-        "categ",
-        taxonomy.label().alias("category"),
+        *taxonomy.names(),
         millions("cents").alias("value"),
-        "previous_period",
-        millions("previous_cents").alias("previous_value"),
-        millions(F.expr("cents - previous_cents")).alias("value_change"),
+        F.lag("rep_period").over(years).alias("previous_period"),
+        millions(previous).alias("previous_value"),
+        millions(F.col("cents") - previous).alias("value_change"),
     )
 
 
 def monthly_flows(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """What each month added to the year-to-date total; unknown after a gap in the series."""
-    months = Window.partitionBy(*SERIES).orderBy("rep_period")
-    flow = F.expr("""
-        CASE WHEN month(rep_period) = 1 THEN cents
-             WHEN previous_period = add_months(rep_period, -1) THEN cents - previous_cents
-        END""")
-    return _with_previous(category_totals(ledger, taxonomy), months).select(
-        *REPORT,
-        "categ",
-        taxonomy.label().alias("category"),
-        millions("cents").alias("ytd_value"),
-        millions(flow).alias("month_flow"),
+    months = Window.partitionBy("city").orderBy("rep_period")
+    follows_directly = F.lag("rep_period").over(months) == F.add_months("rep_period", -1)
+    reached = F.when(F.month("rep_period") == 1, 0).otherwise(F.get("month_before", CATEGORY_ID))
+    return (
+        report_totals(classified_lines(ledger, taxonomy), taxonomy)
+        .withColumn("month_before", F.when(follows_directly, F.lag("totals").over(months)))
+        .transform(reported_categories)
+        .select(
+            *REPORT,
+            *taxonomy.names(),
+            millions("cents").alias("ytd_value"),
+            millions(F.col("cents") - reached).alias("month_flow"),
+        )
     )
 
 
 def trailing_twelve_months(reports: DataFrame) -> DataFrame:
-    """Revenues and surplus of the twelve months up to each report.
+    """Revenues and surplus of the twelve months up to each of the ``monthly_reports``.
 
     That is this year so far plus the rest of last year, which is unknown without last December's
     report or that of the same month a year earlier.
     """
     months = Window.partitionBy("city").orderBy("month_index")
-    is_december = F.expr("month(rep_period) = 12")
+    is_december = F.month("rep_period") == 12
 
     def trailing(name: str) -> Column:
         figure = F.col(name)
@@ -70,18 +77,18 @@ def trailing_twelve_months(reports: DataFrame) -> DataFrame:
 
 def seasonal_profile(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Per category and calendar month, the median share of December's total reached by then."""
-    year = Window.partitionBy(*SERIES, F.year("rep_period"))
-    december = F.max(F.expr("IF(report_month = 12, cents, NULL)")).over(year)
+    year = Window.partitionBy("city", F.year("rep_period"))
+    december = F.first(F.when(F.col("report_month") == 12, F.col("totals")), ignorenulls=True)
     shares = (
-        category_totals(named_cities(ledger), taxonomy)
-        .where("category_pos IS NOT NULL AND cents IS NOT NULL")
+        report_totals(classified_lines(named_cities(ledger), taxonomy), taxonomy)
         .withColumn("report_month", F.month("rep_period"))
-        .withColumn("share", ratio("cents", december))
-        .where("share IS NOT NULL")
+        .withColumn("december", december.over(year))
+        .transform(reported_categories)
+        .withColumn("share", ratio("cents", F.get("december", CATEGORY_ID)))
+        .where(F.isnotnull("share") & taxonomy.label().isNotNull())
     )
-    return exact_medians(shares, ["category_pos", "categ", "report_month"], "share", REPORT).select(
-        "categ",
-        taxonomy.label().alias("category"),
+    return exact_medians(shares, [CATEGORY_ID, "report_month"], "share", identity=REPORT).select(
+        *taxonomy.names(),
         "report_month",
         F.col("group_size").alias("share_count"),
         F.col("median").alias("median_share"),
@@ -100,20 +107,11 @@ def deficit_streaks(reports: DataFrame) -> DataFrame:
         .withColumn("streak", streak)
         .groupBy("city", "streak")
         .agg(
-            F.expr("min(rep_period) AS first_period"),
-            F.expr("max(rep_period) AS last_period"),
-            F.expr("CAST(count(*) AS INT) AS month_count"),
+            F.min("rep_period").alias("first_period"),
+            F.max("rep_period").alias("last_period"),
+            F.count("*").cast("int").alias("month_count"),
             millions(F.min("current_surplus")).alias("worst_surplus"),
-            F.expr("bool_or(rep_period = latest_period) AS is_open"),
+            (F.max("rep_period") == F.max("latest_period")).alias("is_open"),
         )
         .drop("streak")
     )
-
-
-def _with_previous(totals: DataFrame, series: WindowSpec) -> DataFrame:
-    return totals.withColumns(
-        {
-            "previous_period": F.lag("rep_period").over(series),
-            "previous_cents": F.lag("cents").over(series),
-        }
-    )

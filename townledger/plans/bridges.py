@@ -46,6 +46,16 @@ def city_bridge_labels(
     return bars.select("pos", "label", "value", "accu", "tooltip", "label_side")
 
 
+def bridge_chart_marks(
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, year: int = SELECTED_YEAR
+) -> DataFrame:
+    """All that drawing any city's waterfall takes: bar ends, colours, labels and short figures."""
+    changes = _surplus_changes(spark, data_dir, [(base_year, year)])
+    bars = bridge.bar_labels(bridge.waterfall(changes))
+    texts = ("label", "tooltip", "figure", "label_side")
+    return bars.select("city", "pos", "prior", "accu", "direction", *texts)
+
+
 def bridge_table_preview(
     spark: SparkSession,
     data_dir: str,

@@ -1,16 +1,16 @@
 """Jobs that bring the ledgers up to date with corrected lines and newly received reports."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.categories import LAST_FULL_YEAR
 from townledger.errors import check_count
+from townledger.functions.periods import within_periods
 from townledger.operators import exports, revisions
+from townledger.operators.joins import stack
 from townledger.operators.revisions import LINE, REVISION
 from townledger.sources.inputs import Inputs
-from townledger.sources.store import Store
+from townledger.sources.store import Store, months_of
 from townledger.upkeep import merging
 
 _AMOUNT_REVISIONS = (*LINE, *REVISION, "withdrawn", "fakt_amt")
@@ -65,7 +65,8 @@ def monthly_report_merge(
     lines = exports.parse_exports(files, inputs.dictionary()).where("reason IS NULL")
     merging.merge_reports(store, ledgers, lines)
     merged = {item: store.read(item.lower()) for item in ledgers}
-    return revisions.merge_summary(_stacked(merged), _stacked(ledgers))
+    is_touched = within_periods(months_of(store.read(merging.REPORT_LOG)))
+    return revisions.merge_summary(_stacked(merged), _stacked(ledgers).where(is_touched))
 
 
 def income_line_history(
@@ -79,7 +80,7 @@ def income_line_history(
 def restatement_impact(
     spark: SparkSession, data_dir: str, known_by_year: int = LAST_FULL_YEAR
 ) -> DataFrame:
-    """Each corrected budget's income as first loaded, as known at a year's end, and as it is now."""
+    """Each corrected budget's income as first loaded, as known at a year's end, and now."""
     inputs = Inputs(spark, data_dir)
     incomes = inputs.table("incomes", *LINE, "fakt_amt")
     feed = inputs.table("income_revisions", *_AMOUNT_REVISIONS)
@@ -87,5 +88,4 @@ def restatement_impact(
 
 
 def _stacked(ledgers: dict[str, DataFrame]) -> DataFrame:
-    sides = [rows.withColumn("budget_item", F.lit(item)) for item, rows in ledgers.items()]
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), sides)
+    return stack(rows.withColumn("budget_item", F.lit(item)) for item, rows in ledgers.items())

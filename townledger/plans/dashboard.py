@@ -1,12 +1,13 @@
 """Jobs that feed the dashboard directly: its selectors, its line chart and the full refresh."""
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from townledger.categories import BASE_YEAR, SELECTED_YEAR
-from townledger.operators import bridge, coverage, ranking, totals
+from townledger.operators import bridge, coverage, overlay, ranking, totals
+from townledger.operators.joins import stack
 from townledger.sources.inputs import COARSE, Inputs
 from townledger.sources.store import Draft, Store
 from townledger.workspace import cached, run_together
@@ -45,7 +46,7 @@ def dashboard_refresh(
     outputs = {
         "revenues": lambda: totals.revenue_dataset(reports),
         "current_surplus": lambda: totals.surplus_dataset(reports),
-        "overlay": lambda: totals.calendar_overlay(reports),
+        "overlay": lambda: overlay.calendar_overlay(reports),
         "bridge": bridges,
         "ranking": lambda: ranking.rank_cities(changes).drop(*ranking.RANKING),
     }
@@ -53,7 +54,7 @@ def dashboard_refresh(
         run_together(spark, [partial(publish, *output) for output in outputs.items()])
     counts = ("count(*) AS row_count", "count(DISTINCT city) AS city_count")
     sizes = [store.read(name).selectExpr(f"'{name}' AS output_name", *counts) for name in outputs]
-    return reduce(DataFrame.unionByName, sizes)
+    return stack(sizes)
 
 
 def indicator_calendar_overlay(
@@ -61,7 +62,15 @@ def indicator_calendar_overlay(
 ) -> DataFrame:
     """The line chart: 'Total revenues' and 'Current surplus' of all years on one calendar."""
     reports = totals.monthly_reports(*Inputs(spark, data_dir).ledger_with(COARSE))
-    return totals.calendar_overlay(reports, city, indicator)
+    return overlay.calendar_overlay(reports, city, indicator)
+
+
+def overlay_line_labels(
+    spark: SparkSession, data_dir: str, city: str | None = None, indicator: str | None = None
+) -> DataFrame:
+    """The texts of each named city's line chart: its title, and the year at each line's end."""
+    points = indicator_calendar_overlay(spark, data_dir, city, indicator)
+    return overlay.line_labels(totals.named_cities(points))
 
 
 def city_selector_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def report_files_quarantine(
 
 
 def report_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files whose header has drifted from the dictionary, which a load would not complain of."""
+    """The files whose header has drifted from the dictionary, which a load would tolerate."""
     inputs = Inputs(spark, data_dir)
     files = inputs.table("report_files", *loading.FILE_COLUMNS)
     return exports.header_drift(files, inputs.dictionary())

@@ -53,8 +53,10 @@ def ledger_indicator_mart(
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total both ledgers in one long table; ``category_pos`` gives the order for display."""
-    values = totals.category_totals(*Inputs(spark, data_dir).ledger_with(COARSE))
-    return values.select(*REPORT, "categ", "category", "category_pos", "value")
+    ledger, taxonomy = Inputs(spark, data_dir).ledger_with(COARSE)
+    return totals.category_totals(ledger, taxonomy).select(
+        *REPORT, "categ", "category", taxonomy.position().alias("category_pos"), "value"
+    )
 
 
 def detailed_category_mart(
@@ -90,9 +92,16 @@ def merged_city_mart(
     """Publish the wide mart with respelled and merged cities joined into one series each.
 
     Names that share budget codes count as one city, under the first of them in code point order.
+    Only the totals are renamed and added up again, so no ledger row goes through a join.
     """
     inputs = Inputs(spark, data_dir)
     ledger, taxonomy = inputs.ledger_with(COARSE, columns=["cod_budget"])
     groups = identity.name_groups(ledger, inputs.table("city_codes"))
-    reports = totals.monthly_reports(identity.under_group_names(ledger, groups), taxonomy)
-    return Store(spark, output_dir).publish("merged_city_mart", totals.in_millions(reports))
+    merged = (
+        totals.report_totals(totals.classified_lines(ledger, taxonomy), taxonomy)
+        .transform(identity.under_group_names, groups)
+        .transform(totals.reported_categories)
+        .transform(totals.report_totals, taxonomy)
+        .transform(totals.mart_columns, taxonomy)
+    )
+    return Store(spark, output_dir).publish("merged_city_mart", totals.in_millions(merged))

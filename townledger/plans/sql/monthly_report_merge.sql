@@ -6,7 +6,7 @@ WITH stored AS (
 ),
 received AS (
     SELECT budget_item, cod_budget, rep_period, file_id, count(*) AS row_count,
-           coalesce(sum(fakt_amt::DECIMAL(18, 2)) FILTER (fund_typ = 'T'), 0) AS total
+           coalesce(sum(try_cast(fakt_amt AS DECIMAL(28, 2))) FILTER (fund_typ = 'T'), 0) AS total
     FROM file_lines
     WHERE reason IS NULL AND budget_item IN ('INCOMES', 'EXPENSES')
     GROUP BY budget_item, cod_budget, rep_period, file_id, received_at

@@ -8,8 +8,9 @@ WITH plans AS (
 runs AS (
     SELECT *,
            rank() OVER (PARTITION BY cod_budget, cod_cons_ek, report_year ORDER BY rep_period)
-           - rank() OVER (PARTITION BY cod_budget, cod_cons_ek, report_year, plan ORDER BY rep_period)
-               AS run
+           - rank() OVER (
+               PARTITION BY cod_budget, cod_cons_ek, report_year, plan ORDER BY rep_period
+           ) AS run
     FROM plans
 )
 SELECT cod_budget, cod_cons_ek, report_year, row_number() OVER line::INT AS version_no,

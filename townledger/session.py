@@ -18,7 +18,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream checkpoints every batch, so Spark should remove what is no longer referred to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Recording a call site for every column expression doubles the time to build a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -26,8 +29,8 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with ``SETTINGS``; without a master, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("townledger").config(map={**SETTINGS, **(settings or {})})
+    """Start a session with ``SETTINGS``; without a master, that of spark-submit is used."""
+    builder = SparkSession.builder.appName("townledger").config(map=SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -13,6 +13,7 @@ retention job may remove. A folder takes one writing job at a time.
 """
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -27,6 +28,8 @@ from townledger.sources import csv_files
 from townledger.sources.folders import Folder
 from townledger.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 # The first days of some months as ISO text; None stands for all months.
 Months = Collection[str] | None
 
@@ -71,9 +74,13 @@ class Store:
         return self._state["number"]
 
     def note(self, table: str) -> Any:
-        """What the commit that last wrote a table noted about it, such as what it was built from."""
+        """What the last commit of a table noted about it, such as what it was built from."""
         return self._entry(table).get("note") if table in self else None
 
+    def has_files(self, table: str) -> bool:
+        """Whether anything has been written to a table; one that is only declared has nothing."""
+        return table in self and bool(self._entry(table)["folders"])
+
     def paths(self, table: str) -> list[str]:
         """The folders that hold a table's files, for readers other than Spark."""
         return [self.root.path(folder) for folder in self._entry(table)["folders"]]
@@ -90,9 +97,10 @@ class Store:
         draft.commit()
         return self.read(table)
 
-    def declare(self, table: str, schema: StructType) -> None:
+    def declare(self, table: str, schema: StructType | str) -> None:
         """Create a table without rows, unless it exists."""
         if table not in self:
+            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._commit({table: _table_entry(schema, [])})
 
     def superseded(self) -> list[str]:
@@ -119,6 +127,7 @@ class Store:
             if not self.root.create_text(f"{_COMMITS}/{number:010d}.json", json.dumps(state)):
                 raise CommitConflict(f"another job wrote to {self.root.root}; run this one again")
             self._state = state
+        log.info("%s: commit %d wrote %s", self.root.root, number, ", ".join(entries))
 
 
 class Draft:
@@ -139,11 +148,24 @@ class Draft:
         self._record(table, rows.schema, [self._write(table, rows)], self._present(table))
 
     def replace_months(
-        self, table: str, rows: DataFrame, months: Months = None, column: str = "rep_period"
+        self,
+        table: str,
+        rows: DataFrame,
+        months: Months = None,
+        column: str = "rep_period",
+        salts: int = 1,
     ) -> None:
-        """The rows replace some months of a table that is stored by the month of a date column."""
-        # Rebalancing gives a small month one file and splits a large one over many tasks.
-        by_month = rows.withColumn("month", F.trunc(column, "month")).hint("rebalance", "month")
+        """The rows replace some months of a table that is stored by the month of a date column.
+
+        Rebalancing gives a small month one file and splits a large one over many tasks. It goes by
+        compressed size, which repeated rows hardly have; ``salts`` splits every month regardless.
+        """
+        by_month = (
+            rows.withColumn("month", F.trunc(column, "month"))
+            .withColumn("_salt", F.spark_partition_id() % salts)
+            .hint("rebalance", "month", "_salt")
+            .drop("_salt")
+        )
         folders = self._write_parts(table, by_month, "month")
         if not all(_is_within(folder, months) for folder in folders):
             raise ValueError(f"rows for {table} lie outside the months that they replace")
@@ -168,7 +190,7 @@ class Draft:
         return self.store._load(self._entries[table], self._written[table])
 
     def commit(self, note: Any = None) -> None:
-        """Make all the writes visible in one step, with a note of any JSON value on their tables."""
+        """Make all the writes visible in one step, with any JSON value as their tables' note."""
         self.store._commit({name: entry | {"note": note} for name, entry in self._entries.items()})
 
     def _present(self, table: str) -> list[str]:

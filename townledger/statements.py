@@ -7,14 +7,19 @@ the named subqueries in ``plans/sql/_shared.sql``. Estimates and learned results
 from importlib.resources import files
 
 _FOLDERS = (files("townledger.plans") / "sql", files("townledger.streaming") / "sql")
+_SHARED = _FOLDERS[0] / "_shared.sql"
 
 
 def sql_statements() -> dict[str, str]:
     """A complete statement for each job that has one, by the job's name."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+    return {
+        file.name.removesuffix(".sql"): with_shared_subqueries(file.read_text(encoding="utf-8"))
         for folder in _FOLDERS
-        for file in folder.iterdir()
+        for file in sorted(folder.iterdir(), key=lambda each: each.name)
+        if file.name != _SHARED.name
     }
-    shared = texts.pop("_shared")
-    return {name: f"{shared}SELECT * FROM (\n{text})" for name, text in sorted(texts.items())}
+
+
+def with_shared_subqueries(statement: str) -> str:
+    """Put the named subqueries in front of a statement that builds on them."""
+    return f"{_SHARED.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"

@@ -1,8 +1,9 @@
 """Jobs that keep a result table current while files arrive in the input tables' folders.
 
-A correction can reach back years, so no row is ever too late and no job has a watermark. Each key
-holds a state of fixed size, in the state store that the session names. A job's progress lies in
-its ``output_dir`` beside its tables: run with the same folder, it goes on where it stopped.
+A correction can reach back years, so no row is ever too late and no job has a watermark. An
+aggregate holds a state of fixed size per result row, in the state store that the session names.
+Redeliveries are recognised by a stored log of ids, not by state. A job's progress lies in its
+``output_dir`` beside its tables: run with the same folder, it goes on where it stopped.
 
 By default a job works through the files that are there and returns. With ``every``, such as
 '5 minutes', it keeps looking for more until it is stopped.

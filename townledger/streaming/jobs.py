@@ -1,15 +1,13 @@
 """The streaming jobs. Their results do not depend on the order or the batches of arrival."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from townledger.categories import BASE_YEAR
-from townledger.operators import deliveries, ranking, revisions, totals
+from townledger.operators import deliveries, feeds, ranking, totals
 from townledger.operators.revisions import LINE, REVISION
 from townledger.sources.inputs import COARSE, ArrivingInputs, Inputs
 from townledger.sources.store import Store
-from townledger.streaming.runner import keep_table, run_batches
+from townledger.streaming.runner import keep_revision_summaries, keep_table, run_batches
 from townledger.upkeep import loading
 
 FILES_PER_BATCH = 10_000
@@ -40,8 +38,14 @@ def stream_latest_income_lines(
     """Keep ``latest_income_lines``: the winning revision of each line, withdrawn ones flagged."""
     inputs = ArrivingInputs(spark, data_dir, files_per_batch)
     feed = inputs.table("income_revisions", *LINE, *REVISION, "city", "withdrawn", "fakt_amt")
-    states, store = revisions.line_states(feed), Store(spark, output_dir)
-    return keep_table(states, store, "latest_income_lines", LINE, "rep_period", every)
+    return keep_revision_summaries(
+        feeds.as_line_states(feed),
+        Store(spark, output_dir),
+        "latest_income_lines",
+        combine=feeds.combine_line_states,
+        by_month_of="rep_period",
+        every=every,
+    ).drop("received_at")
 
 
 def stream_daily_revisions(
@@ -54,9 +58,14 @@ def stream_daily_revisions(
     """Keep ``daily_revisions``, which shows bursts of corrections and changes to closed years."""
     inputs = ArrivingInputs(spark, data_dir, files_per_batch)
     feed = inputs.table("income_revisions", *REVISION, *totals.REPORT, "withdrawn")
-    counts, store = revisions.daily_counts(feed), Store(spark, output_dir)
-    keys = ("city", "received_day")
-    return keep_table(counts, store, "daily_revisions", keys, "received_day", every)
+    return keep_revision_summaries(
+        feeds.as_daily_counts(feed),
+        Store(spark, output_dir),
+        "daily_revisions",
+        combine=feeds.combine_daily_counts,
+        by_month_of="received_day",
+        every=every,
+    )
 
 
 def stream_report_pairing(
@@ -100,10 +109,12 @@ def stream_report_files(
     The log is committed with the lines and is what recognises a redelivery, however late.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    load = partial(loading.load_new_files, store, dictionary=inputs.dictionary())
+    dictionary = inputs.dictionary()
+    store.declare(loading.FILE_LOG, loading.FILE_LOG_SCHEMA)
 
     def load_with_current_cities(files: DataFrame) -> None:
-        load(files, city_codes=inputs.table("city_codes") if "city_codes" in inputs else None)
+        city_codes = inputs.table("city_codes") if "city_codes" in inputs else None
+        loading.load_new_files(store, files, dictionary, city_codes)
 
     arriving = ArrivingInputs(spark, data_dir, files_per_batch)
     files = arriving.table("report_files", *loading.FILE_COLUMNS)

@@ -1,11 +1,12 @@
 """Running a stream into a store."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from townledger.sources.store import Store
-from townledger.upkeep.upserts import upsert
+from townledger.upkeep.upserts import accumulate, upsert
 
 
 def run_batches(
@@ -46,7 +47,28 @@ def keep_table(
     A batch brings whole new values rather than increments, so writing it twice does no harm.
     """
     store.declare(table, stream.schema)
-    run_batches(
-        stream, store, table, lambda batch: upsert(store, table, batch, keys, by_month_of), every
-    )
+    handle = partial(upsert, store, table, keys=keys, by_month_of=by_month_of)
+    run_batches(stream, store, table, handle, every)
+    return store.read(table)
+
+
+def keep_revision_summaries(
+    stream: DataFrame,
+    store: Store,
+    table: str,
+    combine: Callable[[DataFrame], DataFrame],
+    by_month_of: str,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep what ``combine`` makes of a stream's distinct revisions, and return it at the end.
+
+    A streaming ``dropDuplicates`` would hold every id ever seen in the state store and send all
+    copies of a revision to one task. Here the stream has no state, and copies meet map-side.
+    """
+    store.declare(table, combine(stream).schema)
+
+    def handle(batch: DataFrame) -> None:
+        accumulate(store, table, batch, "revision_id", combine, by_month_of)
+
+    run_batches(stream, store, table, handle, every)
     return store.read(table)

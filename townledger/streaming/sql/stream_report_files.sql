@@ -1,6 +1,6 @@
 SELECT file_id, f.budget_item,
        count(line_no) - count(reason) AS loaded_count, count(reason) AS rejected_count,
-       coalesce(sum(try_cast(fakt_amt AS DECIMAL(18, 2))) FILTER (
+       coalesce(sum(try_cast(fakt_amt AS DECIMAL(28, 2))) FILTER (
            reason IS NULL AND fund_typ = 'T'
        ), 0)::DOUBLE AS total_amt,
        CASE WHEN count(line_no) = 0 THEN 'empty'

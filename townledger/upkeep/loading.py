@@ -9,12 +9,17 @@ from townledger.lookups.dictionary import DataDictionary
 from townledger.operators.exports import file_log, parse_exports
 from townledger.operators.joins import stack, with_city
 from townledger.sources.store import Draft, Store
+from townledger.upkeep.upserts import not_yet_logged
 
 FILE_LOG = "file_log"
 QUARANTINE = "quarantine"
 
 FILE_COLUMNS = ("file_id", "budget_item", "body")
 QUARANTINE_COLUMNS = ("file_id", "line_no", "budget_item", "reason", "line_text")
+FILE_LOG_SCHEMA = (
+    "file_id long, budget_item string, loaded_count long, rejected_count long, "
+    "total_amt double, status string"
+)
 
 _ORIGIN = ("file_id", "line_no", "budget_item", "city")
 _COMMON_VARIABLES = ("rep_period", "fund_typ", "cod_budget", "code", "zat_amt", "fakt_amt")
@@ -27,10 +32,9 @@ def load_new_files(
 
     A dataset's table has its lower-case name. Without ``city_codes`` the lines' city stays null.
     """
-    if FILE_LOG in store:
-        files = files.join(store.read(FILE_LOG), "file_id", "left_anti")
-        if files.isEmpty():
-            return
+    files = not_yet_logged(files, store, FILE_LOG, "file_id")
+    if store.has_files(FILE_LOG) and files.isEmpty():
+        return
     lines = parse_exports(files, dictionary).selectExpr(
         "*", f"IF(reason IS NULL, lower(budget_item), '{QUARANTINE}') AS target"
     )

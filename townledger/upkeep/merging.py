@@ -25,43 +25,48 @@ from townledger.operators.revisions import (
     replace_reports,
 )
 from townledger.operators.totals import REPORT, category_totals, total_fund
-from townledger.sources.store import Draft, Store, months_of
+from townledger.sources.store import Draft, Months, Store, months_of
 from townledger.workspace import cached, run_together
 
+REVISION_LOG = "applied_revisions"
+REPORT_LOG = "merged_reports"
+
+# A month of a ledger is written by up to this many tasks even if its rows compress to little.
+LEDGER_SALTS = 8
+
 
 def merge_revisions(store: Store, incomes: DataFrame, revisions: DataFrame) -> None:
     """Apply revisions to the stored table ``incomes``, which starts as the given ledger."""
-    log, draft = "applied_revisions", Draft(store)
-    winners = _log_news(draft, log, revisions, LINE, REVISION)
-    if log in store:
-        months = months_of(winners)
+    draft = Draft(store)
+    winners = _log_news(draft, REVISION_LOG, revisions, LINE, REVISION)
+    if REVISION_LOG not in store:
+        months, ledger = None, incomes.withColumn("revision_id", F.lit(None).cast("long"))
+    elif months := months_of(winners):
         ledger = store.read("incomes", months)
     else:
-        months = None
-        ledger = incomes.withColumn("revision_id", F.lit(None).cast("long"))
-    if months != []:
-        draft.replace_months("incomes", apply_revisions(ledger, winners), months)
-        draft.commit()
+        return
+    draft.replace_months("incomes", apply_revisions(ledger, winners), months, salts=LEDGER_SALTS)
+    draft.commit()
 
 
 def merge_reports(store: Store, ledgers: Mapping[str, DataFrame], lines: DataFrame) -> None:
     """Merge parsed export lines into stored ledgers, which start as those given by budget_item."""
-    log, draft = "merged_reports", Draft(store)
+    draft = Draft(store)
 
-    def merge(item: str, winners: DataFrame, months: list[str] | None) -> None:
+    def merge(item: str, winners: DataFrame, months: Months) -> None:
         if months is None:
             ledger = ledgers[item].withColumn("file_id", F.lit(None).cast("long"))
         else:
             ledger = store.read(item.lower(), months)
         is_own = F.col("budget_item") == item
         merged = replace_reports(ledger, lines.where(is_own), winners.where(is_own))
-        draft.replace_months(item.lower(), merged, months)
+        draft.replace_months(item.lower(), merged, months, salts=LEDGER_SALTS)
 
     with cached(lines):
         deliveries = lines.select(*BUDGET_REPORT, *DELIVERY)
-        winners = _log_news(draft, log, deliveries, BUDGET_REPORT, DELIVERY)
-        months = months_of(winners) if log in store else None
-        if months != []:
+        winners = _log_news(draft, REPORT_LOG, deliveries, BUDGET_REPORT, DELIVERY)
+        months = months_of(winners) if REPORT_LOG in store else None
+        if months is None or months:
             run_together(store.spark, [partial(merge, item, winners, months) for item in ledgers])
             draft.commit()
 

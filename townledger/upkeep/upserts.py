@@ -1,10 +1,11 @@
-"""Putting rows in place of the stored rows with the same key."""
+"""Bringing a batch into a stored table: in place of rows with the same key, or folded into them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from townledger.operators.joins import join_on
+from townledger.operators.joins import join_on, stack
 from townledger.sources.store import Draft, Store, months_of
 from townledger.workspace import checkpoint
 
@@ -18,7 +19,7 @@ def upsert(
     The rows are computed just once, as the output of a stateful stream has to be.
     """
     months = None
-    if store.paths(table):
+    if store.has_files(table):
         rows = checkpoint(rows)
         months = months_of(rows, by_month_of) if by_month_of else None
         kept = join_on(store.read(table, months), rows.select(*keys), keys, "left_anti")
@@ -30,3 +31,38 @@ def upsert(
     else:
         draft.replace(table, kept.unionByName(rows))
     draft.commit()
+
+
+def accumulate(
+    store: Store,
+    table: str,
+    rows: DataFrame,
+    id_column: str,
+    combine: Callable[[DataFrame], DataFrame],
+    by_month_of: str,
+) -> None:
+    """Fold rows into a declared table of summaries, each id once however often it is delivered.
+
+    ``combine`` reduces any mix of such rows and earlier summaries to one row per key. The new rows
+    go to ``<table>_log`` in the same commit, and that log is what recognises a later copy.
+    """
+    log, draft = f"{table}_log", Draft(store)
+    draft.append(log, not_yet_logged(rows, store, log, id_column).distinct())
+    news = draft.written(log)
+    months = months_of(news, by_month_of)
+    if months:
+        summaries = combine(stack([store.read(table, months), news]))
+        draft.replace_months(table, summaries, months, by_month_of)
+        draft.commit()
+
+
+def not_yet_logged(rows: DataFrame, store: Store, log: str, id_column: str) -> DataFrame:
+    """The rows whose id a log table lacks.
+
+    Ids mostly grow with time, so the range of the batch's ids skips most of the log at the scan.
+    """
+    if not store.has_files(log):
+        return rows
+    lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
+    logged = store.read(log).select(id_column).where(F.col(id_column).between(lowest, highest))
+    return rows.join(logged, id_column, "left_anti").select(*rows.columns)

@@ -8,6 +8,9 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from townledger.sources.schemas import SCHEMAS
+from townledger.statements import sql_statements, with_shared_subqueries
+
+STATEMENTS = sql_statements()
 
 # DuckDB's name for each type that a result may have.
 SQL_TYPES = {
@@ -34,6 +37,12 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(statement: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a DuckDB statement, which may use the shared named subqueries."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_shared_subqueries(statement)).fetchall()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Fail unless both hold the same rows equally often, in any order."""
     actual, expected = _in_order(actual), _in_order(expected)
@@ -42,10 +51,10 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
-    """Fail unless a result has the columns, the types and the rows that the statement gives."""
+def assert_matches_sql(result: DataFrame, job: str, data_dir: str | Path) -> None:
+    """Fail unless a result has the columns, the types and the rows of a job's statement."""
     with connect(data_dir) as connection:
-        expected = connection.sql(statement)
+        expected = connection.sql(STATEMENTS[job])
         types = [(name, SQL_TYPES[data_type]) for name, data_type in result.dtypes]
         assert types == list(zip(expected.columns, map(str, expected.types)))
         assert_same_rows(result, expected.fetchall())

@@ -56,6 +56,12 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def tables(tmp_path_factory):
+    """Write made-up rows, by table name, into a new input folder."""
+    return lambda **rows: made_up.write_tables(tmp_path_factory.mktemp("in"), **rows)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
@@ -76,6 +82,18 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def as_if_large(configure):
+    """Plan as for large tables: nothing is small enough to broadcast or to share one partition."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "7",
+        }
+    )
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Make the n-th commit from now fail once, after its files have been written."""

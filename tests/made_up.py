@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from townledger.functions.csv_text import BYTE_ORDER_MARK
 from townledger.lookups.dictionary import DataDictionary
 from townledger.lookups.taxonomy import Taxonomy
 from townledger.sources.schemas import CODE, DATASETS, NUMBER, SCHEMAS
@@ -102,7 +103,7 @@ def add_file(data_dir: str | Path, name: str, rows: Iterable[Mapping | Sequence]
 
 
 def write_tables(data_dir: Path, **tables: Iterable[Mapping | Sequence]) -> str:
-    """Fill an input folder. Unless they are given, the lookups are those above and the rest empty."""
+    """Fill an input folder. By default the lookups are those above and the other tables empty."""
     for name in SCHEMAS:
         add_file(data_dir, name, tables.get(name, _LOOKUPS.get(name, [])))
     return str(data_dir)
@@ -133,7 +134,8 @@ def odd_tables(seed: int) -> dict[str, list]:
         report_files=files,
     )
     unknown = [("INCOMES", None, "EXTRA", None, "x"), ("RESERVES", "NA", "COD_RES", None, "i")]
-    return {name: rows + draw.sample(rows, len(rows) // 10) for name, rows in tables.items()} | dict(
+    repeated = {name: rows + draw.sample(rows, len(rows) // 10) for name, rows in tables.items()}
+    return repeated | dict(
         city_codes=[("Velmarosk", "0100"), ("a", "0101"), ("Listed only", "0200"), ("0100", "77")],
         variable_types=VARIABLES + unknown,
     )
@@ -153,7 +155,9 @@ _FIELDS = {
     "i": ["5", "-7", "007", '"105"', "", "NA", "9" * 18],
     "d": ["12", "12.50", "-0.25", '"3.10"', "", "NA", '""'],
 }
-_BAD_FIELDS = ["9" * 19, "1.", ".5", "+1", "1e3", " 1", '"1,5"', "na", 'a"b', '"open', '"a"b', "1,2"]
+_EXTRA_COLUMNS = [("UNKNOWN", "c"), ("FAKT_AMT", "d"), ("COD_FINA", "c"), ("", "c")]
+_BAD_NUMBERS = ["9" * 19, "1.", ".5", "+1", "1e3", " 1", '"1,5"', "na"]
+_BAD_FIELDS = [*_BAD_NUMBERS, 'a"b', '"open', '"a"b', "1,2"]
 
 
 class _OddValues(random.Random):
@@ -187,12 +191,13 @@ class _OddValues(random.Random):
     def export(self) -> dict:
         item = self.choice([name.upper() for name in DATASETS])
         columns = [(each.name, each.col_type) for each in DICTIONARY.of(item)]
-        columns += self.sample([("UNKNOWN", "c"), ("FAKT_AMT", "d"), ("COD_FINA", "c"), ("", "c")], 1)
+        columns += self.sample(_EXTRA_COLUMNS, 1)
         columns = self.sample(columns, len(columns) - self.randrange(3))
         header = ",".join(self.choice([name, name, f'"{name}"']) for name, _ in columns)
         lines = [",".join(self.field(*column) for column in columns) for _ in range(8)]
         lines = self.sample([*lines, "", "", header, " "], self.randrange(9))
-        body = self.choice(["", "﻿"]) + self.choice(["\n", "\r\n"]).join([header, *lines])
+        start, ending = self.choice(["", BYTE_ORDER_MARK]), self.choice(["\n", "\r\n"])
+        body = start + ending.join([header, *lines])
         return dict(
             budget_item=self.choice([item] * 20 + ["incomes"]),
             sender=self.choice(_CITIES),

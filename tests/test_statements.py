@@ -2,18 +2,15 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import STATEMENTS, assert_matches_sql
 from townledger.cli import JOBS
-from townledger.statements import sql_statements
 
-STATEMENTS = sql_statements()
 
-
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[job](spark, data_dir), STATEMENTS[job], data_dir)
+def test_job_matches_its_statement(spark, request, job, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(JOBS[job](spark, data_dir), job, data_dir)
 
 
 @pytest.mark.parametrize("job", sorted(JOBS.keys() - STATEMENTS.keys()))

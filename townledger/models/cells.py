@@ -13,6 +13,9 @@ Tree = int | tuple
 # How many distances are held in memory at a time.
 BLOCK_DISTANCES = 1 << 18
 
+# Far more than the relative error of a squared distance that comes from a matrix product.
+ROUNDING = 1e-12
+
 
 def split_space(sample: np.ndarray, min_size: int, max_size: int) -> Tree:
     """Halve the space along its widest axis until a cell has few enough of the sample's points."""
@@ -58,13 +61,40 @@ def home_cells(tree: Tree, points: np.ndarray) -> np.ndarray:
     return homes
 
 
-def nearest(points: np.ndarray, others: np.ndarray, wanted: int) -> tuple[np.ndarray, ...]:
-    """Each point's nearest others, ties included, as arrays of point, other and distance."""
-    found = []
+def radii_to_hold(points: np.ndarray, wanted: int) -> np.ndarray:
+    """Around each point, the radius that holds ``wanted`` of them, or all if there are fewer."""
+    rows, _, distances = nearest(points, points, wanted)
+    radii = np.zeros(len(points))
+    np.maximum.at(radii, rows, distances)
+    return radii
+
+
+def nearest(
+    points: np.ndarray, others: np.ndarray, wanted: int, radii: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each point's ``wanted`` nearest others, as arrays of point, other and distance.
+
+    With ``radii``, only others about that close count. Ties go to the earlier one. A matrix
+    product draws up a short list, generously enough for its rounding, and that is measured exactly.
+    """
+    centre = np.median(others, axis=0)
+    near, far = points - centre, others - centre
+    near_squares, far_squares = (near**2).sum(axis=1), (far**2).sum(axis=1)
     last, step = min(wanted, len(others)) - 1, max(BLOCK_DISTANCES // len(others), 1)
+    found = []
     for start in range(0, len(points), step):
-        axes = zip(points[start : start + step].T, others.T)
-        squares = sum(np.subtract.outer(own, other) ** 2 for own, other in axes)
-        rows, columns = np.nonzero(squares <= np.partition(squares, last)[:, [last]])
-        found.append((start + rows, columns, np.sqrt(squares[rows, columns])))
+        block = slice(start, start + step)
+        # The squared distances, less the point's own square, which is the same along a row.
+        scores = (-2 * near[block]) @ far.T
+        scores += far_squares
+        if radii is None:
+            limits = np.partition(scores, last)[:, last]
+        else:
+            limits = radii[block] ** 2 - near_squares[block]
+        limits = limits + ROUNDING * (np.abs(limits) + near_squares[block])
+        rows, columns = np.divmod(np.flatnonzero(scores <= limits[:, None]), len(others))
+        distances = np.linalg.norm(points[start + rows] - others[columns], axis=1)
+        order = np.lexsort((distances, rows))
+        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted]
+        found.append((start + rows[kept], columns[kept], distances[kept]))
     return tuple(map(np.concatenate, zip(*found)))

@@ -1,5 +1,6 @@
 """Peer groups of cities with similar profiles, by k-means."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -7,13 +8,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townledger.functions import constant
+from townledger.functions import array_of
 from townledger.workspace import checkpoint, run_together
 
 # One run of k-means can end in a poor local optimum, so the best of several is kept.
 STARTS = 8
 MAX_ITERATIONS = 100
-TOLERANCE = 1e-5
+
+# A run ends once no centre moves by more than this, a fiftieth of a percentage point of spending.
+TOLERANCE = 2e-4
 
 PROFILES_PER_TASK = 50_000
 
@@ -24,20 +27,19 @@ def cluster_profiles(profiles: DataFrame, count: int) -> DataFrame:
     centres = _fit_centres(profiles, count)
     if not centres:
         return profiles.selectExpr("city", "0 AS cluster_id", "0D AS distance")
-    gaps = f"transform(centres, centre -> {_distance('profile', 'centre')})"
+    axes = range(len(centres[0]))
+    gaps = array_of(_distance_to([f"{share}D" for share in centre]) for centre in centres)
     members = (
-        profiles.withColumn("centres", constant(centres, "array<array<double>>"))
-        .selectExpr("city", "profile", f"{gaps} AS gaps")
-        .selectExpr("*", "CAST(array_position(gaps, array_min(gaps)) - 1 AS INT) AS cluster_id")
-    )
-    # Decimals add up the same in any order.
-    shares = (f"avg(CAST(profile[{n}] AS DECIMAL(16, 15)))" for n in range(len(centres[0])))
-    means = members.groupBy("cluster_id").agg(
-        F.expr(f"CAST(array({', '.join(shares)}) AS ARRAY<DOUBLE>) AS mean")
-    )
-    return members.join(F.broadcast(means), "cluster_id", "left").selectExpr(
-        "city", "cluster_id", f"{_distance('profile', 'mean')} AS distance"
+        profiles.selectExpr("city", *(f"profile[{axis}] AS share_{axis}" for axis in axes))
+        .withColumn("gaps", gaps)
+        .withColumn("cluster_id", F.array_position("gaps", F.array_min("gaps")).cast("int") - 1)
     )
+    # Rounding drops the last digits, which depend on the order in which tasks finish.
+    mean = array_of(f"round(avg(share_{axis}), 12)" for axis in axes)
+    means = members.groupBy("cluster_id").agg(mean.alias("mean"))
+    distance = F.expr(_distance_to([f"mean[{axis}]" for axis in axes]))
+    with_means = members.join(F.broadcast(means), "cluster_id", "left")
+    return with_means.select("city", "cluster_id", distance.alias("distance"))
 
 
 def _fit_centres(profiles: DataFrame, count: int) -> list[list[float]]:
@@ -57,6 +59,7 @@ def _fit_centres(profiles: DataFrame, count: int) -> list[list[float]]:
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
-def _distance(one: str, other: str) -> str:
-    squares = f"zip_with({one}, {other}, (a, b) -> (a - b) * (a - b))"
-    return f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+def _distance_to(shares: Sequence[str]) -> str:
+    """SQL for the Euclidean distance from a city's shares to those given."""
+    squares = (f"pow(share_{axis} - {share}, 2)" for axis, share in enumerate(shares))
+    return f"sqrt({' + '.join(squares)})"

@@ -6,7 +6,8 @@ sent to just the cells within that radius, and the best answers from those cells
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,17 @@ from townledger.operators.joins import join_on
 from townledger.operators.ordering import first_rows
 from townledger.workspace import checkpoint
 
-CELL_SIZE = 256
+CELL_SIZE = 4_096
 
 # The cell borders are drawn from a sample of this many profiles per cell, and no more in all. The
 # sample decides only how evenly the work is spread, never the result.
-SAMPLE_PER_CELL = 24
-MAX_SAMPLE = 500_000
+SAMPLE_PER_CELL = 32
+MAX_SAMPLE = 1_000_000
 
 # Widens a radius by more than any floating-point error in comparing it with a cell's border.
-_SLACK = 1e-12
+_SLACK = 1 + 1e-9
+
+_VISITS = "guest string, point array<double>, radius double, host int"
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(cells)
@@ -33,47 +36,61 @@ cloudpickle.register_pickle_by_value(cells)
 def nearest_peers(profiles: DataFrame, count: int, cell_size: int = CELL_SIZE) -> DataFrame:
     """The ``count`` other cities with the smallest Euclidean ``distance``, ties by name.
 
-    Cities with equal profiles share one search, and only the first few of them are candidates,
-    since the rest could only tie. However common a profile is, it crowds no cell.
+    Of cities with equal profiles only the first few take part in the search, since the rest could
+    only tie and have those for peers. However common a profile is, it crowds no cell.
     """
     wanted = count + 1
     profiles = checkpoint(profiles)
-    candidates = first_rows(profiles, ["profile"], ["city"], wanted)
+    candidates = checkpoint(first_rows(profiles, ["profile"], ["city"], wanted).drop("rank_pos"))
+    near = _near_pairs(candidates, wanted, cell_size).where("peer != city")
+    searched = first_rows(near, ["city"], ["distance", "peer"], count)
+    crowds = (
+        candidates.groupBy("profile")
+        .agg(F.sort_array(F.collect_list("city")).alias("firsts"))
+        .where(F.size("firsts") == wanted)
+    )
+    remaining = (
+        join_on(profiles, crowds, ["profile"])
+        .where(~F.array_contains("firsts", F.col("city")))
+        .select("city", F.posexplode(F.slice("firsts", 1, count)).alias("index", "peer"))
+        .selectExpr("city", "peer", "0D AS distance", "index + 1 AS rank_pos")
+    )
+    peers = searched.unionByName(remaining)
+    return peers.selectExpr("city", "rank_pos AS peer_rank", "peer", "distance")
+
+
+def _near_pairs(candidates: DataFrame, wanted: int, cell_size: int) -> DataFrame:
+    """A few more (city, peer, distance) than each city's ``wanted`` nearest, itself included."""
     tree = _draw_cells(candidates, wanted, cell_size)
-    home_cell = F.pandas_udf(lambda each: pd.Series(cells.home_cells(tree, np.stack(each))), "int")
-    residents = checkpoint(candidates.withColumn("cell", home_cell("profile"))).groupBy("cell")
 
-    def plan_visits(cell: pd.DataFrame) -> pd.DataFrame:
-        seekers = cell.profile[cell.rank_pos == 1].to_numpy()
-        points, radii = np.stack(seekers), np.zeros(len(seekers))
-        rows, _, distances = cells.nearest(points, np.stack(cell.profile), wanted)
-        np.maximum.at(radii, rows, distances + _SLACK)
+    def points_of(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return np.asarray(pc.list_flatten(profiles)).reshape(len(profiles), -1)
+
+    @F.arrow_udf("int")
+    def home_cell(profiles: pa.Array) -> pa.Array:
+        return pa.array(cells.home_cells(tree, points_of(profiles)))
+
+    def plan_visits(cell: pa.Table) -> pa.Table:
+        points = points_of(cell["profile"])
+        radii = cells.radii_to_hold(points, wanted) * _SLACK
         hosts, guests = zip(*cells.cells_in_reach(tree, points, radii))
-        hosts, rows = np.repeat(hosts, list(map(len, guests))), np.concatenate(guests)
-        return pd.DataFrame({"host": hosts, "seeker": seekers[rows], "radius": radii[rows]})
+        visits = pa.table({"guest": cell["city"], "point": cell["profile"], "radius": radii})
+        host = np.repeat(np.array(hosts, np.int32), [len(rows) for rows in guests])
+        return visits.take(np.concatenate(guests)).append_column("host", pa.array(host))
 
-    def search(guests: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        seekers, names = guests.seeker.to_numpy(), cell.city.to_numpy()
-        rows, peers, distances = cells.nearest(np.stack(seekers), np.stack(cell.profile), wanted)
-        near = pd.DataFrame({"profile": seekers[rows], "distance": distances, "peer": names[peers]})
-        return near[distances <= guests.radius.to_numpy()[rows]]
+    def search(visits: pa.Table, cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("city")
+        points, radii = points_of(visits["point"]), visits["radius"].to_numpy()
+        rows, peers, distances = cells.nearest(points, points_of(cell["profile"]), wanted, radii)
+        names = {"city": visits["guest"].take(rows), "peer": cell["city"].take(peers)}
+        return pa.table(names | {"distance": distances})
 
-    found = (
-        residents.applyInPandas(plan_visits, "host int, seeker array<double>, radius double")
+    residents = checkpoint(candidates.withColumn("cell", home_cell("profile"))).groupBy("cell")
+    return (
+        residents.applyInArrow(plan_visits, _VISITS)
         .groupBy("host")
         .cogroup(residents)
-        .applyInPandas(search, "profile array<double>, distance double, peer string")
-    )
-    best = (
-        first_rows(found, ["profile"], ["distance", "peer"], wanted)
-        .groupBy("profile")
-        .agg(F.expr("sort_array(collect_list(struct(distance, peer))) AS best"))
-    )
-    others = f"slice(filter(best, each -> each.peer != city), 1, {count:d})"
-    return (
-        join_on(profiles, best, ["profile"])
-        .selectExpr("city", f"posexplode({others}) AS (index, other)")
-        .selectExpr("city", "index + 1 AS peer_rank", "other.peer", "other.distance")
+        .applyInArrow(search, "city string, peer string, distance double")
     )
 
 

@@ -1,16 +1,17 @@
 """Jobs that feed the dashboard directly: its selectors, its line chart and the full refresh."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from townledger.categories import BASE_YEAR, SELECTED_YEAR
+from townledger.errors import check_years
 from townledger.operators import bridge, coverage, overlay, ranking, totals
 from townledger.operators.joins import stack
 from townledger.sources.inputs import COARSE, Inputs
-from townledger.sources.store import Draft, Store
-from townledger.workspace import cached, run_together
+from townledger.sources.store import Store
+from townledger.workspace import checkpoint, run_together
 
 
 def dashboard_refresh(
@@ -26,35 +27,41 @@ def dashboard_refresh(
     with a note of the input files and years that it was built from, so a run after a stop builds
     only the datasets that are missing or out of date. The ledgers are read once for all of them.
     """
-    inputs = Inputs(spark, data_dir)
+    check_years(base_year, year)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     indicators = inputs.table("city_indicators", *totals.REPORT, "income")
-    changes = ranking.latest_changes(indicators, ["income"], base_year, [year])
-    reports = totals.monthly_reports(*inputs.ledger_with(COARSE))
+    ledger, taxonomy = inputs.ledger_with(COARSE)
     origin = [inputs.fingerprint("incomes", "expenses", COARSE, "city_indicators"), base_year, year]
-    store = Store(spark, output_dir)
-
-    def bridges() -> DataFrame:
-        comparisons = bridge.latest_comparisons(reports, [(base_year, year)])
-        return bridge.waterfall(bridge.surplus_changes(reports, comparisons)).drop(*bridge.YEARS)
-
-    def publish(name: str, build: Callable[[], DataFrame]) -> None:
-        if store.note(name) != origin:
-            draft = Draft(store)
-            draft.replace(name, build())
-            draft.commit(note=origin)
-
-    outputs = {
-        "revenues": lambda: totals.revenue_dataset(reports),
-        "current_surplus": lambda: totals.surplus_dataset(reports),
-        "overlay": lambda: overlay.calendar_overlay(reports),
-        "bridge": bridges,
-        "ranking": lambda: ranking.rank_cities(changes).drop(*ranking.RANKING),
+
+    from_reports = {
+        "revenues": totals.revenue_dataset,
+        "current_surplus": totals.surplus_dataset,
+        "overlay": overlay.calendar_overlay,
+        "bridge": partial(_bridges, years=(base_year, year)),
     }
-    with cached(reports):
-        run_together(spark, [partial(publish, *output) for output in outputs.items()])
-    counts = ("count(*) AS row_count", "count(DISTINCT city) AS city_count")
-    sizes = [store.read(name).selectExpr(f"'{name}' AS output_name", *counts) for name in outputs]
-    return stack(sizes)
+    outputs = [*from_reports, "ranking"]
+    stale = [name for name in outputs if store.note(name) != origin]
+
+    def publish_from_reports() -> None:
+        names = [name for name in stale if name in from_reports]
+        if not names:
+            return
+        reports = checkpoint(totals.monthly_reports(ledger, taxonomy))
+
+        def publish(name: str) -> None:
+            store.publish(name, from_reports[name](reports), note=origin)
+
+        run_together(spark, [partial(publish, name) for name in names])
+
+    def publish_ranking() -> None:
+        if "ranking" in stale:
+            changes = ranking.latest_changes(indicators, ["income"], base_year, [year])
+            ranked = ranking.rank_cities(changes).drop(*ranking.RANKING)
+            store.publish("ranking", ranked, note=origin)
+
+    run_together(spark, [publish_from_reports, publish_ranking])
+    counts = (F.count("*").alias("row_count"), F.count_distinct("city").alias("city_count"))
+    return stack(store.read(n).select(F.lit(n).alias("output_name"), *counts) for n in outputs)
 
 
 def indicator_calendar_overlay(
@@ -81,3 +88,8 @@ def city_selector_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_month_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each city is behind a year's latest month; only current ones have a bridge."""
     return coverage.latest_months(Inputs(spark, data_dir).ledger())
+
+
+def _bridges(reports: DataFrame, years: tuple[int, int]) -> DataFrame:
+    changes = bridge.surplus_changes(reports, bridge.latest_comparisons(reports, [years]))
+    return bridge.waterfall(changes).drop(*bridge.YEARS)

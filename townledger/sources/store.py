@@ -90,11 +90,13 @@ class Store:
         entry = self._entry(table)
         return self._load(entry, [each for each in entry["folders"] if _is_within(each, months)])
 
-    def publish(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def publish(
+        self, table: str, rows: DataFrame, file_format: str = "parquet", note: Any = None
+    ) -> DataFrame:
         """Replace a table and return it as stored."""
         draft = Draft(self)
         draft.replace(table, rows, file_format)
-        draft.commit()
+        draft.commit(note)
         return self.read(table)
 
     def declare(self, table: str, schema: StructType | str) -> None:

@@ -25,8 +25,8 @@ from townledger.operators.revisions import (
     replace_reports,
 )
 from townledger.operators.totals import REPORT, category_totals, total_fund
-from townledger.sources.store import Draft, Months, Store, months_of
-from townledger.workspace import cached, run_together
+from townledger.sources.store import Draft, Store, months_of
+from townledger.workspace import checkpoint, run_together
 
 REVISION_LOG = "applied_revisions"
 REPORT_LOG = "merged_reports"
@@ -51,24 +51,25 @@ def merge_revisions(store: Store, incomes: DataFrame, revisions: DataFrame) -> N
 
 def merge_reports(store: Store, ledgers: Mapping[str, DataFrame], lines: DataFrame) -> None:
     """Merge parsed export lines into stored ledgers, which start as those given by budget_item."""
-    draft = Draft(store)
+    used = {*BUDGET_REPORT, *DELIVERY}.union(*(ledger.columns for ledger in ledgers.values()))
+    lines = checkpoint(lines.select(*(column for column in lines.columns if column in used)))
+    draft, deliveries = Draft(store), lines.select(*BUDGET_REPORT, *DELIVERY)
+    winners = _log_news(draft, REPORT_LOG, deliveries, BUDGET_REPORT, DELIVERY)
+    if REPORT_LOG not in store:
+        months, no_file = None, F.lit(None).cast("long")
+        ledgers = {item: ledger.withColumn("file_id", no_file) for item, ledger in ledgers.items()}
+    elif months := months_of(winners):
+        ledgers = {item: store.read(item.lower(), months) for item in ledgers}
+    else:
+        return
 
-    def merge(item: str, winners: DataFrame, months: Months) -> None:
-        if months is None:
-            ledger = ledgers[item].withColumn("file_id", F.lit(None).cast("long"))
-        else:
-            ledger = store.read(item.lower(), months)
+    def merge(item: str) -> None:
         is_own = F.col("budget_item") == item
-        merged = replace_reports(ledger, lines.where(is_own), winners.where(is_own))
+        merged = replace_reports(ledgers[item], lines.where(is_own), winners.where(is_own))
         draft.replace_months(item.lower(), merged, months, salts=LEDGER_SALTS)
 
-    with cached(lines):
-        deliveries = lines.select(*BUDGET_REPORT, *DELIVERY)
-        winners = _log_news(draft, REPORT_LOG, deliveries, BUDGET_REPORT, DELIVERY)
-        months = months_of(winners) if REPORT_LOG in store else None
-        if months is None or months:
-            run_together(store.spark, [partial(merge, item, winners, months) for item in ledgers])
-            draft.commit()
+    run_together(store.spark, [partial(merge, item) for item in ledgers])
+    draft.commit()
 
 
 class RevenueMart:

@@ -45,15 +45,15 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return F.zeroifnull(F.sum(value))
 
 
-def grand_total(in_cents: str) -> Column:
-    """Aggregate: ``sum_or_zero`` of a column as a decimal, for totals that may outgrow 64 bits.
+def grand_total(in_cents: ColumnOrName) -> Column:
+    """Aggregate: ``sum_or_zero`` as a decimal, for totals that may outgrow 64 bits.
 
     The high and the low bits are added apart as integers, which is far cheaper per row than
     adding wide decimals.
     """
-    high = f"CAST(sum(shiftright({in_cents}, {_LOW_BITS})) AS DECIMAL(20, 0))"
-    low = f"sum({in_cents} & {2**_LOW_BITS - 1})"
-    return F.zeroifnull(F.expr(f"{high} * {2**_LOW_BITS} + {low}"))
+    high = F.sum(F.shiftright(in_cents, _LOW_BITS)).cast("decimal(20, 0)")
+    low = F.sum(as_column(in_cents).bitwiseAND(2**_LOW_BITS - 1))
+    return F.zeroifnull(high * 2**_LOW_BITS + low)
 
 
 def received_total(amount: ColumnOrName) -> Column:

@@ -8,12 +8,12 @@ sum over it is exact.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townledger.categories import REVENUE_CATEGORIES
 from townledger.functions import constant
-from townledger.functions.money import millions
+from townledger.functions.money import millions, ratio
 from townledger.lookups.taxonomy import Taxonomy
 from townledger.operators.ordering import binned_quantiles
 from townledger.operators.totals import classified_lines, named_cities
@@ -27,15 +27,16 @@ _NORMS = {"low": 0.05, "typical": 0.5, "high": 0.95}
 
 def autumn_revenues(incomes: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Per named city and year, the known revenue by ``september`` and ``december``, in millions."""
+
+    def revenue_by(month: int) -> Column:
+        return millions(F.sum(F.when(F.month("rep_period") == month, F.col("cents"))))
+
     return (
         classified_lines(named_cities(incomes), taxonomy)
         .where("month(rep_period) IN (9, 12)")
         .where(taxonomy.is_any_of(REVENUE_CATEGORIES))
-        .groupBy("city", F.expr("year(rep_period) AS report_year"))
-        .agg(
-            millions(F.expr("sum(cents) FILTER (WHERE month(rep_period) = 9)")).alias("september"),
-            millions(F.expr("sum(cents) FILTER (WHERE month(rep_period) = 12)")).alias("december"),
-        )
+        .groupBy("city", F.year("rep_period").alias("report_year"))
+        .agg(revenue_by(9).alias("september"), revenue_by(12).alias("december"))
     )
 
 
@@ -43,13 +44,14 @@ def forecast_year_end(revenues: DataFrame, years: Sequence[int]) -> DataFrame:
     """The ``autumn_revenues`` of these years with a positive September, and their ``forecast``.
 
     Each year is forecast from earlier years alone; without any, revenue is taken to come evenly.
+    What is learned over all cities is one broadcast row per forecast year.
     """
     history = (
         revenues.where("september > 0 AND december > 0")
         .select(
             "city",
-            F.expr("report_year AS past_year"),
-            F.expr(f"CAST(rint(ln(december / september) * {STEPS}) AS BIGINT) AS growth"),
+            F.col("report_year").alias("past_year"),
+            F.rint(F.ln(ratio("december", "september")) * STEPS).cast("long").alias("growth"),
             F.explode(constant(sorted(set(years)), "array<int>")).alias("report_year"),
         )
         .where("past_year < report_year")
@@ -62,9 +64,10 @@ def forecast_year_end(revenues: DataFrame, years: Sequence[int]) -> DataFrame:
         .agg(
             F.count("*").alias("seen"),
             F.sum("excess").alias("total"),
-            F.expr("sum(excess * excess) AS squares"),
+            F.sum(F.col("excess") * F.col("excess")).alias("squares"),
         )
     )
+    # A city's mean excess, shrunk towards 0 the fewer years it rests on and the less habits last.
     own_excess = "coalesce(persistence * total / (1 + (seen - 1) * persistence), 0)"
     growth = f"coalesce(exp((typical + {own_excess}) / {STEPS}), {EVEN_GROWTH}D)"
     return (
@@ -79,16 +82,16 @@ def forecast_year_end(revenues: DataFrame, years: Sequence[int]) -> DataFrame:
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """Per year whose December is in, the median relative error of the forecast and of 12/9."""
 
-    def median_error(estimate: str) -> str:
-        return f"percentile_approx(abs({estimate} / december - 1), 0.5)"
+    def median_error(estimate: Column) -> Column:
+        return F.percentile_approx(F.abs(estimate / F.col("december") - 1), 0.5)
 
     return (
         forecasts.where("december > 0")
         .groupBy("report_year")
         .agg(
             F.count("*").alias("city_count"),
-            F.expr(f"{median_error('forecast')} AS model_error"),
-            F.expr(f"{median_error(f'september * {EVEN_GROWTH}D')} AS simple_rule_error"),
+            median_error(F.col("forecast")).alias("model_error"),
+            median_error(F.col("september") * EVEN_GROWTH).alias("simple_rule_error"),
         )
     )
 

@@ -4,7 +4,7 @@ Training is a word count and scoring a join on the word, so the vocabulary never
 machine. Each ledger has its own model.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townledger.lookups.taxonomy import Taxonomy
@@ -29,12 +29,13 @@ def named_lines(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     The ledger needs ``line_name``. Words ignore case, spacing and punctuation.
     """
     words = F.regexp_extract_all(F.upper(F.lower("line_name")), F.lit(r"([\p{L}\p{M}\p{N}]+)"))
+    is_held_out = F.col("code") % HOLD_OUT_DIVISOR == 0
     return (
         ledger.where("line_name IS NOT NULL")
         .select("categ", "code", "line_name")
         .distinct()
         .withColumns({"true_category": taxonomy.label(taxonomy.classify()), "words": words})
-        .selectExpr("*", f"true_category IS NOT NULL AND code % {HOLD_OUT_DIVISOR} > 0 is_training")
+        .withColumn("is_training", F.isnotnull("true_category") & ~is_held_out)
     )
 
 
@@ -48,11 +49,13 @@ def suggest_categories(lines: DataFrame) -> DataFrame:
         .count()
     )
     vocabulary = counts.groupBy("categ", "word").agg(
-        F.expr("map_from_entries(collect_list(struct(category, count))) AS uses")
+        F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("uses")
     )
     # A word that training never saw is evidence for no category.
-    likelihood = f"(coalesce(uses[category], 0) + {SMOOTHING}D) / smoothed_length"
-    evidence = f"IF(uses IS NULL, 0, CAST(ln({likelihood}) * {_SCALE} AS BIGINT))"
+    uses = F.zeroifnull(F.col("uses")[F.col("category")])
+    likelihood = (uses + SMOOTHING) / F.col("smoothed_length")
+    evidence = F.when(F.isnull("uses"), 0).otherwise(_scaled_log(likelihood))
+    best = F.min_by("category", F.struct(-F.col("score"), "category"))
     suggestions = (
         asked.select(*_NAME)
         .distinct()
@@ -60,9 +63,9 @@ def suggest_categories(lines: DataFrame) -> DataFrame:
         .transform(join_on, vocabulary, ["categ", "word"], "left")
         .join(F.broadcast(_category_sizes(training, vocabulary)), "categ")
         .groupBy(*_NAME, "category")
-        .agg(F.expr(f"CAST(ln(max(examples)) * {_SCALE} AS BIGINT) + sum({evidence}) AS score"))
+        .agg((_scaled_log(F.max("examples")) + F.sum(evidence)).alias("score"))
         .groupBy(*_NAME)
-        .agg(F.expr("min_by(category, struct(-score, category)) AS suggested_category"))
+        .agg(best.alias("suggested_category"))
     )
     return join_on(asked, suggestions, _NAME, "left").drop("words", "is_training")
 
@@ -90,7 +93,12 @@ def _category_sizes(training: DataFrame, vocabulary: DataFrame) -> DataFrame:
     known_words = vocabulary.groupBy("categ").count()
     return (
         training.groupBy("categ", "category")
-        .agg(F.count("*").alias("examples"), F.expr("sum(size(words)) AS length"))
+        .agg(F.count("*").alias("examples"), F.sum(F.size("words")).alias("length"))
         .join(F.broadcast(known_words), "categ", "left")
-        .selectExpr("* EXCEPT (length, count)", f"length + {SMOOTHING}D * count AS smoothed_length")
+        .withColumn("smoothed_length", F.col("length") + SMOOTHING * F.col("count"))
+        .select("categ", "category", "examples", "smoothed_length")
     )
+
+
+def _scaled_log(value: Column) -> Column:
+    return (F.ln(value) * _SCALE).cast("long")

@@ -1,60 +1,76 @@
-"""The chance that a city ends a year in deficit, from how it ended the year before.
+"""The chance that a city ends a year in deficit, from how the year before went.
 
-The model is a logistic curve over last December's surplus margin. Spark counts cities and deficits
-per year and step of that margin; those few counts are all that fitting the curve needs, so the
-data is passed over once instead of once per iteration.
+The model is a logistic regression on three features, each scaled to lie from -1 to 1. December says
+most, but one null amount can turn it, so the other two look at all of the year's reports. Features
+are rounded to a few steps and Spark counts the cities and deficits of each combination. Those
+counts are all that fitting needs, so the data is passed over once instead of once per iteration.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.functions import constant
 from townledger.functions.money import millions
-from townledger.lookups.taxonomy import Taxonomy
-from townledger.operators.totals import monthly_reports, named_cities
+from townledger.operators.totals import named_cities
+
+FEATURES = ["december_margin", "mean_margin", "deficit_share"]
 
 # A wider margin mostly means a report with parts missing, and says no more than this one does.
 MAX_MARGIN = 0.3
-MARGIN_STEPS = 100
 
-# Pulls the curve towards an even chance, which keeps it finite with few cities or one outcome.
+# One decimal leaves each feature 21 values, and so a year at most 9,261 counts.
+DECIMALS = 1
+
+# Pulls the model towards an even chance, which keeps it finite with few cities or one outcome.
 RIDGE = 1.0
 NEWTON_STEPS = 40
 
 
-def year_ends(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Each named city's December reports, as the start of the ``target_year`` that follows.
+def year_ends(reports: DataFrame) -> DataFrame:
+    """Each named city's years with a December report, as the start of the next ``target_year``.
 
-    ``margin`` is the surplus over revenues, scaled to lie from -1 to 1. ``in_deficit`` is the
-    outcome of the target year, null until its December is in.
+    A margin is the surplus over revenues. ``in_deficit`` is the outcome of the target year, null
+    until its December is in.
     """
-    reports = monthly_reports(named_cities(ledger).where("month(rep_period) = 12"), taxonomy)
-    scaled = f"current_surplus / greatest(total_revenues, 1) / {MAX_MARGIN}D"
+    surplus, is_december = F.col("current_surplus"), F.month("rep_period") == 12
+    scaled = surplus / F.greatest("total_revenues", F.lit(1)) / MAX_MARGIN
+    # In whole hundredths, so that the mean does not depend on the order of addition.
+    margin = F.rint(F.least(F.greatest(scaled, F.lit(-1)), F.lit(1)) * 100)
+    features = [
+        F.max(F.when(is_december, margin)) / 100,
+        F.avg(margin) / 100,
+        F.avg(F.when(surplus < 0, 1).otherwise(-1)),
+    ]
     next_year = Window.partitionBy("city").orderBy("target_year").rangeBetween(1, 1)
-    return reports.selectExpr("*", "year(rep_period) + 1 AS target_year").select(
-        "city",
-        "target_year",
-        millions("current_surplus").alias("previous_surplus"),
-        F.expr(f"rint(least(greatest({scaled}, -1), 1) * {MARGIN_STEPS}) / {MARGIN_STEPS} margin"),
-        F.expr("bool_or(current_surplus < 0)").over(next_year).alias("in_deficit"),
+    return (
+        named_cities(reports)
+        .groupBy("city", (F.year("rep_period") + 1).alias("target_year"))
+        .agg(
+            millions(F.max(F.when(is_december, surplus))).alias("previous_surplus"),
+            *(F.round(value, DECIMALS).alias(name) for name, value in zip(FEATURES, features)),
+        )
+        .where("previous_surplus IS NOT NULL")
+        .withColumn("in_deficit", F.bool_or(F.col("previous_surplus") < 0).over(next_year))
     )
 
 
 def deficit_risks(starts: DataFrame, years: Sequence[int]) -> DataFrame:
     """The ``year_ends`` before these years with their ``risk``, learned from earlier outcomes."""
-    counts = (
+    counted = (
         starts.where("in_deficit IS NOT NULL")
-        .groupBy("target_year", "margin")
-        .agg(F.count("*"), F.count_if("in_deficit"))
+        .groupBy("target_year", *FEATURES)
+        .agg(F.count("*").alias("cities"), F.count_if("in_deficit").alias("deficits"))
     )
-    histogram = np.array(sorted(counts.collect()), dtype=float).reshape(-1, 4)
-    curves = {year: _fit_curve(*histogram[histogram[:, 0] < year, 1:].T) for year in years}
-    curve = constant(curves, "map<string, array<double>>")[F.col("target_year").cast("string")]
-    risk = 1 / (1 + F.exp(-curve[0] - curve[1] * F.col("margin")))
-    return starts.where(F.col("target_year").isin(*years)).withColumn("risk", risk)
+    counts = pd.DataFrame(sorted(counted.collect()), columns=counted.columns, dtype=float)
+    models = {year: _fit(counts[counts.target_year < year]) for year in years}
+    weights = constant(models, "map<string, array<double>>")[F.col("target_year").cast("string")]
+    log_odds = weights[0] + sum(weights[n] * F.col(name) for n, name in enumerate(FEATURES, 1))
+    risks = starts.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
+    return risks.where(F.col("target_year").isin(*years))
 
 
 def risk_errors(risks: DataFrame) -> DataFrame:
@@ -62,27 +78,27 @@ def risk_errors(risks: DataFrame) -> DataFrame:
 
     That guess is the share of cities that were in deficit the December before.
     """
+    outcome = F.col("in_deficit").cast("int")
+    share, guess = F.avg(outcome), F.avg((F.col("previous_surplus") < 0).cast("int"))
     return (
-        risks.selectExpr("*", "CAST(in_deficit AS INT) AS outcome")
-        .groupBy("target_year")
+        risks.groupBy("target_year")
         .agg(
-            F.count("outcome").alias("city_count"),
-            F.expr("avg(pow(risk - outcome, 2)) AS model_error"),
-            F.avg("outcome").alias("share"),
-            F.expr("avg(CAST(previous_surplus < 0 AS INT)) AS guess"),
+            F.count(outcome).alias("city_count"),
+            F.avg((F.col("risk") - outcome) ** 2).alias("model_error"),
+            (share * (1 - share) + (guess - share) ** 2).alias("constant_guess_error"),
         )
         .where("city_count > 0")
-        .selectExpr("*", "share * (1 - share) + pow(guess - share, 2) AS constant_guess_error")
-        .drop("share", "guess")
     )
 
 
-def _fit_curve(margins: np.ndarray, cities: np.ndarray, deficits: np.ndarray) -> list[float]:
-    """The intercept and slope of a ridge logistic regression on grouped counts."""
-    inputs, weights = np.column_stack([np.ones_like(margins), margins]), np.zeros(2)
+def _fit(counts: pd.DataFrame) -> list[float]:
+    """The intercept and the weights of a ridge logistic regression on grouped counts."""
+    inputs = np.column_stack([np.ones(len(counts)), counts[FEATURES]])
+    cities, deficits = counts.cities.to_numpy(), counts.deficits.to_numpy()
+    weights = np.zeros(inputs.shape[1])
     for _ in range(NEWTON_STEPS):
         risks = 1 / (1 + np.exp(-inputs @ weights))
         gradient = inputs.T @ (deficits - cities * risks) - RIDGE * weights
-        curvature = (inputs.T * cities * risks * (1 - risks)) @ inputs + RIDGE * np.eye(2)
-        weights += np.linalg.solve(curvature, gradient)
+        curvature = (inputs.T * cities * risks * (1 - risks)) @ inputs
+        weights += np.linalg.solve(curvature + RIDGE * np.eye(len(weights)), gradient)
     return weights.tolist()

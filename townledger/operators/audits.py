@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from townledger.categories import CAPITAL_CATEGORIES, GENERAL_FUND, SPECIAL_FUND, TOTAL_FUND
 from townledger.functions import constant
-from townledger.functions.money import add_up, cents, millions, sum_or_zero, units
+from townledger.functions.money import add_up, cents, millions, ratio, sum_or_zero, units
 from townledger.lookups.dictionary import COLUMN_TYPES
 from townledger.lookups.taxonomy import CATEGORY_ID, Taxonomy
 from townledger.operators.joins import stack, with_city
@@ -48,15 +48,16 @@ def wiped_out_totals(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 def duplicate_lines(ledger: DataFrame) -> DataFrame:
     """The lines with several rows: whether their amounts agree, and what the extra rows add."""
     line = ("categ", "cod_budget", "rep_period", "fund_typ", "code")
-    agree = "count(cents) = 0 OR (count(cents) = count(*) AND min(cents) = max(cents))"
+    all_or_none_known = F.count("cents").isin(0, F.count("*"))
+    agree = all_or_none_known & F.min("cents").eqNullSafe(F.max("cents"))
     return (
         ledger.where("code IS NOT NULL")
         .withColumn("cents", cents("fakt_amt"))
         .groupBy(*line)
         .agg(
             F.count("*").alias("row_count"),
-            F.expr(f"IF({agree}, 'repeat', 'conflict') AS kind"),
-            units(F.expr("sum(cents) - max(cents)")).alias("excess_amt"),
+            F.when(agree, "repeat").otherwise("conflict").alias("kind"),
+            units(F.sum("cents") - F.max("cents")).alias("excess_amt"),
         )
         .where("row_count > 1")
     )
@@ -65,10 +66,16 @@ def duplicate_lines(ledger: DataFrame) -> DataFrame:
 def fund_gaps(ledger: DataFrame) -> DataFrame:
     """The lines whose total fund is not their general plus their special fund, to the cent."""
     line = ("categ", "cod_budget", "rep_period", "code")
-    sums = [
-        F.expr(f"sum(cents) FILTER (WHERE fund_typ = '{fund}') AS {name}")
+    sums = (
+        F.sum(F.when(F.col("fund_typ") == fund, F.col("cents"))).alias(name)
         for name, fund in _FUNDS.items()
-    ]
+    )
+    kind = (
+        F.when(F.isnull("total"), "no_total")
+        .when(F.isnull("general") & F.isnull("special"), "only_total")
+        .otherwise("mismatch")
+    )
+    amounts = (units(name).alias(f"{name}_amt") for name in (*_FUNDS, "gap"))
     return (
         ledger.where(F.col("fund_typ").isin(*_FUNDS.values()) & F.isnotnull("code"))
         .withColumn("cents", cents("fakt_amt"))
@@ -76,15 +83,7 @@ def fund_gaps(ledger: DataFrame) -> DataFrame:
         .agg(*sums)
         .withColumn("gap", add_up("total") - add_up("general", "special"))
         .where("gap != 0")
-        .select(
-            *line,
-            *(units(name).alias(f"{name}_amt") for name in (*_FUNDS, "gap")),
-            F.expr("""
-                CASE WHEN total IS NULL THEN 'no_total'
-                     WHEN general IS NULL AND special IS NULL THEN 'only_total'
-                     ELSE 'mismatch'
-                END AS kind"""),
-        )
+        .select(*line, *amounts, kind.alias("kind"))
     )
 
 
@@ -93,17 +92,17 @@ def percent_errors(ledger: DataFrame) -> DataFrame:
 
     The ledger needs ``zat_amt`` and ``done_corr_year_pct``.
     """
-    is_wrong = f"gap > {PERCENT_TOLERANCE}D"
+    is_wrong = F.col("gap") > PERCENT_TOLERANCE
     return (
-        ledger.selectExpr("*", "100 * fakt_amt / nullif(zat_amt, 0) AS true_pct")
-        .selectExpr("*", "abs(done_corr_year_pct - true_pct) AS gap")
-        .groupBy("categ", "city", F.expr("year(rep_period) AS report_year"))
+        ledger.withColumn("true_pct", ratio(100 * F.col("fakt_amt"), "zat_amt"))
+        .withColumn("gap", F.abs(F.col("done_corr_year_pct") - F.col("true_pct")))
+        .groupBy("categ", "city", F.year("rep_period").alias("report_year"))
         .agg(
             F.count("*").alias("row_count"),
             F.count("true_pct").alias("checkable_count"),
-            F.expr("count(true_pct) - count(gap) AS missing_count"),
-            F.expr(f"count_if({is_wrong}) AS wrong_count"),
-            F.expr(f"max(gap) FILTER (WHERE {is_wrong}) AS worst_gap"),
+            (F.count("true_pct") - F.count("gap")).alias("missing_count"),
+            F.count_if(is_wrong).alias("wrong_count"),
+            F.max(F.when(is_wrong, F.col("gap"))).alias("worst_gap"),
         )
     )
 
@@ -115,18 +114,16 @@ def mislabelled_budgets(ledger: DataFrame, city_codes: DataFrame) -> DataFrame:
         F.min("rep_period").alias("first_period"),
         F.max("rep_period").alias("last_period"),
     )
+    kind = (
+        F.when(F.isnull("listed_city"), "unlisted")
+        .when(F.isnull("city"), "no_city")
+        .when(F.col("city") != F.col("listed_city"), "different")
+    )
+    usage = ("row_count", "first_period", "last_period")
     return (
         with_city(pairs, city_codes, "listed_city")
-        .where("(city = listed_city) IS NOT TRUE")
-        .selectExpr(
-            "cod_budget",
-            "city",
-            "listed_city",
-            "IF(listed_city IS NULL, 'unlisted', IF(city IS NULL, 'no_city', 'different')) AS kind",
-            "row_count",
-            "first_period",
-            "last_period",
-        )
+        .select("cod_budget", "city", "listed_city", kind.alias("kind"), *usage)
+        .where("kind IS NOT NULL")
     )
 
 

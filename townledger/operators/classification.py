@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.categories import CATEGS
@@ -44,17 +44,20 @@ def interval_usage(ledger: DataFrame, taxonomies: Mapping[str, Taxonomy]) -> Dat
         .groupBy("taxonomy", "index")
         .agg(F.sum("count").alias("ledger_rows"))
     )
-    return intervals.join(F.broadcast(usage), ["taxonomy", "index"], "left").selectExpr(
+    declared_start = F.greatest("break_start", F.lit(1))
+    status = (
+        F.when(declared_start < F.col("first_code"), "overlap")
+        .when(declared_start > F.col("first_code"), "gap")
+        .otherwise("ok")
+    )
+    return intervals.join(F.broadcast(usage), ["taxonomy", "index"], "left").select(
         "taxonomy",
         "categ",
         "break_end",
         "name_type",
         "first_code",
-        """CASE WHEN greatest(break_start, 1) < first_code THEN 'overlap'
-                WHEN greatest(break_start, 1) > first_code THEN 'gap'
-                ELSE 'ok'
-           END AS start_status""",
-        "coalesce(ledger_rows, 0) AS ledger_rows",
+        status.alias("start_status"),
+        F.zeroifnull("ledger_rows").alias("ledger_rows"),
     )
 
 
@@ -66,7 +69,7 @@ def crosswalk(ledger: DataFrame, coarse: Taxonomy, detailed: Taxonomy) -> DataFr
         .groupBy("rep_period", "categ", "code")
         .agg(grand_total("cents").alias("cents"))
     )
-    whole = F.expr("sum(cents) OVER (PARTITION BY rep_period, categ, category)")
+    whole = F.sum("cents").over(Window.partitionBy("rep_period", "categ", "category"))
     return (
         with_categories(codes, coarse, detailed)
         .groupBy("rep_period", "categ", "category", "detailed_category")
@@ -82,6 +85,11 @@ def uncovered_codes(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     They are picked by plain comparisons, which Parquet can check against its statistics.
     """
     too_large = (f"(categ = '{categ}' AND code > {taxonomy.last_code(categ)})" for categ in CATEGS)
+    reason = (
+        F.when(F.isnull("code"), "null_code")
+        .when(F.col("code") <= 0, "not_positive")
+        .otherwise("above_last_break")
+    )
     keys = ("categ", "code", "rep_period")
     return (
         total_fund(ledger)
@@ -90,11 +98,7 @@ def uncovered_codes(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.sum(cents("fakt_amt")).alias("cents"))
         .groupBy(*keys)
         .agg(
-            F.expr("""
-                CASE WHEN code IS NULL THEN 'null_code'
-                     WHEN code <= 0 THEN 'not_positive'
-                     ELSE 'above_last_break'
-                END AS reason"""),
+            reason.alias("reason"),
             F.sum("row_count").alias("row_count"),
             F.count("city").alias("city_count"),
             millions(grand_total("cents")).alias("amount"),
@@ -107,8 +111,8 @@ def code_catalog(ledger: DataFrame) -> DataFrame:
 
     The ledger needs ``line_name``. Names are tidied after counting, once per spelling and month.
     """
-    tidy = F.expr("nullif(regexp_replace(trim(line_name), '  +', ' '), '') AS name")
-    precedence = "struct(-unix_date(rep_period), -uses, name)"
+    tidy = F.nullif(F.regexp_replace(F.trim("line_name"), "  +", " "), F.lit("")).alias("name")
+    precedence = F.struct(-F.unix_date("rep_period"), -F.col("uses"), "name")
     return (
         ledger.where("code IS NOT NULL")
         .groupBy("categ", "code", "rep_period", "line_name")
@@ -117,8 +121,8 @@ def code_catalog(ledger: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("uses"))
         .groupBy("categ", "code")
         .agg(
-            F.expr(f"min(IF(name IS NULL, NULL, {precedence})).name AS latest_name"),
-            F.expr("count(DISTINCT name) AS name_count"),
+            F.min(F.when(F.isnotnull("name"), precedence))["name"].alias("latest_name"),
+            F.count_distinct("name").alias("name_count"),
             F.min("rep_period").alias("first_period"),
             F.max("rep_period").alias("last_period"),
         )

@@ -20,7 +20,7 @@ def city_list(ledger: DataFrame) -> DataFrame:
             F.min("rep_period").alias("first_period"),
             F.max("rep_period").alias("last_period"),
             F.count("*").alias("period_count"),
-            F.expr("sort_array(collect_set(year(rep_period))) AS report_years"),
+            F.sort_array(F.collect_set(F.year("rep_period"))).alias("report_years"),
         )
     )
     numbered = with_position(cities, ["city"])
@@ -34,8 +34,8 @@ def latest_months(ledger: DataFrame) -> DataFrame:
     """
     cities = (
         total_fund(ledger)
-        .groupBy("city", F.expr("year(rep_period) AS report_year"))
-        .agg(F.expr("month(max(rep_period)) AS city_month"))
+        .groupBy("city", F.year("rep_period").alias("report_year"))
+        .agg(F.month(F.max("rep_period")).alias("city_month"))
     )
     years = cities.groupBy("report_year").agg(F.max("city_month").alias("overall_month"))
     return cities.join(F.broadcast(years), "report_year").selectExpr(
@@ -63,7 +63,7 @@ def missing_months(ledger: DataFrame) -> DataFrame:
     latest = reports.where("has_incomes OR has_expenses").agg(F.max("rep_period"))
     end = F.add_months(latest.scalar(), 1)
     months = Window.partitionBy("city").orderBy("rep_period")
-    complete = F.expr("IF(has_incomes AND has_expenses, rep_period, NULL)")
+    complete = F.when(F.col("has_incomes") & F.col("has_expenses"), F.col("rep_period"))
     return (
         reports.withColumn("last_complete", F.max(complete).over(months))
         .withColumn("next_period", F.lead("rep_period").over(months))

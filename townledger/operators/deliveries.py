@@ -1,6 +1,6 @@
 """When exports arrived, judged by what their senders declare and whatever the files hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DELIVERY_COLUMNS = ("file_id", "received_at", "budget_item", "sender", "rep_period")
@@ -13,34 +13,37 @@ def pair_exports(files: DataFrame) -> DataFrame:
     nor a record of redeliveries, and unmatched months show at once.
     """
 
-    def first_of(budget_item: str) -> str:
-        return f"min(IF(budget_item = '{budget_item}', struct(received_at, file_id), NULL))"
+    def first_of(budget_item: str) -> Column:
+        delivery = F.struct("received_at", "file_id")
+        return F.min(F.when(F.col("budget_item") == budget_item, delivery))
 
+    status = (
+        F.when(F.isnull("incomes"), "awaiting_incomes")
+        .when(F.isnull("expenses"), "awaiting_expenses")
+        .otherwise("complete")
+    )
+    later = F.greatest("incomes.received_at", "expenses.received_at")
     return (
         files.where("sender IS NOT NULL AND budget_item IN ('INCOMES', 'EXPENSES')")
         .groupBy("sender", "rep_period")
-        .agg(F.expr(f"{first_of('INCOMES')} AS inc"), F.expr(f"{first_of('EXPENSES')} AS exp"))
-        .selectExpr(
+        .agg(first_of("INCOMES").alias("incomes"), first_of("EXPENSES").alias("expenses"))
+        .select(
             "sender",
             "rep_period",
-            "inc.file_id AS income_file_id",
-            "exp.file_id AS expense_file_id",
-            """IF(inc IS NULL OR exp IS NULL, NULL, greatest(inc.received_at, exp.received_at))
-               AS complete_at""",
-            """CASE WHEN inc IS NULL THEN 'awaiting_incomes'
-                    WHEN exp IS NULL THEN 'awaiting_expenses'
-                    ELSE 'complete'
-               END AS status""",
+            F.col("incomes.file_id").alias("income_file_id"),
+            F.col("expenses.file_id").alias("expense_file_id"),
+            F.when(status == "complete", later).alias("complete_at"),
+            status.alias("status"),
         )
     )
 
 
 def sender_delays(pairs: DataFrame) -> DataFrame:
     """Per sender, how many days after a month's last day its ``pair_exports`` were complete."""
-    delay = "date_diff(CAST(complete_at AS DATE), last_day(rep_period))"
+    delay = F.date_diff(F.col("complete_at").cast("date"), F.last_day("rep_period"))
     return pairs.groupBy("sender").agg(
         F.count("complete_at").alias("complete_count"),
-        F.expr("count(*) - count(complete_at) AS awaiting_count"),
-        F.expr(f"avg({delay}) AS mean_delay_days"),
-        F.expr(f"max({delay}) AS worst_delay_days"),
+        F.count_if(F.isnull("complete_at")).alias("awaiting_count"),
+        F.avg(delay).alias("mean_delay_days"),
+        F.max(delay).alias("worst_delay_days"),
     )

@@ -42,18 +42,20 @@ def budgets_per_code(ledger: DataFrame) -> DataFrame:
     The ledger needs ``cod_budget``. It is read once: all years are the union of yearly sketches.
     """
     # Merging a sketch with itself makes its estimate independent of the order of the rows.
-    estimate = "hll_sketch_estimate(hll_union(hll_union_agg(budgets), hll_union_agg(budgets)))"
+    merged = F.hll_union_agg("budgets")
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return (
         total_fund(ledger)
         .where("code IS NOT NULL AND fakt_amt != 0")
-        .groupBy("code", "categ", F.expr("year(rep_period) AS year"))
+        .groupBy("code", "categ", F.year("rep_period").alias("year"))
         .agg(
             F.count("*").alias("row_count"),
-            F.expr(f"hll_sketch_agg(xxhash64(cod_budget), {REGISTER_BITS}) AS budgets"),
+            # Hashed first, since the sketch would skip an empty text.
+            F.hll_sketch_agg(F.xxhash64("cod_budget"), REGISTER_BITS).alias("budgets"),
         )
-        .selectExpr("*", "explode(array(year, NULL)) AS report_year")
+        .withColumn("report_year", F.explode(F.array("year", F.lit(None))))
         .groupBy("categ", "code", "report_year")
-        .agg(F.sum("row_count").alias("row_count"), F.expr(f"{estimate} AS budget_count"))
+        .agg(F.sum("row_count").alias("row_count"), estimate.alias("budget_count"))
     )
 
 

@@ -58,7 +58,15 @@ def overall_balance(
         total_fund(rows).selectExpr(*BUDGET_MONTH, "fakt_amt", f"{number} AS side")
         for number, rows in enumerate(sides.values())
     )
-    totals = (F.expr(f"sum(cents) FILTER (WHERE side = {n}) AS {s}") for n, s in enumerate(sides))
+    totals = (
+        F.sum(F.when(F.col("side") == number, F.col("cents"))).alias(name)
+        for number, name in enumerate(sides)
+    )
+    status = (
+        F.when(F.isnull("income") | F.isnull("expense") | F.isnull("financing"), "incomplete")
+        .when(F.col("gap") == 0, "balanced")
+        .otherwise("unbalanced")
+    )
     return (
         stacked.withColumn("cents", cents("fakt_amt"))
         .groupBy(*BUDGET_MONTH)
@@ -67,11 +75,7 @@ def overall_balance(
         .select(
             *BUDGET_MONTH,
             *(units(name).alias(f"{name}_amt") for name in (*sides, "gap")),
-            F.expr("""
-                CASE WHEN income IS NULL OR expense IS NULL OR financing IS NULL THEN 'incomplete'
-                     WHEN gap = 0 THEN 'balanced'
-                     ELSE 'unbalanced'
-                END AS status"""),
+            status.alias("status"),
         )
     )
 
@@ -82,7 +86,10 @@ def net_lending(credits: DataFrame, city_codes: DataFrame) -> DataFrame:
         total_fund(credits)
         .withColumn("cents", cents("fakt_amt"))
         .groupBy(*BUDGET_MONTH)
-        .agg(F.expr("sum(greatest(cents, 0)) AS lent"), F.expr("-sum(least(cents, 0)) AS back"))
+        .agg(
+            F.sum(F.greatest(F.col("cents"), F.lit(0))).alias("lent"),
+            F.sum(F.greatest(-F.col("cents"), F.lit(0))).alias("back"),
+        )
     )
     return (
         with_city(_dated(budgets), city_codes)
@@ -90,7 +97,7 @@ def net_lending(credits: DataFrame, city_codes: DataFrame) -> DataFrame:
         .agg(
             millions(F.sum("lent")).alias("granted"),
             millions(F.sum("back")).alias("repaid"),
-            millions(F.expr("sum(lent) - sum(back)")).alias("net_lent"),
+            millions(F.sum("lent") - F.sum("back")).alias("net_lent"),
             F.count("*").alias("budget_count"),
         )
     )

@@ -18,7 +18,8 @@ def name_groups(ledger: DataFrame, city_codes: DataFrame) -> DataFrame:
     uses = checkpoint(named_cities(ledger.select(*listed.columns).unionByName(listed)).distinct())
     leaders = uses.groupBy("cod_budget").agg(F.min("city").alias("leader"))
     links = checkpoint(join_on(uses, leaders, ["cod_budget"]).groupBy("city", "leader").count())
-    names = links.groupBy("city").agg(F.expr("sum(IF(city = leader, count, 0)) AS codes"))
+    codes_led = F.when(F.col("city") == F.col("leader"), F.col("count")).otherwise(0)
+    names = links.groupBy("city").agg(F.sum(codes_led).alias("codes"))
     edges = links.where("city != leader").selectExpr("city AS high", "leader AS low")
     firsts = smallest_connected(edges).selectExpr("high AS city", "low")
     return join_on(names, firsts, ["city"], "left").selectExpr(
@@ -65,5 +66,5 @@ def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
 def _is_settled(edges: DataFrame) -> bool:
     """Whether no node that has a smaller neighbour has any other neighbour."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_unsettled"))
-    return nodes.where("is_unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.bool_or("is_high").alias("is_high"), F.count("*").alias("n"))
+    return nodes.where("is_high AND n > 1").isEmpty()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from townledger.categories import RANKING_INDICATORS
 from townledger.errors import check_choice
+from townledger.functions import array_of
 from townledger.functions.money import ratio
 from townledger.operators.totals import REPORT, named_cities
 
@@ -46,7 +47,7 @@ def outliers(rows: DataFrame, indicator: str, limit: float = OUTLIER_SCORE) -> D
     The yardstick is the median absolute deviation, which the outliers themselves cannot inflate.
     """
     city = Window.partitionBy("city")
-    deviation = F.expr("monthly_rate - usual_rate")
+    deviation = F.col("monthly_rate") - F.col("usual_rate")
     return (
         monthly_figures(rows, indicator)
         .selectExpr(*REPORT, "figure / month(rep_period) AS monthly_rate")
@@ -63,16 +64,16 @@ def disagreements(prepared: DataFrame, derived: DataFrame, tolerance: float) ->
 
     They agree if they differ by at most ``tolerance`` of the larger absolute value.
     """
-    pairs = ", ".join(
+    pairs = array_of(
         f"struct('{name}' AS indicator, "
         f"max({name}) FILTER (WHERE is_prepared) AS prepared_value, "
         f"max({name}) FILTER (WHERE NOT is_prepared) AS ledger_value)"
         for name in RANKING_INDICATORS
     )
-    allowed = F.expr("greatest(abs(prepared_value), abs(ledger_value))") * tolerance
+    allowed = F.greatest(F.abs("prepared_value"), F.abs("ledger_value")) * tolerance
     kind = (
-        F.when(F.expr("prepared_value IS NULL AND ledger_value IS NOT NULL"), "not_prepared")
-        .when(F.expr("prepared_value IS NOT NULL AND ledger_value IS NULL"), "not_in_ledgers")
+        F.when(F.isnull("prepared_value") & F.isnotnull("ledger_value"), "not_prepared")
+        .when(F.isnotnull("prepared_value") & F.isnull("ledger_value"), "not_in_ledgers")
         .when(F.abs("difference") > allowed, "different")
     )
     return (
@@ -80,7 +81,7 @@ def disagreements(prepared: DataFrame, derived: DataFrame, tolerance: float) ->
         .unionByName(derived.selectExpr("*", "false AS is_prepared"))
         .transform(named_cities)
         .groupBy(*REPORT)
-        .agg(F.expr(f"array({pairs}) AS pairs"))
+        .agg(pairs.alias("pairs"))
         .selectExpr(*REPORT, "inline(pairs)")
         .selectExpr("*", "prepared_value - ledger_value AS difference")
         .withColumn("kind", kind)

@@ -5,13 +5,14 @@ and month but does not always, so a month's *figure* is the largest non-null val
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.categories import RANKING_INDICATORS
 from townledger.errors import check_choice, check_years
-from townledger.functions import constant
+from townledger.functions import array_of, constant
 from townledger.functions.labels import signed_percent, year_to_date
 from townledger.functions.money import relative_change
 from townledger.functions.periods import within_years
@@ -31,7 +32,7 @@ def year_pivot(rows: DataFrame, indicators: Sequence[str], years: Sequence[int])
         rows.where(within_years(years))
         .selectExpr("*", "year(rep_period) AS report_year", "month(rep_period) AS report_month")
         .groupBy("city", "report_month")
-        .agg(F.expr(f"array({', '.join(by_indicator)}) AS figures"))
+        .agg(array_of(by_indicator).alias("figures"))
         .selectExpr("city", "report_month", "inline(figures)")
     )
 
@@ -42,16 +43,11 @@ def monthly_changes(
     """Every figure of the selected years beside the base year's figure of the same month."""
     for year in years:
         check_years(base_year, year)
-    by_year = ", ".join(f"struct({y} AS selected_year, y{y} AS current_value)" for y in years)
+    by_year = array_of(f"struct({y} AS selected_year, y{y} AS current_value)" for y in set(years))
+    base_value = F.col(f"y{base_year}").alias("base_value")
     return (
-        year_pivot(rows, indicators, [base_year, *years])
-        .selectExpr(
-            "city",
-            "report_month",
-            "indicator",
-            f"y{base_year} AS base_value",
-            f"inline(array({by_year}))",
-        )
+        year_pivot(rows, indicators, sorted({base_year, *years}))
+        .select("city", "report_month", "indicator", base_value, F.inline(by_year))
         .where("current_value IS NOT NULL")
         .withColumn("pct_change", relative_change("base_value", "current_value"))
     )
@@ -65,7 +61,7 @@ def latest_changes(
     return (
         monthly_changes(rows, indicators, base_year, years)
         .groupBy(*RANKING, "city")
-        .agg(*(F.expr(f"max_by({value}, report_month) AS {value}") for value in values))
+        .agg(*(F.max_by(value, "report_month").alias(value) for value in values))
         .selectExpr("*", "coalesce(pct_change > 0, false) AS growth")
     )
 
@@ -102,7 +98,7 @@ def growth_split(changes: DataFrame, base_year: int) -> DataFrame:
 
 def percent_labels(changes: DataFrame) -> DataFrame:
     """Add the ``label`` beside each city's bar and the end at which that text is anchored."""
-    anchor = F.expr("IF(growth, 'start', 'end')")
+    anchor = F.when(F.col("growth"), "start").otherwise("end")
     return changes.withColumns({"label": signed_percent("pct_change"), "text_anchor": anchor})
 
 
@@ -112,21 +108,21 @@ def newest_changes(rows: DataFrame, indicator: str, base_year: int) -> DataFrame
     The rows may be a stream in any order: a city's state is that figure and twelve base figures.
     """
     check_choice("indicator", indicator, RANKING_INDICATORS)
-    newest = f"max(IF(year(rep_period) > {base_year:d}, struct(rep_period, current_value), NULL))"
-    base_figures = ", ".join(
-        f"max(IF(rep_period = make_date({base_year:d}, {month}, 1), current_value, NULL))"
+    newest = F.when(F.year("rep_period") > base_year, F.struct("rep_period", "current_value"))
+    base_figures = array_of(
+        f"max(current_value) FILTER (WHERE rep_period = make_date({base_year:d}, {month}, 1))"
         for month in range(1, 13)
     )
     return (
-        rows.selectExpr("city", "rep_period", f"{indicator} AS current_value")
-        .where(f"current_value IS NOT NULL AND rep_period >= make_date({base_year:d}, 1, 1)")
+        rows.withColumnRenamed(indicator, "current_value")
+        .where(F.isnotnull("current_value") & (F.col("rep_period") >= date(base_year, 1, 1)))
         .groupBy("city")
-        .agg(F.expr(f"{newest} AS newest"), F.expr(f"array({base_figures}) AS base_figures"))
+        .agg(F.max(newest).alias("newest"), base_figures.alias("base_figures"))
         .where("newest IS NOT NULL")
-        .selectExpr(
+        .select(
             "city",
             "newest.rep_period",
-            "element_at(base_figures, month(newest.rep_period)) AS base_value",
+            F.element_at("base_figures", F.month("newest.rep_period")).alias("base_value"),
             "newest.current_value",
         )
         .withColumn("pct_change", relative_change("base_value", "current_value"))

@@ -117,17 +117,17 @@ def restatements(incomes: DataFrame, revisions: DataFrame, known_by_year: int) -
     A line's original rows and its winning revisions meet in an aggregate rather than a join, so a
     line with very many rows is reduced where it is read.
     """
-    was_known = f"year(received_at) <= {known_by_year:d}"
-    revision = f"struct({', '.join(REVISION)}, cents)"
-    amount = F.zeroifnull(cents(F.expr("IF(withdrawn, NULL, fakt_amt)")))
+    was_known = F.year("received_at") <= known_by_year
+    revision = F.struct(*REVISION, "cents")
+    amount = F.zeroifnull(F.when(~F.col("withdrawn"), cents("fakt_amt")))
     revised = (
         total_fund(revisions)
         .select(*LINE, *REVISION, amount.alias("cents"))
         .distinct()
         .groupBy(*LINE)
         .agg(
-            F.expr(f"max(IF({was_known}, {revision}, NULL)).cents AS asof"),
-            F.expr(f"max({revision}).cents AS final"),
+            F.max(F.when(was_known, revision))["cents"].alias("asof"),
+            F.max(revision)["cents"].alias("final"),
             F.count("*").alias("revisions"),
         )
     )
@@ -147,7 +147,7 @@ def restatements(incomes: DataFrame, revisions: DataFrame, known_by_year: int) -
             units(F.sum("original")).alias("original_amt"),
             units(F.sum(F.coalesce("asof", "original"))).alias("asof_amt"),
             units(F.sum(F.coalesce("final", "original"))).alias("final_amt"),
-            units(F.expr("sum(final - original)")).alias("amt_change"),
+            units(F.sum(F.col("final") - F.col("original"))).alias("amt_change"),
             F.sum("revisions").alias("revision_count"),
         )
         .where("revision_count > 0")

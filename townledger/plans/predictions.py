@@ -44,8 +44,8 @@ def deficit_risk_model(
     years: Sequence[int] = PREDICTED_YEARS,
 ) -> DataFrame:
     """Publish ``deficit_risk``: each city's chance of a deficit, as seen before the year began."""
-    starts = checkpoint(risk.year_ends(*Inputs(spark, data_dir).ledger_with(COARSE)))
-    risks = risk.deficit_risks(starts, years)
+    reports = monthly_reports(*Inputs(spark, data_dir).ledger_with(COARSE))
+    risks = risk.deficit_risks(checkpoint(risk.year_ends(reports)), years)
     stored = _publish(spark, output_dir, "deficit_risk", risks, risk.risk_errors)
     return stored.select("city", "target_year", "previous_surplus", "risk")
 

@@ -52,6 +52,7 @@ def executed_steps(result: DataFrame) -> list[tuple[str, JavaObject]]:
         ("fiscal_ratios", 1),
         ("duplicate_ledger_lines", 1),
         ("fund_reconciliation", 1),
+        ("falling_line_amounts", 1),
         ("surplus_bridge", 2),
         ("indicator_calendar_overlay", 2),
         ("category_lag_changes", 2),

@@ -73,6 +73,19 @@ def test_rows_outside_the_replaced_months_are_refused(spark, out):
         Draft(Store(spark, out)).replace_months("a", monthly(spark, (MARCH, 3)), ["2024-01-01"])
 
 
+def test_compacting_merges_appended_folders_but_leaves_months_apart(spark, out):
+    store = Store(spark, out)
+    for period in (JANUARY, FEBRUARY):
+        draft = Draft(store)
+        draft.append("log", monthly(spark, (period, 1)))
+        draft.replace_months("by_month", monthly(spark, (period, 1)), [str(period)])
+        draft.commit()
+    for table, folders in {"log": 1, "by_month": 2}.items():
+        store.compact(table)
+        assert len(store.paths(table)) == folders
+        assert_same_rows(store.read(table), [(JANUARY, 1), (FEBRUARY, 1)])
+
+
 def test_published_csv_has_a_header_and_reads_back_exactly(spark, out):
     rows = [(city, JANUARY, 0.1 + 0.2) for city in (None, "", "NA", " a ", 'b,"c"\nd', "e\\")]
     table = small_table(spark, rows, "city string, rep_period date, income double").coalesce(1)

@@ -7,6 +7,7 @@ CATEGS = (INCOME, EXPENSE)
 GENERAL_FUND = "C"
 SPECIAL_FUND = "S"
 TOTAL_FUND = "T"
+FUNDS = (GENERAL_FUND, SPECIAL_FUND, TOTAL_FUND)
 
 # The labels of the coarse category lookup, each with its column in the mart.
 CATEGORY_COLUMNS = {

@@ -1,14 +1,13 @@
 """Peer groups of cities with similar profiles, by k-means."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townledger.functions import array_of
+from townledger.functions import array_of, constant
 from townledger.workspace import checkpoint, run_together
 
 # One run of k-means can end in a poor local optimum, so the best of several is kept.
@@ -27,19 +26,14 @@ def cluster_profiles(profiles: DataFrame, count: int) -> DataFrame:
     centres = _fit_centres(profiles, count)
     if not centres:
         return profiles.selectExpr("city", "0 AS cluster_id", "0D AS distance")
-    axes = range(len(centres[0]))
-    gaps = array_of(_distance_to([f"{share}D" for share in centre]) for centre in centres)
-    members = (
-        profiles.selectExpr("city", *(f"profile[{axis}] AS share_{axis}" for axis in axes))
-        .withColumn("gaps", gaps)
-        .withColumn("cluster_id", F.array_position("gaps", F.array_min("gaps")).cast("int") - 1)
-    )
+    gaps = F.transform(constant(centres, "array<array<double>>"), _distance_to)
+    nearest = F.array_position("gaps", F.array_min("gaps")).cast("int") - 1
+    members = profiles.withColumn("gaps", gaps).withColumn("cluster_id", nearest)
     # Rounding drops the last digits, which depend on the order in which tasks finish.
-    mean = array_of(f"round(avg(share_{axis}), 12)" for axis in axes)
+    mean = array_of(f"round(avg(profile[{axis}]), 12)" for axis in range(len(centres[0])))
     means = members.groupBy("cluster_id").agg(mean.alias("mean"))
-    distance = F.expr(_distance_to([f"mean[{axis}]" for axis in axes]))
     with_means = members.join(F.broadcast(means), "cluster_id", "left")
-    return with_means.select("city", "cluster_id", distance.alias("distance"))
+    return with_means.select("city", "cluster_id", _distance_to(F.col("mean")).alias("distance"))
 
 
 def _fit_centres(profiles: DataFrame, count: int) -> list[list[float]]:
@@ -59,7 +53,7 @@ def _fit_centres(profiles: DataFrame, count: int) -> list[list[float]]:
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
-def _distance_to(shares: Sequence[str]) -> str:
-    """SQL for the Euclidean distance from a city's shares to those given."""
-    squares = (f"pow(share_{axis} - {share}, 2)" for axis, share in enumerate(shares))
-    return f"sqrt({' + '.join(squares)})"
+def _distance_to(point: Column) -> Column:
+    """The Euclidean distance from ``profile`` to a point."""
+    squares = F.zip_with("profile", point, lambda share, other: (share - other) ** 2)
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.categories import CAPITAL_CATEGORIES, GENERAL_FUND, SPECIAL_FUND, TOTAL_FUND
@@ -11,7 +11,8 @@ from townledger.functions.money import add_up, cents, millions, ratio, sum_or_ze
 from townledger.lookups.dictionary import COLUMN_TYPES
 from townledger.lookups.taxonomy import CATEGORY_ID, Taxonomy
 from townledger.operators.joins import stack, with_city
-from townledger.operators.totals import REPORT, classified_lines
+from townledger.operators.ordering import monthly_maxima
+from townledger.operators.totals import REPORT, classified_lines, total_fund
 
 # Senders give percentages with two decimals, so only a larger difference is an error.
 PERCENT_TOLERANCE = 0.01
@@ -63,6 +64,27 @@ def duplicate_lines(ledger: DataFrame) -> DataFrame:
     )
 
 
+def falling_amounts(ledger: DataFrame) -> DataFrame:
+    """The total-fund lines whose positive amount fell since their last report of the same year.
+
+    Of a line's rows in a month the largest counts, so a report that was loaded twice is no fall.
+    """
+    line = ("categ", "cod_budget", "code")
+    months = Window.partitionBy(*line, "report_year").orderBy("rep_period")
+    return (
+        monthly_maxima(total_fund(ledger).where("code IS NOT NULL"), line, "fakt_amt")
+        .select(
+            *line,
+            "rep_period",
+            F.lag("rep_period").over(months).alias("previous_period"),
+            "fakt_amt",
+            F.lag("fakt_amt").over(months).alias("previous_amt"),
+        )
+        .where("previous_amt > 0 AND fakt_amt < previous_amt")
+        .withColumn("fall_amt", units(cents("previous_amt") - cents("fakt_amt")))
+    )
+
+
 def fund_gaps(ledger: DataFrame) -> DataFrame:
     """The lines whose total fund is not their general plus their special fund, to the cent."""
     line = ("categ", "cod_budget", "rep_period", "code")

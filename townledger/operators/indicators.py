@@ -7,6 +7,7 @@ from townledger.categories import RANKING_INDICATORS
 from townledger.errors import check_choice
 from townledger.functions import array_of
 from townledger.functions.money import ratio
+from townledger.operators.ordering import monthly_maxima
 from townledger.operators.totals import REPORT, named_cities
 
 # The modified z-score of Iglewicz and Hoaglin: its factor and the usual limit for an outlier.
@@ -20,13 +21,13 @@ MIN_SPREAD = 1e-9
 def monthly_figures(rows: DataFrame, indicator: str) -> DataFrame:
     """Each named city's ``figure`` per month: the largest non-null value among its rows."""
     check_choice("indicator", indicator, RANKING_INDICATORS)
-    known = named_cities(rows).where(f"{indicator} IS NOT NULL")
-    return known.groupBy(*REPORT).agg(F.max(indicator).alias("figure"))
+    figures = named_cities(rows).withColumnRenamed(indicator, "figure")
+    return monthly_maxima(figures, ["city"], "figure")
 
 
 def fill_gaps(rows: DataFrame, indicator: str) -> DataFrame:
     """The known months, plus those between two of the same year on the straight line between."""
-    year = Window.partitionBy("city", F.year("rep_period")).orderBy("rep_period")
+    year = Window.partitionBy("city", "report_year").orderBy("rep_period")
     months_to_next = F.month(F.lead("rep_period").over(year)) - F.month("rep_period")
     return (
         monthly_figures(rows, indicator)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from townledger.functions import ColumnOrName
+from townledger.functions import ColumnOrName, array_of
 from townledger.operators.joins import join_on
 from townledger.workspace import checkpoint
 
@@ -43,6 +43,25 @@ def latest_of_year(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def monthly_maxima(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's largest non-null value per ``rep_period``, with that ``report_year``.
+
+    A key's year is gathered into one row of twelve values before the shuffle and spread out again
+    after it. A window or a grouping within the keys and the year then needs no shuffle of its own.
+    """
+    months = array_of(f"max({value}) FILTER (WHERE _month = {month})" for month in range(1, 13))
+    period = F.make_date("report_year", F.col("_index") + 1, F.lit(1))
+    return (
+        rows.where(F.isnotnull(value))
+        .withColumns({"report_year": F.year("rep_period"), "_month": F.month("rep_period")})
+        .groupBy(*keys, "report_year")
+        .agg(months.alias("_months"))
+        .select(*keys, "report_year", F.posexplode("_months").alias("_index", value))
+        .where(F.isnotnull(value))
+        .select(*keys, "report_year", period.alias("rep_period"), value)
+    )
+
+
 def preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first rows in ascending order of some columns, nulls last, numbered in ``row_pos``."""
     ascending = [F.asc_nulls_last(column) for column in order]

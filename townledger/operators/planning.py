@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from townledger.functions import array_of
 from townledger.functions.money import cents, millions, units
 from townledger.lookups.taxonomy import CATEGORY_ID, Taxonomy
+from townledger.operators.ordering import monthly_maxima
 from townledger.operators.totals import REPORT, classified_lines, total_fund
 
-PLAN = ("cod_budget", "cod_cons_ek", "report_year")
+EXPENSE_LINE = ("cod_budget", "cod_cons_ek")
 
 
 def plan_execution(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -30,28 +30,20 @@ def plan_execution(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 
 def plan_versions(expenses: DataFrame) -> DataFrame:
-    """One row per run of successive reports in which an expense line kept the same annual plan.
-
-    A line's year is gathered into one row of twelve plans before the shuffle and spread out again
-    after it, so the window and the last grouping need no shuffle of their own.
-    """
-    plans = array_of(f"max(zat_amt) FILTER (WHERE month = {month})" for month in range(1, 13))
-    months = Window.partitionBy(*PLAN).orderBy("index")
+    """One row per run of successive reports in which an expense line kept the same annual plan."""
+    months = Window.partitionBy(*EXPENSE_LINE, "report_year").orderBy("rep_period")
+    starts_version = ~F.col("change").eqNullSafe(0)
     return (
         total_fund(expenses)
-        .where("cod_cons_ek IS NOT NULL AND zat_amt IS NOT NULL")
-        .selectExpr("*", "year(rep_period) AS report_year", "month(rep_period) AS month")
-        .groupBy(*PLAN)
-        .agg(plans.alias("plans"))
-        .selectExpr(*PLAN, "posexplode(plans) AS (index, zat_amt)")
-        .where("zat_amt IS NOT NULL")
+        .where("cod_cons_ek IS NOT NULL")
+        .transform(monthly_maxima, EXPENSE_LINE, "zat_amt")
         .withColumn("change", cents("zat_amt") - cents(F.lag("zat_amt").over(months)))
-        .withColumn("version_no", F.count_if(F.expr("change IS DISTINCT FROM 0")).over(months))
-        .groupBy(*PLAN, F.expr("CAST(version_no AS INT) AS version_no"))
+        .withColumn("version_no", F.count_if(starts_version).over(months).cast("int"))
+        .groupBy(*EXPENSE_LINE, "report_year", "version_no")
         .agg(
-            F.expr("make_date(report_year, min(index) + 1, 1) AS first_period"),
-            F.expr("make_date(report_year, max(index) + 1, 1) AS last_period"),
+            F.min("rep_period").alias("first_period"),
+            F.max("rep_period").alias("last_period"),
             F.max("zat_amt").alias("zat_amt"),
-            units(F.min_by("change", "index")).alias("amt_change"),
+            units(F.min_by("change", "rep_period")).alias("amt_change"),
         )
     )

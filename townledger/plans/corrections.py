@@ -9,7 +9,7 @@ from townledger.functions.periods import within_periods
 from townledger.operators import exports, revisions
 from townledger.operators.joins import stack
 from townledger.operators.revisions import LINE, REVISION
-from townledger.sources.inputs import Inputs
+from townledger.sources.inputs import COARSE, Inputs
 from townledger.sources.store import Store, months_of
 from townledger.upkeep import merging
 
@@ -43,7 +43,9 @@ def revenue_mart_incremental_refresh(
     inputs = Inputs(spark, data_dir)
     incomes = inputs.table("incomes", *LINE, "city", "fakt_amt")
     feed = inputs.table("income_revisions", *_AMOUNT_REVISIONS, "city")
-    mart = merging.RevenueMart(Store(spark, output_dir), incomes, inputs.taxonomy())
+    store, taxonomy = Store(spark, output_dir), inputs.taxonomy()
+    store.pin(COARSE, taxonomy.intervals)
+    mart = merging.RevenueMart(store, incomes, taxonomy)
     mart.start()
     for batch in revisions.by_time_of_receipt(feed, batches):
         mart.apply(batch)

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from townledger.errors import InputError
-from townledger.operators import audits, coverage, identity
+from townledger.operators import audits, coverage, identity, repairs
+from townledger.operators.totals import monthly_reports
 from townledger.sources.inputs import COARSE, Inputs
 from townledger.sources.schemas import DATASETS
 from townledger.workspace import run_together
@@ -40,6 +41,26 @@ def fund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.fund_gaps(Inputs(spark, data_dir).ledger("cod_budget"))
 
 
+def unknown_fund_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The millions that drop out of every chart because their fund is misspelled or missing."""
+    return repairs.unknown_funds(Inputs(spark, data_dir).ledger())
+
+
+def falling_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year-to-date amounts that went down: a refund, a silent restatement or a typing error."""
+    return audits.falling_amounts(Inputs(spark, data_dir).ledger("cod_budget"))
+
+
+def repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the dashboard would show instead if funds, cities and repeated rows were put right."""
+    inputs = Inputs(spark, data_dir)
+    ledger, taxonomy = inputs.ledger_with(COARSE, columns=["cod_budget"])
+    repaired = repairs.repaired_total_fund(ledger, inputs.table("city_codes"))
+    return repairs.changed_reports(
+        monthly_reports(ledger, taxonomy), monthly_reports(repaired, taxonomy)
+    )
+
+
 def reported_percent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the percentages that a city reports contradict its own amounts."""
     return audits.percent_errors(Inputs(spark, data_dir).ledger("zat_amt", "done_corr_year_pct"))

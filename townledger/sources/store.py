@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 Months = Collection[str] | None
 
 _COMMITS = "_commits"
+_PINNED = "_pinned"
 _DATA = "data"
 _READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_BACK_OPTIONS}
 _WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS}
@@ -105,6 +106,20 @@ class Store:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._commit({table: _table_entry(schema, [])})
 
+    def pin(self, name: str, value: Any) -> None:
+        """Record a JSON value that all runs in this folder depend on; stop if it has changed."""
+        file, text = f"{_PINNED}/{name}.json", json.dumps(value)
+        if not self.root.exists(file):
+            self.root.create_text(file, text)
+        if self.root.read_text(file) != text:
+            raise InputError(f"{name} has changed since {self.root.root} was begun; use a new one")
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many appends have left in many small folders into a single one."""
+        folders = self._entry(table)["folders"]
+        if len(folders) > 1 and not any("/month=" in folder for folder in folders):
+            self.publish(table, self.read(table).hint("rebalance"), note=self.note(table))
+
     def superseded(self) -> list[str]:
         """The data folders of which no table uses anything. Ask only while no job is writing."""
         entries = self._state["tables"].values()
@@ -162,6 +177,7 @@ class Draft:
         Rebalancing gives a small month one file and splits a large one over many tasks. It goes by
         compressed size, which repeated rows hardly have; ``salts`` splits every month regardless.
         """
+        # A retried task gets the same partition, and so gives its rows the same salt.
         by_month = (
             rows.withColumn("month", F.trunc(column, "month"))
             .withColumn("_salt", F.spark_partition_id() % salts)

@@ -20,11 +20,12 @@ def stream_category_totals(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep ``category_totals`` current while income and expense rows arrive."""
+    """Keep ``category_totals`` current while income and expense rows arrive, by a fixed lookup."""
     ledger, taxonomy = ArrivingInputs(spark, data_dir, files_per_batch).ledger_with(COARSE)
     keys = (*totals.REPORT, "categ", "category")
     values = totals.category_totals(ledger, taxonomy).select(*keys, "value", "row_count")
     store = Store(spark, output_dir)
+    store.pin(COARSE, taxonomy.intervals)
     return keep_table(values, store, "category_totals", keys, "rep_period", every)
 
 

@@ -52,16 +52,3 @@ RANKING_INDICATORS = {
     "core_income": "Core revenues (without transfers)",
     "op_surplus": "Operating surplus",
 }
-
-# The years that the dashboard offers.
-BASE_YEARS = (2021, 2022, 2023)
-SELECTABLE_YEARS = (2022, 2023, 2024)
-
-# What the dashboard opens with.
-BASE_YEAR = 2021
-SELECTED_YEAR = 2024
-DEFAULT_CITY = "Velmarosk"
-PREVIEW_ROWS = 25
-
-# The latest year whose December has been reported.
-LAST_FULL_YEAR = 2023

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townledger.categories import (
+from townledger.defaults import (
     BASE_YEAR,
     BASE_YEARS,
     DEFAULT_CITY,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townledger.categories import LAST_FULL_YEAR
+from townledger.defaults import LAST_FULL_YEAR
 from townledger.errors import check_count
 from townledger.functions.periods import within_periods
 from townledger.operators import exports, revisions

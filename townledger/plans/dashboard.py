@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townledger.categories import BASE_YEAR, SELECTED_YEAR
+from townledger.defaults import BASE_YEAR, SELECTED_YEAR
 from townledger.errors import check_years
 from townledger.operators import bridge, coverage, overlay, ranking, totals
 from townledger.operators.joins import stack

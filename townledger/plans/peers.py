@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townledger.categories import EXPENSE, LAST_FULL_YEAR
+from townledger.categories import EXPENSE
+from townledger.defaults import LAST_FULL_YEAR
 from townledger.errors import check_count
 from townledger.models.clusters import cluster_profiles
 from townledger.models.neighbours import nearest_peers

@@ -10,7 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townledger.categories import INCOME, LAST_FULL_YEAR, SELECTED_YEAR
+from townledger.categories import INCOME
+from townledger.defaults import LAST_FULL_YEAR, SELECTED_YEAR
 from townledger.models import anomalies, forecast, names, risk
 from townledger.operators.totals import monthly_reports
 from townledger.sources.inputs import COARSE, Inputs

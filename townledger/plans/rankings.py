@@ -9,11 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townledger.categories import (
+from townledger.categories import RANKING_INDICATORS
+from townledger.defaults import (
     BASE_YEAR,
     LAST_FULL_YEAR,
     PREVIEW_ROWS,
-    RANKING_INDICATORS,
     SELECTABLE_YEARS,
     SELECTED_YEAR,
 )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townledger.categories import BASE_YEAR
+from townledger.defaults import BASE_YEAR
 from townledger.operators import deliveries, feeds, ranking, totals
 from townledger.operators.revisions import LINE, REVISION
 from townledger.sources.inputs import COARSE, ArrivingInputs, Inputs

@@ -1,16 +1,21 @@
 """Every job that SQL can state gives exactly what DuckDB gives, also on awkward and empty input."""
 
+from functools import partial
+
 import pytest
 
 from tests.compare import STATEMENTS, assert_matches_sql
 from townledger.cli import JOBS
+from townledger.workspace import run_together
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, request, job, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[job](spark, data_dir), job, data_dir)
+def test_job_matches_its_statement(spark, sample_dir, odd_dir, empty_dir, job):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(JOBS[job](spark, data_dir), job, data_dir)
+
+    # A small query leaves most cores idle, so the three run side by side.
+    run_together(spark, [partial(compare, each) for each in (sample_dir, odd_dir, empty_dir)])
 
 
 @pytest.mark.parametrize("job", sorted(JOBS.keys() - STATEMENTS.keys()))

@@ -99,6 +99,13 @@ def test_a_store_without_a_folder_lies_in_the_shared_one(spark):
     assert Store(spark).root.root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_failure_in_any_of_several_actions_is_raised_after_all_have_ended(spark):
+    done = []
+    with pytest.raises(ZeroDivisionError):
+        workspace.run_together(spark, [lambda: 1, lambda: 1 / 0, lambda: done.append(True)])
+    assert done
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock(**{"conf.get.return_value": None})
     session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})

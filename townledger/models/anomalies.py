@@ -31,7 +31,7 @@ MIN_SPREAD = 50
 # The median, and one standard deviation to either side if differences are normally distributed.
 _NORMS = {"low": 0.16, "typical": 0.5, "high": 0.84}
 
-# What a norm is learned for: two bases, eleven categories and twelve months.
+# Two bases, eleven categories and twelve months: the broadcast norms have 264 rows at most.
 _SITUATION = ["basis", "index", "report_month"]
 
 

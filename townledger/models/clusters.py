@@ -21,7 +21,10 @@ PROFILES_PER_TASK = 50_000
 
 
 def cluster_profiles(profiles: DataFrame, count: int) -> DataFrame:
-    """Each city's ``cluster_id``, from 0, and its ``distance`` from that cluster's mean profile."""
+    """Each city's ``cluster_id``, from 0, and its ``distance`` from that cluster's mean profile.
+
+    Only the ``count`` centres and means ever leave the executors.
+    """
     profiles = checkpoint(profiles)
     centres = _fit_centres(profiles, count)
     if not centres:

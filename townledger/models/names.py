@@ -1,7 +1,7 @@
 """Suggesting a line's category from the words of its name, by multinomial naive Bayes.
 
 Training is a word count and scoring a join on the word, so the vocabulary never has to fit on one
-machine. Each ledger has its own model.
+machine; what is broadcast has a row per category at most. Each ledger has its own model.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -62,8 +62,8 @@ def budgets_per_code(ledger: DataFrame) -> DataFrame:
 def change_standings(changes: DataFrame) -> DataFrame:
     """Where each named city's ``pct_change`` stands among those of its month, from 0 to 1.
 
-    Instead of ranking a month in one task, a fixed number of its quantiles is sent to every task,
-    and each row finds by halving how many of them it reaches.
+    Instead of ranking a month in one task, one row of quantiles per month is broadcast, and each
+    change finds by halving how many of them it reaches.
     """
     count = 2**SEARCH_DEPTH - 1
     fractions = array_of(f"{(index + 0.5) / count}D" for index in range(count))

@@ -4,19 +4,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townledger.categories import FUNDS
+from townledger.functions import constant
 from townledger.functions.money import cents, millions, sum_or_zero
 from townledger.operators.joins import stack, with_city
 from townledger.operators.totals import REPORT, total_fund
 
-# The Cyrillic capitals that look like the letters of a fund, and those letters.
-LOOKALIKES = ("\N{CYRILLIC CAPITAL LETTER ES}\N{CYRILLIC CAPITAL LETTER TE}", "CT")
+# How senders misspell a fund: in lower case, or with the Cyrillic letter that looks the same.
+MISSPELLED_FUNDS = {
+    "c": "C",
+    "s": "S",
+    "t": "T",
+    "\N{CYRILLIC CAPITAL LETTER ES}": "C",
+    "\N{CYRILLIC SMALL LETTER ES}": "C",
+    "\N{CYRILLIC CAPITAL LETTER TE}": "T",
+    "\N{CYRILLIC SMALL LETTER TE}": "T",
+}
 
 
 def likely_fund() -> Column:
     """The fund that ``fund_typ`` means despite case, spaces or alphabet; null if it is none."""
-    letter = F.translate(F.upper(F.trim("fund_typ")), *LOOKALIKES)
-    as_sent = F.col("fund_typ")
-    return F.when(as_sent.isin(*FUNDS), as_sent).when(letter.isin(*FUNDS), letter)
+    spellings = {fund: fund for fund in FUNDS} | MISSPELLED_FUNDS
+    return constant(spellings, "map<string, string>")[F.trim("fund_typ")]
 
 
 def unknown_funds(ledger: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townledger.functions import constant
 from townledger.lookups.dictionary import DataDictionary
 from townledger.operators.exports import file_log, parse_exports
 from townledger.operators.joins import stack, with_city
@@ -35,16 +36,17 @@ def load_new_files(
     files = not_yet_logged(files, store, FILE_LOG, "file_id")
     if store.has_files(FILE_LOG) and files.isEmpty():
         return
-    lines = parse_exports(files, dictionary).selectExpr(
-        "*", f"IF(reason IS NULL, lower(budget_item), '{QUARANTINE}') AS target"
-    )
+    names = {item: item.lower() for item in dictionary.budget_items}
+    own_table = constant(names, "map<string, string>")[F.col("budget_item")]
+    target = F.when(F.isnull("reason"), own_table).otherwise(QUARANTINE)
+    lines = parse_exports(files, dictionary).withColumn("target", target)
     if city_codes is None:
         lines = lines.withColumn("city", F.lit(None).cast("string"))
     else:
         lines = with_city(lines, city_codes)
     tables = {
-        item.lower(): [*_ORIGIN, *(variable.column for variable in dictionary.of(item))]
-        for item in dictionary.budget_items
+        name: [*_ORIGIN, *(variable.column for variable in dictionary.of(item))]
+        for item, name in names.items()
     }
     draft = Draft(store)
     draft.route(lines, tables | {QUARANTINE: QUARANTINE_COLUMNS}, append=True)

@@ -59,13 +59,14 @@ def test_replacing_months_keeps_the_files_of_the_others(spark, out):
     draft = Draft(store)
     draft.replace_months("a", monthly(spark, (JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)))
     draft.commit()
-    january = store.paths("a")[0]
+    january, *others = store.paths("a")
     draft = Draft(store)
     draft.replace_months("a", monthly(spark, (MARCH, 30)), ["2024-02-01", "2024-03-01"])
     draft.commit()
     assert_same_rows(store.read("a"), [(JANUARY, 1), (MARCH, 30)])
     assert_same_rows(store.read("a", ["2024-03-01"]), [(MARCH, 30)])
     assert january in store.paths("a")
+    assert store.superseded() == others
 
 
 def test_rows_outside_the_replaced_months_are_refused(spark, out):
@@ -73,6 +74,22 @@ def test_rows_outside_the_replaced_months_are_refused(spark, out):
         Draft(Store(spark, out)).replace_months("a", monthly(spark, (MARCH, 3)), ["2024-01-01"])
 
 
+def test_months_cannot_be_read_from_a_table_without_them(spark, out):
+    Store(spark, out).publish("a", monthly(spark, (MARCH, 3)))
+    with pytest.raises(ValueError, match="not stored by month"):
+        Store(spark, out).read("a", ["2024-03-01"])
+
+
+def test_routing_loses_no_row(spark, out):
+    rows = small_table(spark, [("a", 1), ("b: c=d", 2)], "target string, value int")
+    draft = Draft(Store(spark, out))
+    with pytest.raises(ValueError, match="unknown tables"):
+        draft.route(rows, {"a": ["value"]})
+    names = ["a", "b: c=d", "unused"]
+    draft.route(rows, dict.fromkeys(names, ["value"]))
+    assert [draft.written(name).collect() for name in names] == [[(1,)], [(2,)], []]
+
+
 def test_compacting_merges_appended_folders_but_leaves_months_apart(spark, out):
     store = Store(spark, out)
     for period in (JANUARY, FEBRUARY):

@@ -9,7 +9,7 @@ from townledger.functions.periods import within_periods
 from townledger.operators import exports, revisions
 from townledger.operators.joins import stack
 from townledger.operators.revisions import LINE, REVISION
-from townledger.sources.inputs import COARSE, Inputs
+from townledger.sources.inputs import Inputs
 from townledger.sources.store import Store, months_of
 from townledger.upkeep import merging
 
@@ -37,14 +37,15 @@ def revenue_mart_incremental_refresh(
 
     The first run stores the uncorrected totals. The feed is then cut by time of receipt into
     ``batches`` that are committed one by one; a batch that is already in changes nothing, so a
-    run after a stop goes on where the last one ended.
+    run after a stop goes on where the last one ended. Only the feed may change between runs.
     """
     check_count("batches", batches)
     inputs = Inputs(spark, data_dir)
     incomes = inputs.table("incomes", *LINE, "city", "fakt_amt")
     feed = inputs.table("income_revisions", *_AMOUNT_REVISIONS, "city")
     store, taxonomy = Store(spark, output_dir), inputs.taxonomy()
-    store.pin(COARSE, taxonomy.intervals)
+    store.pin("category lookup", taxonomy.intervals)
+    store.pin("income ledger", inputs.fingerprint("incomes"))
     mart = merging.RevenueMart(store, incomes, taxonomy)
     mart.start()
     for batch in revisions.by_time_of_receipt(feed, batches):

@@ -14,6 +14,9 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self.root
+
     def path(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.root}/{name}"

@@ -115,7 +115,7 @@ class Inputs:
         return self._store
 
     def _missing(self, name: str) -> InputError:
-        return InputError(f"{self.folder.root} has neither {name}.parquet nor {name}.csv")
+        return InputError(f"{self.folder} has neither {name}.parquet nor {name}.csv")
 
     @cached_property
     def _store(self) -> Store:

@@ -14,10 +14,12 @@ retention job may remove. A folder takes one writing job at a time.
 
 import json
 import logging
+import posixpath
 import threading
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ Months = Collection[str] | None
 _COMMITS = "_commits"
 _PINNED = "_pinned"
 _DATA = "data"
+_MONTH = "/month="
 _READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_BACK_OPTIONS}
 _WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS}
 
@@ -106,30 +109,35 @@ class Store:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._commit({table: _table_entry(schema, [])})
 
-    def pin(self, name: str, value: Any) -> None:
+    def pin(self, what: str, value: Any) -> None:
         """Record a JSON value that all runs in this folder depend on; stop if it has changed."""
-        file, text = f"{_PINNED}/{name}.json", json.dumps(value)
+        file, text = f"{_PINNED}/{what.replace(' ', '_')}.json", json.dumps(value)
         if not self.root.exists(file):
             self.root.create_text(file, text)
         if self.root.read_text(file) != text:
-            raise InputError(f"{name} has changed since {self.root.root} was begun; use a new one")
+            raise InputError(f"{self.root} was begun with another {what}; use a new folder")
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many appends have left in many small folders into a single one."""
         folders = self._entry(table)["folders"]
-        if len(folders) > 1 and not any("/month=" in folder for folder in folders):
+        if len(folders) > 1 and not any(_MONTH in folder for folder in folders):
             self.publish(table, self.read(table).hint("rebalance"), note=self.note(table))
 
     def superseded(self) -> list[str]:
-        """The data folders of which no table uses anything. Ask only while no job is writing."""
-        entries = self._state["tables"].values()
-        used = {folder.split("/")[1] for entry in entries for folder in entry["folders"]}
-        unused = [name for name in self.root.names(_DATA) if name not in used]
-        return [self.root.path(f"{_DATA}/{name}") for name in unused]
+        """The folders that no table uses any more. Ask only while no job is writing."""
+        used = {folder for entry in self._state["tables"].values() for folder in entry["folders"]}
+        partly_used = {posixpath.dirname(folder) for folder in used}
+        candidates = []
+        for folder in (f"{_DATA}/{name}" for name in self.root.names(_DATA)):
+            candidates += self._parts(folder) if folder in partly_used else [folder]
+        return [self.root.path(folder) for folder in candidates if folder not in used]
+
+    def _parts(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self.root.names(folder) if "=" in name]
 
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self:
-            raise InputError(f"{self.root.root} has no table {table}")
+            raise InputError(f"{self.root} has no table {table}")
         return self._state["tables"][table]
 
     def _load(self, entry: Mapping[str, Any], folders: Sequence[str]) -> DataFrame:
@@ -142,9 +150,9 @@ class Store:
             number = self.commit_number + 1
             state = {"number": number, "tables": self._state["tables"] | entries}
             if not self.root.create_text(f"{_COMMITS}/{number:010d}.json", json.dumps(state)):
-                raise CommitConflict(f"another job wrote to {self.root.root}; run this one again")
+                raise CommitConflict(f"another job wrote to {self.root}; run this one again")
             self._state = state
-        log.info("%s: commit %d wrote %s", self.root.root, number, ", ".join(entries))
+        log.info("%s: commit %d wrote %s", self.root, number, ", ".join(entries))
 
 
 class Draft:
@@ -184,7 +192,7 @@ class Draft:
             .hint("rebalance", "month", "_salt")
             .drop("_salt")
         )
-        folders = self._write_parts(table, by_month, "month")
+        folders = self.store._parts(self._write(table, by_month, by="month"))
         if not all(_is_within(folder, months) for folder in folders):
             raise ValueError(f"rows for {table} lie outside the months that they replace")
         kept = [folder for folder in self._present(table) if not _is_within(folder, months)]
@@ -197,11 +205,14 @@ class Draft:
 
         ``tables`` gives each table's columns. They are replaced, unless ``append`` is set.
         """
-        folders = self._write_parts("routed", rows, "target")
+        routed = self._write("routed", rows, by="target")
+        folders = {unquote(part.rpartition("=")[2]): [part] for part in self.store._parts(routed)}
+        if not folders.keys() <= tables.keys():
+            raise ValueError(f"rows are routed to unknown tables: {folders.keys() - tables.keys()}")
         for table, columns in tables.items():
             schema = StructType([rows.schema[column] for column in columns])
-            own = [folder for folder in folders if folder.endswith(f"/target={table}")]
-            self._record(table, schema, own, self._present(table) if append else [])
+            kept = self._present(table) if append else []
+            self._record(table, schema, folders.get(table, []), kept)
 
     def written(self, table: str) -> DataFrame:
         """The rows that this draft has written to a table, read back from their files."""
@@ -222,11 +233,6 @@ class Draft:
         rows.write.save(path, file_format, partitionBy=by, **_WRITE_OPTIONS[file_format])
         return folder
 
-    def _write_parts(self, name: str, rows: DataFrame, by: str) -> list[str]:
-        folder = self._write(name, rows, by=by)
-        parts = self.store.root.names(folder)
-        return [f"{folder}/{part}" for part in parts if part.startswith(f"{by}=")]
-
     def _record(
         self,
         table: str,
@@ -244,4 +250,6 @@ def _table_entry(schema: StructType, folders: list[str], file_format: str = "par
 
 
 def _is_within(folder: str, months: Months) -> bool:
-    return months is None or folder.rpartition("/month=")[2] in months
+    if months is not None and _MONTH not in folder:
+        raise ValueError(f"{folder} is not stored by month")
+    return months is None or folder.rpartition(_MONTH)[2] in months

@@ -25,7 +25,7 @@ def stream_category_totals(
     keys = (*totals.REPORT, "categ", "category")
     values = totals.category_totals(ledger, taxonomy).select(*keys, "value", "row_count")
     store = Store(spark, output_dir)
-    store.pin(COARSE, taxonomy.intervals)
+    store.pin("category lookup", taxonomy.intervals)
     return keep_table(values, store, "category_totals", keys, "rep_period", every)
 
 

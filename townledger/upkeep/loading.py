@@ -10,6 +10,7 @@ from townledger.lookups.dictionary import DataDictionary
 from townledger.operators.exports import file_log, parse_exports
 from townledger.operators.joins import stack, with_city
 from townledger.sources.store import Draft, Store
+from townledger.upkeep import LEDGER_JOB
 from townledger.upkeep.upserts import not_yet_logged
 
 FILE_LOG = "file_log"
@@ -33,6 +34,7 @@ def load_new_files(
 
     A dataset's table has its lower-case name. Without ``city_codes`` the lines' city stays null.
     """
+    store.pin(LEDGER_JOB, "load files")
     files = not_yet_logged(files, store, FILE_LOG, "file_id")
     if store.has_files(FILE_LOG) and files.isEmpty():
         return

@@ -26,6 +26,7 @@ from townledger.operators.revisions import (
 )
 from townledger.operators.totals import REPORT, category_totals, total_fund
 from townledger.sources.store import Draft, Store, months_of
+from townledger.upkeep import LEDGER_JOB
 from townledger.workspace import checkpoint, run_together
 
 REVISION_LOG = "applied_revisions"
@@ -37,6 +38,7 @@ LEDGER_SALTS = 8
 
 def merge_revisions(store: Store, incomes: DataFrame, revisions: DataFrame) -> None:
     """Apply revisions to the stored table ``incomes``, which starts as the given ledger."""
+    store.pin(LEDGER_JOB, "merge revisions")
     draft = Draft(store)
     winners = _log_news(draft, REVISION_LOG, revisions, LINE, REVISION)
     if REVISION_LOG not in store:
@@ -51,6 +53,7 @@ def merge_revisions(store: Store, incomes: DataFrame, revisions: DataFrame) -> N
 
 def merge_reports(store: Store, ledgers: Mapping[str, DataFrame], lines: DataFrame) -> None:
     """Merge parsed export lines into stored ledgers, which start as those given by budget_item."""
+    store.pin(LEDGER_JOB, "merge reports")
     used = {*BUDGET_REPORT, *DELIVERY}.union(*(ledger.columns for ledger in ledgers.values()))
     lines = checkpoint(lines.select(*(column for column in lines.columns if column in used)))
     draft, deliveries = Draft(store), lines.select(*BUDGET_REPORT, *DELIVERY)

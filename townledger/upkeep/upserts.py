@@ -18,16 +18,18 @@ def upsert(
     If the table is stored ``by_month_of`` one of its keys, only the rows' months are rewritten.
     The rows are computed just once, as the output of a stateful stream has to be.
     """
-    months, kept = None, store.read(table, months=[])
     if store.has_files(table):
         rows = checkpoint(rows)
         months = months_of(rows, by_month_of) if by_month_of else None
         kept = join_on(store.read(table, months), rows.select(*keys), keys, "left_anti")
-    draft = Draft(store)
+    else:
+        months, kept = None, store.read(table)
+    # The stored side leads, so the write runs in its session: a stream's has no adaptive execution.
+    draft, merged = Draft(store), kept.unionByName(rows)
     if by_month_of:
-        draft.replace_months(table, kept.unionByName(rows), months, by_month_of)
+        draft.replace_months(table, merged, months, by_month_of)
     else:
-        draft.replace(table, kept.unionByName(rows))
+        draft.replace(table, merged)
     draft.commit()
 
 

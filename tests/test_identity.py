@@ -34,3 +34,8 @@ def test_groups_equal_those_of_merging_sets(spark, shape):
     listed = small_table(spark, links[1::2], "city string, value string")
     groups = identity.with_group_sizes(identity.name_groups(ledger, listed))
     assert_same_rows(groups, groups_by_merging(links))
+
+
+def test_a_very_long_chain_settles(spark):
+    edges = spark.range(20_000).selectExpr("id + 1 AS high", "id AS low")
+    assert identity.smallest_connected(edges).groupBy("low").count().collect() == [(0, 20_000)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from townledger.operators.joins import join_on
 from townledger.operators.totals import named_cities
-from townledger.workspace import checkpoint
+from townledger.workspace import written
 
 
 def name_groups(ledger: DataFrame, city_codes: DataFrame) -> DataFrame:
@@ -15,9 +15,9 @@ def name_groups(ledger: DataFrame, city_codes: DataFrame) -> DataFrame:
     code with n names so gives n - 1 links, and the many names that share nothing give none.
     """
     listed = city_codes.selectExpr("city", "value AS cod_budget")
-    uses = checkpoint(named_cities(ledger.select(*listed.columns).unionByName(listed)).distinct())
+    uses = written(named_cities(ledger.select(*listed.columns).unionByName(listed)).distinct())
     leaders = uses.groupBy("cod_budget").agg(F.min("city").alias("leader"))
-    links = checkpoint(join_on(uses, leaders, ["cod_budget"]).groupBy("city", "leader").count())
+    links = written(join_on(uses, leaders, ["cod_budget"]).groupBy("city", "leader").count())
     codes_led = F.when(F.col("city") == F.col("leader"), F.col("count")).otherwise(0)
     names = links.groupBy("city").agg(F.sum(codes_led).alias("codes"))
     edges = links.where("city != leader").selectExpr("city AS high", "leader AS low")
@@ -53,7 +53,7 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
         small_star = _with_lowest(large_star, "high").selectExpr(
             "IF(low = lowest, high, low) AS high", "lowest AS low"
         )
-        edges = checkpoint(small_star.distinct())
+        edges = written(small_star.distinct())
     return edges
 
 

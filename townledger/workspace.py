@@ -39,6 +39,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, through a Parquet table, so that Spark plans on with its true size.
+
+    A checkpoint inherits the estimate of its plan. In a loop of joins the digits of that number
+    multiply with every pass, until planning alone never ends.
+    """
+    path = new_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, wait for all of them and return their results in order."""
     if len(actions) <= 1:

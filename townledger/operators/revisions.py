@@ -10,7 +10,7 @@ from townledger.functions.money import cents, received_total, sum_or_zero, units
 from townledger.operators.joins import join_on
 from townledger.operators.ordering import first_rows, with_position
 from townledger.operators.totals import total_fund
-from townledger.workspace import checkpoint
+from townledger.workspace import written
 
 # An income line, and what orders its revisions.
 LINE = ("cod_budget", "rep_period", "fund_typ", "cod_inco")
@@ -92,7 +92,7 @@ def line_history(revisions: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -
     revised, so the lines that are too long for one task are found first and sorted across many.
     """
     lengths = revisions.groupBy(*LINE).count()
-    long_lines = checkpoint(lengths.where(F.col("count") > max_window_rows).drop("count"))
+    long_lines = written(lengths.where(F.col("count") > max_window_rows).drop("count"))
     if long_lines.isEmpty():
         versions = _versions_by_window(revisions)
     else:
@@ -155,15 +155,17 @@ def restatements(incomes: DataFrame, revisions: DataFrame, known_by_year: int) -
 
 
 def _versions_by_window(revisions: DataFrame) -> DataFrame:
-    line = Window.partitionBy(*LINE)
+    """Copies, and revisions that lose at their instant, hold for no time and so drop out."""
+    line = Window.partitionBy(*LINE).orderBy(*REVISION)
     return (
-        revisions.withColumn("valid_to", F.lead("received_at").over(line.orderBy(*REVISION)))
+        revisions.withColumn("valid_to", F.lead("received_at").over(line))
         .where("valid_to IS DISTINCT FROM received_at")
-        .withColumn("position", F.row_number().over(line.orderBy(*REVISION)))
+        .withColumn("position", F.row_number().over(line))
     )
 
 
 def _versions_by_sort(revisions: DataFrame) -> DataFrame:
+    """The same without a window: each version finds the next by a join on its position."""
     instants = latest_versions(revisions, [*LINE, "received_at"], ["revision_id"])
     numbered = with_position(instants, ["received_at"], within=LINE).drop("group_size")
     successors = numbered.selectExpr(*LINE, "position - 1 AS position", "received_at AS valid_to")

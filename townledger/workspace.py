@@ -40,7 +40,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, through a Parquet table, so that Spark plans on with its true size.
+    """Like ``checkpoint``, through a Parquet table, so that later joins go by its true size.
 
     A checkpoint inherits the estimate of its plan. In a loop of joins the digits of that number
     multiply with every pass, until planning alone never ends.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townledger.operators.joins import join_on
+from townledger.operators.joins import join_on, salted_join
 from townledger.operators.totals import named_cities
 from townledger.workspace import written
 
@@ -49,18 +49,19 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014). A pass about halves a chain and never adds edges.
     """
     while not _is_settled(edges):
-        large_star = _with_lowest(edges, "low").selectExpr("high", "coalesce(lowest, low) AS low")
-        small_star = _with_lowest(large_star, "high").selectExpr(
+        # The smallest node of a large group is the low end of most of its edges.
+        onward = salted_join(edges, _lowest_neighbours(edges, "low"), ["low"], ["high"], "left")
+        large_star = onward.selectExpr("high", "coalesce(lowest, low) AS low")
+        small_star = large_star.join(_lowest_neighbours(large_star, "high"), "high").selectExpr(
             "IF(low = lowest, high, low) AS high", "lowest AS low"
         )
         edges = written(small_star.distinct())
     return edges
 
 
-def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
-    """Add the ``lowest`` of the smaller neighbours of one end of each edge, if it has any."""
-    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return join_on(edges, lowest, [end], "left")
+def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
+    """Each ``node`` that has smaller neighbours, with the ``lowest`` of them."""
+    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
 
 
 def _is_settled(edges: DataFrame) -> bool:

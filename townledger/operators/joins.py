@@ -1,7 +1,7 @@
 """Combining tables in ways that hold up when one key has a large share of the rows.
 
-No join here forces a broadcast: these lookups grow with the data, so Spark broadcasts one only
-while its measured size is under the threshold, and otherwise shuffles and splits hot partitions.
+No join here forces the broadcast of a lookup: these grow with the data, so Spark broadcasts one only
+while its measured size is under the threshold. Otherwise it is shuffled, and hot keys are split.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townledger.functions import ColumnOrName
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the tables, matched by column name; a column that one lacks is null."""
@@ -33,3 +35,30 @@ def with_city(rows: DataFrame, city_codes: DataFrame, name: str = "city") -> Dat
     """Add the city that each row's ``cod_budget`` is listed under, null if it is not listed."""
     listed = city_codes.selectExpr("value AS cod_budget", f"city AS {name}")
     return rows.join(listed, "cod_budget", "left")
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[ColumnOrName],
+    how: str = "inner",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows of which many may share a key with a table that has few rows for each key.
+
+    A key with more than one shuffle partition's share of the rows is split by a hash of
+    ``spread_by``, and the table's rows are copied to every part. Fewer keys than partitions can
+    be that large, which bounds their broadcast. The keys are counted in ``rows``, or in a cheaper
+    ``census`` that has the same ones. ``how`` is inner, left or left_semi; null matches nothing.
+    """
+    keys, census = list(keys), rows if census is None else census
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = census.count() // partitions + 1
+    parts = census.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_parts"))
+    hot = F.broadcast(parts.where("_parts > 1"))
+    count = F.coalesce("_parts", F.lit(1))
+    spread = rows.join(hot, keys, "left").withColumn("_part", F.pmod(F.xxhash64(*spread_by), count))
+    every_part = F.explode(F.sequence(F.lit(0), count - 1))
+    copies = table.join(hot, keys, "left").withColumn("_part", every_part)
+    return spread.drop("_parts").join(copies.drop("_parts"), [*keys, "_part"], how).drop("_part")

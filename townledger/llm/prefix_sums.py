@@ -1,0 +1,35 @@
+"""Running totals over groups that are too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from townledger.workspace import written
+
+
+def with_total_before(
+    rows: DataFrame, value: str, name: str, order: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add, as ``name``, the sum of ``value`` over the earlier rows of each row's group.
+
+    A range sort cuts the groups into slices, which are stored so that their borders stay fixed.
+    Each slice is summed alone. Only a slice's first group can have begun in an earlier one, so
+    the broadcast of what is carried over has at most one row per partition.
+    """
+    sliced = written(rows.orderBy(*within, *order).withColumn("_slice", F.spark_partition_id()))
+    piece = [*within, "_slice"]
+    earlier_slices = (
+        Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = (
+        sliced.groupBy(*piece)
+        .agg(F.sum(value).alias("_sum"))
+        .select(*piece, F.sum("_sum").over(earlier_slices).alias("_carried"))
+        .where(F.isnotnull("_carried"))
+        .select(F.struct(*piece).alias("_piece"), "_carried")
+    )
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.coalesce("_carried", F.lit(0)) + F.sum(value).over(so_far) - F.col(value)
+    joined = sliced.join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
+    return joined.select(*rows.columns, before.alias(name))

@@ -44,6 +44,7 @@ def salted_join(
     spread_by: Sequence[ColumnOrName],
     how: str = "inner",
     census: DataFrame | None = None,
+    one_per_key: bool = False,
 ) -> DataFrame:
     """Join rows of which many may share a key with a table that has few rows for each key.
 
@@ -51,6 +52,7 @@ def salted_join(
     ``spread_by``, and the table's rows are copied to every part. Fewer keys than partitions can
     be that large, which bounds their broadcast. The keys are counted in ``rows``, or in a cheaper
     ``census`` that has the same ones. ``how`` is inner, left or left_semi; null matches nothing.
+    ``one_per_key`` drops the table's repeats of a key, within the shuffle of the join itself.
     """
     keys, census = list(keys), rows if census is None else census
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -61,4 +63,6 @@ def salted_join(
     spread = rows.join(hot, keys, "left").withColumn("_part", F.pmod(F.xxhash64(*spread_by), count))
     every_part = F.explode(F.sequence(F.lit(0), count - 1))
     copies = table.join(hot, keys, "left").withColumn("_part", every_part)
+    if one_per_key:
+        copies = copies.dropDuplicates([*keys, "_part"])
     return spread.drop("_parts").join(copies.drop("_parts"), [*keys, "_part"], how).drop("_part")

@@ -50,6 +50,15 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let the executors free the disk space of shuffles whose results have been stored.
+
+    Spark removes a shuffle's files once the driver has collected its garbage, which an idle driver
+    does only every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, wait for all of them and return their results in order."""
     if len(actions) <= 1:

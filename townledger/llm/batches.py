@@ -1,6 +1,6 @@
 """Helpers for the Arrow batches that tasks work on."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,6 +25,11 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
                 yield batch.slice(start, stop - start)
 
 
+def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Python rows as a batch."""
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -41,6 +46,22 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def pack_arrays(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Consecutive arrays of numbers as one binary value each, which Spark moves cheaply."""
+    borders = pa.array(offsets * values.itemsize).cast(pa.int32()).buffers()[1]
+    content = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, borders, content])
+
+
+def unpack_arrays(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that ``pack_arrays`` was given."""
+    packed = packed.cast(pa.large_binary())
+    _, borders, content = packed.buffers()
+    borders = np.frombuffer(borders, np.int64)[packed.offset : packed.offset + len(packed) + 1]
+    values = np.frombuffer(content, np.uint8)[borders[0] : borders[-1]].view(dtype)
+    return values, (borders - borders[0]) // values.itemsize
+
+
 class Words(NamedTuple):
     """The words of some texts: text ``i`` is ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
 

@@ -1,17 +1,42 @@
 """Each operator with its usual parameters, over the tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townledger.llm import decontamination, mixing, quality, simhash, token_files
+from townledger.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    passages,
+    quality,
+    secret_scan,
+    simhash,
+    token_files,
+)
 from townledger.llm.corpus import fold, read_table, texts_of
 from townledger.llm.exact_dedup import content_digest, exact_duplicates
-from townledger.workspace import new_folder
+from townledger.llm.unigram import unigram_scores
+from townledger.workspace import new_folder, release_shuffles, written
 
 END_ID = 2
 
 # The classifier never sees the labels of one fold in three, so that it can be measured on them.
 QUALITY_FOLDS, QUALITY_TEST_FOLD = 3, 1
+# Likewise, the language models never see the texts of one fold in ten.
+TEXT_FOLDS, TEXT_TEST_FOLD = 10, 0
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by the attention model and by word counts, marking those held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(TEXT_FOLDS) == TEXT_TEST_FOLD
+    base = unigram_scores(docs, docs.where(~held_out)).withColumnRenamed("score", "base_score")
+    base = written(base.select("doc_id", held_out.alias("held_out"), *base.columns[1:]))
+    release_shuffles(spark)
+    encoded = language_model.encode_texts(docs)
+    model = language_model.train_model(encoded.where(~held_out))
+    return base.join(language_model.model_scores(encoded, model), "doc_id").select(
+        *base.columns, "score", "n_subwords", F.expr("pow(10, -score / n_subwords) AS perplexity")
+    )
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +71,36 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def secret_scanning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's secrets, with counts and a digest of those that patterns find."""
+    docs = read_table(spark, data_dir, "documents")
+    model = secret_scan.fit_randomness_model(secret_scan.labelled_samples(docs))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def as_text(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+
+    return secret_scan.find_secrets(docs, model).select(
+        "doc_id",
+        *map(count, secret_scan.PATTERNS),
+        F.sha2(as_text(of_kind(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        as_text(F.col("spans")).alias("spans"),
+        count(secret_scan.RANDOM),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from each document the passages of fifty words or more that an earlier one has."""
+    docs = read_table(spark, data_dir, "documents")
+    return passages.remove_passages(docs, written(passages.repeated_passages(docs)))
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the documents into a mix in which no source dominates."""
     return mixing.mix_schedule(read_table(spark, data_dir, "documents"))

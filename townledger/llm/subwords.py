@@ -8,7 +8,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 from townledger.errors import InputError
-from townledger.llm.batches import offsets_of, spans
+from townledger.llm.batches import offsets_of, pack_arrays, spans, unpack_arrays
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -48,7 +48,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one text after another, and each text's offset in them."""
-        pieces, first_pieces = self._cut(texts.cast(pa.large_binary()))
+        pieces, first_pieces = self._cut(texts)
         distinct = pieces.dictionary_encode()
         encoded = self._encode_pieces(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.dtype.itemsize
@@ -57,17 +57,13 @@ class Encoder:
         ids = np.frombuffer(b"".join(encoded), self.dtype)[places]
         return ids, offsets_of(lengths[codes])[first_pieces]
 
-    def _cut(self, texts: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray]:
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces, over the texts' own bytes, and the number of each text's first piece."""
-        _, offsets, content = texts.buffers()
-        borders = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        raw = np.frombuffer(content, np.uint8)[borders[0] : borders[-1]]
+        raw, borders = unpack_arrays(texts, np.uint8)
         blanks = np.flatnonzero(raw[:-1] == ord(" "))
-        inner = blanks[self._starts_piece[raw[blanks + 1]]] + borders[0]
+        inner = blanks[self._starts_piece[raw[blanks + 1]]]
         cuts = np.sort(np.concatenate([borders, inner]), kind="stable")
-        buffers = [None, pa.py_buffer(cuts), content]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        return pieces, np.searchsorted(cuts, borders)
+        return pack_arrays(raw, cuts), np.searchsorted(cuts, borders)
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, pieces))

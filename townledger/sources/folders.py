@@ -48,16 +48,21 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
+    def create_file(self, name: str, content: bytes) -> bool:
         """Make a file appear whole or not at all; false if the name is already taken."""
         target = self._hadoop_path(name)
         draft = self._hadoop_path(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         return not self._system.exists(target) and self._system.rename(draft, target)
 
+    def remove_at_exit(self) -> None:
+        """Have the whole folder removed when the application ends."""
+        self._system.mkdirs(self._hadoop_path(""))
+        self._system.deleteOnExit(self._hadoop_path(""))
+
     def _hadoop_path(self, name: str):
         return self._path_class(self.path(name))

@@ -113,7 +113,7 @@ class Store:
         """Record a JSON value that all runs in this folder depend on; stop if it has changed."""
         file, text = f"{_PINNED}/{what.replace(' ', '_')}.json", json.dumps(value)
         if not self.root.exists(file):
-            self.root.create_text(file, text)
+            self.root.create_file(file, text.encode())
         if self.root.read_text(file) != text:
             raise InputError(f"{self.root} was begun with another {what}; use a new folder")
 
@@ -149,7 +149,8 @@ class Store:
         with self._lock:
             number = self.commit_number + 1
             state = {"number": number, "tables": self._state["tables"] | entries}
-            if not self.root.create_text(f"{_COMMITS}/{number:010d}.json", json.dumps(state)):
+            file = f"{_COMMITS}/{number:010d}.json"
+            if not self.root.create_file(file, json.dumps(state).encode()):
                 raise CommitConflict(f"another job wrote to {self.root}; run this one again")
             self._state = state
         log.info("%s: commit %d wrote %s", self.root, number, ", ".join(entries))

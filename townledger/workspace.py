@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from townledger.errors import InputError
+from townledger.sources.folders import Folder
 
 T = TypeVar("T")
 
@@ -33,6 +34,13 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/townledger-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A ``new_folder``, made now, that is removed again when the application ends."""
+    path = new_folder(spark)
+    Folder(spark, path).remove_at_exit()
+    return path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
@@ -45,7 +53,7 @@ def written(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the estimate of its plan. In a loop of joins the digits of that number
     multiply with every pass, until planning alone never ends.
     """
-    path = new_folder(rows.sparkSession)
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -7,7 +7,6 @@ changes. The driver holds only the model, whose size depends on the vocabulary a
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -31,6 +30,7 @@ from townledger.llm.batches import (
 )
 from townledger.llm.corpus import texts_of
 from townledger.llm.subwords import encoder_for, tokenizer_path
+from townledger.llm.tasks import Batches, map_batches
 from townledger.workspace import written
 
 # Added to every id's count, so that one never seen in training keeps some probability.
@@ -77,7 +77,7 @@ class EncodedTexts:
 def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> EncodedTexts:
     """Encode each text's words, with A-Z in lower case and one space before each."""
     path = tokenizer_path(tokenizer)
-    rows = texts_of(docs).mapInArrow(partial(_encode, path), "doc_id long, ids binary")
+    rows = map_batches(texts_of(docs), partial(_encode, path), "doc_id long, ids binary")
     return EncodedTexts(written(rows), encoder_for(path).size)
 
 
@@ -93,7 +93,8 @@ def train_model(
     rate = min(1.0, max(plan.epochs / plan.rounds, plan.shard_windows / available))
     shards = max(1, round(rate * available / plan.shard_windows))
     lessons = written(
-        texts.rows.mapInArrow(
+        map_batches(
+            texts.rows,
             partial(_draw_windows, texts.vocabulary, shape, plan, rate),
             "round int, draw long, real long, ids binary",
         )
@@ -110,13 +111,13 @@ def model_scores(texts: EncodedTexts, model: AttentionModel) -> DataFrame:
     is scored whole. Repeated rows give one row, rows without an id none, and no rows give no rows.
     """
     shared = texts.rows.sparkSession.sparkContext.broadcast(model)
-    scores = texts.rows.mapInArrow(
-        partial(_score, shared), "doc_id long, n_subwords long, score double"
+    scores = map_batches(
+        texts.rows, partial(_score, shared), "doc_id long, n_subwords long, score double"
     )
     return scores.dropDuplicates(["doc_id"])
 
 
-def _encode(tokenizer: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(tokenizer: str, batches: Batches) -> Batches:
     for chunk in chunks(batches):
         encoder, words = encoder_for(tokenizer), split_words(pc.ascii_lower(chunk["text"]))
         ids, offsets = encoder.encode(pc.binary_replace_slice(words.distinct, 0, 0, " "))
@@ -130,7 +131,7 @@ def _id_counts(texts: EncodedTexts) -> np.ndarray:
     """How often each id occurs, and last of all how many texts end."""
     size = texts.vocabulary
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         counts = np.zeros(size + 1, np.int64)
         for chunk in chunks(batches, "ids"):
             ids, _ = unpack_arrays(chunk["ids"], np.min_scalar_type(size))
@@ -138,7 +139,7 @@ def _id_counts(texts: EncodedTexts) -> np.ndarray:
             counts[size] += len(chunk)
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial_counts = texts.rows.mapInArrow(count, "id long, n long")
+    partial_counts = map_batches(texts.rows, count, "id long, n long")
     found = partial_counts.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(found["id"].to_numpy(), found["n"].to_numpy(), size + 1)
 
@@ -148,8 +149,8 @@ def _windows_of(chunk: pa.RecordBatch, mark: int, shape: Architecture) -> Window
 
 
 def _draw_windows(
-    mark: int, shape: Architecture, plan: Training, rate: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    mark: int, shape: Architecture, plan: Training, rate: float, batches: Batches
+) -> Batches:
     """Each round's windows. A draw depends on a window's place alone, so a retry repeats it."""
     for chunk in chunks(batches, "ids"):
         ids, real, owners = _windows_of(chunk, mark, shape)
@@ -202,7 +203,7 @@ def _train_shard(start: AttentionModel, shard: pa.Table, plan: Training) -> pa.T
     return pa.table({"row": rows, "change": lists})
 
 
-def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(shared: Broadcast, batches: Batches) -> Batches:
     for chunk in chunks(batches, "ids"):
         model = shared.value
         ids, real, owners = _windows_of(chunk, model.mark, model.shape)

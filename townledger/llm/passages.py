@@ -23,7 +23,6 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from townledger.llm.batches import (
     batch_of,
@@ -44,6 +43,7 @@ from townledger.llm.compact_windows import (
     similar_spans,
 )
 from townledger.llm.corpus import WHITE_SPACE, possibly_among, split_by_keys, texts_of
+from townledger.llm.tasks import Batches, map_batches
 from townledger.operators.joins import salted_join
 from townledger.workspace import release_shuffles, written
 
@@ -72,14 +72,9 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
         .agg(F.collect_list(F.struct("place", "source_id", "source_place")).alias("links"))
         .where(F.size("links") >= rule.min_shared)
     )
-    candidates = written(
-        by_document.mapInArrow(partial(_candidates, rule), from_arrow_schema(_CANDIDATES))
-    )
-    findings = written(
-        _with_both_stretches(candidates, texts).mapInArrow(
-            partial(_verify, rule), from_arrow_schema(_FINDINGS)
-        )
-    )
+    candidates = written(map_batches(by_document, partial(_candidates, rule), _CANDIDATES))
+    stretches = _with_both_stretches(candidates, texts)
+    findings = written(map_batches(stretches, partial(_verify, rule), _FINDINGS))
     verified = findings.where("wording IS NULL").drop("wording")
     return verified.unionByName(_equal_wordings(findings.where("wording IS NOT NULL")))
 
@@ -101,8 +96,10 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         )
     )
     suspects, others = split_by_keys(texts_of(docs), cuts, "doc_id")
-    edited = suspects.join(cuts, "doc_id", "left").mapInArrow(
-        _cut_texts, "doc_id long, source_ids array<long>, text string, removed_words long"
+    edited = map_batches(
+        suspects.join(cuts, "doc_id", "left"),
+        _cut_texts,
+        "doc_id long, source_ids array<long>, text string, removed_words long",
     )
     return edited.unionByName(others, allowMissingColumns=True).select(
         "doc_id",
@@ -124,7 +121,8 @@ def _earliest_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     Windows that are read together choose their first one at once, and only that one meets those
     of other tasks. So a signature that most documents share does not crowd one partition.
     """
-    windows = texts.mapInArrow(
+    windows = map_batches(
+        texts,
         partial(_windows, rule),
         "signature long, doc_id long, place long, near_id long, near_place long",
     )
@@ -155,7 +153,7 @@ def _earliest_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return final.union(followed).where("source_id != doc_id")
 
 
-def _windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(rule: PassageRule, batches: Batches) -> Batches:
     for chunk in chunks(batches):
         words, offsets = _word_hashes(chunk["text"])
         shingles = ngram_hashes(words, rule.shingle_words)
@@ -183,7 +181,7 @@ def _windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
 
 
-def _candidates(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(rule: PassageRule, batches: Batches) -> Batches:
     for batch in batches:
         places, source_ids, source_places = map(np.asarray, batch["links"].flatten().flatten())
         source_centres = Places.unpacked(source_places).centre
@@ -199,14 +197,14 @@ def _candidates(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _with_both_stretches(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the hashed words of each candidate, ``ours``, and those in its source, ``theirs``."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             words = pack_arrays(*_word_hashes(chunk["text"]))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "words": words})
 
     def words_by(key: str) -> DataFrame:
         wanted = possibly_among(texts, candidates.select(F.col(key).alias("doc_id")))
-        return wanted.mapInArrow(hashed, "doc_id long, words binary").toDF(key, "words")
+        return map_batches(wanted, hashed, "doc_id long, words binary").toDF(key, "words")
 
     def stretch(rows: DataFrame, name: str, start: str, end: str) -> DataFrame:
         first, length = F.col(start) * _WORD_BYTES + 1, (F.col(end) - F.col(start)) * _WORD_BYTES
@@ -224,7 +222,7 @@ def _with_both_stretches(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return stretch(both, "theirs", "source_start", "source_end")
 
 
-def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(rule: PassageRule, batches: Batches) -> Batches:
     for chunk in chunks(batches, "ours"):
         rows = []
         for row in chunk.to_pylist():
@@ -275,7 +273,7 @@ def _equal_wordings(wordings: DataFrame) -> DataFrame:
     )
 
 
-def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_texts(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         texts, removed = zip(*map(_cut, chunk["text"].to_pylist(), chunk["cuts"].to_pylist()))
         kept = chunk.select(["doc_id", "source_ids"]).append_column("text", pa.array(texts))

@@ -6,7 +6,6 @@ coordinate descent (Hsieh et al., 2008). The n-grams are hashed unigrams and big
 of word shapes such as 'Aa,' or 'A!!', which carry over to words and languages never labelled.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +25,7 @@ from townledger.llm.batches import (
     string_hashes,
 )
 from townledger.llm.corpus import bounded_sample, texts_of, without_documents
+from townledger.llm.tasks import Batches, map_batches
 from townledger.workspace import written
 
 FEATURE_BITS = 20
@@ -102,7 +102,7 @@ def fit_quality_model(
     examples = written(
         texts.join(chosen, "doc_id")
         .distinct()
-        .mapInArrow(_examples, "doc_id long, label double, features array<int>")
+        .transform(map_batches, _examples, "doc_id long, label double, features array<int>")
     )
     taken = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
     sizes = examples.select("doc_id", F.size("features").alias("size"))
@@ -143,12 +143,12 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             scores = shared.value.scores(chunk["text"])
             yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
 
-    scored = texts_of(docs).mapInArrow(score, "doc_id long, score double")
+    scored = map_batches(texts_of(docs), score, "doc_id long, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -157,7 +157,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return without_documents(docs, written(quality_scores(docs, model).where("predicted = 0")))
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         features, offsets = ngram_indicators(chunk["text"])
         lists = pa.ListArray.from_arrays(offsets.astype(np.int32), features)

@@ -163,11 +163,11 @@ def _outcome() -> Column:
 
 def _merged_headers() -> Column:
     """The stored headers that the revisit does not replace, followed by its permitted ones."""
-    own_connection = F.lower(F.array_join(_values("headers", "connection"), ","))
+    connection = F.split(F.lower(F.array_join(_values("headers", "connection"), ",")), r"[\s,]+")
 
     def is_permitted(header: Column) -> Column:
         name = F.lower(header["name"])
-        return ~name.isin(*FIXED_HEADERS) & ~F.array_contains(F.split(own_connection, r"[\s,]+"), name)
+        return ~name.isin(*FIXED_HEADERS) & ~F.array_contains(connection, name)
 
     def merge(fresh: Column) -> Column:
         def is_replaced(old: Column) -> Column:

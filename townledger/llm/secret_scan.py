@@ -8,7 +8,6 @@ the first, so that a secret is found even without a known prefix or a telling na
 import random
 import re
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +18,9 @@ from pyspark.sql import functions as F
 from townledger.errors import check_count
 from townledger.llm.batches import chunks, offsets_of, owners_of, spans
 from townledger.llm.corpus import bounded_sample, texts_of
+from townledger.llm.tasks import Batches, map_batches
 
-# Each kind of secret that has a pattern, with the group that must be this long for a match to count.
+# Each kind of secret that has a pattern, and which group of a match must have what length at least.
 PATTERNS = {
     "assign": (
         re.compile(
@@ -89,7 +89,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 4_000) -> DataFrame:
     ids = bounded_sample(texts.select("doc_id"), max_documents)
     per_document = -(-_SAMPLES_PER_LABEL // max(ids.count(), 1))
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(batches: Batches) -> Batches:
         for doc in (doc for chunk in chunks(batches) for doc in chunk.to_pylist()):
             if words := _PLAIN_WORD.findall(doc["text"]):
                 dice = random.Random(doc["doc_id"])
@@ -98,7 +98,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 4_000) -> DataFrame:
                 yield pa.record_batch({"sample": samples, "is_random": labels})
 
     chosen = texts.join(F.broadcast(ids), "doc_id", "left_semi").distinct()
-    return chosen.mapInArrow(draw, "sample string, is_random boolean")
+    return map_batches(chosen, draw, "sample string, is_random boolean")
 
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
@@ -107,7 +107,7 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     Without any samples the two are equal, and no string looks random.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         counts = np.zeros(2 * _CELLS, np.int64)
         for chunk in chunks(batches, "sample"):
             cells, owners = _transitions(chunk["sample"].to_pylist())
@@ -115,7 +115,8 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
             np.add.at(counts, labels[owners] * _CELLS + cells, 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    counted = samples.select("sample", "is_random").dropna().mapInArrow(count, "cell long, n long")
+    labelled = samples.select("sample", "is_random").dropna()
+    counted = map_batches(labelled, count, "cell long, n long")
     found = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.bincount(found["cell"].to_numpy(), found["n"].to_numpy(), 2 * _CELLS)
     ordinary, keys = map(_probabilities, counts.reshape(2, *[_SYMBOLS] * (ORDER + 1)))
@@ -136,21 +137,21 @@ def find_secrets(
     shared = docs.sparkSession.sparkContext.broadcast(model)
     long_run = re.compile(f"[{re.escape(KEY_CHARACTERS)}]{{{min_chars},}}")
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             texts = chunk["text"].to_pylist()
             found = [_pattern_spans(text) for text in texts]
-            runs = [(own, run) for own, text in zip(found, texts) for run in long_run.finditer(text)]
-            for (own, run), bits in zip(runs, shared.value.bits([run[0] for _, run in runs])):
+            runs = [(n, run) for n, text in enumerate(texts) for run in long_run.finditer(text)]
+            for (n, run), bits in zip(runs, shared.value.bits([run[0] for _, run in runs])):
                 if bits >= min_bits_per_char * len(run[0]):
-                    own.append((RANDOM, *run.span()))
+                    found[n].append((RANDOM, *run.span()))
             ordered = [sorted(own, key=lambda span: span[1]) for own in found]
             yield pa.record_batch(
                 {"doc_id": chunk["doc_id"], "spans": pa.array(ordered, pa.list_(_SPAN))}
             )
 
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
-    return texts_of(docs).mapInArrow(scan, schema)
+    return map_batches(texts_of(docs), scan, schema)
 
 
 def _pattern_spans(text: str) -> list[tuple[str, int, int]]:

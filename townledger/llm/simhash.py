@@ -5,7 +5,6 @@ Cut into ``blocks`` parts, two fingerprints that differ in at most ``d`` bits ag
 choice of that many parts is a join key, so each close pair meets under some key.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from townledger.errors import InputError, check_count
 from townledger.llm.batches import chunks
 from townledger.llm.corpus import split_by_keys, texts_of
+from townledger.llm.tasks import Batches, map_batches
 from townledger.operators.identity import smallest_connected
 from townledger.operators.joins import salted_join
 from townledger.workspace import written
@@ -71,8 +71,8 @@ def near_duplicates(
     billions of documents, eight give 70 keys of 32 bits and so fewer chance meetings.
     """
     check_count("the words in a shingle", shingle_words)
-    prints = texts_of(docs).mapInArrow(
-        partial(_fingerprints, shingle_words), "doc_id long, fingerprint long"
+    prints = map_batches(
+        texts_of(docs), partial(_fingerprints, shingle_words), "doc_id long, fingerprint long"
     )
     counted = written(prints.groupBy("doc_id", "fingerprint").agg(F.count("*").alias("n_rows")))
     linked = link_fingerprints(counted, max_distance, blocks)
@@ -83,8 +83,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int, blocks: int) -> Data
     """Add the ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``."""
     masks = block_masks(max_distance, blocks)
     classes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    links = _tile_pairs(classes, masks).mapInArrow(
-        partial(_verified_links, max_distance), "high long, low long"
+    links = map_batches(
+        _tile_pairs(classes, masks), partial(_verified_links, max_distance), "high long, low long"
     )
     roots = smallest_connected(written(links.distinct())).selectExpr("high AS node", "low")
     components = classes.join(roots, "node", "left").select(
@@ -103,9 +103,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return others.unionByName(firsts)
 
 
-def _fingerprints(
-    shingle_words: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _fingerprints(shingle_words: int, batches: Batches) -> Batches:
     for chunk in chunks(batches):
         texts = chunk["text"].cast(pa.large_binary()).to_pylist()
         prints = pa.array([fingerprint(text, shingle_words) for text in texts], pa.int64())
@@ -133,9 +131,7 @@ def _tile_pairs(classes: DataFrame, masks: list[int]) -> DataFrame:
     return tiles.select("members").union(across)
 
 
-def _verified_links(
-    max_distance: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _verified_links(max_distance: int, batches: Batches) -> Batches:
     """Link each member of a list to the smallest that it reaches there: n - 1 links at most."""
     for batch in batches:
         members = batch["members"].flatten()

@@ -31,6 +31,7 @@ from townledger.llm.batches import chunks
 from townledger.llm.corpus import texts_of
 from townledger.llm.prefix_sums import with_total_before
 from townledger.llm.subwords import encoder_for, tokenizer_path
+from townledger.llm.tasks import Batches, file_system, map_batches
 from townledger.sources.folders import Folder
 from townledger.workspace import written
 
@@ -90,7 +91,8 @@ def write_token_files(
     # The partition lets the sort split a row that is repeated very often.
     texts = texts_of(docs, F.spark_partition_id().alias("origin"))
     ordered = texts.orderBy("doc_id", F.xxhash64("text"), "origin").drop("origin")
-    files = ordered.mapInArrow(
+    files = map_batches(
+        ordered,
         partial(_write_partition, folder, tokenizer, end_id, layout),
         "file string, n_docs long, n_tokens long",
     )
@@ -112,8 +114,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     files = read_manifest(spark, folder).select("file", "start").repartitionByRange(tasks, "file")
-    return files.mapInArrow(
-        partial(_read_files, folder), "doc_id long, start long, n_tokens long, ids binary"
+    return map_batches(
+        files, partial(_read_files, folder), "doc_id long, start long, n_tokens long, ids binary"
     )
 
 
@@ -121,7 +123,7 @@ class TokenFile:
     """One file's sequences by number. A local file is mapped into memory, so nothing is copied."""
 
     def __init__(self, path: str):
-        system, inner = fs.FileSystem.from_uri(path)
+        system, inner = file_system(path)
         is_local = isinstance(system, fs.LocalFileSystem)
         self._source = pa.memory_map(inner) if is_local else system.open_input_file(inner)
         self._reader = pa.ipc.open_file(self._source)
@@ -161,8 +163,8 @@ class TokenFile:
 
 
 def _write_partition(
-    folder: str, tokenizer: str, end_id: int, layout: Layout, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    folder: str, tokenizer: str, end_id: int, layout: Layout, batches: Batches
+) -> Batches:
     def encoded(chunk: pa.RecordBatch) -> _Run:
         ids, offsets = encoder_for(tokenizer).encode(chunk["text"])
         ends = offsets[1:] + np.arange(1, len(offsets))
@@ -179,7 +181,7 @@ def _write_file(
     folder: str, name: str, runs: Iterable[_Run], dtype: np.dtype, layout: Layout
 ) -> tuple[int, int]:
     """Take runs until the file is full; return its numbers of documents and of ids."""
-    system, inner = fs.FileSystem.from_uri(folder)
+    system, inner = file_system(folder)
     system.create_dir(inner)
     schema = _schema(dtype, layout)
     batch_ids = layout.sequence_length * layout.batch_sequences
@@ -222,7 +224,7 @@ def _sequences(run: _Run, schema: pa.Schema, length: int) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=schema)
 
 
-def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(folder: str, batches: Batches) -> Batches:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         start = entry["start"]
         with TokenFile(f"{folder}/{entry['file']}") as file:

@@ -4,7 +4,6 @@ The commonest words are broadcast and scored where the text is read. All others,
 but rare, are looked up exactly by a join.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from townledger.llm.batches import chunks, owners_of, split_words
 from townledger.llm.corpus import texts_of
+from townledger.llm.tasks import Batches, map_batches
 from townledger.operators.joins import salted_join
 from townledger.workspace import written
 
@@ -32,7 +32,7 @@ _COUNTS_AT_ONCE = 1 << 20
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """Every ``word``, with A-Z in lower case, and its ``count``. Each row also has one ``END``."""
-    counts = texts_of(docs).mapInArrow(_count_words, "word string, count long")
+    counts = map_batches(texts_of(docs), _count_words, "word string, count long")
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -55,7 +55,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = 300
     is_common = (F.col("count") > rare_up_to) & (F.octet_length("word") <= _COMMON_WORD_BYTES)
     common = counts.where(is_common | (F.col("word") == END)).toArrow().combine_chunks()
     parts = written(
-        texts_of(docs).mapInArrow(
+        map_batches(
+            texts_of(docs),
             partial(_score_common_words, docs.sparkSession.sparkContext.broadcast(common)),
             "doc_id long, n_tokens long, n_known long, logs double, rare array<string>",
         )
@@ -83,7 +84,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = 300
     )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Batches) -> Batches:
     held: list[pa.RecordBatch] = []
     for chunk in chunks(batches):
         words = split_words(pc.ascii_lower(chunk["text"]))
@@ -102,9 +103,7 @@ def _added_up(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return by_word.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
 
 
-def _score_common_words(
-    common: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _score_common_words(common: Broadcast, batches: Batches) -> Batches:
     """Each text's sum of logarithms of smoothed counts over common tokens, and its other words."""
     known, counts = common.value["word"], common.value["count"].to_numpy()
     ends = counts[pc.equal(known, END).to_numpy()].sum()

@@ -15,12 +15,11 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from townledger.llm.batches import CHUNK_BYTES, batch_of
+from townledger.llm.tasks import Batches, file_system, map_batches
 
 MALFORMED = "malformed"
 
@@ -55,9 +54,9 @@ _GZIP_MAGIC = b"\x1f\x8b"
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of the files at a path or pattern. Each file is streamed by one task."""
 
-    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[BinaryIO]:
+    def streams(batches: Batches) -> Iterator[BinaryIO]:
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-            system, inner = fs.FileSystem.from_uri(uri.replace(" ", "%20"))
+            system, inner = file_system(uri)
             with system.open_input_stream(inner, compression=None) as stream:
                 yield stream
 
@@ -68,18 +67,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def parse_archives(archives: DataFrame, column: str = "content") -> DataFrame:
     """The records of the archives in a binary column. A null or empty archive has none."""
 
-    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[BinaryIO]:
+    def streams(batches: Batches) -> Iterator[BinaryIO]:
         return (io.BytesIO(value.as_py()) for batch in batches for value in batch[0])
 
     return _records_of(archives.select(F.col(column).cast("binary")), streams)
 
 
 def _records_of(rows: DataFrame, streams: Callable[..., Iterable[BinaryIO]]) -> DataFrame:
-    records = rows.mapInArrow(lambda batches: _batches(streams(batches)), from_arrow_schema(_SCHEMA))
+    records = map_batches(rows, lambda batches: _batches(streams(batches)), _SCHEMA)
     return records.withColumn("date", F.try_to_timestamp("date"))
 
 
-def _batches(streams: Iterable[BinaryIO]) -> Iterator[pa.RecordBatch]:
+def _batches(streams: Iterable[BinaryIO]) -> Batches:
     rows, size = [], 0
     for row in (row for stream in streams for row in _records(stream)):
         rows.append(row)

@@ -18,8 +18,8 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty slices with about ``CHUNK_BYTES`` of a column each."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+        starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+        cuts = np.flatnonzero(np.diff(starts // CHUNK_BYTES)) + 1
         for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
             if stop > start:
                 yield batch.slice(start, stop - start)

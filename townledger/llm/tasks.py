@@ -15,11 +15,13 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from townledger.llm.batches import CHUNK_BYTES
 from townledger.sources.folders import Folder
 from townledger.workspace import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SCHEME_AND_HOST = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -28,8 +30,15 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: pa.Schema | str
 ) -> DataFrame:
-    """``mapInArrow``, also on executors that do not have this package installed."""
-    _supply_package(rows.sparkSession)
+    """``mapInArrow``, also on executors that do not have this package installed.
+
+    Unless the session has its own limit on the bytes in a batch, this sets a small one. By default
+    a batch holds ten thousand texts, and the JVM and the worker each keep several copies of it.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, CHUNK_BYTES)
+    _supply_package(spark)
     return rows.mapInArrow(task, schema if isinstance(schema, str) else from_arrow_schema(schema))
 
 

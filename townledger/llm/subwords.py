@@ -1,6 +1,7 @@
 """Texts as the subword ids of a ``tokenizers`` vocabulary file."""
 
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,7 @@ _PIECES_AT_ONCE = 4096
 
 # First bytes of all characters that can count as white space.
 _MAYBE_BLANK = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_BETWEEN, _BEFORE = 1, 2
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -31,8 +33,9 @@ def tokenizer_path(path: str | None = None) -> str:
 class Encoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, but faster.
 
-    A plain byte-level tokenizer never merges across the space before a word. Texts are cut there,
-    and each distinct piece is encoded once. Other tokenizers get the texts uncut.
+    A plain byte-level tokenizer never merges across the space or line break before a word, nor past
+    a word's last letter. Texts are cut there, and each distinct piece is encoded once. Other
+    tokenizers get the texts uncut.
     """
 
     def __init__(self, path: str):
@@ -41,7 +44,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_piece = _piece_starters(self._tokenizer)
+        self._cut_rules = _cut_rules(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
         self.size = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
@@ -60,9 +63,13 @@ class Encoder:
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces, over the texts' own bytes, and the number of each text's first piece."""
         raw, borders = unpack_arrays(texts, np.uint8)
-        blanks = np.flatnonzero(raw[:-1] == ord(" "))
-        inner = blanks[self._starts_piece[raw[blanks + 1]]]
-        cuts = np.sort(np.concatenate([borders, inner]), kind="stable")
+        rules = self._cut_rules.take(raw[:-1].astype(np.uint16) << 8 | raw[1:])
+        rules[borders[(borders > 0) & (borders < len(raw))] - 1] = 0
+        is_cut = np.zeros(len(raw) + 1, bool)
+        is_cut[: len(rules)] = rules >= _BEFORE
+        is_cut[1 : len(rules) + 1] |= (rules & _BETWEEN).view(bool)
+        is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut)
         return pack_arrays(raw, cuts), np.searchsorted(cuts, borders)
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
@@ -85,16 +92,25 @@ def encoder_for(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _piece_starters(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
+def _cut_rules(tokenizer: Tokenizer) -> np.ndarray:
+    """For each pair of bytes, whether a text may be cut ``_BEFORE`` or ``_BETWEEN`` them."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    is_plain = (
+    rules = np.zeros((256, 256), np.uint8)
+    if (
         isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(" " in token.content or token.rstrip for token in added)
-    )
-    starters = np.full(256, is_plain)
-    starters[_MAYBE_BLANK + [token.content.encode()[0] for token in added]] = False
-    return starters
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(token.content.split() == [token.content] for token in added)
+    ):
+        letters = list(string.ascii_letters.encode())
+        rules[letters, :0x80] = _BETWEEN
+        rules[np.ix_(letters, letters)] = 0
+        spellings = [token.content.encode() for token in added]
+        solid = np.setdiff1d(range(256), _MAYBE_BLANK + [each[0] for each in spellings])
+        rules[ord(" "), solid] = _BEFORE
+        rules[ord("\n"), solid] = _BEFORE | _BETWEEN
+        for each in spellings:
+            rules[list(each[:-1]), list(each[1:])] = 0
+    return rules.ravel()

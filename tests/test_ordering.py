@@ -4,6 +4,8 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from townledger.operators import ordering
@@ -61,3 +63,11 @@ def test_a_preview_of_fewer_rows_than_asked_for_numbers_them_all(spark):
     rows = ordering.small_table(spark, [(None,), ("b",), ("a",), ("b",)], "city string")
     shown = ordering.preview(rows, ["city"], 25)
     assert shown.collect() == [(1, "a"), (2, "b"), (3, "b"), (4, None)]
+
+
+def test_running_totals_carry_across_slices(spark):
+    rows = spark.range(3_000).selectExpr("id", "IF(id % 3 = 0, id % 7, NULL) AS key", "id % 5 AS n")
+    so_far = F.sum("n").over(Window.partitionBy("key").orderBy("id"))
+    expected = rows.withColumn("before", so_far - F.col("n")).collect()
+    totals = ordering.with_total_before(rows, "n", "before", ["id"], within=["key"])
+    assert_same_rows(totals, expected)

@@ -1,5 +1,6 @@
 """Report months. A period is a date: the first day of the month that a report covers."""
 
+from calendar import monthrange
 from collections.abc import Iterable
 from datetime import date
 
@@ -37,6 +38,13 @@ def within_years(years: Iterable[int]) -> Column:
 
 
 def within_periods(periods: Iterable[date | str]) -> Column:
-    """Whether ``rep_period`` is one of these dates or ISO texts, as a filter for the scan."""
-    dates = ", ".join(sorted({f"DATE '{period}'" for period in periods}))
-    return F.expr(f"rep_period IN ({dates})" if dates else "false")
+    """Whether ``rep_period`` lies in one of these months, as date ranges that reach the scan."""
+    runs: list[list[date]] = []
+    for first in sorted({date.fromisoformat(str(period)) for period in periods}):
+        last = first.replace(day=monthrange(first.year, first.month)[1])
+        if runs and (first - runs[-1][1]).days == 1:
+            runs[-1][1] = last
+        else:
+            runs.append([first, last])
+    spans = (f"rep_period BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in runs)
+    return F.expr(" OR ".join(spans) or "false")

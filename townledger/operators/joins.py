@@ -1,7 +1,7 @@
 """Combining tables in ways that hold up when one key has a large share of the rows.
 
-No join here forces the broadcast of a lookup: these grow with the data, so Spark broadcasts one only
-while its measured size is under the threshold. Otherwise it is shuffled, and hot keys are split.
+The tables that rows are joined with grow with the data, so one is broadcast only while its measured
+size is under the session's threshold. Otherwise it is shuffled, and hot keys are split.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townledger.functions import ColumnOrName
+from townledger.workspace import checkpoint
+
+# A key filter has at most this many rows of 64 bits, however many keys it stands for.
+FILTER_WORDS = 1 << 20
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -34,7 +38,41 @@ def join_on(
 def with_city(rows: DataFrame, city_codes: DataFrame, name: str = "city") -> DataFrame:
     """Add the city that each row's ``cod_budget`` is listed under, null if it is not listed."""
     listed = city_codes.selectExpr("value AS cod_budget", f"city AS {name}")
-    return rows.join(listed, "cod_budget", "left")
+    if _fits_broadcast(listed):
+        return rows.join(F.broadcast(listed), "cod_budget", "left")
+    return salted_join(checkpoint(rows), listed, ["cod_budget"], [F.spark_partition_id()], "left")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all its columns. No others are shuffled."""
+    if _fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+    suspects, _ = split_by_keys(rows, keys, *keys.columns)
+    found = salted_join(suspects, keys, keys.columns, [F.spark_partition_id()], "left_semi")
+    return found.select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``with_keys`` leaves out. Nearly all of them stay where they were read."""
+    if _fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti").select(*rows.columns)
+    suspects, others = split_by_keys(rows, keys, *keys.columns)
+    cleared = salted_join(suspects, keys, keys.columns, [F.spark_partition_id()], "left_anti")
+    return others.unionByName(cleared)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``columns`` may be among those of ``keys``, and those that certainly are not.
+
+    The test is a bitmap of hashes of bounded size, applied where the rows are read. Only the first
+    part needs an exact join. Very many keys fill the bitmap, which costs time but loses nothing.
+    """
+    hashed = F.xxhash64(*(F.col(name).cast(keys.schema[name].dataType) for name in columns))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
 def salted_join(
@@ -51,7 +89,7 @@ def salted_join(
     A key with more than one shuffle partition's share of the rows is split by a hash of
     ``spread_by``, and the table's rows are copied to every part. Fewer keys than partitions can
     be that large, which bounds their broadcast. The keys are counted in ``rows``, or in a cheaper
-    ``census`` that has the same ones. ``how`` is inner, left or left_semi; null matches nothing.
+    ``census`` that has the same ones. ``how`` is inner or any left join; null matches nothing.
     ``one_per_key`` drops the table's repeats of a key, within the shuffle of the join itself.
     """
     keys, census = list(keys), rows if census is None else census
@@ -60,9 +98,17 @@ def salted_join(
     parts = census.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_parts"))
     hot = F.broadcast(parts.where("_parts > 1"))
     count = F.coalesce("_parts", F.lit(1))
-    spread = rows.join(hot, keys, "left").withColumn("_part", F.pmod(F.xxhash64(*spread_by), count))
+    own_part = F.pmod(F.xxhash64(*spread_by), count)
+    spread = join_on(rows, hot, keys, "left").withColumn("_part", own_part)
     every_part = F.explode(F.sequence(F.lit(0), count - 1))
     copies = table.join(hot, keys, "left").withColumn("_part", every_part)
     if one_per_key:
         copies = copies.dropDuplicates([*keys, "_part"])
     return spread.drop("_parts").join(copies.drop("_parts"), [*keys, "_part"], how).drop("_part")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of plain values measures less than the session's broadcast threshold."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + 16 * len(table.columns)
+    return threshold > 0 and table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= threshold

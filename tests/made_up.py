@@ -83,6 +83,17 @@ def export(number: int, day: str, *lines: str, header: str = INCOME_HEADER, **mo
     return about | receipt | dict(body="\n".join([header, *lines])) | more
 
 
+def figure(city: str | None, period: str, income: float | None = None, **more) -> dict:
+    """A row of the indicator table."""
+    return dict(city=city, rep_period=month(period), income=income) | more
+
+
+def ledgers(*rows: dict) -> dict[str, list[dict]]:
+    """Rows sorted into both ledgers: codes from 100 to 200 are expenses."""
+    expenses = [row for row in rows if 100 <= (row["cod_inco"] or 0) <= 200]
+    return dict(incomes=[row for row in rows if row not in expenses], expenses=expenses)
+
+
 def arrow_table(name: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows under a table's declared schema; columns that a row leaves out are null."""
     schema = to_arrow_schema(SCHEMAS[name])
@@ -138,6 +149,15 @@ def odd_tables(seed: int) -> dict[str, list]:
     return repeated | dict(
         city_codes=[("Velmarosk", "0100"), ("a", "0101"), ("Listed only", "0200"), ("0100", "77")],
         variable_types=VARIABLES + unknown,
+        city_residents=[
+            (draw.choice(_CITIES), draw.randint(2021, 2024), draw.choice([None, 0, -1, 4, 4, 900]))
+            for _ in range(40)
+        ],
+        price_index=[
+            (date(year, number, 1), draw.uniform(90, 150) if number < 7 else None)
+            for year in (2021, 2024)
+            for number in range(1, 12)
+        ],
     )
 
 

@@ -43,7 +43,35 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, out):
     old, old_paths = store.publish("a", spark.range(3)), store.paths("a")
     assert store.publish("a", spark.range(5)).count() == 5
     assert old.count() == 3
-    assert store.superseded() == old_paths
+    [old_copy] = set(store.superseded()) - set(old_paths)
+    assert len(store.superseded()) == 2 and spark.read.parquet(old_copy).count() == 3
+
+
+def test_a_plain_reader_finds_only_the_newest_version(spark, out):
+    for count in (3, 5):
+        Store(spark, out).publish("a", spark.range(count))
+    assert spark.read.parquet(f"{out}/a.parquet").count() == 5
+    assert spark.read.parquet(out, recursiveFileLookup=True).count() == 5
+
+
+def test_a_plain_copy_never_displaces_what_was_not_published(spark, out):
+    spark.range(3).write.parquet(f"{out}/a.parquet")
+    with pytest.raises(InputError, match="was not published here"):
+        Store(spark, out).publish("a", spark.range(5))
+    assert spark.read.parquet(f"{out}/a.parquet").count() == 3
+
+
+def test_retention_removes_only_what_the_same_store_wrote_and_replaced(spark, out):
+    def write(store: Store, *periods: date) -> list[str]:
+        draft, rows = Draft(store), monthly(spark, *((period, 1) for period in periods))
+        draft.replace_parts("a", rows, list(map(str, periods)))
+        draft.commit()
+        return store.paths("a")[-len(periods) :]
+
+    earlier_run = write(Store(spark, out), JANUARY)
+    store = Store(spark, out, keep_commits=2)
+    written = [*write(store, JANUARY, FEBRUARY), *write(store, JANUARY), *write(store, JANUARY)]
+    assert [Path(path).exists() for path in earlier_run + written] == [True, False, *[True] * 3]
 
 
 def test_the_second_of_two_writers_is_refused(spark, out):
@@ -57,11 +85,11 @@ def test_the_second_of_two_writers_is_refused(spark, out):
 def test_replacing_months_keeps_the_files_of_the_others(spark, out):
     store = Store(spark, out)
     draft = Draft(store)
-    draft.replace_months("a", monthly(spark, (JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)))
+    draft.replace_parts("a", monthly(spark, (JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)))
     draft.commit()
     january, *others = store.paths("a")
     draft = Draft(store)
-    draft.replace_months("a", monthly(spark, (MARCH, 30)), ["2024-02-01", "2024-03-01"])
+    draft.replace_parts("a", monthly(spark, (MARCH, 30)), ["2024-02-01", "2024-03-01"])
     draft.commit()
     assert_same_rows(store.read("a"), [(JANUARY, 1), (MARCH, 30)])
     assert_same_rows(store.read("a", ["2024-03-01"]), [(MARCH, 30)])
@@ -71,7 +99,7 @@ def test_replacing_months_keeps_the_files_of_the_others(spark, out):
 
 def test_rows_outside_the_replaced_months_are_refused(spark, out):
     with pytest.raises(ValueError, match="outside the months"):
-        Draft(Store(spark, out)).replace_months("a", monthly(spark, (MARCH, 3)), ["2024-01-01"])
+        Draft(Store(spark, out)).replace_parts("a", monthly(spark, (MARCH, 3)), ["2024-01-01"])
 
 
 def test_months_cannot_be_read_from_a_table_without_them(spark, out):
@@ -95,10 +123,10 @@ def test_compacting_merges_appended_folders_but_leaves_months_apart(spark, out):
     for period in (JANUARY, FEBRUARY):
         draft = Draft(store)
         draft.append("log", monthly(spark, (period, 1)))
-        draft.replace_months("by_month", monthly(spark, (period, 1)), [str(period)])
+        draft.replace_parts("by_month", monthly(spark, (period, 1)), [str(period)])
         draft.commit()
     for table, folders in {"log": 1, "by_month": 2}.items():
-        store.compact(table)
+        store.compact(table, fan_in=2)
         assert len(store.paths(table)) == folders
         assert_same_rows(store.read(table), [(JANUARY, 1), (FEBRUARY, 1)])
 

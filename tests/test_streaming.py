@@ -1,14 +1,16 @@
 """Streams end with the batch result, whatever the order, the batches and the stops."""
 
 import random
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.conftest import Stopped
-from tests.made_up import export
+from tests.made_up import TAX, export, figure, line, month, revision
 from townledger.cli import JOBS
 from townledger.sources.store import Draft, Store
 from townledger.streaming import jobs
@@ -74,3 +76,59 @@ def test_a_stream_can_start_before_the_first_file(spark, tmp_path, job):
     for name in STREAMS[job]:
         (tmp_path / f"{name}.parquet").mkdir()
     assert JOBS[job](spark, str(tmp_path)).isEmpty()
+
+
+def test_fifty_batches_leave_few_folders_and_small_commits(spark, tables, out):
+    data_dir = tables()
+    for number in range(50):
+        arriving = revision(number, "2024-10-01", "A", f"2024-0{1 + number % 3}", TAX, 1.0)
+        made_up.add_file(data_dir, "income_revisions", [arriving])
+    lines = jobs.stream_latest_income_lines(spark, data_dir, out, files_per_batch=1, keep_commits=2)
+    assert_matches_sql(lines, "stream_latest_income_lines", data_dir)
+    log = Store(spark, out).paths("latest_income_lines_log")
+    assert len(log) == 6 + 2 and spark.read.parquet(*log).count() == 50
+    assert len(list(Path(out, "_data").iterdir())) <= len(log) + 3 + 1
+    commits = list(Path(out, "_commits").glob("*.json"))
+    assert len(commits) == 2 and all(file.stat().st_size < 4_000 for file in commits)
+
+
+def test_a_batch_rewrites_only_the_bucket_of_its_city(spark, tables, out):
+    data_dir = tables(city_indicators=[figure(city, "2024-02", core_income=3) for city in "ABCDEF"])
+    jobs.stream_city_change(spark, data_dir, out)
+    before = set(Store(spark, out).paths("core_income_since_2021"))
+    made_up.add_file(data_dir, "city_indicators", [figure("A", "2021-02", core_income=2)])
+    changes = jobs.stream_city_change(spark, data_dir, out).where("city < 'C'").drop("rep_period")
+    assert_same_rows(changes, [("A", 2.0, 3.0, 0.5), ("B", None, 3.0, None)])
+    assert len(before - set(Store(spark, out).paths("core_income_since_2021"))) == 1 < len(before)
+
+
+def test_revisions_count_once_on_the_day_of_their_receipt(spark, tables):
+    feed = [
+        *[revision(3, "2024-01-01", None, "2023-12", TAX, None, withdrawn=True)] * 2,
+        revision(2, "2024-01-01", None, "2023-12", TAX, 2.0),
+        revision(9, "2023-12-31T23:59:59.999999", None, "2023-12", TAX, 1.0),
+    ]
+    data_dir, december = tables(income_revisions=feed), month("2023-12")
+    assert_same_rows(
+        jobs.stream_daily_revisions(spark, data_dir).drop("city"),
+        [(date(2023, 12, 31), 1, 0, 0, december), (date(2024, 1, 1), 2, 1, 2, december)],
+    )
+    latest = jobs.stream_latest_income_lines(spark, data_dir)
+    assert latest.collect() == [("01None", december, "T", TAX, 3, None, True, None, 3)]
+
+
+def test_a_month_is_complete_with_the_first_file_of_each_kind(spark, tables):
+    files = [export(5, "2024-11-03"), export(4, "2024-11-03"), export(1, "2024-11-09")]
+    for number, sender in [(6, "A"), (7, "B"), (8, None)]:
+        files.append(export(number, "2024-11-02", budget_item="EXPENSES", sender=sender))
+    assert_same_rows(
+        jobs.stream_report_pairing(spark, tables(report_files=files)).drop("rep_period"),
+        [("A", 4, 6, datetime(2024, 11, 3), "complete"), ("B", None, 7, None, "awaiting_incomes")],
+    )
+
+
+def test_a_total_that_has_had_a_null_amount_stays_null(spark, tables):
+    data_dir = tables(incomes=[line("A", "2024-03", TAX, None), line("B", "2024-03", TAX, 1e6)])
+    made_up.add_file(data_dir, "incomes", [line(city, "2024-03", TAX, 2e6) for city in "AB"])
+    totals = jobs.stream_category_totals(spark, data_dir, files_per_batch=1)
+    assert_same_rows(totals.select("city", "value", "row_count"), [("A", None, 2), ("B", 3.0, 2)])

@@ -27,6 +27,9 @@ CATEGORY_COLUMNS = {
 # The categories that make up total revenues.
 REVENUE_CATEGORIES = ("Tax revenues", "Non-tax revenues", "Incoming transfers")
 
+# Those of them that a city raises itself.
+CORE_CATEGORIES = ("Tax revenues", "Non-tax revenues")
+
 # The categories that the current surplus leaves out.
 CAPITAL_CATEGORIES = ("Capital revenues", "Capex")
 

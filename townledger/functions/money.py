@@ -56,15 +56,6 @@ def grand_total(in_cents: ColumnOrName) -> Column:
     return F.zeroifnull(high * 2**_LOW_BITS + low)
 
 
-def received_total(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact sum, in currency units, of amounts that come straight from senders.
-
-    A sender can write a number of any size. These are added as wide decimals, and one of more than
-    26 digits is left out, so that no file is able to stop a load.
-    """
-    return sum_or_zero(as_column(amount).try_cast("decimal(28, 2)")).cast("double")
-
-
 def add_up(*values: ColumnOrName) -> Column:
     """The sum of a row's non-null values, 0 without any."""
     return reduce(add, map(F.zeroifnull, values))

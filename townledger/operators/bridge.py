@@ -81,6 +81,11 @@ def surplus_changes(reports: DataFrame, comparisons: Sequence[Comparison]) -> Da
     )
 
 
+def latest_changes(reports: DataFrame, year_pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """The ``surplus_changes`` of stored reports, at each selected year's latest month."""
+    return surplus_changes(reports, latest_comparisons(reports, year_pairs))
+
+
 def waterfall(changes: DataFrame) -> DataFrame:
     """Turn ``surplus_changes`` into the eleven bars of each bridge, in millions.
 

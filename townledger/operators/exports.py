@@ -9,9 +9,9 @@ from townledger.categories import TOTAL_FUND
 from townledger.errors import InputError
 from townledger.functions import constant
 from townledger.functions.csv_text import header_line, split_fields, split_lines
-from townledger.functions.money import received_total
 from townledger.functions.periods import PERIOD_PATTERN, parse_period
 from townledger.lookups.dictionary import DataDictionary, Variable
+from townledger.operators.exact_sums import exact_total, place_sums
 from townledger.operators.joins import stack
 
 # A large file is cut into blocks of this many lines, which different tasks can parse.
@@ -22,6 +22,7 @@ NUMBER_PATTERNS = {"i": r"-?[0-9]{1,18}+", "d": r"-?[0-9]++(?:\.[0-9]++)?+"}
 
 PERIOD = "REP_PERIOD"
 BUDGET = "COD_BUDGET"
+AMOUNT = "FAKT_AMT"
 
 
 def parse_exports(files: DataFrame, dictionary: DataDictionary) -> DataFrame:
@@ -30,11 +31,12 @@ def parse_exports(files: DataFrame, dictionary: DataDictionary) -> DataFrame:
     A row has the file's columns other than ``body``, then ``line_no``, a typed column for every
     variable in the dictionary, and ``reason``. That is null if the line loads, or else its first
     fault: 'shape', 'period', 'budget' or 'number'. Only a rejected line keeps its ``line_text``.
+    ``amount_text`` is the executed amount as it was written, which a double may not hold exactly.
     """
     variables = dictionary.distinct_variables()
     names = [each.name for each in variables]
-    if PERIOD not in names or BUDGET not in names:
-        raise InputError(f"the data dictionary must declare {PERIOD} and {BUDGET}")
+    if not {PERIOD, BUDGET, AMOUNT} <= set(names):
+        raise InputError(f"the data dictionary must declare {PERIOD}, {BUDGET} and {AMOUNT}")
     about = [column for column in files.columns if column != "body"]
 
     def by_name(fields: Column) -> Column:
@@ -59,6 +61,7 @@ def parse_exports(files: DataFrame, dictionary: DataDictionary) -> DataFrame:
         *about,
         F.expr("block.first_line + index AS line_no"),
         *(_typed(variable) for variable in variables),
+        F.col(AMOUNT).alias("amount_text"),
         "reason",
         F.when(F.isnotnull("reason"), F.col("line")).alias("line_text"),
     )
@@ -83,22 +86,26 @@ def header_drift(files: DataFrame, dictionary: DataDictionary) -> DataFrame:
     )
 
 
+def total_fund_amount() -> Column:
+    """A parsed line's ``amount_text`` if it is of the total fund, else null."""
+    return F.when(F.col("fund_typ") == TOTAL_FUND, F.col("amount_text"))
+
+
 def file_log(files: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per file: how many lines loaded, how many did not, and the former's total-fund money."""
-    amount = f"IF(fund_typ = '{TOTAL_FUND}', fakt_amt, NULL) AS amount"
     file = ("file_id", "budget_item")
     parts = [
-        loaded.selectExpr(*file, "true AS is_loaded", amount),
+        loaded.selectExpr(*file, "true AS is_loaded", "fund_typ", "amount_text"),
         rejected.selectExpr(*file, "false AS is_loaded"),
         files.select(*file),
     ]
     return (
-        stack(parts)
+        place_sums(stack(parts), [*file, "is_loaded"], total_fund_amount())
         .groupBy(*file)
         .agg(
-            F.count_if("is_loaded").alias("loaded_count"),
-            F.count_if(~F.col("is_loaded")).alias("rejected_count"),
-            received_total("amount").alias("total_amt"),
+            F.expr("sum(IF(is_loaded, row_count, 0)) AS loaded_count"),
+            F.expr("sum(IF(NOT is_loaded, row_count, 0)) AS rejected_count"),
+            exact_total().alias("total_amt"),
         )
         .selectExpr(
             "*",

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.categories import TOTAL_FUND
-from townledger.functions.money import cents, received_total, sum_or_zero, units
-from townledger.operators.joins import join_on
+from townledger.functions.money import cents, sum_or_zero, units
+from townledger.operators.exact_sums import exact_total, place_sums
+from townledger.operators.exports import total_fund_amount
+from townledger.operators.joins import join_on, stack, with_keys, without_keys
 from townledger.operators.ordering import first_rows, with_position
 from townledger.operators.totals import total_fund
 from townledger.workspace import written
@@ -51,37 +53,39 @@ def by_time_of_receipt(revisions: DataFrame, count: int) -> list[DataFrame]:
 
 def apply_revisions(incomes: DataFrame, winners: DataFrame) -> DataFrame:
     """Put each line's winning revision in place of all its rows; a withdrawn one leaves none."""
-    kept = incomes.join(winners.select(*LINE), list(LINE), "left_anti")
+    kept = without_keys(incomes, winners.select(*LINE))
     return winners.where("NOT withdrawn").select(*incomes.columns).unionByName(kept)
 
 
+def delivered_reports(lines: DataFrame) -> DataFrame:
+    """Each file's version of each report in parsed lines, with ``row_count`` and ``total_amt``."""
+    version = [*BUDGET_REPORT, *DELIVERY]
+    return (
+        place_sums(lines, version, total_fund_amount())
+        .groupBy(*version)
+        .agg(F.sum("row_count").alias("row_count"), exact_total().alias("total_amt"))
+    )
+
+
 def replace_reports(ledger: DataFrame, lines: DataFrame, winners: DataFrame) -> DataFrame:
     """Put the ``lines`` of each report's winning file in place of the rows of one ledger."""
-    report = ["cod_budget", "rep_period"]
-    kept = ledger.join(winners.select(*report), report, "left_anti")
-    fresh = lines.join(winners.select(*report, "file_id"), [*report, "file_id"], "left_semi")
+    kept = without_keys(ledger, winners.select("cod_budget", "rep_period"))
+    fresh = with_keys(lines, winners.select("cod_budget", "rep_period", "file_id"))
     return kept.unionByName(fresh, allowMissingColumns=True).select(*ledger.columns)
 
 
-def merge_summary(merged: DataFrame, original: DataFrame) -> DataFrame:
+def merge_summary(merged: DataFrame, winners: DataFrame, original: DataFrame) -> DataFrame:
     """Per report of the merged ledgers: its file, its size, its total and what the merge did."""
     amount = F.when(F.col("fund_typ") == TOTAL_FUND, F.col("fakt_amt"))
-    size = F.count("*").alias("row_count")
     kept = (
         merged.where("file_id IS NULL")
-        .groupBy(*BUDGET_REPORT, "file_id")
-        .agg(size, units(sum_or_zero(cents(amount))).alias("total_amt"))
+        .groupBy(*BUDGET_REPORT)
+        .agg(F.count("*").alias("row_count"), units(sum_or_zero(cents(amount))).alias("total_amt"))
         .withColumn("merge_action", F.lit("kept"))
     )
     known = original.select(*BUDGET_REPORT).distinct().withColumn("merge_action", F.lit("replaced"))
-    received = (
-        merged.where("file_id IS NOT NULL")
-        .groupBy(*BUDGET_REPORT, "file_id")
-        .agg(size, received_total(amount).alias("total_amt"))
-        .join(known, list(BUDGET_REPORT), "left")
-        .fillna({"merge_action": "added"})
-    )
-    reports = kept.unionByName(received)
+    received = winners.join(known, list(BUDGET_REPORT), "left").fillna({"merge_action": "added"})
+    reports = stack([kept, received])
     return reports.select(*BUDGET_REPORT, "file_id", "merge_action", "row_count", "total_amt")
 
 

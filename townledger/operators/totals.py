@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from townledger.categories import (
     CAPITAL_CATEGORIES,
     CATEGORY_COLUMNS,
+    CORE_CATEGORIES,
     CURRENT_CATEGORIES,
     EXPENSE,
     REVENUE_CATEGORIES,
     TOTAL_FUND,
 )
-from townledger.errors import InputError
 from townledger.functions import array_of
 from townledger.functions.money import CENTS_PER_MILLION, add_up, cents, millions, strict_sum
 from townledger.lookups.taxonomy import CATEGORY_ID, Taxonomy
@@ -22,8 +22,8 @@ from townledger.lookups.taxonomy import CATEGORY_ID, Taxonomy
 REPORT = ("city", "rep_period")
 MART_COLUMNS = (*CATEGORY_COLUMNS.values(), "unclassified", "total_revenues", "current_surplus")
 
-# A report marks the categories that a null amount blanks out in the bits of one long integer.
-MAX_REPORT_CATEGORIES = 64
+# A report marks the categories that a null amount blanks out in the bits of long integers.
+_MASK_BITS = 64
 
 
 def total_fund(rows: DataFrame) -> DataFrame:
@@ -37,9 +37,16 @@ def named_cities(rows: DataFrame) -> DataFrame:
 
 
 def classified_lines(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """The total fund's rows with their ``category_id`` and ``cents``, negative for expenses."""
+    """The total fund's rows with their ``category_id`` and ``cents``, negative for expenses.
+
+    A row dated on any day of a month gets the first. Filter on dates before this, so that the
+    filter still reaches the scan.
+    """
     signed = cents(F.expr(f"IF(categ = '{EXPENSE}', -fakt_amt, fakt_amt)"))
-    return total_fund(ledger).withColumns({CATEGORY_ID: taxonomy.classify(), "cents": signed})
+    month = F.trunc("rep_period", "month")
+    return total_fund(ledger).withColumns(
+        {"rep_period": month, CATEGORY_ID: taxonomy.classify(), "cents": signed}
+    )
 
 
 def category_totals(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -63,17 +70,19 @@ def report_totals(lines: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     ``reported`` tells which categories have rows. Every category is a conditional sum of the same
     aggregate, so a single shuffle carries one row per report, and so does any window after it.
     """
-    if len(taxonomy.ids) > MAX_REPORT_CATEGORIES:
-        raise InputError(f"a report has room for {MAX_REPORT_CATEGORIES} categories at most")
     ids = taxonomy.ids
-    sums = lines.groupBy(*REPORT).agg(
-        F.expr("bit_or(IF(cents IS NULL, shiftleft(1L, category_id), 0L)) AS blanked"),
-        *(F.expr(f"sum(cents) FILTER (WHERE category_id = {n}) AS sum_{n}") for n in ids),
+    masks = (
+        f"bit_or(IF(cents IS NULL AND category_id DIV {_MASK_BITS} = {word}, "
+        f"shiftleft(1L, category_id % {_MASK_BITS}), 0L)) AS blanked_{word}"
+        for word in range(ids[-1] // _MASK_BITS + 1)
     )
-    return sums.select(
+    sums = (f"sum(cents) FILTER (WHERE category_id = {n}) AS sum_{n}" for n in ids)
+    reports = lines.groupBy(*REPORT).agg(*map(F.expr, (*masks, *sums)))
+    is_blank = [f"bit_get(blanked_{n // _MASK_BITS}, {n % _MASK_BITS}) = 1" for n in ids]
+    return reports.select(
         *REPORT,
-        array_of(f"IF(bit_get(blanked, {n}) = 1, NULL, sum_{n})" for n in ids).alias("totals"),
-        array_of(f"bit_get(blanked, {n}) = 1 OR isnotnull(sum_{n})" for n in ids).alias("reported"),
+        array_of(f"IF({is_blank[n]}, NULL, sum_{n})" for n in ids).alias("totals"),
+        array_of(f"{is_blank[n]} OR isnotnull(sum_{n})" for n in ids).alias("reported"),
     )
 
 
@@ -113,6 +122,13 @@ def in_millions(reports: DataFrame, columns: Iterable[str] = MART_COLUMNS) -> Da
     return reports.selectExpr(*REPORT, *scaled)
 
 
+def in_cents(mart: DataFrame) -> DataFrame:
+    """A mart that was stored ``in_millions`` as ``monthly_reports`` again."""
+    amounts = [name for name in MART_COLUMNS if name in mart.columns]
+    exact = (f"bigint(rint({name} * {CENTS_PER_MILLION}D)) AS {name}" for name in amounts)
+    return mart.selectExpr(*REPORT, *exact)
+
+
 def revenue_dataset(reports: DataFrame) -> DataFrame:
     """Total revenues and their three parts, in millions."""
     parts = [CATEGORY_COLUMNS[label] for label in REVENUE_CATEGORIES]
@@ -130,7 +146,7 @@ def ranking_indicators(reports: DataFrame) -> DataFrame:
     return reports.select(
         *REPORT,
         millions("total_revenues").alias("income"),
-        millions(add_up("tax_revenues", "non_tax_revenues")).alias("core_income"),
+        millions(add_up(*map(CATEGORY_COLUMNS.get, CORE_CATEGORIES))).alias("core_income"),
         millions("current_surplus").alias("op_surplus"),
     )
 

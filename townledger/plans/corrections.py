@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from townledger.defaults import LAST_FULL_YEAR
 from townledger.errors import check_count
 from townledger.functions.periods import within_periods
-from townledger.operators import exports, revisions
-from townledger.operators.joins import stack
+from townledger.operators import closing, exports, revisions, totals
+from townledger.operators.joins import stack, with_city
 from townledger.operators.revisions import LINE, REVISION
-from townledger.sources.inputs import Inputs
-from townledger.sources.store import Store, months_of
-from townledger.upkeep import merging
+from townledger.sources.inputs import COARSE, Inputs
+from townledger.sources.reports import MART_INPUTS
+from townledger.sources.store import Draft, Store, months_of
+from townledger.upkeep import LEDGER_JOB, merging
+from townledger.upkeep.loading import QUARANTINE, QUARANTINE_COLUMNS
+from townledger.workspace import written
 
 _AMOUNT_REVISIONS = (*LINE, *REVISION, "withdrawn", "fakt_amt")
+_LEDGER_ITEMS = ("INCOMES", "EXPENSES")
+_CLOSING_INPUTS = ("report_files", "income_revisions", "variable_types", "city_codes")
+_RELEASE, _PREVIOUS = "city_indicators", "previous_indicators"
 
 
 def income_revision_upsert(
@@ -21,11 +27,12 @@ def income_revision_upsert(
 ) -> DataFrame:
     """Keep the table ``incomes`` with all corrections applied: updated, added and withdrawn lines.
 
-    The first run starts from the input ledger; later runs apply only revisions that are news.
+    A later run applies only revisions that are news, unless the input ledger has changed too.
     ``revision_id`` tells which revision a row came from, and is null on an untouched row.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    merging.merge_revisions(store, inputs.table("incomes"), inputs.table("income_revisions"))
+    origin, feed = inputs.fingerprint("incomes"), inputs.table("income_revisions")
+    merging.merge_revisions(store, inputs.table("incomes"), origin, feed)
     line = ("rep_period", "fund_typ", "cod_budget", "cod_inco")
     return store.read("incomes").select("city", *line, "zat_amt", "fakt_amt", "revision_id")
 
@@ -59,17 +66,51 @@ def monthly_report_merge(
     """Keep ``incomes`` and ``expenses`` with the received exports merged in; list their reports.
 
     The latest file with loadable lines for a budget and month replaces that report as a whole.
-    Its lines take the sender as their city. Rejected lines replace nothing.
+    Its lines take the city that their budget is listed under. Rejected lines replace nothing. A
+    later run parses only new files, and takes in any change of the input ledgers.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    ledgers = {item: inputs.table(item.lower()) for item in ("INCOMES", "EXPENSES")}
-    files = inputs.table("report_files", *revisions.DELIVERY, "budget_item", "sender", "body")
-    files = files.where(F.col("budget_item").isin(*ledgers)).withColumnRenamed("sender", "city")
-    lines = exports.parse_exports(files, inputs.dictionary()).where("reason IS NULL")
-    merging.merge_reports(store, ledgers, lines)
-    merged = {item: store.read(item.lower()) for item in ledgers}
-    is_touched = within_periods(months_of(store.read(merging.REPORT_LOG)))
-    return revisions.merge_summary(_stacked(merged), _stacked(ledgers).where(is_touched))
+    origin = inputs.fingerprint("incomes", "expenses")
+    ledgers = {item: inputs.table(item.lower()) for item in _LEDGER_ITEMS}
+    files = inputs.table("report_files", *revisions.DELIVERY, "budget_item", "body")
+
+    def parse(unseen: DataFrame) -> DataFrame:
+        lines = exports.parse_exports(unseen, inputs.dictionary()).where("reason IS NULL")
+        return with_city(lines, inputs.table("city_codes"))
+
+    is_ledger = F.col("budget_item").isin(*ledgers)
+    merging.merge_reports(store, ledgers, origin, files.where(is_ledger), parse)
+    merged = _stacked({item: store.read(item.lower()) for item in ledgers})
+    winners = store.read(merging.REPORT_LOG)
+    is_touched = within_periods(months_of(winners))
+    return revisions.merge_summary(merged, winners, _stacked(ledgers).where(is_touched))
+
+
+def month_close_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry new exports and corrections through to ``<output_dir>/city_indicators.csv``.
+
+    That path first gets the indicators of the ledgers as they are, and then those after the merge,
+    which are returned with what became of each row. It always holds one whole release, so the
+    ranking can be pointed at it. Rejected export lines go to ``quarantine.parquet`` beside it. A
+    run does only the steps that the same input files have not been through yet.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    ledgers = inputs.fingerprint(*MART_INPUTS)
+    origin = [ledgers, inputs.fingerprint(*_CLOSING_INPUTS)]
+    store.pin(LEDGER_JOB, "close the month")
+    if store.note(_PREVIOUS) != ledgers:
+        reports = totals.monthly_reports(*inputs.ledger_with(COARSE))
+        draft = Draft(store)
+        draft.replace(_PREVIOUS, totals.ranking_indicators(reports))
+        draft.replace(_RELEASE, draft.written(_PREVIOUS), "csv")
+        draft.commit(ledgers)
+    if store.note(_RELEASE) != origin:
+        store.export(_RELEASE)
+        _close_month(inputs, Draft(store)).commit(origin)
+    store.export(QUARANTINE)
+    return closing.with_status(store.export(_RELEASE), store.read(_PREVIOUS))
 
 
 def income_line_history(
@@ -90,5 +131,22 @@ def restatement_impact(
     return revisions.restatements(incomes, feed, known_by_year)
 
 
+def _close_month(inputs: Inputs, draft: Draft) -> Draft:
+    """Fill a draft with the new release and the lines that could not go into it."""
+    files = inputs.table("report_files", *revisions.DELIVERY, "budget_item", "body")
+    files = files.where(F.col("budget_item").isin(*_LEDGER_ITEMS))
+    parsed = written(exports.parse_exports(files, inputs.dictionary()))
+    draft.replace(QUARANTINE, parsed.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS))
+    amounts = (*totals.REPORT, "fund_typ", "cod_budget", "fakt_amt")
+    ledger = closing.closed_ledger(
+        inputs.table("incomes", *amounts, "cod_inco"),
+        inputs.table("expenses", *amounts, "cod_cons_ek"),
+        with_city(parsed.where("reason IS NULL"), inputs.table("city_codes")),
+        inputs.table("income_revisions", *_AMOUNT_REVISIONS, "city"),
+    )
+    draft.replace(_RELEASE, closing.exact_indicators(ledger, inputs.taxonomy()), "csv")
+    return draft
+
+
 def _stacked(ledgers: dict[str, DataFrame]) -> DataFrame:
     return stack(rows.withColumn("budget_item", F.lit(item)) for item, rows in ledgers.items())

@@ -59,6 +59,16 @@ class Folder:
             stream.close()
         return not self._system.exists(target) and self._system.rename(draft, target)
 
+    def move(self, name: str, target: str) -> None:
+        """Give an entry a name that is not taken."""
+        self._system.mkdirs(self._hadoop_path(target).getParent())
+        if self.exists(target) or not self._system.rename(*map(self._hadoop_path, (name, target))):
+            raise OSError(f"{self.path(name)} could not be moved to {self.path(target)}")
+
+    def remove(self, name: str) -> None:
+        """Remove an entry with all that is below it."""
+        self._system.delete(self._hadoop_path(name), True)
+
     def remove_at_exit(self) -> None:
         """Have the whole folder removed when the application ends."""
         self._system.mkdirs(self._hadoop_path(""))

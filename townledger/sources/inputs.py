@@ -101,6 +101,9 @@ class Inputs:
         return rows.selectExpr(f"'{categ}' AS categ", *_typed_columns(rows, name, wanted))
 
     def _format(self, name: str) -> str | None:
+        """None also for a published table, whose commits are safer to read than its plain copy."""
+        if name in self._store:
+            return None
         return next((each for each in FORMATS if self.folder.exists(f"{name}.{each}")), None)
 
     def _paths(self, name: str) -> list[str]:

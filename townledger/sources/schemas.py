@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -97,6 +98,8 @@ SCHEMAS = {
         body=TEXT,
     ),
     "city_codes": _schema(city=TEXT, value=TEXT),
+    "city_residents": _schema(city=TEXT, count_year=IntegerType(), residents=LongType()),
+    "price_index": _schema(rep_period=DATE, price_level=NUMBER),
     "budget_categories": _CATEGORY_LOOKUP,
     "budget_categories_l2": _CATEGORY_LOOKUP,
     "variable_types": _schema(

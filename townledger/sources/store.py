@@ -5,59 +5,90 @@ Here Spark always writes into a new subfolder, and a small numbered JSON file th
 subfolders that make up each table::
 
     <root>/_commits/0000000007.json
-    <root>/data/budget_mart-<id>/part-*.parquet
-    <root>/data/incomes-<id>/month=2024-09-01/part-*.parquet
+    <root>/_data/budget_mart-<id>/part-*.parquet
+    <root>/_data/incomes-<id>/month=2024-09-01/part-*.parquet
+    <root>/budget_mart.parquet/part-*.parquet
 
-Nothing is ever deleted, which lets running readers finish; ``Store.superseded`` names what a
-retention job may remove. A folder takes one writing job at a time.
+The last is a plain copy of the newest version, for readers that know nothing of commits. Old
+versions stay, which lets running readers finish. A folder takes one writing job at a time.
 """
 
 import json
 import logging
 import posixpath
+import re
 import threading
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from typing import Any
+from itertools import count
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from townledger.errors import CommitConflict, InputError
 from townledger.sources import csv_files
 from townledger.sources.folders import Folder
+from townledger.sources.retention import Retention
 from townledger.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-# The first days of some months as ISO text; None stands for all months.
-Months = Collection[str] | None
+# Some parts of a table, such as the first days of months as ISO text; None stands for all.
+Parts = Collection[str] | None
 
 _COMMITS = "_commits"
 _PINNED = "_pinned"
-_DATA = "data"
-_MONTH = "/month="
+_DATA = "_data"
+_COPIED_FROM = "_copied_from"
+_PART = re.compile(r"/(?:month|bucket)=(.*)")
 _READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_BACK_OPTIONS}
 _WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS}
 
 
-def months_of(rows: DataFrame, column: str = "rep_period") -> list[str]:
-    """The months in which a date column falls, as ``Store`` names them."""
-    months = rows.select(F.trunc(column, "month").alias("month")).distinct()
-    return sorted(month for (month,) in months.selectExpr("CAST(month AS STRING)").collect())
+class Layout(NamedTuple):
+    """How a table is cut into parts that can be read and replaced alone."""
+
+    name: str
+    part: Column
+
+    @classmethod
+    def by_month(cls, column: str = "rep_period") -> "Layout":
+        """A part for each month of a date column."""
+        return cls("month", F.trunc(column, "month"))
+
+    @classmethod
+    def by_hash(cls, column: str, buckets: int) -> "Layout":
+        """A fixed number of parts, by a hash of a column."""
+        return cls("bucket", F.pmod(F.xxhash64(column), F.lit(buckets)))
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts in which the rows fall."""
+        parts = rows.select(self.part.alias("part")).distinct()
+        return sorted(part for (part,) in parts.selectExpr("CAST(part AS STRING)").collect())
+
+
+def months_of(rows: DataFrame) -> list[str]:
+    """The months of the rows' ``rep_period``, as ``Store`` names them."""
+    return Layout.by_month().parts_of(rows)
 
 
 class Store:
     """The tables of one output folder, as of the latest commit when it was opened.
 
-    Without a folder, a new one inside the cluster's shared folder is used.
+    Without a folder, a new one inside the cluster's shared folder is used. With ``keep_commits``,
+    what this store has written is removed once it is no part of that many latest commits.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, keep_commits: int | None = None
+    ):
         self.spark = spark
         self.root = Folder(spark, root or new_folder(spark))
+        self._has_readers = bool(root)
+        self._retention = None if keep_commits is None else Retention(self.root, keep_commits)
         self._lock = threading.Lock()
         self._state = {"number": 0, "tables": {}}
         commits = [name for name in self.root.names(_COMMITS) if name.endswith(".json")]
@@ -89,20 +120,41 @@ class Store:
         """The folders that hold a table's files, for readers other than Spark."""
         return [self.root.path(folder) for folder in self._entry(table)["folders"]]
 
-    def read(self, table: str, months: Months = None) -> DataFrame:
-        """A table, or some months of one; later commits do not change what this frame reads."""
+    def read(self, table: str, parts: Parts = None) -> DataFrame:
+        """A table, or some parts of one; later commits do not change what this frame reads."""
         entry = self._entry(table)
-        return self._load(entry, [each for each in entry["folders"] if _is_within(each, months)])
+        return self._load(entry, [each for each in entry["folders"] if _is_within(each, parts)])
 
     def publish(
         self, table: str, rows: DataFrame, file_format: str = "parquet", note: Any = None
     ) -> DataFrame:
-        """Replace a table and return it as stored."""
+        """Replace a table and return it as stored. In a given folder, also ``export`` it."""
         draft = Draft(self)
         draft.replace(table, rows, file_format)
         draft.commit(note)
+        if self._has_readers:
+            self.export(table)
         return self.read(table)
 
+    def export(self, table: str) -> DataFrame:
+        """Bring the plain copy at ``<root>/<table>.<format>`` up to date, and read it from there.
+
+        The new copy is written aside and the old one is moved among the ``superseded`` folders, so
+        the path never holds a mix. It is missing between the two moves; a rerun mends a stop there.
+        """
+        entry = self._entry(table)
+        copy, source = f"{table}.{entry['format']}", json.dumps(entry["folders"])
+        had_copy, mark = self.root.exists(copy), f"{copy}/{_COPIED_FROM}"
+        if had_copy and not self.root.exists(mark):
+            raise InputError(f"{self.root.path(copy)} was not published here; use another folder")
+        if not had_copy or self.root.read_text(mark) != source:
+            fresh = self._write(table, self.read(table), entry["format"])
+            self.root.create_file(f"{fresh}/{_COPIED_FROM}", source.encode())
+            if had_copy:
+                self.root.move(copy, _new_name(table))
+            self.root.move(fresh, copy)
+        return self._load(entry, [copy])
+
     def declare(self, table: str, schema: StructType | str) -> None:
         """Create a table without rows, unless it exists."""
         if table not in self:
@@ -117,11 +169,21 @@ class Store:
         if self.root.read_text(file) != text:
             raise InputError(f"{self.root} was begun with another {what}; use a new folder")
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many appends have left in many small folders into a single one."""
-        folders = self._entry(table)["folders"]
-        if len(folders) > 1 and not any(_MONTH in folder for folder in folders):
-            self.publish(table, self.read(table).hint("rebalance"), note=self.note(table))
+    def compact(self, table: str, fan_in: int = 8) -> None:
+        """Merge a table's appended folders whenever ``fan_in`` have been merged equally often.
+
+        After n appends, both the number of folders and the rewrites of a row grow with log n.
+        """
+        for merges in count():
+            entry = self._entry(table)
+            appended = [each for each in entry["folders"] if not _PART.search(each)]
+            alike = [each for each in appended if each.count("+") == merges]
+            if len(alike) < fan_in:
+                return
+            rows = self._load(entry, alike).hint("rebalance")
+            merged = self._write(table + "+" * (merges + 1), rows)
+            folders = [*(each for each in entry["folders"] if each not in alike), merged]
+            self._commit({table: entry | {"folders": folders}}, made=[merged])
 
     def superseded(self) -> list[str]:
         """The folders that no table uses any more. Ask only while no job is writing."""
@@ -145,7 +207,14 @@ class Store:
         options = _READ_OPTIONS[entry["format"]]
         return self.spark.read.load(paths, entry["format"], schema, **options)
 
-    def _commit(self, entries: dict[str, Any]) -> None:
+    def _write(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", by: str | None = None
+    ) -> str:
+        folder, options = _new_name(name), _WRITE_OPTIONS[file_format]
+        rows.write.save(self.root.path(folder), file_format, partitionBy=by, **options)
+        return folder
+
+    def _commit(self, entries: dict[str, Any], made: Sequence[str] = ()) -> None:
         with self._lock:
             number = self.commit_number + 1
             state = {"number": number, "tables": self._state["tables"] | entries}
@@ -153,6 +222,10 @@ class Store:
             if not self.root.create_file(file, json.dumps(state).encode()):
                 raise CommitConflict(f"another job wrote to {self.root}; run this one again")
             self._state = state
+            if self._retention:
+                used = [each for entry in state["tables"].values() for each in entry["folders"]]
+                in_use = [file, *used, *map(posixpath.dirname, used)]
+                self._retention.after_commit([file, *made], in_use)
         log.info("%s: commit %d wrote %s", self.root, number, ", ".join(entries))
 
 
@@ -163,6 +236,7 @@ class Draft:
         self.store = store
         self._entries: dict[str, dict[str, Any]] = {}
         self._written: dict[str, list[str]] = {}
+        self._made: list[str] = []
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """The rows become the whole table."""
@@ -173,30 +247,26 @@ class Draft:
         """The rows join those that the table has."""
         self._record(table, rows.schema, [self._write(table, rows)], self._present(table))
 
-    def replace_months(
+    def replace_parts(
         self,
         table: str,
         rows: DataFrame,
-        months: Months = None,
-        column: str = "rep_period",
-        salts: int = 1,
+        parts: Parts = None,
+        layout: Layout | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """The rows replace some months of a table that is stored by the month of a date column.
+        """The rows replace some parts of a table, by default months of ``rep_period``.
 
-        Rebalancing gives a small month one file and splits a large one over many tasks. It goes by
-        compressed size, which repeated rows hardly have; ``salts`` splits every month regardless.
+        Rebalancing gives a small part one file and splits a large one over many tasks. Without it
+        nothing is shuffled, and each task writes a file for each part that it has rows of.
         """
-        # A retried task gets the same partition, and so gives its rows the same salt.
-        by_month = (
-            rows.withColumn("month", F.trunc(column, "month"))
-            .withColumn("_salt", F.spark_partition_id() % salts)
-            .hint("rebalance", "month", "_salt")
-            .drop("_salt")
-        )
-        folders = self.store._parts(self._write(table, by_month, by="month"))
-        if not all(_is_within(folder, months) for folder in folders):
-            raise ValueError(f"rows for {table} lie outside the months that they replace")
-        kept = [folder for folder in self._present(table) if not _is_within(folder, months)]
+        name, part = layout or Layout.by_month()
+        cut = rows.withColumn(name, part)
+        folder = self._write(table, cut.hint("rebalance", name) if rebalance else cut, by=name)
+        folders = self._parts(folder)
+        if not all(_is_within(folder, parts) for folder in folders):
+            raise ValueError(f"rows for {table} lie outside the {name}s that they replace")
+        kept = [folder for folder in self._present(table) if not _is_within(folder, parts)]
         self._record(table, rows.schema, folders, kept)
 
     def route(
@@ -207,7 +277,7 @@ class Draft:
         ``tables`` gives each table's columns. They are replaced, unless ``append`` is set.
         """
         routed = self._write("routed", rows, by="target")
-        folders = {unquote(part.rpartition("=")[2]): [part] for part in self.store._parts(routed)}
+        folders = {unquote(part.rpartition("=")[2]): [part] for part in self._parts(routed)}
         if not folders.keys() <= tables.keys():
             raise ValueError(f"rows are routed to unknown tables: {folders.keys() - tables.keys()}")
         for table, columns in tables.items():
@@ -219,21 +289,33 @@ class Draft:
         """The rows that this draft has written to a table, read back from their files."""
         return self.store._load(self._entries[table], self._written[table])
 
+    def read(self, table: str) -> DataFrame:
+        """A whole table as it will be after the commit."""
+        entry = self._entries.get(table) or self.store._entry(table)
+        return self.store._load(entry, entry["folders"])
+
+    def discard(self) -> None:
+        """Remove what this draft has written, instead of committing it."""
+        while self._made:
+            self.store.root.remove(self._made.pop())
+
     def commit(self, note: Any = None) -> None:
         """Make all the writes visible in one step, with any JSON value as their tables' note."""
-        self.store._commit({name: entry | {"note": note} for name, entry in self._entries.items()})
+        entries = {name: entry | {"note": note} for name, entry in self._entries.items()}
+        self.store._commit(entries, self._made)
+        self._made = []
 
     def _present(self, table: str) -> list[str]:
         return self.store._entry(table)["folders"] if table in self.store else []
 
-    def _write(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", by: str | None = None
-    ) -> str:
-        folder = f"{_DATA}/{name}-{uuid.uuid4().hex}"
-        path = self.store.root.path(folder)
-        rows.write.save(path, file_format, partitionBy=by, **_WRITE_OPTIONS[file_format])
+    def _write(self, *arguments, **options) -> str:
+        self._made.append(folder := self.store._write(*arguments, **options))
         return folder
 
+    def _parts(self, folder: str) -> list[str]:
+        self._made += (parts := self.store._parts(folder))
+        return parts
+
     def _record(
         self,
         table: str,
@@ -250,7 +332,12 @@ def _table_entry(schema: StructType, folders: list[str], file_format: str = "par
     return {"format": file_format, "schema": schema.jsonValue(), "folders": folders}
 
 
-def _is_within(folder: str, months: Months) -> bool:
-    if months is not None and _MONTH not in folder:
-        raise ValueError(f"{folder} is not stored by month")
-    return months is None or folder.rpartition(_MONTH)[2] in months
+def _new_name(table: str) -> str:
+    return f"{_DATA}/{table}-{uuid.uuid4().hex}"
+
+
+def _is_within(folder: str, parts: Parts) -> bool:
+    part = _PART.search(folder)
+    if parts is not None and not part:
+        raise ValueError(f"{folder} is not stored by month or bucket")
+    return parts is None or part[1] in parts

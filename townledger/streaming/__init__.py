@@ -6,5 +6,6 @@ Redeliveries are recognised by a stored log of ids, not by state. A job's progre
 ``output_dir`` beside its tables: run with the same folder, it goes on where it stopped.
 
 By default a job works through the files that are there and returns. With ``every``, such as
-'5 minutes', it keeps looking for more until it is stopped.
+'5 minutes', it keeps looking for more until it is stopped. Logs are compacted on the way, and
+``keep_commits`` lets a run remove its own versions once they are that many commits old.
 """

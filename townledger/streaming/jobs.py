@@ -6,11 +6,12 @@ from townledger.defaults import BASE_YEAR
 from townledger.operators import deliveries, feeds, ranking, totals
 from townledger.operators.revisions import LINE, REVISION
 from townledger.sources.inputs import COARSE, ArrivingInputs, Inputs
-from townledger.sources.store import Store
+from townledger.sources.store import Layout, Store
 from townledger.streaming.runner import keep_revision_summaries, keep_table, run_batches
 from townledger.upkeep import loading
 
 FILES_PER_BATCH = 10_000
+CITY_BUCKETS = 64
 
 
 def stream_category_totals(
@@ -19,14 +20,15 @@ def stream_category_totals(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    keep_commits: int | None = None,
 ) -> DataFrame:
     """Keep ``category_totals`` current while income and expense rows arrive, by a fixed lookup."""
     ledger, taxonomy = ArrivingInputs(spark, data_dir, files_per_batch).ledger_with(COARSE)
     keys = (*totals.REPORT, "categ", "category")
     values = totals.category_totals(ledger, taxonomy).select(*keys, "value", "row_count")
-    store = Store(spark, output_dir)
+    store = Store(spark, output_dir, keep_commits)
     store.pin("category lookup", taxonomy.intervals)
-    return keep_table(values, store, "category_totals", keys, "rep_period", every)
+    return keep_table(values, store, "category_totals", keys, Layout.by_month(), every)
 
 
 def stream_latest_income_lines(
@@ -35,16 +37,18 @@ def stream_latest_income_lines(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    keep_commits: int | None = None,
 ) -> DataFrame:
     """Keep ``latest_income_lines``: the winning revision of each line, withdrawn ones flagged."""
     inputs = ArrivingInputs(spark, data_dir, files_per_batch)
     feed = inputs.table("income_revisions", *LINE, *REVISION, "city", "withdrawn", "fakt_amt")
     return keep_revision_summaries(
         feeds.as_line_states(feed),
-        Store(spark, output_dir),
+        Store(spark, output_dir, keep_commits),
         "latest_income_lines",
+        keys=LINE,
         combine=feeds.combine_line_states,
-        by_month_of="rep_period",
+        layout=Layout.by_month(),
         every=every,
     ).drop("received_at")
 
@@ -55,16 +59,18 @@ def stream_daily_revisions(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    keep_commits: int | None = None,
 ) -> DataFrame:
     """Keep ``daily_revisions``, which shows bursts of corrections and changes to closed years."""
     inputs = ArrivingInputs(spark, data_dir, files_per_batch)
     feed = inputs.table("income_revisions", *REVISION, *totals.REPORT, "withdrawn")
     return keep_revision_summaries(
         feeds.as_daily_counts(feed),
-        Store(spark, output_dir),
+        Store(spark, output_dir, keep_commits),
         "daily_revisions",
+        keys=("city", "received_day"),
         combine=feeds.combine_daily_counts,
-        by_month_of="received_day",
+        layout=Layout.by_month("received_day"),
         every=every,
     )
 
@@ -75,12 +81,13 @@ def stream_report_pairing(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    keep_commits: int | None = None,
 ) -> DataFrame:
     """Keep ``report_pairs``: whether both ledgers of a month are in, as its surplus needs."""
     inputs = ArrivingInputs(spark, data_dir, files_per_batch)
     pairs = deliveries.pair_exports(inputs.table("report_files", *deliveries.DELIVERY_COLUMNS))
-    store = Store(spark, output_dir)
-    return keep_table(pairs, store, "report_pairs", ("sender", "rep_period"), "rep_period", every)
+    store, keys = Store(spark, output_dir, keep_commits), ("sender", "rep_period")
+    return keep_table(pairs, store, "report_pairs", keys, Layout.by_month(), every)
 
 
 def stream_city_change(
@@ -89,13 +96,15 @@ def stream_city_change(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    keep_commits: int | None = None,
     indicator: str = "core_income",
     base_year: int = BASE_YEAR,
 ) -> DataFrame:
     """Keep each city's newest change in a table named like ``core_income_since_2021``."""
     rows = ArrivingInputs(spark, data_dir, files_per_batch).table("city_indicators")
-    changes, store = ranking.newest_changes(rows, indicator, base_year), Store(spark, output_dir)
-    return keep_table(changes, store, f"{indicator}_since_{base_year}", ["city"], every=every)
+    changes = ranking.newest_changes(rows, indicator, base_year)
+    store, layout = Store(spark, output_dir, keep_commits), Layout.by_hash("city", CITY_BUCKETS)
+    return keep_table(changes, store, f"{indicator}_since_{base_year}", ["city"], layout, every)
 
 
 def stream_report_files(
@@ -104,12 +113,13 @@ def stream_report_files(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    keep_commits: int | None = None,
 ) -> DataFrame:
     """Load exports as they arrive into the tables of ``report_files_load``; return ``file_log``.
 
     The log is committed with the lines and is what recognises a redelivery, however late.
     """
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir, keep_commits)
     dictionary = inputs.dictionary()
     store.declare(loading.FILE_LOG, loading.FILE_LOG_SCHEMA)
 

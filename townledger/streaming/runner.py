@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from townledger.sources.store import Store
+from townledger.sources.store import Layout, Store
 from townledger.upkeep.upserts import accumulate, upsert
 
 
@@ -39,7 +39,7 @@ def keep_table(
     store: Store,
     table: str,
     keys: Sequence[str],
-    by_month_of: str | None = None,
+    layout: Layout,
     every: str | None = None,
 ) -> DataFrame:
     """Keep a streaming aggregate in a table, and return the table when the stream ends.
@@ -47,7 +47,7 @@ def keep_table(
     A batch brings whole new values rather than increments, so writing it twice does no harm.
     """
     store.declare(table, stream.schema)
-    handle = partial(upsert, store, table, keys=keys, by_month_of=by_month_of)
+    handle = partial(upsert, store, table, keys=keys, layout=layout)
     run_batches(stream, store, table, handle, every)
     return store.read(table)
 
@@ -56,8 +56,9 @@ def keep_revision_summaries(
     stream: DataFrame,
     store: Store,
     table: str,
+    keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
-    by_month_of: str,
+    layout: Layout,
     every: str | None = None,
 ) -> DataFrame:
     """Keep what ``combine`` makes of a stream's distinct revisions, and return it at the end.
@@ -68,7 +69,7 @@ def keep_revision_summaries(
     store.declare(table, combine(stream).schema)
 
     def handle(batch: DataFrame) -> None:
-        accumulate(store, table, batch, "revision_id", combine, by_month_of)
+        accumulate(store, table, batch, "revision_id", keys, combine, layout)
 
     run_batches(stream, store, table, handle, every)
     return store.read(table)

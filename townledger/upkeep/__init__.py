@@ -4,6 +4,6 @@ Every step here ends in a single commit and can be repeated without effect, so b
 streams can both use it and neither has to clean up after a stop.
 """
 
-# Loading, merging reports and merging revisions each keep a table ``incomes`` in step with a log of
-# their own. Under this name a folder pins which of them it belongs to.
+# The load, the two merges and the closing of a month keep tables of the same names, each in its own
+# way. Under this name a folder pins which of them it belongs to.
 LEDGER_JOB = "ledger job"

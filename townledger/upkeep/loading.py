@@ -47,7 +47,7 @@ def load_new_files(
     else:
         lines = with_city(lines, city_codes)
     tables = {
-        name: [*_ORIGIN, *(variable.column for variable in dictionary.of(item))]
+        name: [*_ORIGIN, *(variable.column for variable in dictionary.of(item)), "amount_text"]
         for item, name in names.items()
     }
     draft = Draft(store)
@@ -55,6 +55,8 @@ def load_new_files(
     loaded = loaded_lines(draft.written, dictionary)
     draft.append(FILE_LOG, file_log(files, loaded, draft.written(QUARANTINE)))
     draft.commit()
+    for table in (*tables, QUARANTINE, FILE_LOG):
+        store.compact(table)
 
 
 def loaded_lines(read: Callable[[str], DataFrame], dictionary: DataDictionary) -> DataFrame:

@@ -1,82 +1,106 @@
 """Merging later versions into stored ledgers and totals, which are stored by month.
 
-Beside each table lies a log of the versions that were applied to it. Whatever does not beat the
-log is dropped first, so batches may come twice or in any order, a withdrawn line cannot come back
-through an older revision, and only months with real news are rewritten.
+Beside each table lies a log, also by month, of the versions that are in force. Whatever does not
+beat the log is dropped first, so batches may come twice or in any order, a withdrawn line cannot
+come back through an older revision, and only months with real news are rewritten. The rows of a
+ledger that stay as they are go from file to file without a shuffle.
+
+A merge is told the ``origin`` of its base ledger, a value that changes when that ledger does. Under
+a new origin it starts from the base again and puts all that the log holds on top.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townledger.categories import INCOME
+from townledger.functions.money import millions, sum_or_zero
 from townledger.functions.periods import within_periods
 from townledger.lookups.taxonomy import Taxonomy
+from townledger.operators.joins import stack, with_keys, without_keys
 from townledger.operators.revisions import (
     BUDGET_REPORT,
     DELIVERY,
     LINE,
     REVISION,
     apply_revisions,
+    delivered_reports,
     latest_versions,
     newer_versions,
     replace_reports,
 )
-from townledger.operators.totals import REPORT, category_totals, total_fund
+from townledger.operators.totals import REPORT, classified_lines, total_fund
 from townledger.sources.store import Draft, Store, months_of
 from townledger.upkeep import LEDGER_JOB
-from townledger.workspace import checkpoint, run_together
+from townledger.upkeep.upserts import not_yet_logged
+from townledger.workspace import run_together, written
 
 REVISION_LOG = "applied_revisions"
 REPORT_LOG = "merged_reports"
-
-# A month of a ledger is written by up to this many tasks even if its rows compress to little.
-LEDGER_SALTS = 8
+SEEN_FILES = "merged_files"
 
 
-def merge_revisions(store: Store, incomes: DataFrame, revisions: DataFrame) -> None:
+def merge_revisions(store: Store, incomes: DataFrame, origin: str, revisions: DataFrame) -> None:
     """Apply revisions to the stored table ``incomes``, which starts as the given ledger."""
     store.pin(LEDGER_JOB, "merge revisions")
     draft = Draft(store)
-    winners = _log_news(draft, REVISION_LOG, revisions, LINE, REVISION)
-    if REVISION_LOG not in store:
-        months, ledger = None, incomes.withColumn("revision_id", F.lit(None).cast("long"))
-    elif months := months_of(winners):
-        ledger = store.read("incomes", months)
-    else:
+    news = _log_news(draft, REVISION_LOG, revisions, LINE, REVISION)
+    if store.note("incomes") != origin:
+        base = incomes.withColumn("revision_id", F.lit(None).cast("long"))
+        _rebuild(draft, "incomes", base, draft.read(REVISION_LOG), apply_revisions)
+    elif not _update(draft, "incomes", news, apply_revisions):
         return
-    draft.replace_months("incomes", apply_revisions(ledger, winners), months, salts=LEDGER_SALTS)
-    draft.commit()
+    draft.commit(origin)
+
 
+def merge_reports(
+    store: Store,
+    ledgers: Mapping[str, DataFrame],
+    origin: str,
+    files: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Merge exports into stored ledgers, which start as those given by budget_item.
 
-def merge_reports(store: Store, ledgers: Mapping[str, DataFrame], lines: DataFrame) -> None:
-    """Merge parsed export lines into stored ledgers, which start as those given by budget_item."""
+    ``parse`` turns files into their loadable lines, and gets only those that no run has seen.
+    """
     store.pin(LEDGER_JOB, "merge reports")
-    used = {*BUDGET_REPORT, *DELIVERY}.union(*(ledger.columns for ledger in ledgers.values()))
-    lines = checkpoint(lines.select(*(column for column in lines.columns if column in used)))
-    draft, deliveries = Draft(store), lines.select(*BUDGET_REPORT, *DELIVERY)
-    winners = _log_news(draft, REPORT_LOG, deliveries, BUDGET_REPORT, DELIVERY)
-    if REPORT_LOG not in store:
-        months, no_file = None, F.lit(None).cast("long")
-        ledgers = {item: ledger.withColumn("file_id", no_file) for item, ledger in ledgers.items()}
-    elif months := months_of(winners):
-        ledgers = {item: store.read(item.lower(), months) for item in ledgers}
-    else:
+    files = not_yet_logged(files, store, SEEN_FILES, "file_id")
+    has_new_base = store.note(SEEN_FILES) != origin
+    if not has_new_base and files.isEmpty():
         return
+    draft, lines = Draft(store), written(parse(files))
+    draft.append(SEEN_FILES, files.select("file_id").distinct())
+    news = _log_news(draft, REPORT_LOG, delivered_reports(lines), BUDGET_REPORT, DELIVERY)
 
     def merge(item: str) -> None:
-        is_own = F.col("budget_item") == item
-        merged = replace_reports(ledgers[item], lines.where(is_own), winners.where(is_own))
-        draft.replace_months(item.lower(), merged, months, salts=LEDGER_SALTS)
+        table, is_own = item.lower(), F.col("budget_item") == item
+        received = lines.where(is_own)
+        if has_new_base and table in store:
+            received = stack([received, store.read(table).where("file_id IS NOT NULL")])
+
+        def change(ledger: DataFrame, winners: DataFrame) -> DataFrame:
+            return replace_reports(ledger, received, winners)
+
+        if has_new_base:
+            base = ledgers[item].withColumn("file_id", F.lit(None).cast("long"))
+            _rebuild(draft, table, base, draft.read(REPORT_LOG).where(is_own), change)
+        else:
+            _update(draft, table, news.where(is_own), change)
 
     run_together(store.spark, [partial(merge, item) for item in ledgers])
-    draft.commit()
+    draft.commit(origin)
+    store.compact(SEEN_FILES)
 
 
 class RevenueMart:
-    """Stored income totals per city, month and category that follow the corrections of a ledger."""
+    """Stored income totals per city, month and category that follow the corrections of a ledger.
+
+    The table holds sums and counts, from which a batch takes the old rows of its lines and to which
+    it adds the new ones. No other line is totalled again.
+    """
 
     TABLE = "revenue_totals"
     LOG = "revenue_revisions"
@@ -90,40 +114,83 @@ class RevenueMart:
         """Store the totals of the uncorrected ledger, unless the table exists."""
         if self.TABLE not in self.store:
             draft = Draft(self.store)
-            draft.replace_months(self.TABLE, self._totals(self.incomes))
+            draft.replace_parts(self.TABLE, self._totals([self._terms(self.incomes, 1)]))
             draft.commit()
 
     def apply(self, revisions: DataFrame) -> list[str]:
-        """Rebuild the months in which a batch has news for the total fund, and return them."""
+        """Correct the months in which a batch has news for the total fund, and return them."""
         draft = Draft(self.store)
-        winners = _log_news(draft, self.LOG, total_fund(revisions), LINE, REVISION)
-        months = months_of(winners)
+        news = _log_news(draft, self.LOG, total_fund(revisions), LINE, REVISION)
+        months = months_of(news)
         if months:
-            is_touched = within_periods(months)
+            terms = [self.store.read(self.TABLE, months), self._terms(_standing(news), 1)]
+            lines = news.select(*LINE)
             if self.LOG in self.store:
-                earlier = self.store.read(self.LOG).where(is_touched)
-                winners = latest_versions(winners.unionByName(earlier), LINE, REVISION)
-            corrected = apply_revisions(self.incomes.where(is_touched), winners)
-            draft.replace_months(self.TABLE, self._totals(corrected), months)
+                earlier = with_keys(self.store.read(self.LOG, months), lines)
+                terms.append(self._terms(_standing(earlier), -1))
+                lines = lines.join(earlier, list(LINE), "left_anti")
+            originals = with_keys(self.incomes.where(within_periods(months)), lines)
+            terms.append(self._terms(originals, -1))
+            draft.replace_parts(self.TABLE, self._totals(terms), months)
             draft.commit()
         return months
 
     def read(self) -> DataFrame:
         """The totals as last committed."""
-        return self.store.read(self.TABLE)
+        return self.store.read(self.TABLE).select(*REPORT, "category", "value", "row_count")
 
-    def _totals(self, incomes: DataFrame) -> DataFrame:
+    def _terms(self, incomes: DataFrame, sign: int) -> DataFrame:
         ledger = incomes.selectExpr("*", f"'{INCOME}' AS categ", "cod_inco AS code")
-        totals = category_totals(ledger, self.taxonomy)
-        return totals.select(*REPORT, "category", "value", "row_count")
+        return classified_lines(ledger, self.taxonomy).select(
+            *REPORT,
+            self.taxonomy.label().alias("category"),
+            (F.col("cents") * sign).alias("known_cents"),
+            F.when(F.isnull("cents"), sign).alias("null_count"),
+            F.lit(sign).alias("row_count"),
+        )
+
+    def _totals(self, terms: Sequence[DataFrame]) -> DataFrame:
+        sums = ("known_cents", "null_count", "row_count")
+        return (
+            stack(terms)
+            .groupBy(*REPORT, "category")
+            .agg(*(sum_or_zero(name).alias(name) for name in sums))
+            .where("row_count > 0")
+            .withColumn("value", F.when(F.col("null_count") == 0, millions("known_cents")))
+        )
+
+
+def _standing(revisions: DataFrame) -> DataFrame:
+    return revisions.where("NOT withdrawn")
+
+
+def _rebuild(
+    draft: Draft, table: str, base: DataFrame, winners: DataFrame, change: Callable[..., DataFrame]
+) -> None:
+    """Write a whole ledger anew. Only the months of the winners go through the change."""
+    is_touched = within_periods(months_of(winners))
+    ledger = base.where(~is_touched).unionByName(change(base.where(is_touched), winners))
+    draft.replace_parts(table, ledger, rebalance=False)
+
+
+def _update(draft: Draft, table: str, news: DataFrame, change: Callable[..., DataFrame]) -> bool:
+    """Rewrite the stored months for which there is news, and tell whether there are any."""
+    if months := months_of(news):
+        ledger = change(draft.store.read(table, months), news)
+        draft.replace_parts(table, ledger, months, rebalance=False)
+    return bool(months)
 
 
 def _log_news(
     draft: Draft, log: str, rows: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """Append to a log the latest row of each key if it beats the log, and return those rows."""
-    if log in draft.store:
-        draft.append(log, newer_versions(rows, draft.store.read(log), keys, version))
-    else:
-        draft.append(log, latest_versions(rows, keys, version))
-    return draft.written(log)
+    """Put into a log the latest row of each key if it beats the log, and return those rows."""
+    if log not in draft.store:
+        draft.replace_parts(log, latest_versions(rows, keys, version))
+        return draft.written(log)
+    applied = draft.store.read(log, months_of(rows))
+    news = written(newer_versions(rows, applied, keys, version).hint("rebalance", "rep_period"))
+    if months := months_of(news):
+        unbeaten = without_keys(draft.store.read(log, months), news.select(*keys))
+        draft.replace_parts(log, unbeaten.unionByName(news), months)
+    return news

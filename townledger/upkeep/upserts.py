@@ -2,34 +2,29 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townledger.operators.joins import join_on, stack
-from townledger.sources.store import Draft, Store, months_of
+from townledger.operators.joins import join_on, split_by_keys, stack, with_keys
+from townledger.sources.store import Draft, Layout, Store
 from townledger.workspace import checkpoint
 
 
-def upsert(
-    store: Store, table: str, rows: DataFrame, keys: Sequence[str], by_month_of: str | None = None
-) -> None:
+def upsert(store: Store, table: str, rows: DataFrame, keys: Sequence[str], layout: Layout) -> None:
     """Insert or replace rows of a declared table; null is a key value like any other.
 
-    If the table is stored ``by_month_of`` one of its keys, only the rows' months are rewritten.
-    The rows are computed just once, as the output of a stateful stream has to be.
+    The layout goes by the keys, and only the rows' parts are rewritten. The rows are computed just
+    once, as the output of a stateful stream has to be.
     """
     if store.has_files(table):
         rows = checkpoint(rows)
-        months = months_of(rows, by_month_of) if by_month_of else None
-        kept = join_on(store.read(table, months), rows.select(*keys), keys, "left_anti")
+        parts = layout.parts_of(rows)
+        kept = join_on(store.read(table, parts), rows.select(*keys), keys, "left_anti")
     else:
-        months, kept = None, store.read(table)
+        parts, kept = None, store.read(table)
     # The stored side leads, so the write runs in its session: a stream's has no adaptive execution.
-    draft, merged = Draft(store), kept.unionByName(rows)
-    if by_month_of:
-        draft.replace_months(table, merged, months, by_month_of)
-    else:
-        draft.replace(table, merged)
+    draft = Draft(store)
+    draft.replace_parts(table, kept.unionByName(rows), parts, layout)
     draft.commit()
 
 
@@ -38,8 +33,9 @@ def accumulate(
     table: str,
     rows: DataFrame,
     id_column: str,
+    keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
-    by_month_of: str,
+    layout: Layout,
 ) -> None:
     """Fold rows into a declared table of summaries, each id once however often it is delivered.
 
@@ -49,20 +45,28 @@ def accumulate(
     log, draft = f"{table}_log", Draft(store)
     draft.append(log, not_yet_logged(rows, store, log, id_column).distinct())
     news = draft.written(log)
-    months = months_of(news, by_month_of)
-    if months:
-        summaries = combine(stack([store.read(table, months), news]))
-        draft.replace_months(table, summaries, months, by_month_of)
-        draft.commit()
+    parts = layout.parts_of(news)
+    if not parts:
+        draft.discard()
+        return
+    touched, untouched = split_by_keys(store.read(table, parts), news, *keys)
+    summaries = untouched.unionByName(combine(stack([touched, news])))
+    draft.replace_parts(table, summaries, parts, layout)
+    draft.commit()
+    store.compact(log)
 
 
 def not_yet_logged(rows: DataFrame, store: Store, log: str, id_column: str) -> DataFrame:
-    """The rows whose id a log table lacks.
+    """The rows whose id a log table lacks. Of all other rows, only the id is ever shuffled.
 
-    Ids mostly grow with time, so the range of the batch's ids skips most of the log at the scan.
+    Ids mostly grow with time, so ranges of ids skip most of the log, and of the rows, at the scan.
     """
     if not store.has_files(log):
         return rows
-    lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
-    logged = store.read(log).select(id_column).where(F.col(id_column).between(lowest, highest))
-    return rows.join(logged, id_column, "left_anti").select(*rows.columns)
+
+    def in_range_of(ids: DataFrame) -> Column:
+        return F.col(id_column).between(*ids.agg(F.min(id_column), F.max(id_column)).first())
+
+    logged = store.read(log).select(id_column).where(in_range_of(rows))
+    new_ids = checkpoint(rows.select(id_column).distinct().join(logged, id_column, "left_anti"))
+    return with_keys(rows.where(in_range_of(new_ids)), new_ids)

@@ -1,12 +1,15 @@
 """The surplus bridge, on rows that are small enough to work out by hand."""
 
+from datetime import timedelta
+from itertools import cycle
+
 import pytest
 
 from tests import made_up
 from tests.compare import assert_same_rows
 from tests.made_up import INTEREST, MATERIALS, NON_TAX, STAFF, TAX, TRANSFER, UNCOVERED, line
 from townledger.errors import InputError
-from townledger.plans import bridges
+from townledger.plans import bridges, dashboard, marts
 
 # Millions by code. A reports in both years, B joins in 2024, and C stops a month early.
 INCOMES = {
@@ -24,15 +27,16 @@ EXPENSES = {
 }
 
 
+def lines(reports: dict) -> list[dict]:
+    return [
+        line(*report, code, amount * 1e6)
+        for report, amounts in reports.items()
+        for code, amount in amounts.items()
+    ]
+
+
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory) -> str:
-    def lines(reports: dict) -> list[dict]:
-        return [
-            line(*report, code, amount * 1e6)
-            for report, amounts in reports.items()
-            for code, amount in amounts.items()
-        ]
-
     folder = tmp_path_factory.mktemp("bridge")
     return made_up.write_tables(folder, incomes=lines(INCOMES), expenses=lines(EXPENSES))
 
@@ -98,3 +102,78 @@ def test_the_national_bridge_sets_apart_who_came_and_went(spark, data_dir):
 def test_the_preview_shows_the_first_bars_by_city(spark, data_dir):
     shown = bridges.bridge_table_preview(spark, data_dir, rows=12).select("row_pos", "city", "pos")
     assert shown.collect() == [*((pos, "A", pos) for pos in range(1, 12)), (12, "B", 1)]
+
+
+def test_marks_have_a_bars_ends_colour_and_texts(spark, data_dir):
+    marks = bridges.bridge_chart_marks(spark, data_dir).where("pos = 5")
+    tooltip = "Staff costs\nProfit: −2\nRunning Total: 12"
+    assert_same_rows(
+        marks,
+        [
+            ("A", 5, 14.0, 12.0, "Decrease", "Staff costs", tooltip, "−2.0", "below"),
+            ("B", 5, 0.0, None, "Decrease", "Staff costs", None, None, None),
+        ],
+    )
+
+
+def test_every_pair_of_years_is_bridged_at_the_selected_years_month(spark, data_dir):
+    bars = bridges.surplus_bridge_all_year_pairs(spark, data_dir)
+    assert bars.count() == 3 * 2 * 11
+    assert_same_rows(
+        bars.where("city = 'A' AND pos = 2"),
+        [
+            (2021, 2024, "A", 3, 2, "Tax revenues", 4.0, 14.0),
+            (2022, 2024, "A", 3, 2, "Tax revenues", None, None),
+            (2023, 2024, "A", 3, 2, "Tax revenues", None, None),
+        ],
+    )
+
+
+def test_the_detailed_bridge_ends_at_the_current_surplus(spark, data_dir):
+    assert bridges.surplus_bridge_detailed(spark, data_dir).orderBy("pos").collect() == [
+        ("A", "INC", "Levies", 1, 10, 14, 4, 14),
+        ("A", "INC", "Fees, fines (own)", 2, 4, 5, 1, 15),
+        ("A", "INC", "Grants", 3, 2, 1, -1, 14),
+        ("A", "INC", None, 4, 0, 0.25, 0.25, 14.25),
+        ("A", "EXP", "Wages & goods", 5, -6, -8.5, -2.5, 11.75),
+        ("A", "EXP", "Grants", 6, 0, -0.5, -0.5, 11.25),
+    ]
+
+
+def test_the_top_codes_break_ties_by_ledger_and_code(spark, data_dir):
+    assert bridges.surplus_change_top_codes(spark, data_dir).orderBy("rank_pos").collect() == [
+        ("A", 1, "INC", TAX, "Tax revenues", 4),
+        ("A", 2, "EXP", STAFF, "Staff costs", -2),
+        ("A", 3, "INC", NON_TAX, "Non-tax revenues", 1),
+        ("A", 4, "INC", TRANSFER, "Incoming transfers", -1),
+        ("A", 5, "EXP", MATERIALS, "Purchases of materials", -0.5),
+    ]
+
+
+def test_a_folder_with_only_the_mart_serves_the_same_charts(spark, data_dir, out):
+    marts.budget_mart_build(spark, data_dir, out)
+    for job in (bridges.city_bridge_labels, dashboard.indicator_calendar_overlay):
+        served = job(spark, out, "A")
+        assert_same_rows(served, job(spark, data_dir, "A").collect())
+        assert all(out in file for file in served.inputFiles())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        bridges.surplus_bridge,
+        bridges.national_surplus_bridge,
+        bridges.surplus_bridge_detailed,
+        dashboard.mart_selection_serve,
+    ],
+)
+def test_reports_may_be_dated_on_any_day_of_their_month(spark, data_dir, tables, job):
+    def redated(reports: dict) -> list[dict]:
+        rows = lines(reports)
+        for row, days_left in zip(rows, cycle([1, 9, 1])):
+            next_month = (row["rep_period"] + timedelta(31)).replace(day=1)
+            row["rep_period"] = next_month - timedelta(days_left)
+        return rows
+
+    late_dir = tables(incomes=redated(INCOMES), expenses=redated(EXPENSES))
+    assert_same_rows(job(spark, late_dir), job(spark, data_dir).collect())

@@ -8,7 +8,7 @@ import pytest
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.conftest import Stopped
-from tests.made_up import TAX, line
+from tests.made_up import TAX, figure, line
 from townledger import cli
 from townledger.errors import InputError
 from townledger.plans import dashboard
@@ -51,6 +51,68 @@ def test_a_refresh_rebuilds_when_the_inputs_or_the_years_change(spark, tables, o
     assert bars(year=2023) == 0
 
 
+def test_other_years_or_indicators_rebuild_only_their_datasets(spark, tables, out, monkeypatch):
+    data_dir = tables(**made_up.odd_tables(seed=2))
+    dashboard.dashboard_refresh(spark, data_dir, out, year=2023)
+    monkeypatch.delattr(dashboard.totals, "monthly_reports")
+    made_up.add_file(data_dir, "city_indicators", [figure("New", "2024-01", 1)])
+    dashboard.dashboard_refresh(spark, data_dir, out)
+    assert Store(spark, out).commit_number == len(OUTPUTS) + 2
+    for table in ("bridge", "ranking"):
+        assert_matches_sql(spark.read.parquet(f"{out}/{table}.parquet"), OUTPUTS[table], data_dir)
+
+
+def test_selections_share_one_mart_and_the_latest_month_of_all_cities(spark, tables, out):
+    reports = [("A", "2022-03"), ("A", "2023-03"), ("B", "2023-02")]
+    data_dir = tables(incomes=[line(*report, TAX, 2e6) for report in reports])
+    choice = dict(indicator="Current surplus", base_year=2022, year=2023)
+    lagging = dashboard.mart_selection_serve(spark, data_dir, out, "B", **choice)
+    point = ("B", "line", date(2023, 2, 1), 2, "Current surplus", 2.0, None, None, None, True)
+    assert lagging.collect() == [point]
+    first_bar = ("A", "bridge", date(2023, 3, 1), 1, "base", 2.0, 2.0, 0.0, "Total", None)
+    for folders in ((data_dir, out), (out, None)):
+        rows = dashboard.mart_selection_serve(spark, *folders, "A", **choice).collect()
+        assert len(rows) == 2 + 11 and first_bar in rows
+    assert Store(spark, out).commit_number == 1
+    for wrong in ({"indicator": "Profit"}, {"year": 2021}):
+        with pytest.raises(InputError):
+            dashboard.mart_selection_serve(spark, out, **wrong)
+
+
+def test_each_years_line_is_labelled_at_its_last_point(spark, tables):
+    reports = [("A", "2023-12"), ("A", "2024-01"), ("A", "2024-05"), (None, "2024-05")]
+    data_dir = tables(incomes=[line(*report, TAX, 2e6) for report in reports])
+    chart = ("A", "Total revenues", "Total revenues dynamics in A")
+    assert_same_rows(
+        dashboard.overlay_line_labels(spark, data_dir, indicator="Total revenues"),
+        [(*chart, "2023", date(2021, 12, 1), 2.0), (*chart, "2024", date(2021, 5, 1), 2.0)],
+    )
+
+
+def test_the_selector_and_the_latest_months_go_by_the_total_fund(spark, tables):
+    reports = [("a", "2021-03"), ("a", "2024-02"), ("a", "2024-02"), (None, "2024-05")]
+    data_dir = tables(
+        incomes=[line(*report, TAX, None) for report in reports],
+        expenses=[line("B", "2024-04", 1, 1.0), line("B", "2024-09", 1, 1.0, fund_typ="C")],
+    )
+    assert_same_rows(
+        dashboard.city_selector_list(spark, data_dir),
+        [
+            ("B", 1, date(2024, 4, 1), date(2024, 4, 1), 1, [2024]),
+            ("a", 2, date(2021, 3, 1), date(2024, 2, 1), 2, [2021, 2024]),
+        ],
+    )
+    assert_same_rows(
+        dashboard.latest_month_by_city(spark, data_dir),
+        [
+            ("a", 2021, 3, 3, 0, True),
+            ("a", 2024, 2, 5, 3, False),
+            ("B", 2024, 4, 5, 1, False),
+            (None, 2024, 5, 5, 0, True),
+        ],
+    )
+
+
 def test_a_refresh_checks_its_years_before_it_writes(spark, odd_dir, out):
     with pytest.raises(InputError, match="both 2022"):
         dashboard.dashboard_refresh(spark, odd_dir, out, base_year=2022, year=2022)

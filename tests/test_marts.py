@@ -119,11 +119,79 @@ def test_respelled_cities_form_one_series(spark, tables):
 def test_the_merged_mart_is_the_mart_of_the_renamed_ledgers(spark, tables):
     odd = made_up.odd_tables(seed=2)
     data_dir = tables(**odd)
-    names = {city: group for city, group, *_ in fetch(STATEMENTS["city_identity_groups"], data_dir)}
+    majorities = """
+        SELECT city, cod_budget FROM total_fund WHERE city IS NOT NULL
+        GROUP BY city, cod_budget, rep_period
+        QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY cod_budget, rep_period)"""
+    links_dir = tables(city_codes=odd["city_codes"] + fetch(majorities, data_dir))
+    names = {row[0]: row[1] for row in fetch(STATEMENTS["city_identity_groups"], links_dir)}
     assert len(set(names.values())) < len(names)
     renamed = {
-        table: [row | {"city": names.get(row["city"])} for row in odd[table]]
+        table: [row | {"city": names.get(row["city"], row["city"])} for row in odd[table]]
         for table in ("incomes", "expenses")
     }
-    merged = marts.merged_city_mart(spark, data_dir)
+    merged = marts.merged_city_mart(spark, data_dir).drop("name_count", "merged_names")
     assert_matches_sql(merged, "budget_mart_build", tables(**renamed))
+
+
+def test_a_stray_row_does_not_fuse_two_cities_and_merged_names_are_shown(spark, tables):
+    own = [line("A", "2024-03", code, 1e6, cod_budget="1") for code in (TAX, NON_TAX)]
+    strays = [line("B", "2024-03", 1, 1e6, cod_budget="1", fund_typ=fund) for fund in "TCCC"]
+    respelled = line("b", "2024-03", TAX, 4e6, cod_budget="2")
+    data_dir = tables(incomes=[*own, *strays, respelled], city_codes=[("A", "1"), ("B", "2")])
+    merged = marts.merged_city_mart(spark, data_dir)
+    assert_same_rows(
+        merged.select("city", "total_revenues", "name_count", "merged_names"),
+        [("A", 2.0, 1, []), ("B", 5.0, 2, ["b"])],
+    )
+
+
+def test_the_long_totals_count_repeats_and_keep_unclassified_money_apart(spark, tables):
+    incomes = [line("A", "2024-03", code, 1e6) for code in (10, 11, 11, 50, 51, 0, None)]
+    incomes += [line("A", "2024-03", TAX, 9e6, fund_typ="t"), line(None, "2024-03", TAX, None)]
+    expenses = [line("A", "2024-03", code, 2e6) for code in (STAFF, 125, 175, UNCOVERED)]
+    assert_same_rows(
+        marts.category_totals(spark, tables(incomes=incomes, expenses=expenses)).drop("rep_period"),
+        [
+            ("A", "INC", "Tax revenues", 1, 1.0),
+            ("A", "INC", "Non-tax revenues", 2, 3.0),
+            ("A", "INC", None, None, 3.0),
+            ("A", "EXP", "Staff costs", 5, -2.0),
+            ("A", "EXP", "Other opex", 7, -4.0),
+            ("A", "EXP", None, None, -2.0),
+            (None, "INC", "Tax revenues", 1, None),
+        ],
+    )
+
+
+def test_a_month_with_expenses_only_has_revenues_of_zero(spark, tables):
+    data_dir = tables(expenses=[line(None, "2024-03", STAFF, 2e6)])
+    report = (None, month("2024-03"), None, None, None)
+    assert marts.total_revenues_publish(spark, data_dir).collect() == [(*report, 0)]
+    spending = (-2, None, None, None, None, 0, None)
+    assert marts.current_surplus_publish(spark, data_dir).collect() == [(*report, *spending, -2)]
+
+
+def test_every_line_keeps_its_amount_and_gets_both_categories(spark, tables):
+    fundless = line("A", "2024-03", 8, 1.5, fund_typ=None)
+    data_dir = tables(
+        incomes=[fundless, fundless, line("A", "2024-03", 46, None)],
+        expenses=[line("A", "2024-03", code, 2.0) for code in (181, -4)],
+    )
+    assert_same_rows(
+        marts.classified_ledger(spark, data_dir).drop("city", "rep_period", "cod_budget"),
+        [
+            *[("INC", None, 8, 1.5, "Tax revenues", "Fees, fines (own)")] * 2,
+            ("INC", "T", 46, None, "Non-tax revenues", None),
+            ("EXP", "T", 181, 2.0, None, "Grants"),
+            ("EXP", "T", -4, 2.0, None, None),
+        ],
+    )
+
+
+def test_a_lookup_may_have_more_than_64_categories(spark, tables):
+    lookup = [("INC", f"Levy {n}", n, n) for n in range(1, 70)] + [("INC", "Tax revenues", 70, 70)]
+    amounts = [(6, None), (6, 8e6), (67, None), (67, 4e6), (3, 2e6), (70, 1e6)]
+    incomes = [line("A", "2024-03", *each) for each in amounts]
+    mart = marts.budget_mart_build(spark, tables(incomes=incomes, budget_categories=lookup))
+    assert mart.select("tax_revenues", "current_surplus").collect() == [(1, 3)]

@@ -3,15 +3,11 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.made_up import TAX, TRANSFER, line, month
+from tests.made_up import TAX, TRANSFER, figure, line, month
 from townledger.errors import InputError
 from townledger.plans import marts, rankings
 
 
-def figure(city: str | None, period: str, income: float | None) -> dict:
-    return dict(city=city, rep_period=month(period), income=income)
-
-
 def test_each_city_is_ranked_at_its_own_latest_month(spark, tables):
     pairs = [("A", 1, 100, 120), ("A", 2, 110, 99), ("A", 3, 120, None), ("B", 3, 0, 50)]
     pairs += [(None, 3, None, 50), ("D", 3, 40, 50), ("D", 3, 40, 45), ("E", 3, -10, 10)]
@@ -43,7 +39,9 @@ def test_the_ranking_reads_the_indicators_derived_from_the_ledgers(spark, tables
     assert ranking.collect() == [("A", 5, 2, 3, 0.5, True, 1)]
 
 
-@pytest.mark.parametrize("job", [rankings.city_change_ranking, rankings.indicator_gap_fill])
+@pytest.mark.parametrize(
+    "job", [rankings.city_change_ranking, rankings.real_change_ranking, rankings.indicator_gap_fill]
+)
 def test_an_unknown_indicator_is_refused(spark, empty_dir, job):
     with pytest.raises(InputError, match="unknown indicator 'city'"):
         job(spark, empty_dir, indicator="city")
@@ -62,3 +60,109 @@ def test_a_figure_in_the_wrong_unit_is_an_outlier(spark, tables):
     rows = [figure("A", f"2023-{n:02d}", rate * n) for n, rate in enumerate(rates, start=1)]
     [outlier] = rankings.indicator_outliers(spark, tables(city_indicators=rows)).collect()
     assert (outlier.rep_period, outlier.usual_rate) == (month("2023-04"), 10.25)
+
+
+def test_inflation_does_not_pass_for_growth(spark, tables):
+    pairs = [("A", 2, 100, 140), ("B", 1, 10, 15 + 1e-11), ("C", 1, 10, 15), ("D", 3, 10, 50)]
+    pairs += [("E", 1, 0, 6), (None, 1, -10, 6)]
+    rows = [figure(city, f"2021-{number:02d}", base) for city, number, base, _ in pairs]
+    rows += [figure(city, f"2024-{number:02d}", current) for city, number, _, current in pairs]
+    levels = {"2021-01": 100, "2021-02": 100, "2021-03": 0, "2024-01": 120, "2024-02": 180}
+    prices = [(month(period), level) for period, level in (levels | {"2024-03": 190}).items()]
+    assert_same_rows(
+        rankings.real_change_ranking(spark, tables(city_indicators=rows, price_index=prices)),
+        [
+            (None, 1, -10.0, 6.0, -1.6, 1.2, 5.0, -1.5, False, 1),
+            ("A", 2, 100.0, 140.0, 0.4, 1.5, 140 / 1.5, -1 / 15, False, 2),
+            ("B", 1, 10.0, 15.0, 0.5, 1.2, 12.5, 0.25, True, 3),
+            ("C", 1, 10.0, 15.0, 0.5, 1.2, 12.5, 0.25, True, 4),
+            ("D", 3, 10.0, 50.0, 4.0, None, None, None, False, 5),
+            ("E", 1, 0.0, 6.0, None, 1.2, 5.0, None, False, 6),
+        ],
+    )
+
+
+def test_no_change_and_no_base_are_not_growth(spark, tables):
+    rows = [figure(city, "2021-02", 10) for city in "ABCD"]
+    rows += [figure(city, "2024-02", now) for city, now in zip("ABCD", (15, 30, 10, 5))]
+    rows += [figure(None, "2024-11", 7), figure("A", "2024-01", op_surplus=1)]
+    caption = "Change in Revenues, 11m 2024 vs 2021 YoY"
+    other_caption = "Change in Operating surplus, 1m 2024 vs 2021 YoY"
+    assert_same_rows(
+        rankings.growth_split_summary(spark, tables(city_indicators=rows)),
+        [
+            ("income", True, 2, 0.5, 2.0, caption),
+            ("income", False, 3, -0.5, 0.0, caption),
+            ("op_surplus", False, 1, None, None, other_caption),
+        ],
+    )
+
+
+def test_percent_labels_keep_the_sign_of_a_tiny_fall(spark, tables):
+    pairs = {"A": (16, 17), "B": (1e4, 9_999), "C": (5, 5), "D": (0, 1), "E": (-1, -21)}
+    rows = [
+        figure(city, f"{year}-06", op_surplus=value)
+        for city, values in pairs.items()
+        for year, value in zip((2021, 2023), values)
+    ]
+    assert_same_rows(
+        rankings.ranking_percent_labels(spark, tables(city_indicators=rows)),
+        [
+            ("A", 6, 0.0625, "+6.3%", "start"),
+            ("B", 6, -0.0001, "−0.0%", "end"),
+            ("C", 6, 0.0, "+0.0%", "end"),
+            ("D", 6, None, None, "end"),
+            ("E", 6, 20.0, "+2000.0%", "start"),
+        ],
+    )
+
+
+def test_a_rank_moves_only_against_the_year_just_before(spark, tables):
+    values = {"A": {2021: 10, 2022: 20, 2023: 5}, "B": {2021: 10, 2022: 20, 2024: 15}}
+    values[None] = {2022: 1, 2023: 1}
+    rows = [figure(city, f"{y}-04", v) for city, own in values.items() for y, v in own.items()]
+    assert_same_rows(
+        rankings.change_ranking_all_choices(spark, tables(city_indicators=rows)),
+        [
+            ("income", 2022, "A", 4, 1.0, 1, None),
+            ("income", 2022, "B", 4, 1.0, 2, None),
+            ("income", 2022, None, 4, None, 3, None),
+            ("income", 2023, "A", 4, -0.5, 1, 0),
+            ("income", 2023, None, 4, None, 2, -1),
+            ("income", 2024, "B", 4, 0.5, 1, None),
+        ],
+    )
+
+
+def test_a_missing_year_shifts_no_column_of_the_pivot(spark, tables):
+    rows = [figure("A", "2021-03", 1), figure("A", "2021-03", 2), figure("A", "2020-04", 9)]
+    rows.append(figure("A", "2024-03", 4, op_surplus=-1))
+    assert_same_rows(
+        rankings.indicator_year_pivot(spark, tables(city_indicators=rows)),
+        [
+            ("A", 3, "income", 2.0, None, None, 4.0),
+            ("A", 3, "core_income", None, None, None, None),
+            ("A", 3, "op_surplus", None, None, None, -1.0),
+        ],
+    )
+
+
+def test_the_preview_keeps_repeats_and_puts_nulls_last(spark, tables):
+    values = [(None, 0), ("a", 1), ("B", None), ("B", 2), ("B", 2)]
+    data_dir = tables(city_indicators=[figure(city, "2021-01", value) for city, value in values])
+    shown = rankings.indicator_file_preview(spark, data_dir, 4).select("row_pos", "city", "income")
+    assert shown.collect() == [(1, "B", 2), (2, "B", 2), (3, "B", None), (4, "a", 1)]
+
+
+def test_figures_within_the_tolerance_agree_with_the_ledgers(spark, tables):
+    prepared = [figure("A", "2024-01", 100.5, core_income=90), figure("A", "2024-02", 5)]
+    incomes = [line(city, "2024-01", TAX, 100e6) for city in ("A", None)]
+    data_dir = tables(incomes=incomes, city_indicators=prepared)
+    assert_same_rows(
+        rankings.indicator_ledger_gaps(spark, data_dir),
+        [
+            ("A", month("2024-01"), "core_income", 90.0, 100.0, -10.0, "different"),
+            ("A", month("2024-01"), "op_surplus", None, 100.0, None, "not_prepared"),
+            ("A", month("2024-02"), "income", 5.0, None, None, "not_in_ledgers"),
+        ],
+    )

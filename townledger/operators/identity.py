@@ -1,12 +1,29 @@
 """Which city names mean the same place, because they share budget codes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.operators.joins import join_on, salted_join
-from townledger.operators.totals import named_cities
+from townledger.operators.ordering import first_rows
+from townledger.operators.totals import named_cities, total_fund
 from townledger.workspace import written
 
+# How many of the names that were merged into a city are shown beside it.
+SHOWN_NAMES = 10
+
+
+def reporting_names(ledger: DataFrame) -> DataFrame:
+    """Each budget with the names that stand on most of its total-fund rows in some month."""
+    report = Window.partitionBy("cod_budget", "rep_period")
+    return (
+        named_cities(total_fund(ledger))
+        .groupBy("cod_budget", "rep_period", "city")
+        .count()
+        .withColumn("all_rows", F.sum("count").over(report))
+        .where("2 * count > all_rows")
+        .select("city", "cod_budget")
+    )
+
 
 def name_groups(ledger: DataFrame, city_codes: DataFrame) -> DataFrame:
     """Every name with the first name of its group, ``group_city``, and the ``codes`` it leads.
@@ -42,6 +59,19 @@ def under_group_names(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("city", F.coalesce("group_city", "city")).drop("group_city")
 
 
+def with_merged_names(rows: DataFrame, renamed: DataFrame) -> DataFrame:
+    """Add each city's ``name_count`` and the first ``merged_names`` that were ``renamed`` to it."""
+    shown = first_rows(renamed, ["group_city"], ["city"], SHOWN_NAMES)
+    names = shown.groupBy("group_city").agg(F.sort_array(F.collect_list("city")).alias("names"))
+    groups = names.join(renamed.groupBy("group_city").count(), "group_city")
+    joined = join_on(rows, groups.withColumnRenamed("group_city", "city"), ["city"], "left")
+    return joined.selectExpr(
+        *rows.columns,
+        "1 + coalesce(count, 0) AS name_count",
+        "coalesce(names, array()) AS merged_names",
+    )
+
+
 def smallest_connected(edges: DataFrame) -> DataFrame:
     """Rewire distinct (high, low) edges until each node has one, to the smallest that it reaches.
 

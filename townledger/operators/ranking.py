@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from townledger.categories import RANKING_INDICATORS
 from townledger.errors import check_choice, check_years
-from townledger.functions import array_of, constant
+from townledger.functions import ColumnOrName, array_of, constant
 from townledger.functions.labels import signed_percent, year_to_date
 from townledger.functions.money import relative_change
 from townledger.functions.periods import within_years
+from townledger.lookups.prices import PriceIndex
 from townledger.operators.ordering import with_position
 
 RANKING = ("indicator", "selected_year")
@@ -66,9 +67,27 @@ def latest_changes(
     )
 
 
-def rank_cities(changes: DataFrame) -> DataFrame:
+def at_constant_prices(
+    changes: DataFrame, prices: PriceIndex, base_year: int, year: int
+) -> DataFrame:
+    """One year's ``latest_changes`` with the ``real_value`` at the base year's prices.
+
+    ``pct_change`` becomes ``nominal_change``, and ``growth`` now goes by the ``real_change``.
+    """
+    ratios = constant([prices.ratio(base_year, year, n) for n in range(1, 13)], "array<double>")
+    return (
+        changes.withColumnRenamed("pct_change", "nominal_change")
+        .drop("growth")
+        .withColumn("price_ratio", F.element_at(ratios, F.col("report_month")))
+        .withColumn("real_value", F.col("current_value") / F.col("price_ratio"))
+        .withColumn("real_change", relative_change("base_value", "real_value"))
+        .selectExpr("*", "coalesce(real_change > 0, false) AS growth")
+    )
+
+
+def rank_cities(changes: DataFrame, by: ColumnOrName = "pct_change") -> DataFrame:
     """Add ``rank_pos``: 1 for the steepest fall, cities without a change last, ties by name."""
-    order = [F.asc_nulls_last("pct_change"), F.asc_nulls_last("city")]
+    order = [F.asc_nulls_last(by), F.asc_nulls_last("city")]
     ranked = with_position(changes, order, within=RANKING)
     return ranked.withColumnRenamed("position", "rank_pos").drop("group_size")
 

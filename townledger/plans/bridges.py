@@ -1,7 +1,8 @@
 """Jobs that explain the change in current surplus from a base year to a selected year.
 
 Amounts are year to date, so both years are taken at the same month: the latest that any city has
-reported in the selected year. Values are in millions.
+reported in the selected year. Values are in millions. The bridges of single cities by coarse
+category also take a folder that holds only the mart of ``budget_mart_build``.
 """
 
 from collections.abc import Sequence
@@ -20,8 +21,9 @@ from townledger.defaults import (
 from townledger.errors import check_count
 from townledger.operators import bridge
 from townledger.operators.ordering import preview
-from townledger.operators.totals import monthly_reports, total_fund
+from townledger.operators.totals import total_fund
 from townledger.sources.inputs import COARSE, DETAILED, Inputs
+from townledger.sources.reports import read_surplus_changes
 from townledger.sources.store import Store
 
 
@@ -125,6 +127,4 @@ def _comparison(ledger: DataFrame, base_year: int, year: int) -> bridge.Comparis
 def _surplus_changes(
     spark: SparkSession, data_dir: str, year_pairs: Sequence[tuple[int, int]]
 ) -> DataFrame:
-    ledger, taxonomy = Inputs(spark, data_dir).ledger_with(COARSE)
-    comparisons = bridge.latest_comparisons(total_fund(ledger), year_pairs)
-    return bridge.surplus_changes(monthly_reports(ledger, taxonomy), comparisons)
+    return read_surplus_changes(Inputs(spark, data_dir), year_pairs)

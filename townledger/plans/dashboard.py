@@ -5,11 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townledger.categories import CHART_INDICATORS
 from townledger.defaults import BASE_YEAR, SELECTED_YEAR
-from townledger.errors import check_years
-from townledger.operators import bridge, coverage, overlay, ranking, totals
+from townledger.errors import check_choice, check_years
+from townledger.operators import bridge, coverage, overlay, ranking, selection, totals
 from townledger.operators.joins import stack
+from townledger.plans import marts
 from townledger.sources.inputs import COARSE, Inputs
+from townledger.sources.reports import MART, MART_INPUTS, has_only_mart, read_reports
 from townledger.sources.store import Store
 from townledger.workspace import checkpoint, run_together
 
@@ -25,13 +28,17 @@ def dashboard_refresh(
 
     Inputs and years are checked before anything is written. Each dataset is committed together
     with a note of the input files and years that it was built from, so a run after a stop builds
-    only the datasets that are missing or out of date. The ledgers are read once for all of them.
+    only the datasets that are missing or out of date. The ledgers are read once for all of them,
+    and not at all for other years or new indicators alone.
     """
     check_years(base_year, year)
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     indicators = inputs.table("city_indicators", *totals.REPORT, "income")
     ledger, taxonomy = inputs.ledger_with(COARSE)
-    origin = [inputs.fingerprint("incomes", "expenses", COARSE, "city_indicators"), base_year, year]
+    ledgers, years = inputs.fingerprint(*MART_INPUTS), [base_year, year]
+    origins = dict.fromkeys(["revenues", "current_surplus", "overlay"], [ledgers])
+    origins["bridge"] = [ledgers, *years]
+    origins["ranking"] = [inputs.fingerprint("city_indicators"), *years]
 
     from_reports = {
         "revenues": totals.revenue_dataset,
@@ -39,17 +46,19 @@ def dashboard_refresh(
         "overlay": overlay.calendar_overlay,
         "bridge": partial(_bridges, years=(base_year, year)),
     }
-    outputs = [*from_reports, "ranking"]
-    stale = [name for name in outputs if store.note(name) != origin]
+    stale = [name for name, origin in origins.items() if store.note(name) != origin]
 
     def publish_from_reports() -> None:
         names = [name for name in stale if name in from_reports]
         if not names:
             return
-        reports = checkpoint(totals.monthly_reports(ledger, taxonomy))
+        if names == ["bridge"]:
+            reports = totals.in_cents(store.read("current_surplus"))
+        else:
+            reports = checkpoint(totals.monthly_reports(ledger, taxonomy))
 
         def publish(name: str) -> None:
-            store.publish(name, from_reports[name](reports), note=origin)
+            store.publish(name, from_reports[name](reports), note=origins[name])
 
         run_together(spark, [partial(publish, name) for name in names])
 
@@ -57,19 +66,47 @@ def dashboard_refresh(
         if "ranking" in stale:
             changes = ranking.latest_changes(indicators, ["income"], base_year, [year])
             ranked = ranking.rank_cities(changes).drop(*ranking.RANKING)
-            store.publish("ranking", ranked, note=origin)
+            store.publish("ranking", ranked, note=origins["ranking"])
 
     run_together(spark, [publish_from_reports, publish_ranking])
+    # A stop may have come between an earlier run's commit and its plain copy.
+    for name in origins.keys() - stale:
+        store.export(name)
     counts = (F.count("*").alias("row_count"), F.count_distinct("city").alias("city_count"))
-    return stack(store.read(n).select(F.lit(n).alias("output_name"), *counts) for n in outputs)
+    return stack(store.read(n).select(F.lit(n).alias("output_name"), *counts) for n in origins)
+
+
+def mart_selection_serve(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    city: str | None = None,
+    indicator: str = "Total revenues",
+    base_year: int = BASE_YEAR,
+    year: int = SELECTED_YEAR,
+) -> DataFrame:
+    """The rows of the line chart and the bridge for one selection, from the stored mart alone.
+
+    ``data_dir`` may hold just the mart. If it holds the ledgers, they are totalled into
+    ``output_dir`` first, unless the mart there was built from the same files.
+    """
+    check_choice("indicator", indicator, CHART_INDICATORS)
+    check_years(base_year, year)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    if has_only_mart(inputs):
+        mart = inputs.as_stored(MART)
+    elif MART in store and store.note(MART) == inputs.fingerprint(*MART_INPUTS):
+        mart = store.read(MART)
+    else:
+        mart = marts.budget_mart_build(spark, data_dir, output_dir)
+    return selection.chart_rows(totals.in_cents(mart), city, indicator, (base_year, year))
 
 
 def indicator_calendar_overlay(
     spark: SparkSession, data_dir: str, city: str | None = None, indicator: str | None = None
 ) -> DataFrame:
     """The line chart: 'Total revenues' and 'Current surplus' of all years on one calendar."""
-    reports = totals.monthly_reports(*Inputs(spark, data_dir).ledger_with(COARSE))
-    return overlay.calendar_overlay(reports, city, indicator)
+    return overlay.calendar_overlay(read_reports(Inputs(spark, data_dir)), city, indicator)
 
 
 def overlay_line_labels(
@@ -91,5 +128,4 @@ def latest_month_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bridges(reports: DataFrame, years: tuple[int, int]) -> DataFrame:
-    changes = bridge.surplus_changes(reports, bridge.latest_comparisons(reports, [years]))
-    return bridge.waterfall(changes).drop(*bridge.YEARS)
+    return bridge.waterfall(bridge.latest_changes(reports, [years])).drop(*bridge.YEARS)

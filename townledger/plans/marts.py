@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from townledger.operators import classification, identity, totals
 from townledger.operators.totals import REPORT
 from townledger.sources.inputs import COARSE, DETAILED, Inputs
+from townledger.sources.reports import MART, MART_INPUTS
 from townledger.sources.store import Draft, Store
 
 
@@ -16,8 +17,10 @@ def budget_mart_build(
     Expenses are negative. A category with a missing amount is null, and the two totals add up
     what is known. A rerun replaces the table ``budget_mart``.
     """
-    reports = totals.monthly_reports(*Inputs(spark, data_dir).ledger_with(COARSE))
-    return Store(spark, output_dir).publish("budget_mart", totals.in_millions(reports))
+    inputs = Inputs(spark, data_dir)
+    origin = inputs.fingerprint(*MART_INPUTS) if output_dir else None
+    reports = totals.monthly_reports(*inputs.ledger_with(COARSE))
+    return Store(spark, output_dir).publish(MART, totals.in_millions(reports), note=origin)
 
 
 def total_revenues_publish(
@@ -77,13 +80,16 @@ def classified_ledger(
 ) -> DataFrame:
     """Publish every ledger line of every fund with both its categories, for drilling down.
 
-    Amounts stay as they were sent, in currency units and with spending positive.
+    Amounts stay as they were sent, in currency units and with spending positive. The table is as
+    large as the ledgers, so it gets a plain copy only through ``Store.export``.
     """
     inputs = Inputs(spark, data_dir)
     ledger, coarse, detailed = inputs.ledger_with(COARSE, DETAILED, columns=["cod_budget"])
     lines = ledger.select("categ", *REPORT, "fund_typ", "cod_budget", "code", "fakt_amt")
-    classified = classification.with_categories(lines, coarse, detailed)
-    return Store(spark, output_dir).publish("classified_ledger", classified)
+    draft = Draft(Store(spark, output_dir))
+    draft.replace("classified_ledger", classification.with_categories(lines, coarse, detailed))
+    draft.commit()
+    return draft.written("classified_ledger")
 
 
 def merged_city_mart(
@@ -91,12 +97,14 @@ def merged_city_mart(
 ) -> DataFrame:
     """Publish the wide mart with respelled and merged cities joined into one series each.
 
-    Names that share budget codes count as one city, under the first of them in code point order.
-    Only the totals are renamed and added up again, so no ledger row goes through a join.
+    Names count as one city, under the first in code point order, if a budget is listed under them
+    or has reported a month mostly under them. Stray rows link nothing. ``name_count`` and the first
+    ``merged_names`` show what was joined, and the table ``merged_names`` has them all. Only the
+    totals are renamed and added up again, so no ledger row goes through a join.
     """
     inputs = Inputs(spark, data_dir)
     ledger, taxonomy = inputs.ledger_with(COARSE, columns=["cod_budget"])
-    groups = identity.name_groups(ledger, inputs.table("city_codes"))
+    groups = identity.name_groups(identity.reporting_names(ledger), inputs.table("city_codes"))
     merged = (
         totals.report_totals(totals.classified_lines(ledger, taxonomy), taxonomy)
         .transform(identity.under_group_names, groups)
@@ -104,4 +112,7 @@ def merged_city_mart(
         .transform(totals.report_totals, taxonomy)
         .transform(totals.mart_columns, taxonomy)
     )
-    return Store(spark, output_dir).publish("merged_city_mart", totals.in_millions(merged))
+    store = Store(spark, output_dir)
+    names = store.publish("merged_names", groups.where("city != group_city").drop("codes"))
+    labelled = identity.with_merged_names(totals.in_millions(merged), names)
+    return store.publish("merged_city_mart", labelled)

@@ -8,6 +8,7 @@ base turns its sign.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from townledger.categories import RANKING_INDICATORS
 from townledger.defaults import (
@@ -18,6 +19,7 @@ from townledger.defaults import (
     SELECTED_YEAR,
 )
 from townledger.errors import check_choice, check_count
+from townledger.lookups.prices import PriceIndex
 from townledger.operators import estimates, indicators, ranking, totals
 from townledger.operators.ordering import preview
 from townledger.sources.inputs import COARSE, Inputs, csv_table
@@ -43,6 +45,25 @@ def city_change_ranking(
     return ranking.rank_cities(changes).drop(*ranking.RANKING)
 
 
+def real_change_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    indicator: str = "income",
+    base_year: int = BASE_YEAR,
+    year: int = SELECTED_YEAR,
+) -> DataFrame:
+    """Rank the cities by their change at constant prices, so that inflation is not growth.
+
+    Figures are year to date, so each is deflated by the mean price of the months that it covers.
+    Changes that agree to nine decimals are a tie.
+    """
+    rows = _read(spark, data_dir, indicator)
+    nominal = ranking.latest_changes(rows, [indicator], base_year, [year])
+    prices = PriceIndex.from_table(Inputs(spark, data_dir).table("price_index"))
+    changes = ranking.at_constant_prices(nominal, prices, base_year, year)
+    return ranking.rank_cities(changes, by=F.round("real_change", 9)).drop(*ranking.RANKING)
+
+
 def change_ranking_all_choices(
     spark: SparkSession,
     data_dir: str,

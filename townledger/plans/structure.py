@@ -5,7 +5,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from townledger.categories import INCOME
-from townledger.operators import estimates, planning, structure
+from townledger.operators import estimates, planning, residents, structure
 from townledger.operators.totals import REPORT, monthly_reports
 from townledger.sources.inputs import COARSE, Inputs
 
@@ -15,6 +15,13 @@ def fiscal_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.fiscal_ratios(monthly_reports(*Inputs(spark, data_dir).ledger_with(COARSE)))
 
 
+def per_resident_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenues, spending and surplus per resident, with each city's ranks among the month's."""
+    inputs = Inputs(spark, data_dir)
+    figures = residents.per_resident(*inputs.ledger_with(COARSE), inputs.table("city_residents"))
+    return residents.with_ranks(figures)
+
+
 def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category at city, region and national level; missing amounts are skipped."""
     ledger, taxonomy = Inputs(spark, data_dir).ledger_with(COARSE, columns=["cod_budget"])

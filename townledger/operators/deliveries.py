@@ -1,9 +1,18 @@
-"""When exports arrived, judged by what their senders declare and whatever the files hold."""
+"""When exports arrived, for the cities and months that their senders declare."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from townledger.categories import CATEGS, EXPENSE, INCOME
+from townledger.functions import constant
+from townledger.functions.periods import within_periods
+from townledger.operators.joins import stack
+from townledger.operators.totals import REPORT, total_fund
+
 DELIVERY_COLUMNS = ("file_id", "received_at", "budget_item", "sender", "rep_period")
+IS_LEDGER = "budget_item IN ('INCOMES', 'EXPENSES')"
 
 
 def pair_exports(files: DataFrame) -> DataFrame:
@@ -24,7 +33,7 @@ def pair_exports(files: DataFrame) -> DataFrame:
     )
     later = F.greatest("incomes.received_at", "expenses.received_at")
     return (
-        files.where("sender IS NOT NULL AND budget_item IN ('INCOMES', 'EXPENSES')")
+        files.where(f"sender IS NOT NULL AND {IS_LEDGER}")
         .groupBy("sender", "rep_period")
         .agg(first_of("INCOMES").alias("incomes"), first_of("EXPENSES").alias("expenses"))
         .select(
@@ -38,12 +47,69 @@ def pair_exports(files: DataFrame) -> DataFrame:
     )
 
 
-def sender_delays(pairs: DataFrame) -> DataFrame:
-    """Per sender, how many days after a month's last day its ``pair_exports`` were complete."""
-    delay = F.date_diff(F.col("complete_at").cast("date"), F.last_day("rep_period"))
-    return pairs.groupBy("sender").agg(
-        F.count("complete_at").alias("complete_count"),
-        F.count_if(F.isnull("complete_at")).alias("awaiting_count"),
-        F.avg(delay).alias("mean_delay_days"),
-        F.max(delay).alias("worst_delay_days"),
+def delivery_status(
+    files: DataFrame,
+    usable_ids: DataFrame,
+    ledger: DataFrame,
+    cities: DataFrame,
+    as_of: date | None = None,
+) -> DataFrame:
+    """For every city and every month that is due, whether both ledgers are in, and how late.
+
+    The cities are those given and all senders. The months run from the first that any file declares
+    to the last that has ended or been declared by ``as_of``, by default the day of the latest file.
+    A ledger is in if its table has the city's month, or with the first file among ``usable_ids``.
+    ``delay_days`` count from the month's last day to ``complete_at``, which is null if no file was
+    needed. For an open month, ``days_overdue`` count to ``as_of``.
+    """
+    day = F.col("received_at").cast("date")
+    files = files.where(f"sender IS NOT NULL AND {IS_LEDGER}")
+    files = files.where(day <= as_of) if as_of else files
+    today = F.lit(as_of) if as_of else F.max(day)
+    last = F.greatest(F.max("rep_period"), F.add_months(F.trunc(today, "month"), -1))
+    span = F.sequence(F.trunc(F.min("rep_period"), "month"), last, F.expr("INTERVAL 1 MONTH"))
+    as_of, months = files.agg(today, F.coalesce(span, F.array())).first()
+    arrivals = (
+        files.distinct()
+        .join(usable_ids.distinct().withColumn("is_usable", F.lit(True)), "file_id", "left")
+        .selectExpr("*", "sender AS city", "left(budget_item, 3) AS categ")
+    )
+    due = (
+        stack([cities.select("city"), files.selectExpr("sender AS city")])
+        .distinct()
+        .withColumn("rep_period", F.explode(constant(list(map(str, months)), "array<date>")))
+        .withColumn("is_due", F.lit(True))
+    )
+    stored = total_fund(ledger).where(within_periods(months)).selectExpr("*", "true AS is_stored")
+
+    def is_in(categ: str) -> Column:
+        return F.expr(f"count_if(categ = '{categ}' AND (is_stored OR is_usable)) > 0")
+
+    def needed_file_at(categ: str) -> Column:
+        first = F.expr(f"min(received_at) FILTER (WHERE categ = '{categ}' AND is_usable)")
+        return F.when(F.expr(f"count_if(categ = '{categ}' AND is_stored) = 0"), first)
+
+    is_complete, month_end = is_in(INCOME) & is_in(EXPENSE), F.last_day("rep_period")
+    status = (
+        F.when(is_complete, "complete")
+        .when(is_in(INCOME), "awaiting_expenses")
+        .when(is_in(EXPENSE), "awaiting_incomes")
+        .otherwise("awaiting_both")
+    )
+    complete_at = F.when(is_complete, F.greatest(*map(needed_file_at, CATEGS)))
+    overdue = F.greatest(F.date_diff(F.lit(as_of), month_end), F.lit(0))
+    return (
+        stack([due, arrivals, stored])
+        .withColumn("rep_period", F.trunc("rep_period", "month"))
+        .groupBy(*REPORT)
+        .agg(
+            F.bool_or("is_due").alias("is_due"),
+            status.alias("status"),
+            complete_at.alias("complete_at"),
+            F.date_diff(complete_at.cast("date"), month_end).alias("delay_days"),
+            F.when(~is_complete, overdue).alias("days_overdue"),
+            (F.count("file_id") - F.count("is_usable")).alias("unusable_count"),
+        )
+        .where("is_due")
+        .drop("is_due")
     )

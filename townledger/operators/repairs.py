@@ -1,13 +1,17 @@
 """Undoing the slips whose intent is clear. Only jobs that say so use these."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from townledger.categories import FUNDS
+from townledger.categories import FUNDS, TOTAL_FUND
 from townledger.functions import constant
-from townledger.functions.money import cents, millions, sum_or_zero
+from townledger.functions.money import cents, millions, strict_sum, sum_or_zero
+from townledger.lookups.taxonomy import CATEGORY_ID, Taxonomy
 from townledger.operators.joins import stack, with_city
-from townledger.operators.totals import REPORT, total_fund
+from townledger.operators.totals import REPORT, classified_lines, mart_columns, report_totals
+from townledger.sources.schemas import LEDGERS
 
 # How senders misspell a fund: in lower case, or with the Cyrillic letter that looks the same.
 MISSPELLED_FUNDS = {
@@ -40,19 +44,49 @@ def unknown_funds(ledger: DataFrame) -> DataFrame:
     )
 
 
-def repaired_total_fund(ledger: DataFrame, city_codes: DataFrame) -> DataFrame:
-    """The rows that are meant for the total fund, each once, under their budget's listed city.
+def budget_totals(ledgers: Mapping[str, DataFrame], taxonomy: Taxonomy) -> DataFrame:
+    """What is meant for the total fund, per budget, month, city and category.
 
-    The ledger needs ``cod_budget``. Rows of one line with different amounts all stay, since
-    nothing tells which is right.
+    ``ledgers`` are the whole tables by categ. ``shown_cents`` adds the rows that the dashboard
+    counts, if ``is_shown``, and ``cents`` adds each row once. Rows repeat each other if their line
+    and amount are equal; without a code, all their other fields must be equal too. A row that
+    stands under several cities ``is_first`` under one of them.
     """
+    line = ["categ", "cod_budget", "rep_period", "code", "fakt_amt", "details"]
+    is_first = F.row_number().over(Window.partitionBy(*line).orderBy("city")) == 1
+    is_shown = (F.col("shown") > 0).alias("is_shown")
     return (
-        total_fund(ledger.withColumn("fund_typ", likely_fund()))
-        .transform(with_city, city_codes, "listed_city")
+        stack(_with_details(categ, rows) for categ, rows in ledgers.items())
+        .where(likely_fund() == TOTAL_FUND)
+        .groupBy(*line, "city")
+        .agg(F.count_if(F.col("fund_typ") == TOTAL_FUND).alias("shown"))
+        .withColumns({"is_first": is_first, "fund_typ": F.lit(TOTAL_FUND)})
+        .transform(classified_lines, taxonomy)
+        .groupBy(*REPORT, "cod_budget", CATEGORY_ID, "is_first", is_shown)
+        .agg(
+            strict_sum("cents").alias("cents"),
+            strict_sum(F.col("cents") * F.col("shown")).alias("shown_cents"),
+        )
+    )
+
+
+def shown_reports(totals: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """The dashboard's ``monthly_reports``, from ``budget_totals``."""
+    lines = totals.where("is_shown").withColumn("cents", F.col("shown_cents"))
+    return mart_columns(report_totals(lines, taxonomy), taxonomy)
+
+
+def repaired_reports(totals: DataFrame, taxonomy: Taxonomy, city_codes: DataFrame) -> DataFrame:
+    """The same with misspelled funds counted, each row once, under its budget's listed city.
+
+    Rows of one line with different amounts all stay, since nothing tells which is right.
+    """
+    lines = (
+        with_city(totals, city_codes, "listed_city")
+        .where("listed_city IS NULL OR is_first")
         .withColumn("city", F.coalesce("listed_city", "city"))
-        .select(*ledger.columns)
-        .distinct()
     )
+    return mart_columns(report_totals(lines, taxonomy), taxonomy)
 
 
 def changed_reports(shown: DataFrame, repaired: DataFrame) -> DataFrame:
@@ -73,3 +107,12 @@ def changed_reports(shown: DataFrame, repaired: DataFrame) -> DataFrame:
         .agg(*(F.max(name).alias(name) for name in versions.columns if name not in REPORT))
         .where("NOT (shown_revenues <=> repaired_revenues AND shown_surplus <=> repaired_surplus)")
     )
+
+
+def _with_details(categ: str, ledger: DataFrame) -> DataFrame:
+    """A table as a ledger whose rows without a code have their other fields as ``details``."""
+    code = LEDGERS[categ][1]["code"]
+    common = [*REPORT, "cod_budget", "fund_typ", "fakt_amt"]
+    others = F.to_json(F.struct(*(name for name in ledger.columns if name not in common)))
+    details = F.when(F.isnull(code), others).alias("details")
+    return ledger.select(F.lit(categ).alias("categ"), *common, F.col(code).alias("code"), details)

@@ -1,5 +1,7 @@
 """Jobs on the raw CSV exports that the cities send."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from townledger.operators import deliveries, exports
@@ -41,7 +43,18 @@ def report_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.header_drift(files, inputs.dictionary())
 
 
-def sender_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after a month's end each city has delivered both ledgers, to know whom to chase."""
-    files = Inputs(spark, data_dir).table("report_files", *deliveries.DELIVERY_COLUMNS)
-    return deliveries.sender_delays(deliveries.pair_exports(files))
+def sender_timeliness(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Whom to chase: each city's due months, with the days that each took or is overdue.
+
+    A file without a single loadable line is no delivery. ``as_of`` is an ISO date.
+    """
+    inputs = Inputs(spark, data_dir)
+    bodies = inputs.table("report_files", *loading.FILE_COLUMNS)
+    lines = exports.parse_exports(bodies.where(deliveries.IS_LEDGER), inputs.dictionary())
+    return deliveries.delivery_status(
+        inputs.table("report_files", *deliveries.DELIVERY_COLUMNS),
+        lines.where("reason IS NULL").select("file_id"),
+        inputs.ledger(),
+        inputs.table("city_codes"),
+        date.fromisoformat(as_of) if as_of else None,
+    )

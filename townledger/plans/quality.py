@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townledger.errors import InputError
 from townledger.operators import audits, coverage, identity, repairs
-from townledger.operators.totals import monthly_reports
 from townledger.sources.inputs import COARSE, Inputs
-from townledger.sources.schemas import DATASETS
-from townledger.workspace import run_together
+from townledger.sources.schemas import DATASETS, LEDGERS
+from townledger.workspace import run_together, written
 
 
 def dictionary_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +53,11 @@ def falling_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dashboard would show instead if funds, cities and repeated rows were put right."""
     inputs = Inputs(spark, data_dir)
-    ledger, taxonomy = inputs.ledger_with(COARSE, columns=["cod_budget"])
-    repaired = repairs.repaired_total_fund(ledger, inputs.table("city_codes"))
-    return repairs.changed_reports(
-        monthly_reports(ledger, taxonomy), monthly_reports(repaired, taxonomy)
-    )
+    ledgers = {categ: inputs.table(name) for categ, (name, _) in LEDGERS.items()}
+    taxonomy = inputs.taxonomy()
+    totals = written(repairs.budget_totals(ledgers, taxonomy))
+    repaired = repairs.repaired_reports(totals, taxonomy, inputs.table("city_codes"))
+    return repairs.changed_reports(repairs.shown_reports(totals, taxonomy), repaired)
 
 
 def reported_percent_audit(spark: SparkSession, data_dir: str) -> DataFrame:

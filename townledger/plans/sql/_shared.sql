@@ -2,12 +2,16 @@
 WITH ledger AS (
     SELECT 'INC' AS categ, city, rep_period, fund_typ, cod_budget, cod_inco AS code,
            name_inc AS line_name, zat_amt, fakt_amt, done_corr_year_pct,
-           fakt_amt::DECIMAL(18, 2) AS amount, amount AS signed
+           fakt_amt::DECIMAL(18, 2) AS amount, amount AS signed,
+           to_json((name_inc, zat_amt, plans_amt, done_corr_year_pct)) AS details
     FROM incomes
     UNION ALL
     SELECT 'EXP', city, rep_period, fund_typ, cod_budget, cod_cons_ek,
            cod_cons_ek_name, zat_amt, fakt_amt, done_corr_year_pct,
-           fakt_amt::DECIMAL(18, 2) AS amount, -amount
+           fakt_amt::DECIMAL(18, 2) AS amount, -amount,
+           to_json((cod_cons_ek_name, zat_amt, plans_amt, fakt_v2mb_amt, faktsik_amt,
+                    faktsik_v2mb_amt, faktspp_amt, faktspp_v2mb_amt, faktsid_amt,
+                    faktsid_v2mb_amt, done_corr_year_pct))
     FROM expenses
 ),
 classified AS (

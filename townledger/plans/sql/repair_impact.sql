@@ -1,6 +1,6 @@
 WITH repaired_lines AS (
     SELECT DISTINCT categ, coalesce(c.city, l.city) AS city, rep_period, cod_budget, code,
-                    category, signed
+                    category, signed, IF(code IS NULL, details, NULL)
     FROM classified l
     LEFT JOIN city_codes c ON c.value = l.cod_budget
     WHERE trim(fund_typ, ' ') IN ('T', 't', chr(1058), chr(1090))

@@ -169,18 +169,41 @@ def test_a_suggestion_ignores_the_code_the_case_and_extra_spaces(spark, tables):
     )
 
 
-def test_reports_in_the_wrong_unit_stand_out_from_the_rest(spark, large_dir, tmp_path):
-    # The fault is made up for the test: some cities send June's expenses in cents.
-    is_faulty = "length(city) = 10 AND rep_period = DATE '2024-06-01'"
-    in_cents = f"SELECT * REPLACE (fakt_amt * IF({is_faulty}, 100, 1) AS fakt_amt) FROM {{}}"
-    data_dir = altered_copy(large_dir, tmp_path, expenses=in_cents)
-    spent = f"SELECT city, rep_period FROM totals WHERE categ = 'EXP' AND total < 0 AND {is_faulty}"
-    faulty = set(fetch(spent, data_dir))
+# The faults are made up for the test. Each strikes the expenses of some cities in one month.
+IN_CENTS = "length(city) = 10 AND rep_period = DATE '2024-06-01'"
+DOUBLED = "length(city) = 11 AND rep_period = DATE '2024-02-01' AND cod_budget = last_budget"
+LOST = """rep_period = DATE '2024-09-01' AND cod_budget = last_budget
+          AND cod_budget != first_budget AND length(city) % 2 = 0"""
+WITH_BUDGETS = """(SELECT *, min(cod_budget) OVER report AS first_budget,
+                          max(cod_budget) OVER report AS last_budget
+                   FROM expenses WINDOW report AS (PARTITION BY city, rep_period))"""
+
+# Reports without a null amount or a repeated line that have all of their city's budgets.
+SOUND = """
+    SELECT city, rep_period FROM total_fund
+    WHERE year(rep_period) = 2024 AND city IS NOT NULL
+    GROUP BY city, rep_period
+    QUALIFY count(*) = count(fakt_amt) AND count(*) = count(DISTINCT (categ, cod_budget, code))
+        AND count(DISTINCT (categ, cod_budget)) = max(count(DISTINCT (categ, cod_budget)))
+                OVER (PARTITION BY city)"""
+
+
+def test_faulty_reports_stand_out_and_sound_ones_raise_few_alarms(spark, large_dir, tmp_path):
+    expenses = f"""
+        SELECT * REPLACE (fakt_amt * IF({IN_CENTS}, 100, 1) AS fakt_amt)
+        FROM {WITH_BUDGETS} WHERE ({LOST}) IS NOT TRUE
+        UNION ALL FROM {WITH_BUDGETS} WHERE {DOUBLED}"""
+    data_dir = altered_copy(large_dir, tmp_path, expenses=expenses)
     scores = predictions.report_anomaly_scores(spark, data_dir).collect()
     flagged = {(row.city, row.rep_period) for row in scores if row.needs_review}
-    assert len(faulty) >= 20
-    assert len(faulty & flagged) >= 0.95 * len(faulty)
-    assert len(flagged - faulty) <= 0.15 * len(scores)
+    sound = set(fetch(SOUND, large_dir))
+    for fault in (IN_CENTS, DOUBLED, LOST):
+        struck = f"SELECT city, rep_period FROM {WITH_BUDGETS} WHERE fund_typ = 'T' AND {fault}"
+        faulty = set(fetch(struck, large_dir)) & sound
+        sound -= faulty
+        assert len(faulty) >= 20
+        assert len(faulty & flagged) >= 0.95 * len(faulty)
+    assert len(sound) > len(scores) / 2 and len(flagged & sound) <= 0.05 * len(sound)
 
 
 def test_a_report_that_loses_a_regular_category_needs_review(spark, tables):

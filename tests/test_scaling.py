@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large tables: pruned scans, few shuffles and no hot task."""
 
 import re
+from collections import Counter
 
 import pytest
 from py4j.java_gateway import JavaObject
@@ -8,9 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import made_up
+from tests.compare import assert_same_rows
 from townledger.cli import JOBS
-from townledger.operators.joins import join_on
+from townledger.models import forecast
+from townledger.operators import repairs
+from townledger.operators.joins import join_on, salted_join
+from townledger.sources.inputs import Inputs
 from townledger.sources.schemas import DATASETS
+from townledger.sources.store import Draft
 
 COPIES = 30_000
 
@@ -45,6 +51,16 @@ def executed_steps(result: DataFrame) -> list[tuple[str, JavaObject]]:
     return steps
 
 
+def pushed_dates(scan: str) -> list[str]:
+    """The first and last days of the spans of ``rep_period`` that a scan lets Parquet skip by."""
+    return re.findall(r"ThanOrEqual\(rep_period,([0-9-]+)\)", scan)
+
+
+def most_shuffled_rows(steps: list[tuple[str, JavaObject]]) -> int:
+    shuffles = [step.metrics() for name, step in steps if name == "Exchange"]
+    return max((each.apply("shuffleRecordsWritten").value() for each in shuffles), default=0)
+
+
 @pytest.mark.parametrize(
     "job, shuffles",
     [
@@ -76,7 +92,7 @@ def test_the_bridge_of_one_city_filters_on_fund_city_and_months_at_the_scan(spar
     assert len(scans) == 2
     for scan in scans:
         assert "EqualTo(fund_typ,T)" in scan and "EqualTo(city,Velmarosk)" in scan
-        assert "In(rep_period, [2021-09-01,2024-09-01])" in scan
+        assert pushed_dates(scan) == ["2021-09-01", "2021-09-30", "2024-09-01", "2024-09-30"]
         assert not re.search("name_inc|cod_cons_ek_name|zat_amt|cod_budget", scan)
 
 
@@ -100,9 +116,61 @@ def test_the_bridge_of_one_city_filters_on_fund_city_and_months_at_the_scan(spar
     ],
 )
 def test_a_hot_key_is_reduced_before_any_shuffle(spark, hot_dir, as_if_large, job):
-    steps = executed_steps(JOBS[job](spark, hot_dir))
-    shuffles = [step.metrics() for name, step in steps if name == "Exchange"]
-    assert 0 < max(each.apply("shuffleRecordsWritten").value() for each in shuffles) < COPIES / 5
+    assert 0 < most_shuffled_rows(executed_steps(JOBS[job](spark, hot_dir))) < COPIES / 5
+
+
+def test_repairs_read_each_ledger_once_and_reduce_a_hot_budget_first(spark, hot_dir, as_if_large):
+    inputs = Inputs(spark, hot_dir)
+    ledgers = {"INC": inputs.table("incomes"), "EXP": inputs.table("expenses")}
+    steps = executed_steps(repairs.budget_totals(ledgers, made_up.TAXONOMY))
+    assert [name for name, _ in steps].count("Scan parquet") == 2
+    assert most_shuffled_rows(steps) < COPIES / 5
+    later_reads = " ".join(JOBS["repair_impact"](spark, hot_dir).inputFiles())
+    assert not re.search("incomes|expenses", later_reads)
+
+
+def test_the_forecast_reads_only_septembers_and_decembers(spark, tables):
+    data_dir = tables(incomes=[made_up.line("A", "2023-09", made_up.TAX, 1.0)])
+    incomes = Inputs(spark, data_dir).ledger(categs=["INC"])
+    steps = dict(executed_steps(forecast.autumn_revenues(incomes, made_up.TAXONOMY)))
+    scan = steps["Scan parquet"].metadata().toString()
+    assert pushed_dates(scan) == ["2023-09-01", "2023-09-30", "2023-12-01", "2023-12-31"]
+
+
+@pytest.mark.parametrize("job", ["income_revision_upsert", "monthly_report_merge"])
+def test_a_merge_shuffles_no_unchanged_row_and_joins_no_untouched_month(
+    spark, tables, as_if_large, monkeypatch, job
+):
+    periods = ("2024-08", "2024-09")
+    data_dir = tables(
+        incomes=[made_up.line(str(n), periods[n % 2], made_up.TAX, 1.0) for n in range(2_000)],
+        income_revisions=[made_up.revision(1, "2024-10-01", "1", "2024-09", made_up.TAX, 2.0)],
+        report_files=[made_up.export(1, "2024-10-01", "09.2024,T,011,5,2.00")],
+    )
+    writes, replace_parts = {}, Draft.replace_parts
+
+    def watched(draft, table, rows, *arguments, **options):
+        writes[table] = rows, options
+        replace_parts(draft, table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Draft, "replace_parts", watched)
+    JOBS[job](spark, data_dir)
+    ledger, options = writes["incomes"]
+    steps = executed_steps(ledger)
+    assert options == {"rebalance": False} and most_shuffled_rows(steps) < 10
+    joins = [step.metrics() for name, step in steps if "Join" in name]
+    assert max(each.apply("numOutputRows").value() for each in joins) <= 1_000
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_one(spark, as_if_large, hot_key):
+    key = F.when(F.col("id") % 10 > 0, F.lit(hot_key)).otherwise(F.col("id") % 100)
+    rows, table = spark.range(7_000).withColumn("key", key), spark.range(50).toDF("key")
+    table = table.withColumn("value", -F.col("key"))
+    joined = salted_join(rows, table, ["key"], ["id"], "left")
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < 3_500
+    assert_same_rows([row[:-1] for row in placed], rows.join(table, "key", "left").collect())
 
 
 def test_a_join_onto_a_grouped_lookup_can_split_a_hot_key(spark, as_if_large, configure):

@@ -1,13 +1,16 @@
 """Scoring monthly reports by how far they are from what the city and its peers usually report.
 
 A category's *pace* is the logarithm of its year-to-date total per elapsed month. From earlier years
-the model learns, over all cities, how far a pace normally lies from the middle pace of the city's
-last three reports, for each category and calendar month. This absorbs the seasons, and the wide
-swings with which every year begins.
+the model learns how far a pace normally lies from the middle pace of the city's last three reports,
+for each category and calendar month. This absorbs the seasons, and the wide swings with which every
+year begins. A city's *peers*, from whom this is learned, are those in its third by size.
 
 A new report is then compared with whichever of those three it is closest to, so that neither one
 bad report nor a lasting change raises a second alarm. A category that the city has not reported
-lately is compared with the middle category of the same report, as it usually stands in all cities.
+lately is compared with the middle category of the same report, as it usually stands among peers.
+
+A small budget that is lost or loaded twice hardly moves its city's totals, so the budgets of each
+report are checked as well.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +20,7 @@ from townledger.categories import CATEGORY_COLUMNS
 from townledger.functions import constant
 from townledger.functions.money import millions
 from townledger.operators.ordering import binned_quantiles
-from townledger.operators.totals import REPORT, named_cities
+from townledger.operators.totals import REPORT, named_cities, total_fund
 
 # A report needs review from this many standard deviations on.
 REVIEW_SCORE = 6.0
@@ -31,19 +34,40 @@ MIN_SPREAD = 50
 # The median, and one standard deviation to either side if differences are normally distributed.
 _NORMS = {"low": 0.16, "typical": 0.5, "high": 0.84}
 
-# Two bases, eleven categories and twelve months: the broadcast norms have 264 rows at most.
-_SITUATION = ["basis", "index", "report_month"]
+# Two bases, three sizes, eleven categories and twelve months: the norms have 792 rows at most.
+_SITUATION = ["basis", "size_class", "index", "report_month"]
+
 
+def budget_checks(ledger: DataFrame) -> DataFrame:
+    """Per report, how many of its budgets' ledgers are there twice, and how many are lost.
 
-def score_reports(reports: DataFrame, year: int, limit: float = REVIEW_SCORE) -> DataFrame:
+    One is ``doubled`` if each of its lines occurs an even number of times. ``lost`` is how many
+    fewer there are than in each of the last three reports.
+    """
+    earlier = Window.partitionBy("city").orderBy("rep_period").rowsBetween(-RECENT_REPORTS, -1)
+    lost = F.greatest(F.min("parts").over(earlier) - F.col("parts"), F.lit(0))
+    return (
+        named_cities(total_fund(ledger))
+        .groupBy("city", F.trunc("rep_period", "month").alias("rep_period"), "cod_budget", "categ")
+        .agg((F.bit_xor(F.xxhash64("code", "fakt_amt")) == 0).alias("is_doubled"))
+        .groupBy(*REPORT)
+        .agg(F.count("*").alias("parts"), F.count_if("is_doubled").alias("doubled"))
+        .select(*REPORT, "doubled", lost.alias("lost"))
+    )
+
+
+def score_reports(
+    reports: DataFrame, checks: DataFrame, year: int, limit: float = REVIEW_SCORE
+) -> DataFrame:
     """Score each named city's ``monthly_reports`` of a year by what the years before it teach.
 
     ``score`` is the largest deviation of any category, in standard deviations; it is null if
     nothing could be compared. ``category``, its ``value`` and ``expected_value`` in millions and
     the ``basis`` of that expectation explain it. ``missing_categories`` are those that each of the
-    last three reports had and this one lacks. Either can set ``needs_review``.
+    last three reports had and this one lacks. Either, or one of the ``budget_checks``, can set
+    ``needs_review``, and ``reason`` names the plainest cause.
     """
-    categories = _category_paces(named_cities(reports))
+    categories = _category_paces(named_cities(reports), year)
     norms = _norms(categories.where(F.year("rep_period") < year))
     spread = F.greatest((F.col("high") - F.col("low")) / 2, F.lit(MIN_SPREAD))
     finding = F.struct(
@@ -54,7 +78,12 @@ def score_reports(reports: DataFrame, year: int, limit: float = REVIEW_SCORE) ->
         "basis",
     )
     is_missing = F.isnull("pace") & (F.size("recent") == RECENT_REPORTS)
-    needs_review = (F.zeroifnull("score") >= limit) | (F.size("missing_categories") > 0)
+    reason = (
+        F.when(F.col("doubled") > 0, "loaded_twice")
+        .when(F.col("lost") > 0, "lost_budget")
+        .when(F.size("missing_categories") > 0, "missing_category")
+        .when(F.col("score") >= limit, "unusual_amount")
+    )
     return (
         categories.where(F.year("rep_period") == year)
         .withColumn("basis", F.when(F.size("recent") > 0, "own_history").otherwise("peer_mix"))
@@ -67,22 +96,32 @@ def score_reports(reports: DataFrame, year: int, limit: float = REVIEW_SCORE) ->
             F.collect_list(F.when(is_missing, F.col("category"))).alias("missing"),
         )
         .select(*REPORT, "worst.*", F.sort_array("missing").alias("missing_categories"))
-        .withColumn("needs_review", needs_review)
+        .join(checks, list(REPORT))
+        .withColumns({"needs_review": reason.isNotNull(), "reason": reason})
+        .drop("doubled", "lost")
     )
 
 
-def _category_paces(reports: DataFrame) -> DataFrame:
+def _category_paces(reports: DataFrame, year: int) -> DataFrame:
     """A row per report and category: its ``pace``, its ``recent`` ones, the report's ``middle``."""
     pace = f"CAST(ln(nullif(abs(total), 0) / month(rep_period)) * {STEPS} AS INT)"
     earlier = Window.partitionBy("city").orderBy("rep_period").rowsBetween(-RECENT_REPORTS, -1)
-    return (
+    paced = (
         reports.select(*REPORT, F.array(*CATEGORY_COLUMNS.values()).alias("totals"))
         .selectExpr("*", f"transform(totals, total -> {pace}) AS paces")
-        .withColumn("earlier", F.collect_list("paces").over(earlier))
         .withColumn("middle", _middle(F.array_compact("paces")))
+    )
+    history = paced.where(F.year("rep_period") < year)
+    borders = binned_quantiles(history, [], "middle", {"small": 1 / 3, "large": 2 / 3}).first()
+    size = F.coalesce(_middle(F.collect_list("middle").over(earlier)), "middle")
+    size_class = sum(F.when(size > F.lit(border), 1).otherwise(0) for border in borders)
+    return (
+        paced.withColumn("earlier", F.collect_list("paces").over(earlier))
+        .withColumn("size_class", size_class)
         .select("*", F.posexplode("paces").alias("index", "pace"))
         .selectExpr(
             *REPORT,
+            "size_class",
             "index",
             "pace",
             "middle",
@@ -96,11 +135,10 @@ def _category_paces(reports: DataFrame) -> DataFrame:
 def _norms(history: DataFrame) -> DataFrame:
     """Per situation, the ``_NORMS`` of the difference between a pace and its basis."""
     differences = history.select(
-        "index",
-        "report_month",
+        *_SITUATION[1:],
         (F.col("pace") - _middle(F.col("recent"))).alias("own_history"),
         (F.col("pace") - F.col("middle")).alias("peer_mix"),
-    ).unpivot(["index", "report_month"], None, "basis", "difference")
+    ).unpivot(_SITUATION[1:], None, "basis", "difference")
     return binned_quantiles(differences, _SITUATION, "difference", _NORMS)
 
 

@@ -3,10 +3,12 @@
 A *tree* is either the number of a cell or a tuple (axis, cut, lower tree, upper tree).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 Tree = int | tuple
 
@@ -17,6 +19,11 @@ BLOCK_DISTANCES = 1 << 18
 ROUNDING = 1e-12
 
 
+def points_of(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Profiles as the rows of a matrix."""
+    return np.asarray(pc.list_flatten(profiles)).reshape(len(profiles), -1)
+
+
 def split_space(sample: np.ndarray, min_size: int, max_size: int) -> Tree:
     """Halve the space along its widest axis until a cell has few enough of the sample's points."""
     numbers = count()
@@ -35,6 +42,18 @@ def split_space(sample: np.ndarray, min_size: int, max_size: int) -> Tree:
     return split(sample)
 
 
+def grafted(tree: Tree, subtrees: Mapping[int, Tree]) -> Tree:
+    """The tree with some cells replaced by trees of their own, and all cells numbered anew."""
+    numbers = count()
+
+    def copy(node: Tree, grafts: Mapping[int, Tree]) -> Tree:
+        if not isinstance(node, int):
+            return *node[:2], copy(node[2], grafts), copy(node[3], grafts)
+        return copy(grafts[node], {}) if node in grafts else next(numbers)
+
+    return copy(tree, subtrees)
+
+
 def cells_in_reach(tree: Tree, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
     """Each cell with the indices of the points that lie in it or within their radius of it."""
     pending = [(tree, np.arange(len(points)), np.zeros_like(points))]

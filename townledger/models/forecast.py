@@ -7,6 +7,7 @@ sum over it is exact.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from townledger.categories import REVENUE_CATEGORIES
 from townledger.functions import constant
 from townledger.functions.money import millions, ratio
+from townledger.functions.periods import within_periods
 from townledger.lookups.taxonomy import Taxonomy
 from townledger.operators.ordering import binned_quantiles
 from townledger.operators.totals import classified_lines, named_cities
@@ -31,9 +33,11 @@ def autumn_revenues(incomes: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     def revenue_by(month: int) -> Column:
         return millions(F.sum(F.when(F.month("rep_period") == month, F.col("cents"))))
 
+    # Only dates reach the scan, so the years are looked up first, from that one column.
+    years = incomes.select(F.year("rep_period")).dropna().distinct().collect()
+    autumns = within_periods(date(year, month, 1) for (year,) in years for month in (9, 12))
     return (
-        classified_lines(named_cities(incomes), taxonomy)
-        .where("month(rep_period) IN (9, 12)")
+        classified_lines(named_cities(incomes).where(autumns), taxonomy)
         .where(taxonomy.is_any_of(REVENUE_CATEGORIES))
         .groupBy("city", F.year("rep_period").alias("report_year"))
         .agg(revenue_by(9).alias("september"), revenue_by(12).alias("december"))

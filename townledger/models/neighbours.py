@@ -5,13 +5,15 @@ The peers in a city's own cell give a radius inside which its true peers must li
 sent to just the cells within that radius, and the best answers from those cells are kept.
 """
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townledger.functions import constant
 from townledger.models import cells
 from townledger.operators.joins import join_on
 from townledger.operators.ordering import first_rows
@@ -19,10 +21,10 @@ from townledger.workspace import checkpoint
 
 CELL_SIZE = 4_096
 
-# The cell borders are drawn from a sample of this many profiles per cell, and no more in all. The
-# sample decides only how evenly the work is spread, never the result.
+# A cell that is too large is cut by a sample of its own, with this many profiles for each new cell
+# and into about this many at most. Samples decide how evenly the work is spread, never the result.
 SAMPLE_PER_CELL = 32
-MAX_SAMPLE = 1_000_000
+CUTS_AT_ONCE = 1_024
 
 # Widens a radius by more than any floating-point error in comparing it with a cell's border.
 _SLACK = 1 + 1e-9
@@ -61,17 +63,10 @@ def nearest_peers(profiles: DataFrame, count: int, cell_size: int = CELL_SIZE) -
 
 def _near_pairs(candidates: DataFrame, wanted: int, cell_size: int) -> DataFrame:
     """A few more (city, peer, distance) than each city's ``wanted`` nearest, itself included."""
-    tree = _draw_cells(candidates, wanted, cell_size)
-
-    def points_of(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        return np.asarray(pc.list_flatten(profiles)).reshape(len(profiles), -1)
-
-    @F.arrow_udf("int")
-    def home_cell(profiles: pa.Array) -> pa.Array:
-        return pa.array(cells.home_cells(tree, points_of(profiles)))
+    tree, homes = _draw_cells(candidates, wanted, cell_size)
 
     def plan_visits(cell: pa.Table) -> pa.Table:
-        points = points_of(cell["profile"])
+        points = cells.points_of(cell["profile"])
         radii = cells.radii_to_hold(points, wanted) * _SLACK
         hosts, guests = zip(*cells.cells_in_reach(tree, points, radii))
         visits = pa.table({"guest": cell["city"], "point": cell["profile"], "radius": radii})
@@ -80,12 +75,13 @@ def _near_pairs(candidates: DataFrame, wanted: int, cell_size: int) -> DataFrame
 
     def search(visits: pa.Table, cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("city")
-        points, radii = points_of(visits["point"]), visits["radius"].to_numpy()
-        rows, peers, distances = cells.nearest(points, points_of(cell["profile"]), wanted, radii)
+        points, radii = cells.points_of(visits["point"]), visits["radius"].to_numpy()
+        others = cells.points_of(cell["profile"])
+        rows, peers, distances = cells.nearest(points, others, wanted, radii)
         names = {"city": visits["guest"].take(rows), "peer": cell["city"].take(peers)}
         return pa.table(names | {"distance": distances})
 
-    residents = checkpoint(candidates.withColumn("cell", home_cell("profile"))).groupBy("cell")
+    residents = homes.groupBy("cell")
     return (
         residents.applyInArrow(plan_visits, _VISITS)
         .groupBy("host")
@@ -94,9 +90,33 @@ def _near_pairs(candidates: DataFrame, wanted: int, cell_size: int) -> DataFrame
     )
 
 
-def _draw_cells(candidates: DataFrame, min_size: int, cell_size: int) -> cells.Tree:
-    """Cells of up to about ``cell_size`` candidates and, if there are several, ``min_size``."""
-    fraction = min(1.0, SAMPLE_PER_CELL / cell_size, MAX_SAMPLE / max(candidates.count(), 1))
-    sample = candidates.select("profile").sample(fraction, seed=0).take(MAX_SAMPLE)
-    max_size = max(int(cell_size * fraction), 2 * min_size)
-    return cells.split_space(np.array([row.profile for row in sample]), min_size, max_size)
+def _draw_cells(
+    candidates: DataFrame, min_size: int, cell_size: int
+) -> tuple[cells.Tree, DataFrame]:
+    """Cells of about ``cell_size`` candidates and at least ``min_size``, and each one's ``cell``.
+
+    Starting from a single one, cells that are too large are cut, each in its own task, until none
+    is left or none can be cut.
+    """
+    tree, homes = 0, candidates.withColumn("cell", F.lit(0))
+    per_cell = max(min(SAMPLE_PER_CELL, cell_size), 2 * min_size)
+
+    def cut(sample: pa.Table) -> pa.Table:
+        subtree = cells.split_space(cells.points_of(sample["profile"]), min_size, per_cell)
+        return pa.table({"cell": sample["cell"][:1], "subtree": [pickle.dumps(subtree)]})
+
+    def home_cell(profiles: pa.Array) -> pa.Array:
+        return pa.array(cells.home_cells(tree, cells.points_of(profiles)))
+
+    while True:
+        crowded = homes.groupBy("cell").count().where(F.col("count") > 2 * cell_size)
+        stride = F.greatest(F.lit(cell_size), F.col("count") / CUTS_AT_ONCE) / per_cell
+        rates = dict(crowded.select("cell", F.ceil(stride)).collect())
+        one_in = constant(rates, "map<string, long>")[F.col("cell").cast("string")]
+        samples = homes.where(F.pmod(F.xxhash64("city"), one_in) == 0).groupBy("cell")
+        cuts = samples.applyInArrow(cut, "cell int, subtree binary").collect() if rates else []
+        grown = cells.grafted(tree, {cell: pickle.loads(subtree) for cell, subtree in cuts})
+        if grown == tree:
+            return tree, homes
+        tree = grown
+        homes = checkpoint(candidates.withColumn("cell", F.arrow_udf(home_cell, "int")("profile")))

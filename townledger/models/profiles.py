@@ -27,8 +27,9 @@ def spending_profiles(expenses: DataFrame, taxonomy: Taxonomy, year: int) -> Dat
     if not spent:
         raise InputError("the category lookup has no expense categories")
     return (
-        classified_lines(named_cities(expenses), taxonomy)
+        named_cities(expenses)
         .where(within_periods([date(year, 12, 1)]))
+        .transform(classified_lines, taxonomy)
         .groupBy("city")
         .agg(*(F.expr(total).alias(name) for name, total in spent.items()))
         .withColumn("total", add_up(*spent))

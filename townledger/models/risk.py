@@ -1,33 +1,32 @@
 """The chance that a city ends a year in deficit, from how the year before went.
 
 The model is a logistic regression on three features, each scaled to lie from -1 to 1. December says
-most, but one null amount can turn it, so the other two look at all of the year's reports. Features
-are rounded to a few steps and Spark counts the cities and deficits of each combination. Those
-counts are all that fitting needs, so the data is passed over once instead of once per iteration.
+most, but one null amount can turn it, so the other two look at all of the year's reports.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.functions import constant
 from townledger.functions.money import millions
 from townledger.operators.totals import named_cities
+from townledger.workspace import run_together
 
 FEATURES = ["december_margin", "mean_margin", "deficit_share"]
 
 # A wider margin mostly means a report with parts missing, and says no more than this one does.
 MAX_MARGIN = 0.3
 
-# One decimal leaves each feature 21 values, and so a year at most 9,261 counts.
-DECIMALS = 1
-
 # Pulls the model towards an even chance, which keeps it finite with few cities or one outcome.
 RIDGE = 1.0
-NEWTON_STEPS = 40
+
+# Far coarser than what the order of Spark's additions changes, so that reruns agree.
+WEIGHT_DECIMALS = 6
 
 
 def year_ends(reports: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def year_ends(reports: DataFrame) -> DataFrame:
         .groupBy("city", (F.year("rep_period") + 1).alias("target_year"))
         .agg(
             millions(F.max(F.when(is_december, surplus))).alias("previous_surplus"),
-            *(F.round(value, DECIMALS).alias(name) for name, value in zip(FEATURES, features)),
+            *(value.alias(name) for name, value in zip(FEATURES, features)),
         )
         .where("previous_surplus IS NOT NULL")
         .withColumn("in_deficit", F.bool_or(F.col("previous_surplus") < 0).over(next_year))
@@ -60,13 +59,9 @@ def year_ends(reports: DataFrame) -> DataFrame:
 
 def deficit_risks(starts: DataFrame, years: Sequence[int]) -> DataFrame:
     """The ``year_ends`` before these years with their ``risk``, learned from earlier outcomes."""
-    counted = (
-        starts.where("in_deficit IS NOT NULL")
-        .groupBy("target_year", *FEATURES)
-        .agg(F.count("*").alias("cities"), F.count_if("in_deficit").alias("deficits"))
-    )
-    counts = pd.DataFrame(sorted(counted.collect()), columns=counted.columns, dtype=float)
-    models = {year: _fit(counts[counts.target_year < year]) for year in years}
+    examples = starts.where("in_deficit IS NOT NULL")
+    fits = [partial(_fit, examples.where(F.col("target_year") < year)) for year in years]
+    models = dict(zip(years, run_together(starts.sparkSession, fits)))
     weights = constant(models, "map<string, array<double>>")[F.col("target_year").cast("string")]
     log_odds = weights[0] + sum(weights[n] * F.col(name) for n, name in enumerate(FEATURES, 1))
     risks = starts.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
@@ -91,14 +86,12 @@ def risk_errors(risks: DataFrame) -> DataFrame:
     )
 
 
-def _fit(counts: pd.DataFrame) -> list[float]:
-    """The intercept and the weights of a ridge logistic regression on grouped counts."""
-    inputs = np.column_stack([np.ones(len(counts)), counts[FEATURES]])
-    cities, deficits = counts.cities.to_numpy(), counts.deficits.to_numpy()
-    weights = np.zeros(inputs.shape[1])
-    for _ in range(NEWTON_STEPS):
-        risks = 1 / (1 + np.exp(-inputs @ weights))
-        gradient = inputs.T @ (deficits - cities * risks) - RIDGE * weights
-        curvature = (inputs.T * cities * risks * (1 - risks)) @ inputs
-        weights += np.linalg.solve(curvature + RIDGE * np.eye(len(weights)), gradient)
-    return weights.tolist()
+def _fit(examples: DataFrame) -> list[float]:
+    """The intercept and the weights. Two average cities, one of each outcome, are always there."""
+    neutral = examples.sparkSession.range(2, numPartitions=1).select(
+        "id", F.array_repeat(F.lit(0.0), len(FEATURES))
+    )
+    rows = examples.select(F.col("in_deficit").cast("long"), F.array(*FEATURES)).union(neutral)
+    labelled = rows.toDF("label", "values").withColumn("features", array_to_vector("values"))
+    model = LogisticRegression(regParam=RIDGE / rows.count(), standardization=False).fit(labelled)
+    return [round(float(each), WEIGHT_DECIMALS) for each in (model.intercept, *model.coefficients)]

@@ -75,8 +75,9 @@ def report_anomaly_scores(
     This catches a report that was loaded twice or in the wrong unit, or that lost a budget, a
     category or a whole ledger.
     """
-    reports = checkpoint(monthly_reports(*Inputs(spark, data_dir).ledger_with(COARSE)))
-    return anomalies.score_reports(reports, year, limit)
+    ledger, taxonomy = Inputs(spark, data_dir).ledger_with(COARSE, columns=["cod_budget"])
+    reports = checkpoint(monthly_reports(ledger, taxonomy))
+    return anomalies.score_reports(reports, anomalies.budget_checks(ledger), year, limit)
 
 
 def _publish(

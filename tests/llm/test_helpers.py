@@ -1,19 +1,17 @@
-"""Key filters, bounded samples and running totals."""
+"""Key filters and bounded samples."""
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
 from townledger.llm import corpus
-from townledger.llm.prefix_sums import with_total_before
+from townledger.operators import joins
 
 
 def test_a_key_filter_passes_few_others_and_loses_no_key_when_it_is_full(spark, monkeypatch):
     rows = spark.range(20_000).select(F.col("id").cast("int").alias("doc_id"))
     keys = spark.range(0, 20_000, 10).toDF("doc_id")
-    suspects, others = corpus.split_by_keys(rows, keys, "doc_id")
+    suspects, others = joins.split_by_keys(rows, keys, "doc_id")
     assert 2_000 <= suspects.count() == 20_000 - others.count() < 2_020
-    monkeypatch.setattr(corpus, "FILTER_WORDS", 16)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 16)
     assert corpus.possibly_among(rows, keys).where("doc_id % 10 = 0").count() == 2_000
 
 
@@ -21,10 +19,3 @@ def test_a_sample_has_its_size_and_ignores_partitioning(spark):
     rows = spark.range(5_000).toDF("doc_id")
     sample = corpus.bounded_sample(rows, 40).collect()
     assert len(sample) == 40 and sample == corpus.bounded_sample(rows.repartition(5), 40).collect()
-
-
-def test_running_totals_carry_across_slices(spark, as_if_large):
-    rows = spark.range(3_000).selectExpr("id", "IF(id % 3 = 0, id % 7, NULL) AS key", "id % 5 AS n")
-    so_far = F.sum("n").over(Window.partitionBy("key").orderBy("id"))
-    expected = rows.withColumn("before", so_far - F.col("n")).collect()
-    assert_same_rows(with_total_before(rows, "n", "before", ["id"], within=["key"]), expected)

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"\x20\x09-\x0D"
+from townledger.operators.joins import split_by_keys
 
-# A key filter has at most this many rows of 64 bits, however many keys it stands for.
-FILTER_WORDS = 1 << 20
+WHITE_SPACE = r"\x20\x09-\x0D"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,26 +34,6 @@ def bounded_sample(rows: DataFrame, count: int) -> DataFrame:
     return rows.where(draw <= int(rate * scale)).orderBy(draw, "doc_id").limit(count)
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may be in ``keys``, and those whose key certainly is not.
-
-    The test is a bitmap of hashes of bounded size, applied where the rows are read. Only the first
-    part needs an exact join. Very many keys fill the bitmap, which costs time but loses nothing.
-    """
-
-    def place(value: Column) -> tuple[Column, Column]:
-        hashed = F.xxhash64(value.cast(keys.schema[key].dataType))
-        word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
-        shift = F.pmod(hashed, F.lit(64)).cast("int")
-        return word, F.call_function("shiftleft", F.lit(1).cast("long"), shift)
-
-    word, bit = place(F.col(key))
-    bitmap = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-    word, bit = place(F.col(key))
-    is_set = (word == bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
-    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
-
-
 def possibly_among(rows: DataFrame, keys: DataFrame, key: str = "doc_id") -> DataFrame:
     """All rows whose ``key`` is in ``keys``, and a few others, without a shuffle."""
     return split_by_keys(rows, keys, key)[0]

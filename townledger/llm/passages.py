@@ -42,9 +42,9 @@ from townledger.llm.compact_windows import (
     join_intervals,
     similar_spans,
 )
-from townledger.llm.corpus import WHITE_SPACE, possibly_among, split_by_keys, texts_of
+from townledger.llm.corpus import WHITE_SPACE, possibly_among, texts_of
 from townledger.llm.tasks import Batches, map_batches
-from townledger.operators.joins import salted_join
+from townledger.operators.joins import salted_join, split_by_keys
 from townledger.workspace import release_shuffles, written
 
 _PLACES = ("doc_id", "start", "end", "source_id", "source_start", "source_end")

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from townledger.errors import InputError, check_count
 from townledger.llm.batches import chunks
-from townledger.llm.corpus import split_by_keys, texts_of
+from townledger.llm.corpus import texts_of
 from townledger.llm.tasks import Batches, map_batches
 from townledger.operators.identity import smallest_connected
-from townledger.operators.joins import salted_join
+from townledger.operators.joins import salted_join, split_by_keys
 from townledger.workspace import written
 
 BITS = 64

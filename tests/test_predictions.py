@@ -169,11 +169,11 @@ def test_a_suggestion_ignores_the_code_the_case_and_extra_spaces(spark, tables):
     )
 
 
-# The faults are made up for the test. Each strikes the expenses of some cities in one month.
+# The faults are made up for the test. Each strikes the expenses of some cities in some month.
 IN_CENTS = "length(city) = 10 AND rep_period = DATE '2024-06-01'"
 DOUBLED = "length(city) = 11 AND rep_period = DATE '2024-02-01' AND cod_budget = last_budget"
-LOST = """rep_period = DATE '2024-09-01' AND cod_budget = last_budget
-          AND cod_budget != first_budget AND length(city) % 2 = 0"""
+LOST = """rep_period IN (DATE '2024-04-01', DATE '2024-09-01')
+          AND cod_budget = last_budget AND cod_budget != first_budget"""
 WITH_BUDGETS = """(SELECT *, min(cod_budget) OVER report AS first_budget,
                           max(cod_budget) OVER report AS last_budget
                    FROM expenses WINDOW report AS (PARTITION BY city, rep_period))"""

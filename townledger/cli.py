@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -49,7 +49,9 @@ JOB_MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: job
     for module in JOB_MODULES
     for name, job in vars(module).items()
@@ -57,13 +59,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job and show the start of its result; return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, shown = options.pop("job"), options.pop("input_dir"), options.pop("show")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("townledger").setLevel(logging.INFO)
-    spark, job = build_session(options.pop("master")), JOBS[name]
+    spark, job = build_session(options.pop("master")), jobs[name]
     publishes_itself = "output_dir" in inspect.signature(job).parameters
     output_dir = None if publishes_itself else options.pop("output_dir")
     try:
@@ -78,11 +80,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser("townledger", description="Municipal budget analytics.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("input_dir", help="the folder with the input tables")

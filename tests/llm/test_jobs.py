@@ -2,7 +2,6 @@
 
 import zlib
 from functools import partial
-from importlib.resources import files
 from pathlib import Path
 
 import duckdb
@@ -15,6 +14,7 @@ from tests.llm.corpora import documents, odd_rows, prose, text
 from tests.llm.test_simhash import plain_fingerprint
 from townledger.llm import jobs
 from townledger.llm.corpus import read_table
+from townledger.llm.statements import sql_statement
 from townledger.llm.subwords import tokenizer_path
 from townledger.operators.ordering import small_table
 from townledger.workspace import run_together, written
@@ -69,12 +69,10 @@ def test_job_matches_its_statement(spark, sample_dir, planted_dir, job, statemen
         with duckdb.connect() as connection:
             connection.register("documents", read_table(spark, data_dir, "documents").toArrow())
             connection.create_function("crc32", lambda s: zlib.crc32(s.encode()), [str], int)
-            source = files("townledger.llm") / "sql" / f"{statement}.sql"
-            expected = connection.sql(source.read_text(encoding="utf-8"))
+            expected = connection.sql(sql_statement(statement))
             result = job(spark, data_dir).select(*expected.columns)
             assert [SQL_TYPES[kind] for _, kind in result.dtypes] == list(map(str, expected.types))
-            pairs = zip(sorted(result.collect()), sorted(expected.fetchall()), strict=True)
-            assert all(tuple(got) == pytest.approx(wanted, rel=1e-9) for got, wanted in pairs)
+            assert_same_rows(result, expected.fetchall())
 
     run_together(spark, [partial(compare, each) for each in (sample_dir, planted_dir)])
 

@@ -9,9 +9,11 @@ from townledger.llm import (
     mixing,
     passages,
     quality,
+    revisits,
     secret_scan,
     simhash,
     token_files,
+    warc,
 )
 from townledger.llm.corpus import fold, read_table, texts_of
 from townledger.llm.exact_dedup import content_digest, exact_duplicates
@@ -101,6 +103,11 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_passages(docs, written(passages.repeated_passages(docs)))
 
 
+def archive_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each 'not modified' record in a folder of WARC files the page that it stands for."""
+    return revisits.resolve_revisits(warc.read_archives(spark, data_dir))
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the documents into a mix in which no source dominates."""
     return mixing.mix_schedule(read_table(spark, data_dir, "documents"))

@@ -8,6 +8,7 @@ counts (Morin and Bengio, 2005): exactly normalised, at about ten dot products f
 
 import heapq
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -87,10 +88,9 @@ class CodeTree(NamedTuple):
 
 class _Attended(NamedTuple):
     inputs: np.ndarray
-    queries: np.ndarray
-    keys: np.ndarray
-    values: np.ndarray
+    probes: np.ndarray
     attention: np.ndarray
+    mixtures: np.ndarray
     states: np.ndarray
 
 
@@ -133,23 +133,26 @@ class AttentionModel:
         depths, steps, nodes, states, logits = self._descend(seen.states, ids)
         counted = np.repeat(self._is_real(real).ravel(), depths)
         errors = (counted * self.tree.signs[steps] * (1 - np.tanh(logits / 2)) / 2)[:, None]
+        nodes *= errors
+        states *= errors
         targets = owners_of(offsets_of(depths))
-        d_states = _sums(targets, errors * nodes, len(depths)).reshape(seen.states.shape)
-        d_attention = d_states @ seen.values.swapaxes(1, 2)
-        d_logits = seen.attention * (d_attention - _row_sums(d_attention * seen.attention))
-        d_queries = d_logits @ seen.keys * width**-0.5
-        d_keys = d_logits.swapaxes(1, 2) @ seen.queries
-        d_values = seen.attention.swapaxes(1, 2) @ d_states
+        d_states = _sums(targets, nodes, len(depths)).reshape(seen.states.shape)
         query, key, value = self._projections
-        d_inputs = _times(d_keys, key.T) + _times(d_values, value.T)
-        d_inputs[:, -stride:] += d_states + _times(d_queries, query.T)
+        d_mixtures = _times(d_states, value.T)
+        d_attention = d_mixtures @ seen.inputs.swapaxes(1, 2)
+        d_logits = seen.attention * (d_attention - _row_sums(d_mixtures * seen.mixtures))
+        d_probes = d_logits @ seen.inputs * width**-0.5
+        d_inputs = d_logits.swapaxes(1, 2) @ seen.probes
+        d_inputs += seen.attention.swapaxes(1, 2) @ d_mixtures
+        d_inputs[:, -stride:] += d_states + _times(d_probes, key @ query.T)
+        d_product = _outer_sum(seen.inputs[:, -stride:], d_probes)
         slopes = [
             d_inputs.reshape(-1, width),
-            errors * states,
+            states,
             d_inputs.sum(0),
-            _outer_sum(seen.inputs[:, -stride:], d_queries),
-            _outer_sum(seen.inputs, d_keys),
-            _outer_sum(seen.inputs, d_values),
+            d_product @ key,
+            d_product.T @ query,
+            _outer_sum(seen.mixtures, d_states),
         ]
         dense = np.arange(2 * self.mark + 1, len(self.weights))
         touched = np.concatenate([ids[:, :-1].ravel(), self._node_rows(steps), dense])
@@ -168,18 +171,20 @@ class AttentionModel:
         return np.arange(self.shape.stride) < real[:, None]
 
     def _attend(self, ids: np.ndarray) -> _Attended:
+        """The key and value matrices are applied on the side of the targets, which are fewer."""
         context, stride = self.shape.context, self.shape.stride
         query, key, value = self._projections
         inputs = self.weights.take(ids[:, :-1], axis=0)
         inputs += self.weights[2 * self.mark + 1 :][:context]
-        queries = _times(inputs[:, -stride:], query * self.shape.width**-0.5)
-        keys, values = _times(inputs, key), _times(inputs, value)
-        attention = queries @ keys.swapaxes(1, 2)
+        states = inputs[:, -stride:].copy()
+        probes = _times(states, query @ key.T * self.shape.width**-0.5)
+        attention = probes @ inputs.swapaxes(1, 2)
         np.exp(attention.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=attention), out=attention)
         attention *= _causal_mask(context, stride)
         attention /= _row_sums(attention)
-        states = inputs[:, -stride:] + attention @ values
-        return _Attended(inputs, queries, keys, values, attention, states)
+        mixtures = attention @ inputs
+        states += _times(mixtures, value)
+        return _Attended(inputs, probes, attention, mixtures, states)
 
     def _descend(self, states: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """The targets' depths, and for each step its place, node, state and logit."""
@@ -192,6 +197,7 @@ class AttentionModel:
         return depths, steps, nodes, states, leaning + self.tree.log_odds.take(steps)
 
 
+@cache
 def _causal_mask(context: int, stride: int) -> np.ndarray:
     """Factors on the attention: zero for later inputs, and less for far ones than for near ones."""
     distances = np.arange(context - stride, context)[:, None] - np.arange(context)

@@ -3,6 +3,7 @@
 import os
 import string
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # A worker remembers the ids of at most this many pieces of text, each at most this long.
 _CACHED_PIECES = 500_000
 _CACHED_BYTES = 48
-_PIECES_AT_ONCE = 4096
+_PIECES_AT_ONCE = 512
 
 # First bytes of all characters that can count as white space.
 _MAYBE_BLANK = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -44,16 +45,20 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cut_rules = _cut_rules(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
         self.size = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+        self._is_plain = _is_plain(self._tokenizer)
+        self._cut_rules = _cut_rules(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one text after another, and each text's offset in them."""
+        if not self._is_plain:
+            return self._encode_whole(texts.to_pylist())
         pieces, first_pieces = self._cut(texts)
         distinct = pieces.dictionary_encode()
-        encoded = self._encode_pieces(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.dtype.itemsize
         codes = distinct.indices.to_numpy()
         places = spans(offsets_of(lengths)[codes], lengths[codes])
@@ -72,19 +77,36 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         return pack_arrays(raw, cuts), np.searchsorted(cuts, borders)
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, pieces))
         unknown = [index for index, ids in enumerate(encoded) if ids is None]
         for start in range(0, len(unknown), _PIECES_AT_ONCE):
             indices = unknown[start : start + _PIECES_AT_ONCE]
-            strings = [pieces[index].decode(errors="replace") for index in indices]
-            results = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for index, result in zip(indices, results):
-                encoded[index] = np.array(result.ids, self.dtype).tobytes()
+            for index, ids in zip(indices, self._encode_pieces([pieces[n] for n in indices])):
+                encoded[index] = ids
                 if len(self._known) < _CACHED_PIECES and len(pieces[index]) <= _CACHED_BYTES:
-                    self._known[pieces[index]] = encoded[index]
+                    self._known[pieces[index]] = ids
         return encoded
 
+    def _encode_pieces(self, pieces: list[bytes]) -> np.ndarray:
+        """Each piece's packed ids.
+
+        Pieces that can follow any text are encoded as one and parted again by their bytes.
+        """
+        runs = [[]]
+        for piece in pieces:
+            if len(piece) < 2 or self._cut_rules[piece[0] << 8 | piece[1]] < _BEFORE:
+                runs.append([])
+            runs[-1].append(piece)
+        ids, _ = self._encode_whole([b"".join(run).decode() for run in runs])
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of([*map(len, pieces)]))
+        return pack_arrays(ids, ends).to_numpy(zero_copy_only=False)
+
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(result.ids for result in results), self.dtype)
+        return ids, offsets_of([*map(len, results)])
+
 
 @lru_cache(maxsize=1)
 def encoder_for(path: str) -> Encoder:
@@ -92,25 +114,40 @@ def encoder_for(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _cut_rules(tokenizer: Tokenizer) -> np.ndarray:
-    """For each pair of bytes, whether a text may be cut ``_BEFORE`` or ``_BETWEEN`` them."""
+def _is_plain(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer is byte-level, with the usual splitting and no change to the text."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    rules = np.zeros((256, 256), np.uint8)
-    if (
+    return (
         isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         and all(token.content.split() == [token.content] for token in added)
-    ):
-        letters = list(string.ascii_letters.encode())
-        rules[letters, :0x80] = _BETWEEN
-        rules[np.ix_(letters, letters)] = 0
-        spellings = [token.content.encode() for token in added]
-        solid = np.setdiff1d(range(256), _MAYBE_BLANK + [each[0] for each in spellings])
-        rules[ord(" "), solid] = _BEFORE
-        rules[ord("\n"), solid] = _BEFORE | _BETWEEN
-        for each in spellings:
-            rules[list(each[:-1]), list(each[1:])] = 0
+    )
+
+
+def _cut_rules(tokenizer: Tokenizer) -> np.ndarray:
+    """For each pair of bytes, whether a text may be cut ``_BEFORE`` or ``_BETWEEN`` them."""
+    spellings = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    letters = list(string.ascii_letters.encode())
+    solid = np.setdiff1d(range(256), _MAYBE_BLANK + [each[0] for each in spellings])
+    rules = np.zeros((256, 256), np.uint8)
+    rules[letters, :0x80] = _BETWEEN
+    rules[np.ix_(letters, letters)] = 0
+    rules[ord(" "), solid] = _BEFORE
+    rules[ord("\n"), solid] = _BEFORE | _BETWEEN
+    for each in spellings:
+        rules[list(each[:-1]), list(each[1:])] = 0
     return rules.ravel()
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    added = tokenizer.get_added_tokens_decoder()
+    spellings = (
+        added[number].content.encode() if number in added else tokenizer.id_to_token(number) or ""
+        for number in range(tokenizer.get_vocab_size())
+    )
+    return np.fromiter(map(len, spellings), np.int64)

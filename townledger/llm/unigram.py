@@ -26,14 +26,16 @@ END = ""
 
 # Only words of at most this many bytes are broadcast.
 _COMMON_WORD_BYTES = 32
-# A task sends on its counts when it holds this many.
+# A task holds at most about this many counts.
 _COUNTS_AT_ONCE = 1 << 20
+_CENSUS_SHARE = 0.01
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """Every ``word``, with A-Z in lower case, and its ``count``. Each row also has one ``END``."""
     counts = map_batches(texts_of(docs), _count_words, "word string, count long")
-    return counts.groupBy("word").agg(F.sum("count").alias("count"))
+    # The tasks have added up their own counts, so nothing is left to combine before the shuffle.
+    return counts.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = 300_000) -> DataFrame:
@@ -62,8 +64,10 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = 300
         )
     )
     uses = parts.select("doc_id", F.explode("rare").alias("word"))
+    # A word can be hot here only if it is in very many texts, and then a sample of them shows it.
+    census = parts.sample(_CENSUS_SHARE, seed=0).select(F.explode("rare").alias("word"))
     rare = (
-        salted_join(uses, counts, ["word"], ["doc_id"], "left")
+        salted_join(uses, counts, ["word"], ["doc_id"], "left", census)
         .groupBy("doc_id")
         .agg(
             F.count("count").alias("rare_known"),
@@ -92,8 +96,10 @@ def _count_words(batches: Batches) -> Batches:
         counts = np.append(np.bincount(words.codes), len(chunk))
         held.append(pa.record_batch({"word": tokens, "count": counts}))
         if sum(map(len, held)) >= _COUNTS_AT_ONCE:
-            yield from _added_up(held)
-            held = []
+            held = _added_up(held)
+            if sum(map(len, held)) >= _COUNTS_AT_ONCE / 2:
+                yield from held
+                held = []
     if held:
         yield from _added_up(held)
 

@@ -57,7 +57,9 @@ def parse_exports(files: DataFrame, dictionary: DataDictionary) -> DataFrame:
         .select("*", record.alias("record"))
         .select("*", "record.*")
     )
-    return texts.withColumn("reason", _first_fault(variables)).select(
+    # The fault is a generator's output too. Otherwise a filter on it moves down as one condition
+    # on all variables, from which the planning of any later join infers exponentially many more.
+    return texts.withColumn("reason", F.explode(F.array(_first_fault(variables)))).select(
         *about,
         F.expr("block.first_line + index AS line_no"),
         *(_typed(variable) for variable in variables),

@@ -52,7 +52,7 @@ def load_new_files(
     }
     draft = Draft(store)
     draft.route(lines, tables | {QUARANTINE: QUARANTINE_COLUMNS}, append=True)
-    loaded = loaded_lines(draft.written, dictionary)
+    loaded = stack(map(draft.written, tables))
     draft.append(FILE_LOG, file_log(files, loaded, draft.written(QUARANTINE)))
     draft.commit()
     for table in (*tables, QUARANTINE, FILE_LOG):

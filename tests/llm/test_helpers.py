@@ -1,4 +1,4 @@
-"""Key filters and bounded samples."""
+"""Key filters, bounded samples and the reading of texts."""
 
 from pyspark.sql import functions as F
 
@@ -19,3 +19,9 @@ def test_a_sample_has_its_size_and_ignores_partitioning(spark):
     rows = spark.range(5_000).toDF("doc_id")
     sample = corpus.bounded_sample(rows, 40).collect()
     assert len(sample) == 40 and sample == corpus.bounded_sample(rows.repartition(5), 40).collect()
+
+
+def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark):
+    # The corrupted text is made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert corpus.texts_of(docs).select(F.hex("text")).collect() == [("61EFBFBD62",)]

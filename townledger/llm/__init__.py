@@ -16,5 +16,6 @@
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Everywhere, a null text is empty, a
 row without a ``doc_id`` is left out, and rows that share a ``doc_id`` are taken for repeats of
-one document. Other columns may have any name; the filters hand them on untouched.
+one document. Bytes that are not UTF-8 read as U+FFFD. Other columns may have any name; the filters
+hand them on untouched.
 """

@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """The ``doc_id``, the ``text`` (never null) and any more columns of the rows with an id."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
     identified = docs.where(F.isnotnull("doc_id"))
     return identified.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 

@@ -68,7 +68,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality, marking those whose labels were held out."""
     docs = read_table(spark, data_dir, "documents")
-    scores = quality.quality_scores(docs, labelled_quality_model(docs, data_dir))
+    scores = quality.quality_scores(docs, labelled_quality_model(spark, data_dir))
     held_out = fold(QUALITY_FOLDS) == QUALITY_TEST_FOLD
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -120,9 +120,9 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination_report(docs, matches)
 
 
-def labelled_quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
-    """The classifier that a folder's ``labels`` give for these documents, without the test fold."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
+def labelled_quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The classifier that a folder's ``documents`` and ``labels`` give, without the test fold."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     training = labels.where(fold(QUALITY_FOLDS) != QUALITY_TEST_FOLD)
     return quality.fit_quality_model(docs, training.selectExpr("doc_id", "quality AS label"))
 

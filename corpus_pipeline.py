@@ -1,9 +1,9 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 A stage takes the session, the documents that the stage before it kept, and the folder with the
-``labels`` and ``benchmark`` tables. All but the last return the columns that they were given,
-whatever their names. In every stage a null text counts as empty, a row without a ``doc_id`` is
-left out, and no rows give no rows.
+tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
+were given, whatever their names. In every stage a null text counts as empty, a text of any length
+is read whole, a row without a ``doc_id`` is left out, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from townledger.workspace import written
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from the labels rejects."""
-    return quality.drop_low_quality(docs, jobs.labelled_quality_model(docs, sf_dir))
+    return quality.drop_low_quality(docs, jobs.labelled_quality_model(spark, sf_dir))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

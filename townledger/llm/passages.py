@@ -15,7 +15,7 @@ Words lie between ASCII white space, have A-Z in lower case, and are compared by
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,7 @@ _CANDIDATES = pa.schema({**dict.fromkeys(_PLACES, pa.int64()), "familiar": pa.bi
 _FINDINGS = pa.schema(
     {**dict.fromkeys(_PLACES, pa.int64()), "similarity": pa.float64(), "wording": pa.binary()}
 )
+_FINDINGS_AT_ONCE = 10_000
 _WORD_BYTES = 4
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
 
@@ -223,18 +224,16 @@ def _with_both_stretches(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verify(rule: PassageRule, batches: Batches) -> Batches:
-    for chunk in chunks(batches, "ours"):
-        rows = []
-        for row in chunk.to_pylist():
-            candidate = Candidate(*map(row.get, Candidate._fields))
-            found = _findings(candidate, row["ours"], row["theirs"], rule)
-            rows += [(row["doc_id"], *finding) for finding in found]
-        yield batch_of(rows, _FINDINGS)
+    rows = (row for chunk in chunks(batches, "ours") for row in chunk.to_pylist())
+    findings = ((row["doc_id"], *found) for row in rows for found in _findings(row, rule))
+    while some := list(islice(findings, _FINDINGS_AT_ONCE)):
+        yield batch_of(some, _FINDINGS)
 
 
-def _findings(candidate: Candidate, ours: bytes, theirs: bytes, rule: PassageRule) -> Iterator:
+def _findings(candidate: dict, rule: PassageRule) -> Iterator[tuple]:
     """A candidate's verified passages, and the wording of its familiar ones outside of those."""
-    start, _, source_id, source_start, _, familiar = candidate
+    start, _, source_id, source_start, _, familiar = map(candidate.get, Candidate._fields)
+    ours, theirs = candidate["ours"], candidate["theirs"]
     words, overhang = np.frombuffer(ours, np.uint32), rule.shingle_words - 1
     shingles = ngram_hashes(np.frombuffer(ours + theirs, np.uint32), rule.shingle_words).tolist()
     own_shingles = shingles[: max(len(words) - overhang, 0)]

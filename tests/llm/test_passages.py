@@ -91,6 +91,13 @@ def test_planted_passages_are_found_however_the_rows_are_partitioned(spark, as_i
     assert_same_rows(repeated_passages(docs.coalesce(1)), passages.collect())
 
 
+def test_no_exact_repeat_is_missed_in_texts_made_of_the_same_short_phrases(spark):
+    dice, phrases = random.Random(0), [prose(n, 12 + 5 * n) for n in range(6)]
+    words = {n: sum(dice.choices([*phrases, prose(100 + n, 2)], k=12), []) for n in range(150)}
+    docs = documents(spark, [(doc_id, text(own)) for doc_id, own in words.items()])
+    assert exactly_repeated_words(words) <= verified_words(repeated_passages(docs), words)
+
+
 def test_the_first_occurrence_stays_and_odd_rows_pass(spark):
     passage, before, after = prose(1, 60), "Kept,\t as\nit was: ", "the\xa0end.\n"
     respelled = "\n".join(passage).upper().replace("É", "é")

@@ -80,7 +80,7 @@ class Candidate(NamedTuple):
     """A stretch of words to compare with one in a source; ends are exclusive and may overshoot.
 
     ``familiar`` has a bit for each of its words: whether all min-hashes of the shortest passage
-    that begins there occur in earlier documents, as they must if that passage is an exact repeat.
+    that begins there have occurred before, the last of them in this source.
     """
 
     start: int
@@ -148,10 +148,22 @@ def join_intervals(
         start, end = max(first - margin, 0), first + run[-1] - run[0] + rule.min_words + margin
         lowest, highest = borders[track], borders[track + 1] - 1
         there = max(start + shifts[lowest], 0), end + shifts[highest]
-        familiar = np.packbits(is_familiar[start:end]).tobytes()
+        familiar = np.packbits(is_familiar[start:end] & (tracks[start:end, -1] == track)).tobytes()
         yield Candidate(start, end, source_ids[lowest], *there, familiar)
 
 
+def verified_spans(
+    ours: np.ndarray, theirs: np.ndarray, copies: np.ndarray, rule: PassageRule
+) -> Iterator[tuple[range, range, float]]:
+    """The ``similar_spans``, and any of the ``first_copies`` that those leave out."""
+    is_left, length = copies >= 0, rule.min_shingles
+    for own, other, similarity in similar_spans(ours.tolist(), theirs.tolist(), rule):
+        is_left[own.start : own.stop - length + 1] = False
+        yield own, other, similarity
+    for place in np.flatnonzero(is_left):
+        yield range(place, place + length), range(copies[place], copies[place] + length), 1.0
+
+
 def similar_spans(
     ours: list[int], theirs: list[int], rule: PassageRule
 ) -> Iterator[tuple[range, range, float]]:
@@ -183,6 +195,15 @@ def similar_spans(
             pieces += [(low, cut), (cut, high)]
 
 
+def first_copies(ours: np.ndarray, theirs: np.ndarray, length: int) -> np.ndarray:
+    """For each of our runs of ``length`` shingles, where they first have the same ones, or -1."""
+    totals = (np.cumsum(np.append(np.uint64(0), each)) for each in (ours, theirs))
+    wanted, offered = (each[length:] - each[:-length] for each in totals)
+    _, firsts, kinds = np.unique(np.append(offered, wanted), return_index=True, return_inverse=True)
+    places = firsts[kinds[len(offered) :]]
+    return np.where(places < len(offered), places, -1)
+
+
 def _matches(ours: list[int], theirs: list[int]) -> np.ndarray:
     """The places of our shingles that they have, and of their copies nearest to the last shift."""
     places: dict[int, list[int]] = {}

@@ -7,7 +7,10 @@
    enough hash functions agree on a source.
 4. Those stretches are compared with their sources shingle by shingle.
 5. A passage made up of older, shorter phrases has no one source by its links. Where all its
-   min-hashes are familiar yet nothing was verified, it is matched by a hash of its words.
+   min-hashes are familiar yet the source lacks it, it is matched by a hash of its words.
+
+So no exact repeat is missed: its first occurrence either brings a new min-hash, and is then the
+last source that the repeat's windows lead to, or it does not, and then both go through step 5.
 
 Words lie between ASCII white space, have A-Z in lower case, and are compared by 32-bit hashes.
 """
@@ -39,8 +42,9 @@ from townledger.llm.compact_windows import (
     PassageRule,
     Places,
     compact_windows,
+    first_copies,
     join_intervals,
-    similar_spans,
+    verified_spans,
 )
 from townledger.llm.corpus import WHITE_SPACE, possibly_among, texts_of
 from townledger.llm.tasks import Batches, map_batches
@@ -117,7 +121,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _earliest_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each window whose signature an earlier document has, with the first window that has it.
+    """Each window whose signature has occurred before, with the first window that has it.
 
     Windows that are read together choose their first one at once, and only that one meets those
     of other tasks. So a signature that most documents share does not crowd one partition.
@@ -151,7 +155,7 @@ def _earliest_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
             "coalesce(first_place, source_place) AS source_place",
         )
     )
-    return final.union(followed).where("source_id != doc_id")
+    return final.union(followed).where("source_id != doc_id OR source_place != place")
 
 
 def _windows(rule: PassageRule, batches: Batches) -> Batches:
@@ -231,19 +235,21 @@ def _verify(rule: PassageRule, batches: Batches) -> Batches:
 
 
 def _findings(candidate: dict, rule: PassageRule) -> Iterator[tuple]:
-    """A candidate's verified passages, and the wording of its familiar ones outside of those."""
+    """A candidate's verified passages, and the wording of familiar ones that its source lacks."""
     start, _, source_id, source_start, _, familiar = map(candidate.get, Candidate._fields)
-    ours, theirs = candidate["ours"], candidate["theirs"]
-    words, overhang = np.frombuffer(ours, np.uint32), rule.shingle_words - 1
-    shingles = ngram_hashes(np.frombuffer(ours + theirs, np.uint32), rule.shingle_words).tolist()
-    own_shingles = shingles[: max(len(words) - overhang, 0)]
-    n_starts = max(len(words) - rule.min_words + 1, 0)
-    is_open = np.unpackbits(np.frombuffer(familiar, np.uint8))[:n_starts]
-    for own, other, similarity in similar_spans(own_shingles, shingles[len(words) :], rule):
-        is_open[own.start : own.stop - rule.min_shingles + 1] = 0
-        there = source_start + other.start, source_start + other.stop + overhang
-        yield start + own.start, start + own.stop + overhang, source_id, *there, similarity, None
-    for place in np.flatnonzero(is_open).tolist():
+    words, others = (np.frombuffer(candidate[side], np.uint32) for side in ("ours", "theirs"))
+    ours, theirs = (ngram_hashes(each, rule.shingle_words) for each in (words, others))
+    copies, overhang = first_copies(ours, theirs, rule.min_shingles), rule.shingle_words - 1
+    is_open = copies < 0
+    if source_id == candidate["doc_id"]:
+        is_open |= source_start + copies >= start + np.arange(len(copies))
+    else:
+        for own, other, similarity in verified_spans(ours, theirs, copies, rule):
+            here = start + own.start, start + own.stop + overhang
+            there = source_start + other.start, source_start + other.stop + overhang
+            yield *here, source_id, *there, similarity, None
+    is_familiar = np.unpackbits(np.frombuffer(familiar, np.uint8), count=len(copies))
+    for place in np.flatnonzero(is_open & is_familiar).tolist():
         wording = xxhash.xxh3_128_digest(words[place : place + rule.min_words])
         yield start + place, start + place + rule.min_words, None, None, None, None, wording
 

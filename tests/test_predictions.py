@@ -178,12 +178,19 @@ WITH_BUDGETS = """(SELECT *, min(cod_budget) OVER report AS first_budget,
                           max(cod_budget) OVER report AS last_budget
                    FROM expenses WINDOW report AS (PARTITION BY city, rep_period))"""
 
-# Reports without a null amount or a repeated line that have all of their city's budgets.
+# Reports that have all of their city's budgets, and no line that is repeated, blank or mislabelled.
 SOUND = """
-    SELECT city, rep_period FROM total_fund
-    WHERE year(rep_period) = 2024 AND city IS NOT NULL
+    SELECT city, rep_period
+    FROM (
+        SELECT *, bool_and(
+            coalesce(fund_typ IN ('C', 'S', 'T') AND code > 0, false)
+            AND city IS NOT NULL AND fakt_amt IS NOT NULL
+        ) OVER (PARTITION BY cod_budget, rep_period) AS is_whole
+        FROM ledger
+    )
+    WHERE fund_typ = 'T' AND year(rep_period) = 2024 AND city IS NOT NULL
     GROUP BY city, rep_period
-    QUALIFY count(*) = count(fakt_amt) AND count(*) = count(DISTINCT (categ, cod_budget, code))
+    QUALIFY bool_and(is_whole) AND count(*) = count(DISTINCT (categ, cod_budget, code))
         AND count(DISTINCT (categ, cod_budget)) = max(count(DISTINCT (categ, cod_budget)))
                 OVER (PARTITION BY city)"""
 

@@ -13,11 +13,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def whole_text() -> Column:
+    """A row's ``text`` as valid UTF-8, and empty if it is null."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+
+
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """The ``doc_id``, the ``text`` (never null) and any more columns of the rows with an id."""
-    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+    """The ``doc_id``, the ``whole_text`` and any more columns of the rows with an id."""
     identified = docs.where(F.isnotnull("doc_id"))
-    return identified.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
+    return identified.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
 
 
 def fold(count: int) -> Column:

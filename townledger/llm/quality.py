@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from townledger.errors import check_count
@@ -24,14 +24,17 @@ from townledger.llm.batches import (
     split_words,
     string_hashes,
 )
-from townledger.llm.corpus import bounded_sample, texts_of, without_documents
-from townledger.llm.tasks import Batches, map_batches
+from townledger.llm.corpus import bounded_sample, texts_of, whole_text
+from townledger.llm.tasks import Batches, map_batches, map_column
 from townledger.workspace import written
 
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
 NGRAM_WIDTHS = (1, 2)
 
+# The least score of a good document.
+ACCEPTED = 0.5
+
 # What stands for each run of small letters, capitals and digits in a word's shape.
 _SHAPES = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"))
 _MAX_PASSES = 50
@@ -141,20 +144,23 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null or empty text is scored by the bias alone. Repeated rows are each scored, rows without
     an id are left out, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            scores = shared.value.scores(chunk["text"])
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
-
-    scored = map_batches(texts_of(docs), score, "doc_id long, score double")
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = texts_of(docs).select("doc_id", _score(docs.sparkSession, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``docs`` that have an id and that the model accepts, with all their columns."""
-    return without_documents(docs, written(quality_scores(docs, model).where("predicted = 0")))
+    return docs.where(F.isnotnull("doc_id")).where(_score(docs.sparkSession, model) >= ACCEPTED)
+
+
+def _score(spark: SparkSession, model: QualityModel) -> Column:
+    shared = spark.sparkContext.broadcast(model)
+
+    def score(texts: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([[], *(shared.value.scores(part[0]) for part in parts)]))
+
+    return map_column(spark, whole_text(), score, "double")
 
 
 def _examples(batches: Batches) -> Batches:

@@ -12,7 +12,8 @@ from weakref import WeakSet
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from townledger.llm.batches import CHUNK_BYTES
@@ -30,18 +31,19 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: pa.Schema | str
 ) -> DataFrame:
-    """``mapInArrow``, also on executors that do not have this package installed.
-
-    Unless the session has its own limit on the bytes in a batch, this sets a small one. By default
-    a batch holds ten thousand texts, and the JVM and the worker each keep several copies of it.
-    """
-    spark = rows.sparkSession
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, CHUNK_BYTES)
-    _supply_package(spark)
+    """``mapInArrow``, also on executors that do not have this package installed."""
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(task, schema if isinstance(schema, str) else from_arrow_schema(schema))
 
 
+def map_column(
+    spark: SparkSession, values: Column, task: Callable[[pa.Array], pa.Array], data_type: str
+) -> Column:
+    """The same for one column. The rows' other columns stay in the JVM."""
+    _prepare(spark)
+    return F.arrow_udf(task, data_type)(values)
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for an absolute path as Hadoop spells it, and the path within that."""
     if root := _SCHEME_AND_HOST.match(path):
@@ -49,6 +51,16 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Supply the code and, unless the session has its own limit, bound the bytes in a batch.
+
+    By default a batch holds ten thousand texts, of which the JVM and the worker each keep copies.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, CHUNK_BYTES)
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send the package to the executors once, unless it came in an archive that they also get."""
     if spark.sparkContext in _supplied or not _PACKAGE.is_dir():

@@ -89,14 +89,14 @@ def salted_join(
     A key with more than one shuffle partition's share of the rows is split by a hash of
     ``spread_by``, and the table's rows are copied to every part. Fewer keys than partitions can
     be that large, which bounds their broadcast. The keys are counted in ``rows``, or in a cheaper
-    ``census`` that has the same ones. ``how`` is inner or any left join; null matches nothing.
+    ``census`` in the same proportions. ``how`` is inner or any left join; null matches nothing.
     ``one_per_key`` drops the table's repeats of a key, within the shuffle of the join itself.
     """
     keys, census = list(keys), rows if census is None else census
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = census.count() // partitions + 1
     parts = census.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_parts"))
-    hot = F.broadcast(parts.where("_parts > 1"))
+    hot = F.broadcast(checkpoint(parts.where("_parts > 1")))
     count = F.coalesce("_parts", F.lit(1))
     own_part = F.pmod(F.xxhash64(*spread_by), count)
     spread = join_on(rows, hot, keys, "left").withColumn("_part", own_part)

@@ -32,8 +32,9 @@ def test_an_export_replaces_its_report_and_the_corrections_up_to_its_receipt(spa
             ("B", month("2024-09"), 1.0, 1.0, 1.0, "unchanged"),
         ],
     )
-    rejected = spark.read.parquet(f"{out}/quarantine.parquet")
+    rejected = Store(spark, out).read("quarantine")
     assert rejected.collect() == [(1, 5, "INCOMES", "shape", "broken")]
+    assert spark.read.csv(out, header=True, recursiveFileLookup=True).count() == 3
     for path in (out, f"{out}/city_indicators.csv"):
         ranked = rankings.city_change_ranking(spark, path).select("city", "current_value")
         assert_same_rows(ranked, [("A", 4.0), ("B", 1.0)])

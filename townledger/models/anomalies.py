@@ -42,10 +42,10 @@ def budget_checks(ledger: DataFrame) -> DataFrame:
     """Per report, how many of its budgets' ledgers are there twice, and how many are lost.
 
     One is ``doubled`` if each of its lines occurs an even number of times. ``lost`` is how many
-    fewer there are than in each of the last three reports.
+    fewer there are than in most of the last three reports.
     """
     earlier = Window.partitionBy("city").orderBy("rep_period").rowsBetween(-RECENT_REPORTS, -1)
-    lost = F.greatest(F.min("parts").over(earlier) - F.col("parts"), F.lit(0))
+    lost = F.greatest(_middle(F.collect_list("parts").over(earlier)) - F.col("parts"), F.lit(0))
     return (
         named_cities(total_fund(ledger))
         .groupBy("city", F.trunc("rep_period", "month").alias("rep_period"), "cod_budget", "categ")

@@ -93,7 +93,7 @@ def month_close_publish(
 
     That path first gets the indicators of the ledgers as they are, and then those after the merge,
     which are returned with what became of each row. It always holds one whole release, so the
-    ranking can be pointed at it. Rejected export lines go to ``quarantine.parquet`` beside it. A
+    ranking can be pointed at it. Rejected export lines go to the stored table ``quarantine``. A
     run does only the steps that the same input files have not been through yet.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
@@ -109,7 +109,6 @@ def month_close_publish(
     if store.note(_RELEASE) != origin:
         store.export(_RELEASE)
         _close_month(inputs, Draft(store)).commit(origin)
-    store.export(QUARANTINE)
     return closing.with_status(store.export(_RELEASE), store.read(_PREVIOUS))
 
 

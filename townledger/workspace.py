@@ -61,8 +61,8 @@ def written(rows: DataFrame) -> DataFrame:
 def release_shuffles(spark: SparkSession) -> None:
     """Let the executors free the disk space of shuffles whose results have been stored.
 
-    Spark removes a shuffle's files once the driver has collected its garbage, which an idle driver
-    does only every half hour.
+    Spark removes a shuffle's files once the session's own JVM has collected its garbage, which an
+    idle one does only every half hour.
     """
     spark._jvm.System.gc()
 

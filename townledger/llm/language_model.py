@@ -3,7 +3,7 @@
 Texts are encoded once and stored. The counts of all training ids shape the output tree and set its
 biases. Training then runs in rounds of local SGD: Spark deals windows from all training documents
 into shards of bounded size, each shard improves a copy of the model, and Spark averages the
-changes. The driver holds only the model, whose size depends on the vocabulary alone.
+changes. Only the model is ever collected, and its size depends on the vocabulary alone.
 """
 
 import math

@@ -156,9 +156,9 @@ def _outcome() -> Column:
         .when(modified.isNotNull(), modified.eqNullSafe(stored_modified))
         .when(is_named | (stored_tag.isNull() & stored_modified.isNull()), True)
     )
-    verdicts = F.create_map(F.lit(True), F.lit(RESOLVED), F.lit(False), F.lit(MISMATCH))
-    verdict = F.coalesce(F.try_element_at(verdicts, is_same), F.lit(UNVERIFIED))
-    return F.when(F.isnull("response"), NO_RESPONSE).otherwise(verdict)
+    names = F.create_map(F.lit(True), F.lit(RESOLVED), F.lit(False), F.lit(MISMATCH))
+    checked = F.coalesce(F.try_element_at(names, is_same), F.lit(UNVERIFIED))
+    return F.when(F.isnull("response"), NO_RESPONSE).otherwise(checked)
 
 
 def _merged_headers() -> Column:

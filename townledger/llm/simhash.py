@@ -29,6 +29,9 @@ SEED = 42
 TILE_SIZE = 1024
 _SHINGLES_AT_ONCE = 1 << 15
 
+# The share of the keyed rows that is counted to tell which keys to spread. It changes no result.
+_CENSUS_SHARE = 0.02
+
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The signed 64-bit number whose bits are set in over half of a text's shingle hashes.
@@ -117,7 +120,7 @@ def _tile_pairs(classes: DataFrame, masks: list[int]) -> DataFrame:
     shared = keyed.groupBy("key").count().where("count > 1")
     tile = F.pmod(F.hash("fingerprint"), F.ceil(F.col("count") / TILE_SIZE))
     tiles = written(
-        salted_join(keyed, shared, ["key"], ["node"])
+        salted_join(keyed, shared, ["key"], ["node"], census=keyed.sample(_CENSUS_SHARE, seed=0))
         .groupBy("key", "count", tile.alias("tile"))
         .agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
     )

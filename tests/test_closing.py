@@ -82,3 +82,11 @@ def test_the_fixed_path_holds_one_release_across_stops(
 def test_closing_without_broadcasts_gives_the_same_release(spark, odd_dir, as_if_large):
     release = corrections.month_close_publish(spark, odd_dir)
     assert_matches_sql(release, "month_close_publish", odd_dir)
+
+
+def test_the_ranking_reads_awkward_city_names_from_the_fixed_path(spark, tables, out):
+    cities = [None, "", "NA", ' a, "b"\nc']
+    data_dir = tables(incomes=[line(city, "2024-09", TAX, 1.0) for city in cities])
+    corrections.month_close_publish(spark, data_dir, out)
+    ranked = rankings.city_change_ranking(spark, f"{out}/city_indicators.csv")
+    assert_same_rows(ranked.select("city"), zip(cities))

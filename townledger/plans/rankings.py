@@ -5,6 +5,7 @@ year. ``pct_change`` is a fraction; it is null without a base or on a base of 0,
 base turns its sign.
 """
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,6 +156,10 @@ def _read(spark: SparkSession, path: str, indicator: str | None = None) -> DataF
     if indicator is not None:
         check_choice("indicator", indicator, ALL_INDICATORS)
     columns = (*totals.REPORT, *(ALL_INDICATORS if indicator is None else [indicator]))
-    if str(path).endswith(".csv"):
+    folder, name = posixpath.split(str(path).rstrip("/"))
+    if name == f"{TABLE}.csv":
+        # It may be a release, which its folder knows how to read back exactly.
+        return Inputs(spark, folder or ".").table(TABLE, *columns)
+    if name.endswith(".csv"):
         return csv_table(spark, path, TABLE, *columns)
     return Inputs(spark, path).table(TABLE, *columns)

@@ -66,3 +66,9 @@ def test_odd_rows_are_scanned_to_their_end(spark, model):
     rows = [*odd_rows()[:9], (None, "token=abcdefgh"), (1, f"{filler} token=abcdefgh")]
     expected = {1: [("assign", len(filler) + 1, len(filler) + 15)]}
     assert spans_of(spark, rows, model) == dict.fromkeys(range(900, 908), []) | expected
+
+
+def test_samples_from_odd_rows_have_both_labels_and_stay_short(spark):
+    samples = secret_scan.labelled_samples(documents(spark, odd_rows()))
+    longest = samples.selectExpr("is_random", "length(sample) AS n").groupBy("is_random").max("n")
+    assert sorted((label, n < 400) for label, n in longest.collect()) == [(0, True), (1, True)]

@@ -99,7 +99,10 @@ def mix_schedule(
 
 
 def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Each document, with all its columns, as often as a ``mix_schedule`` draws it."""
+    """Each document, with all its columns, as often as a ``mix_schedule`` draws it.
+
+    Of repeated rows one is taken, and a null text stays null.
+    """
     drawn = docs.dropDuplicates(["doc_id"]).join(schedule.select("doc_id"), "doc_id")
     return drawn.to(docs.schema)
 

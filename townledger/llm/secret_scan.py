@@ -52,7 +52,8 @@ _KEY_ALPHABETS = (
     string.ascii_letters + string.digits + "+/",
     string.ascii_letters + string.digits + "-_",
 )
-_PLAIN_WORD = re.compile(r"(?<![A-Za-z0-9])[A-Za-z][a-z]+(?![A-Za-z0-9])")
+# A word that could be part of a name.
+_PLAIN_WORD = re.compile(r"(?<![A-Za-z0-9])[A-Za-z][a-z]{1,63}(?![A-Za-z0-9])")
 _SAMPLES_PER_LABEL = 60_000
 
 # Symbol 0 stands for the start of a string and for any character outside ``KEY_CHARACTERS``.

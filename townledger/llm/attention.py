@@ -156,9 +156,8 @@ class AttentionModel:
         ]
         dense = np.arange(2 * self.mark + 1, len(self.weights))
         touched = np.concatenate([ids[:, :-1].ravel(), self._node_rows(steps), dense])
-        is_touched = np.bincount(touched) > 0
-        places = (np.cumsum(is_touched) - 1)[touched]
-        return np.flatnonzero(is_touched), _sums(places, np.concatenate(slopes), is_touched.sum())
+        rows, places = _distinct(touched, len(self.weights))
+        return rows, _sums(places, np.concatenate(slopes), len(rows))
 
     @property
     def _projections(self) -> list[np.ndarray]:
@@ -216,9 +215,19 @@ def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
 
 
+def _distinct(numbers: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers below a limit and the place of each among those, without a sort."""
+    is_there, places = np.zeros(limit, bool), np.empty(limit, np.intp)
+    is_there[numbers] = True
+    distinct = np.flatnonzero(is_there)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places[numbers]
+
+
 def _sums(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    """The sum of each group's rows."""
-    width = rows.shape[1]
-    totals = np.zeros(count * width, rows.dtype)
-    np.add.at(totals, (groups[:, None] * width + np.arange(width)).ravel(), rows.ravel())
-    return totals.reshape(count, width)
+    """The sum of each group's rows. Taken as complex numbers, two columns are added at once."""
+    pairs = rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
+    totals = np.zeros((pairs.shape[1], count), pairs.dtype)
+    for total, column in zip(totals, pairs.T):
+        np.add.at(total, groups, column)
+    return totals.T.copy().view(rows.dtype)

@@ -157,6 +157,9 @@ def verified_spans(
 ) -> Iterator[tuple[range, range, float]]:
     """The ``similar_spans``, and any of the ``first_copies`` that those leave out."""
     is_left, length = copies >= 0, rule.min_shingles
+    if len(copies) and np.array_equal(ours, theirs):
+        yield range(len(ours)), range(len(theirs)), 1.0
+        return
     for own, other, similarity in similar_spans(ours.tolist(), theirs.tolist(), rule):
         is_left[own.start : own.stop - length + 1] = False
         yield own, other, similarity

@@ -78,6 +78,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
         .where(F.size("links") >= rule.min_shared)
     )
     candidates = written(map_batches(by_document, partial(_candidates, rule), _CANDIDATES))
+    release_shuffles(docs.sparkSession)
     stretches = _with_both_stretches(candidates, texts)
     findings = written(map_batches(stretches, partial(_verify, rule), _FINDINGS))
     verified = findings.where("wording IS NULL").drop("wording")

@@ -90,7 +90,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     The earliest occurrence of a passage stays. ``removed_words`` counts what was cut,
     ``source_ids`` lists where that came from, and ``shares_passage`` is true for the sources too.
-    A cut takes the white space after its last word, and all else stays as it was.
+    A cut takes the white space after its last word, and all else stays as it was. A null text
+    comes back empty, repeated rows each come back, and rows without an id are left out.
     """
     sources = passages.select(F.col("source_id").alias("doc_id")).distinct()
     cuts = written(

@@ -43,6 +43,15 @@ def with_city(rows: DataFrame, city_codes: DataFrame, name: str = "city") -> Dat
     return salted_join(checkpoint(rows), listed, ["cod_budget"], [F.spark_partition_id()], "left")
 
 
+def with_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[ColumnOrName]
+) -> DataFrame:
+    """An inner ``salted_join`` that leaves the rows in place while the table measures small."""
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys))
+    return salted_join(rows, table, keys, spread_by)
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all its columns. No others are shuffled."""
     if _fits_broadcast(keys):
@@ -108,7 +117,8 @@ def salted_join(
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of plain values measures less than the session's broadcast threshold."""
+    """Whether a table, written as text, measures less than the session's broadcast threshold."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + 16 * len(table.columns)
+    values = [F.col(name).cast("string") for name in table.columns]
+    row_bytes = F.octet_length(F.concat_ws("", *values)) + 16 * len(values)
     return threshold > 0 and table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= threshold

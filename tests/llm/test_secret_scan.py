@@ -55,6 +55,16 @@ def test_unseen_keys_are_found_without_any_pattern(spark, model):
     assert sum(found[n] == [("random", 6, 6 + len(key))] for n, key in enumerate(keys)) >= 294
 
 
+def test_a_key_is_found_inside_a_long_ordinary_path(spark, model):
+    dice, alphabet = random.Random(7), string.ascii_letters + string.digits
+    keys = ["-".join("".join(dice.choices(alphabet, k=14)) for _ in "ab") for _ in range(200)]
+    paths = ["/".join(prose(n, 90)).replace("é", "e") for n in range(200)]
+    found = spans_of(spark, [(n, f"{paths[n]}/{keys[n]}/there") for n in range(200)], model)
+    starts = [len(path) + 1 for path in paths]
+    assert sum(found[n] == [("random", at, at + 29)] for n, at in enumerate(starts)) >= 196
+    assert not any(spans_of(spark, list(enumerate(paths)), model).values())
+
+
 def test_long_words_names_and_numbers_are_left_alone(spark, model):
     names = [joint.join(prose(n, 4)).title() for n in range(100) for joint in ("", "_", "/")]
     rows = [(1, text(names)), (2, "4785380592391139 2024-01-31/2024-02-29")]

@@ -3,12 +3,15 @@
 Two character Markov models are counted from labelled samples, one of random strings and one of
 ordinary identifiers. A long run of key characters is reported if the log-likelihood ratio favours
 the first, so that a secret is found even without a known prefix or a telling name before it.
+A run that looks ordinary as a whole, like a long path, is searched for random parts.
 """
 
 import random
 import re
 import string
 from dataclasses import dataclass
+from itertools import compress, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,8 @@ PATTERNS = {
 RANDOM = "random"
 
 KEY_CHARACTERS = string.ascii_letters + string.digits + "+/_=-"
+# What lies between the key characters that also separate the parts of paths and names.
+_PART = re.compile(r"[A-Za-z0-9+]+")
 
 # The characters that the models look back on.
 ORDER = 2
@@ -64,6 +69,8 @@ _CELLS = _SYMBOLS ** (ORDER + 1)
 _BACKOFF = 20.0
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+# The number of a text in its batch, and a start and an end in that text.
+_Place = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
@@ -136,16 +143,13 @@ def find_secrets(
     """
     check_count("the length of a secret", min_chars)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    long_run = re.compile(f"[{re.escape(KEY_CHARACTERS)}]{{{min_chars},}}")
 
     def scan(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             texts = chunk["text"].to_pylist()
             found = [_pattern_spans(text) for text in texts]
-            runs = [(n, run) for n, text in enumerate(texts) for run in long_run.finditer(text)]
-            for (n, run), bits in zip(runs, shared.value.bits([run[0] for _, run in runs])):
-                if bits >= min_bits_per_char * len(run[0]):
-                    found[n].append((RANDOM, *run.span()))
+            for n, start, end in _random_places(texts, shared.value, min_chars, min_bits_per_char):
+                found[n].append((RANDOM, start, end))
             ordered = [sorted(own, key=lambda span: span[1]) for own in found]
             yield pa.record_batch(
                 {"doc_id": chunk["doc_id"], "spans": pa.array(ordered, pa.list_(_SPAN))}
@@ -164,6 +168,38 @@ def _pattern_spans(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
+def _random_places(
+    texts: list[str], model: RandomnessModel, min_chars: int, min_bits_per_char: float
+) -> list[_Place]:
+    """The long runs of key characters that look random, and such stretches of the other runs."""
+
+    def are_random(places: list[_Place]) -> np.ndarray:
+        lengths = np.array([end - start for _, start, end in places])
+        bits = model.bits([texts[n][start:end] for n, start, end in places])
+        return (lengths >= min_chars) & (bits >= min_bits_per_char * lengths)
+
+    long_run = re.compile(f"[{re.escape(KEY_CHARACTERS)}]{{{min_chars},}}")
+    runs = [(n, *run.span()) for n, text in enumerate(texts) for run in long_run.finditer(text)]
+    is_random = are_random(runs)
+    stretches = _leaning_stretches(texts, list(compress(runs, ~is_random)), model)
+    return [*compress(runs, is_random), *compress(stretches, are_random(stretches))]
+
+
+def _leaning_stretches(
+    texts: list[str], runs: list[_Place], model: RandomnessModel
+) -> list[_Place]:
+    """Within each run, the longest rows of parts that are all likelier random than ordinary."""
+    parts = [(run, part) for run in runs for part in _PART.finditer(texts[run[0]], *run[1:])]
+    leanings = model.bits([part[0] for _, part in parts]) > 0
+    judged = ((run, leans, part) for (run, part), leans in zip(parts, leanings))
+    stretches = []
+    for (run, leans), row in groupby(judged, itemgetter(0, 1)):
+        if leans:
+            matches = [part for _, _, part in row]
+            stretches.append((run[0], matches[0].start(), matches[-1].end()))
+    return stretches
+
+
 def _transitions(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For every character, the number of its context and itself, and the string that it is in."""
     lead = " " * ORDER

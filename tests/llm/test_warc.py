@@ -64,11 +64,29 @@ def test_damage_is_reported_and_reading_goes_on(spark):
     )
 
 
+def test_a_body_sent_in_chunks_is_put_together_unless_they_do_not_add_up(spark):
+    chunked, body = "Transfer-Encoding: Chunked", b"4;x=y\r\n0\r\n1\r\nA\r\n0123456789\r\n0\r\n\r\n"
+    cases = {"whole": body, "cut": body[:20], "joined": b"<html>"}
+    archives = [response(name, 0, chunked, TAG, body=each) for name, each in cases.items()]
+    rows = parsed(spark, *archives, response("plain", 0, TAG, body=body))
+    assert_same_rows(
+        rows.selectExpr("record_id", "size(headers)", "payload"),
+        [
+            ("whole", 1, b"0\r\n10123456789"),
+            ("cut", 2, body[:20]),
+            ("joined", 2, b"<html>"),
+            ("plain", 1, body),
+        ],
+    )
+
+
 def test_spellings_of_one_address_are_made_equal(spark):
     spellings = {
         "<HTTP://me@Example.ORG:80>": "http://example.org/",
         "https://a.test:443/A/./b/../c/?z=1&utm_id=x&&a=2#top": "https://a.test/A/c/?a=2&z=1",
         "https://example.org:80/../a/b/..?gclid=1": "https://example.org:80/a/",
+        "http://a.test:/%7eme/%2e/%c3%a9%2f%41+?%62=%26": "http://a.test/~me/%C3%A9%2FA+?b=%26",
+        "http://a.test/100%/%zz%2541%4": "http://a.test/100%/%zz%2541%4",
         "dns:example.org": "dns:example.org",
         None: None,
     }

@@ -39,17 +39,20 @@ FIXED_HEADERS = (
 
 # Query parameters that track a visitor and do not choose the page.
 _TRACKING = r"(?i)^(utm_[a-z]+|fbclid|gclid)(=|$)"
-_DEFAULT_PORT = r"^(http://.*):80$|^(https://.*):443$"
+_DEFAULT_PORT = r"^(http://.*):(?:80)?$|^(https://.*):(?:443)?$"
 _ORIGIN = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# The escapes of characters that need none: letters, digits and '-._~'.
+_NEEDLESS_ESCAPE = "(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 
 
 def canonical_url(url: Column | str) -> Column:
     """One spelling for the addresses of one page; null stays null.
 
     Scheme and host are in lower case. A user name, the default port, the fragment and tracking
-    parameters go, dot segments are resolved, and the other parameters are sorted.
+    parameters go, escapes and dot segments are normalised, and the other parameters are sorted.
     """
-    bare = F.regexp_replace(url, r"^[\s<]+|#.*|[\s>]+$", "")
+    bare = F.regexp_replace(_normal_escapes(url), r"^[\s<]+|#.*|[\s>]+$", "")
     origin = F.regexp_replace(F.lower(F.regexp_extract(bare, _ORIGIN, 0)), "//.*@", "//")
     path = F.regexp_extract(bare, _ORIGIN + "/([^?]*)", 1)
     segments = F.aggregate(
@@ -116,6 +119,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return joined.withColumn("payload", F.when(is_resolved, F.col("payload"))).drop("body")
 
 
+def _normal_escapes(url: Column | str) -> Column:
+    """Needless percent escapes decoded, and all others in upper case (RFC 3986, section 6.2.2)."""
+
+    def respelled(piece: Column) -> Column:
+        kept = F.when(piece.rlike(_ESCAPE), F.upper(piece)).otherwise(piece)
+        return F.when(piece.rlike(_NEEDLESS_ESCAPE), F.url_decode(piece)).otherwise(kept)
+
+    pieces = F.transform(F.split(url, f"(?={_ESCAPE})|(?<={_ESCAPE})"), respelled)
+    return F.coalesce(F.when(F.contains(url, F.lit("%")), F.array_join(pieces, "")), url)
+
+
 def _with_latest_response(captures: DataFrame) -> DataFrame:
     """The revisits, each with its URL's latest earlier ``response``.
 

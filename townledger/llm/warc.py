@@ -3,8 +3,9 @@
 A row has the record's ``record_id``, ``record_type``, ``url``, ``date``, ``profile``,
 ``refers_to`` and ``payload_digest``, and whether it is ``truncated``. For an HTTP response or
 revisit it has the ``status``, the ``headers`` in their order and the body as ``payload``; any other
-block is the payload as it stands. Bytes that are no record give one row of the type ``MALFORMED``,
-and reading goes on at the next record. An archive may be plain or in gzip members.
+block is the payload as it stands. A body sent in chunks is put together, and loses the header that
+says so. Bytes that are no record give one row of the type ``MALFORMED``, and reading goes on at the
+next record. An archive may be plain or in gzip members.
 """
 
 import gzip
@@ -23,6 +24,8 @@ from townledger.llm.tasks import Batches, file_system, map_batches
 
 MALFORMED = "malformed"
 
+_Headers = list[tuple[str, str]]
+
 # The columns that hold a named field of the record's header.
 _FIELDS = {
     "record_type": "warc-type",
@@ -48,6 +51,8 @@ _RECORDS_AT_ONCE = 4096
 _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})\b[^\r\n]*")
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
+_CHUNKED = ("transfer-encoding", "chunked")
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
@@ -121,9 +126,25 @@ def _record(stream: BinaryIO) -> tuple | None:
     if fields.get("warc-type") in ("response", "revisit") and (start := _STATUS_LINE.match(block)):
         head, *body = _BLANK_LINE.split(block, maxsplit=1)
         status, headers, block = int(start[1]), _fields(head[start.end() :]), b"".join(body)
+        headers, block = _unchunked(headers, block)
     return *map(fields.get, _FIELDS.values()), truncated, status, headers, block
 
 
+def _unchunked(headers: _Headers, body: bytes) -> tuple[_Headers, bytes]:
+    """A message without its chunked coding, or as it stands if the chunks do not add up.
+
+    Some crawlers store the body put together and still leave the header.
+    """
+    pieces, place = [], 0
+    while line := _CHUNK_SIZE.match(body, place):
+        place = line.end() + int(line[1], 16)
+        if place == line.end():
+            others = [each for each in headers if tuple(map(str.lower, each)) != _CHUNKED]
+            return others, body if others == headers else b"".join(pieces)
+        pieces.append(body[line.end() : place])
+    return headers, body
+
+
 def _read(stream: BinaryIO, length: int) -> bytes:
     """Up to ``length`` bytes, taken in pieces because a damaged record may claim any length."""
     pieces = []
@@ -133,7 +154,7 @@ def _read(stream: BinaryIO, length: int) -> bytes:
     return b"".join(pieces)
 
 
-def _fields(head: bytes) -> list[tuple[str, str]]:
+def _fields(head: bytes) -> _Headers:
     text = head.decode(errors="replace")
     if "\n " in text or "\n\t" in text:
         text = _FOLD.sub(" ", text)

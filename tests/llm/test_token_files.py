@@ -13,6 +13,7 @@ from townledger.errors import InputError
 from townledger.llm import token_files
 from townledger.llm.subwords import Encoder, tokenizer_path
 from townledger.llm.token_files import Layout, TokenFile
+from townledger.operators.ordering import small_table
 
 END = 2
 AWKWARD = [*"   \n\n\t\raBst'.|é1世😀\xa0\x85\x1c ", "'ll", "<|endoftext|>"]
@@ -41,6 +42,14 @@ def test_every_row_comes_back_in_order_across_sequences_batches_and_files(spark,
     assert token_files.read_documents(spark, out).orderBy("start").collect() == expected
 
 
+def test_another_order_keeps_the_copies_of_a_document_apart(spark, out, as_if_large):
+    rows = [(1, "a", 0.9), (3, "b c", 0.5), (2, None, 0.5), (1, "a", 0.1), (4, "d", None)]
+    docs = small_table(spark, rows, "doc_id long, text string, position double")
+    token_files.write_token_files(docs, out, END, order=["position"])
+    stored = token_files.read_documents(spark, out).select("doc_id", "start")
+    assert stored.orderBy("start").collect() == [(4, 0), (1, 2), (2, 4), (3, 5), (1, 8)]
+
+
 def test_any_sequence_is_read_with_its_mask_and_without_a_copy(spark, out):
     docs = documents(spark, [(1, "a b c d e f"), (2, None), (3, "g h")])
     layout = Layout(sequence_length=4, batch_sequences=2)

@@ -13,7 +13,7 @@ those of the attempts that succeeded. So a lost executor leaves no broken or dou
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, count
@@ -75,10 +75,14 @@ def write_token_files(
     end_id: int,
     tokenizer: str | None = None,
     layout: Layout = Layout(),
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Write every text's ids and then ``end_id``, in order of ``doc_id``; return the manifest.
+    """Write every text's ids and then ``end_id``, and return the manifest.
 
     It has each ``file`` with its ``n_docs``, ``n_tokens`` and ``start``, the ids in earlier files.
+    The texts are sorted by the columns in ``order``, such as the position in a mix, with nulls
+    first, and then by ``doc_id``.
+
     A null or empty text is the end id alone. Repeated rows are each written, as a mix of sources
     wants it. Rows without an id are left out, and no rows give no files. ``folder`` is an absolute
     path or URI that Spark and Arrow both reach, and must not hold a manifest yet.
@@ -88,9 +92,11 @@ def write_token_files(
         raise InputError(f"the end id {end_id} does not fit the ids of {tokenizer}")
     if Folder(spark, folder).exists(MANIFEST):
         raise InputError(f"{folder} already holds token files")
+    keys = {f"key_{number}": docs[name] for number, name in enumerate(order)}
     # The partition lets the sort split a row that is repeated very often.
-    texts = texts_of(docs, F.spark_partition_id().alias("origin"))
-    ordered = texts.orderBy("doc_id", F.xxhash64("text"), "origin").drop("origin")
+    more = keys | {"origin": F.spark_partition_id()}
+    texts = texts_of(docs, *(column.alias(name) for name, column in more.items()))
+    ordered = texts.orderBy(*keys, "doc_id", F.xxhash64("text"), "origin").drop(*more)
     files = map_batches(
         ordered,
         partial(_write_partition, folder, tokenizer, end_id, layout),

@@ -19,6 +19,11 @@ from townledger.llm.batches import offsets_of, owners_of, spans
 
 # Attention logits are clipped here, so that their exponentials need no shift.
 _LOGIT_LIMIT = 30
+# So many windows' attention, and so many targets' paths, stay in the processor's cache.
+_ATTENDED_AT_ONCE = 256
+_DESCENDED_AT_ONCE = 1024
+# From so many occurrences on, an id's path is cheaper as one matrix product than step by step.
+_FREQUENT = 64
 
 
 @dataclass(frozen=True)
@@ -121,16 +126,18 @@ class AttentionModel:
 
     def log_probabilities(self, ids: np.ndarray, real: np.ndarray) -> np.ndarray:
         """The natural logarithm of each window's targets' probabilities; 0 for padding."""
-        depths, _, _, _, logits = self._descend(self._attend(ids).states, ids)
-        losses = np.log1p(np.exp(-np.abs(logits))) - np.minimum(logits, 0)
-        totals = np.add.reduceat(losses, offsets_of(depths)[:-1])
-        return -totals.reshape(len(ids), -1) * self._is_real(real)
+        states = np.empty((len(ids), self.shape.stride, self.shape.width), self.weights.dtype)
+        for first in range(0, len(ids), _ATTENDED_AT_ONCE):
+            some = slice(first, first + _ATTENDED_AT_ONCE)
+            states[some] = self._attend(ids[some]).states
+        losses = self._losses(*self._by_target(states, ids))
+        return -losses.reshape(len(ids), -1) * self._is_real(real)
 
     def gradient(self, ids: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``weights`` that the windows' log probability depends on, and its slopes."""
         width, stride = self.shape.width, self.shape.stride
         seen = self._attend(ids)
-        depths, steps, nodes, states, logits = self._descend(seen.states, ids)
+        depths, steps, nodes, states, logits = self._descend(*self._by_target(seen.states, ids))
         counted = np.repeat(self._is_real(real).ravel(), depths)
         errors = (counted * self.tree.signs[steps] * (1 - np.tanh(logits / 2)) / 2)[:, None]
         nodes *= errors
@@ -185,13 +192,34 @@ class AttentionModel:
         states += _times(mixtures, value)
         return _Attended(inputs, probes, attention, mixtures, states)
 
-    def _descend(self, states: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _by_target(self, states: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows' states one after another, and the id that each of them predicts."""
+        return states.reshape(-1, self.shape.width), ids[:, -self.shape.stride :].ravel()
+
+    def _losses(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Each target's negative log probability in its state."""
+        tree, counts = self.tree, np.bincount(targets)
+        order, borders = np.argsort(targets, kind="stable"), offsets_of(counts)
+        losses = np.empty(len(targets), states.dtype)
+        for target in np.flatnonzero(counts >= _FREQUENT).tolist():
+            own = order[borders[target] : borders[target + 1]]
+            path = np.arange(tree.starts[target], tree.starts[target + 1])
+            sides = self.weights.take(self._node_rows(path), axis=0) * tree.signs[path, None]
+            logits = sides @ states.take(own, axis=0).T + tree.log_odds[path, None]
+            losses[own] = _logistic_losses(logits).sum(0)
+        rare = np.flatnonzero((counts < _FREQUENT).take(targets))
+        for first in range(0, len(rare), _DESCENDED_AT_ONCE):
+            own = rare[first : first + _DESCENDED_AT_ONCE]
+            depths, *_, logits = self._descend(states.take(own, axis=0), targets[own])
+            losses[own] = np.add.reduceat(_logistic_losses(logits), offsets_of(depths)[:-1])
+        return losses
+
+    def _descend(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The targets' depths, and for each step its place, node, state and logit."""
-        targets = ids[:, -self.shape.stride :].ravel()
         depths = self.tree.depths.take(targets)
         steps = spans(self.tree.starts.take(targets), depths)
         nodes = self.weights.take(self._node_rows(steps), axis=0)
-        states = np.repeat(states.reshape(len(targets), -1), depths, axis=0)
+        states = np.repeat(states, depths, axis=0)
         leaning = np.einsum("ij,ij->i", nodes, states) * self.tree.signs.take(steps)
         return depths, steps, nodes, states, leaning + self.tree.log_odds.take(steps)
 
@@ -203,6 +231,10 @@ def _causal_mask(context: int, stride: int) -> np.ndarray:
     return ((distances >= 0) / np.maximum(distances, 1) ** 2).astype(np.float32)
 
 
+def _logistic_losses(logits: np.ndarray) -> np.ndarray:
+    return np.log1p(np.exp(-np.abs(logits))) - np.minimum(logits, 0)
+
+
 def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (vectors.reshape(-1, len(matrix)) @ matrix).reshape(*vectors.shape[:-1], -1)
 

@@ -35,7 +35,7 @@ from townledger.workspace import written
 
 # Added to every id's count, so that one never seen in training keeps some probability.
 _PSEUDO_COUNT = 0.1
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 1 << 14
 _CHANGES = "row long, change array<float>"
 
 

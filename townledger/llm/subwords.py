@@ -15,7 +15,7 @@ from townledger.llm.batches import offsets_of, pack_arrays, spans, unpack_arrays
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # A worker remembers the ids of at most this many pieces of text, each at most this long.
-_CACHED_PIECES = 500_000
+_CACHED_PIECES = 150_000
 _CACHED_BYTES = 48
 _PIECES_AT_ONCE = 512
 

@@ -5,6 +5,7 @@ import re
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 from urllib.parse import quote
 from weakref import WeakSet
@@ -33,7 +34,8 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow``, also on executors that do not have this package installed."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(task, schema if isinstance(schema, str) else from_arrow_schema(schema))
+    columns = schema if isinstance(schema, str) else from_arrow_schema(schema)
+    return rows.mapInArrow(partial(_run_and_release, task), columns)
 
 
 def map_column(
@@ -51,6 +53,13 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def _run_and_release(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Run a task and give its freed memory back, which the worker would keep for all later ones."""
+    yield from task(batches)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     """Supply the code and, unless the session has its own limit, bound the bytes in a batch.
 

@@ -27,7 +27,7 @@ END = ""
 # Only words of at most this many bytes are broadcast.
 _COMMON_WORD_BYTES = 32
 # A task holds at most about this many counts.
-_COUNTS_AT_ONCE = 1 << 20
+_COUNTS_AT_ONCE = 1 << 18
 _CENSUS_SHARE = 0.01
 
 

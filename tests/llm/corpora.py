@@ -13,8 +13,9 @@ SCHEMA = "doc_id long, text string, source string"
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "bits count cuts digest epoch fingerprint hash ids key label n_rows n_tokens origin place "
-    "position predicted score source_id spans start weight word words _part _parts _slice"
+    "bits block count cuts digest epoch fingerprint hash ids key label last n_rows n_tokens origin "
+    "place position predicted row score shingle source_id spans start turn weight word words "
+    "_part _parts _slice"
 ).split()
 
 _SYLLABLES = "an ble ch ea en er ha in ly nd on ou re sh st th ti tion é".split()

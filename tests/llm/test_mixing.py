@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, text, words_of
 from townledger.errors import InputError
 from townledger.llm.mixing import MixTarget, mix_schedule, mixed_documents, solve_exponent
+from townledger.workspace import written
 
 SOURCES = ["hot"] * 16 + ["warm"] * 3 + [None]
 ROWS = [(n, text(prose(n, n % 23)), SOURCES[n % 20]) for n in range(2_000)]
@@ -48,8 +49,24 @@ def test_each_source_fills_its_budget_with_permuted_blocks(spark, as_if_large):
 
 
 def test_odd_rows_are_mixed_with_all_their_columns(spark):
-    docs = documents(spark, odd_rows())
-    schedule = mix_schedule(docs, MixTarget(entropy=0, budget=2))
+    docs, target = documents(spark, odd_rows()), MixTarget(entropy=0, budget=2)
+    schedule = mix_schedule(docs, target)
     assert {row.n_tokens for row in schedule.where("doc_id BETWEEN 900 AND 902").collect()} == {1}
     once = docs.where("doc_id IS NOT NULL").distinct().collect()
-    assert_same_rows(mixed_documents(docs, schedule), once * 2)
+    assert_same_rows(mixed_documents(docs, target), once * 2)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_documents_come_as_often_as_they_are_scheduled(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    docs = documents(spark, ROWS + ROWS[:50])
+    options = dict(target=MixTarget(0.9, max_epochs=9, budget=1), block_ids=100, seed=7)
+    rows = {row.doc_id: row for row in docs.collect()}
+    drawn = [row.doc_id for row in mix_schedule(docs, **options).collect()]
+    assert {drawn.count(doc_id) for doc_id in rows} >= {0, 1, 2, 3}
+    assert_same_rows(mixed_documents(docs, **options), map(rows.get, drawn))
+
+
+def test_texts_are_mixed_without_a_shuffle(spark):
+    mixed = mixed_documents(written(documents(spark, ROWS)))
+    assert "partitioning(" not in mixed._jdf.queryExecution().executedPlan().toString()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.operators.joins import split_by_keys
+from townledger.workspace import written
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
@@ -48,3 +49,13 @@ def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ids = dropped.select("doc_id")
     suspects, others = split_by_keys(docs.where(F.isnotnull("doc_id")), ids, "doc_id")
     return others.unionByName(suspects.join(ids, "doc_id", "left_anti"))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """One row, with all its columns, for each ``doc_id``. Hardly any but repeated ones move."""
+    identified = docs.where(F.isnotnull("doc_id"))
+    repeated = written(identified.groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return identified
+    suspects, others = split_by_keys(identified, repeated, "doc_id")
+    return others.unionByName(suspects.dropDuplicates(["doc_id"]))

@@ -9,12 +9,12 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townledger.errors import InputError, check_count
-from townledger.llm.corpus import WHITE_SPACE, texts_of
-from townledger.operators.joins import salted_join
+from townledger.llm.corpus import WHITE_SPACE, texts_of, without_repeats
+from townledger.operators.joins import salted_join, with_lookup
 from townledger.operators.ordering import with_total_before
 from townledger.workspace import written
 
@@ -22,6 +22,7 @@ from townledger.workspace import written
 SourceSizes = Mapping[int, int]
 
 _BISECTIONS = 50
+_DRAW_ORDER = ("epoch", "turn", "doc_id")
 
 
 @dataclass(frozen=True)
@@ -80,31 +81,60 @@ def mix_schedule(
     """
     check_count("the size of a block", block_ids)
     tokens = F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")).cast("long") + 1
-    # Inside a struct, a null source joins like any other.
-    origin = F.struct("source").alias("origin")
     sized = written(
-        texts_of(docs, "source").select("doc_id", origin, tokens.alias("n_tokens")).distinct()
+        texts_of(docs, "source").select("doc_id", _origin(), tokens.alias("n_tokens")).distinct()
     )
     draws = (
         salted_join(sized, _source_budgets(sized, target), ["origin"], ["doc_id"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
-        .withColumn("block", F.expr(f"doc_id DIV {block_ids}"))
-        .withColumn("turn", F.xxhash64(F.lit(seed), "origin", "epoch", "block"))
+        .transform(_with_turn, block_ids, seed)
     )
-    order = ["epoch", "turn", "doc_id"]
-    queued = with_total_before(draws, "n_tokens", "spent", order, within=["origin"])
+    queued = with_total_before(draws, "n_tokens", "spent", _DRAW_ORDER, within=["origin"])
     position = (F.col("spent") + F.col("n_tokens") / 2) / F.col("budget")
     columns = ["doc_id", "origin.source", "epoch", "block", "n_tokens", "weight", "exponent"]
     return queued.select(*columns, position.alias("position")).where("position < 1")
 
 
-def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Each document, with all its columns, as often as a ``mix_schedule`` draws it.
+def mixed_documents(
+    docs: DataFrame, target: MixTarget = MixTarget(), block_ids: int = 64, seed: int = 0
+) -> DataFrame:
+    """Each document, with all its columns, as often as ``mix_schedule`` draws it.
 
-    Of repeated rows one is taken, and a null text stays null.
+    A source draws in a fixed order, so its last draw tells each of its documents how often it is
+    taken. The texts are thus joined with one row per source, not with the schedule, and are not
+    shuffled while those rows fit a broadcast. Of repeated rows one is taken, a null text stays
+    null, rows without an id are left out, and no rows give no rows.
     """
-    drawn = docs.dropDuplicates(["doc_id"]).join(schedule.select("doc_id"), "doc_id")
-    return drawn.to(docs.schema)
+    draw = F.struct(*_DRAW_ORDER)
+    last_draws = written(
+        mix_schedule(docs, target, block_ids, seed)
+        .select("doc_id", _origin(), "epoch")
+        .transform(_with_turn, block_ids, seed)
+        .groupBy("origin")
+        .agg(F.max(draw).alias("last"))
+    )
+    rows = without_repeats(docs).select(
+        F.col("doc_id").cast("long"), _origin(), F.struct("*").alias("row")
+    )
+    copies = F.col("epoch") + (draw <= F.col("last")).cast("int")
+    return (
+        with_lookup(rows, last_draws, ["origin"], ["doc_id"])
+        .withColumn("epoch", F.col("last.epoch"))
+        .transform(_with_turn, block_ids, seed)
+        .select("row", F.explode(F.array_repeat(F.lit(0), copies)))
+        .select("row.*")
+    )
+
+
+def _origin() -> Column:
+    """The source inside a struct, where a null one joins like any other."""
+    return F.struct("source").alias("origin")
+
+
+def _with_turn(draws: DataFrame, block_ids: int, seed: int) -> DataFrame:
+    """Add each draw's ``block``, and the ``turn`` that orders a source's blocks in its epoch."""
+    blocks = draws.withColumn("block", F.expr(f"doc_id DIV {block_ids}"))
+    return blocks.withColumn("turn", F.xxhash64(F.lit(seed), "origin", "epoch", "block"))
 
 
 def _source_budgets(sized: DataFrame, target: MixTarget) -> DataFrame:

@@ -63,3 +63,11 @@ def test_contaminated_rows_are_reported_and_dropped(spark):
     clean = decontamination.drop_contaminated(docs, items)
     assert_same_rows(clean, docs.where("doc_id > 1").collect())
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 4
+
+
+def test_a_page_with_the_whole_benchmark_contains_every_item(spark, as_if_large):
+    items = [(n, text(prose(n, 30))) for n in range(4_000)]
+    page = "\n".join(item for _, item in items)
+    docs = documents(spark, [(1, page), (2, text(prose(9_000, 99)))])
+    found = decontamination.contained_items(docs, small_table(spark, items, ITEMS))
+    assert_same_rows(found, [(1, n, 1.0) for n, _ in items])

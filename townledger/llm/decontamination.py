@@ -8,12 +8,15 @@ enough of a signature makes a candidate, which is verified on the shingles thems
 how the lengths are chosen, no item that reaches the threshold is missed.
 """
 
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townledger.errors import InputError, check_count
 from townledger.llm.corpus import possibly_among, texts_of, without_documents
-from townledger.operators.joins import salted_join
+from townledger.operators.joins import salted_join, stack
 from townledger.workspace import written
 
 # Hashes in a signature beyond those that may be missing. A stock phrase seldom matches so many.
@@ -35,18 +38,11 @@ def contained_items(
         raise InputError(f"the threshold must be above 0 and at most 1, not {threshold}")
     texts = texts_of(docs)
     index = written(_signed_items(items, threshold, shingle_words))
-    candidates = written(_candidates(texts, index))
-    item_shingles = index.select("item", "item_id", "width", "shingles")
-    suspects = possibly_among(texts, candidates).distinct()
-    pairs = salted_join(candidates, item_shingles, ["item"], ["doc_id"]).join(
-        suspects.select("doc_id", _words("text").alias("words")), "doc_id"
-    )
-    common = F.array_intersect(_shingles(F.col("words"), F.col("width")), "shingles")
-    return (
-        pairs.groupBy("doc_id", "item_id")
-        .agg(F.max(F.size(common) / F.size("shingles")).alias("containment"))
-        .where(F.col("containment") >= threshold)
-    )
+    largest = index.groupBy("width").agg(F.max(F.array_max("signature")))
+    ceilings = dict(largest.collect()) or {shingle_words: 0}
+    candidates = written(_candidates(texts, index, ceilings))
+    verified = _containments(possibly_among(texts, candidates), index, candidates, ceilings)
+    return verified.where(F.col("containment") >= threshold)
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -106,12 +102,16 @@ def _signed_items(items: DataFrame, threshold: float, shingle_words: int) -> Dat
     )
 
 
-def _candidates(texts: DataFrame, index: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``item`` pairs that share enough of the item's signature."""
-    postings = index.select("item", "needed", "width", F.explode("signature").alias("hash"))
-    sketches = texts.select("doc_id", F.lit(0).cast("long").alias("hash")).limit(0)
-    for width, ceiling in postings.groupBy("width").agg(F.max("hash")).collect():
-        sketches = sketches.union(_sketches(texts, width, ceiling))
+def _candidates(texts: DataFrame, index: DataFrame, ceilings: Mapping[int, int]) -> DataFrame:
+    """The ``doc_id`` and ``item`` pairs that share enough of the item's signature.
+
+    ``ceilings`` has the largest hash in any signature for each width of shingles.
+    """
+    postings = index.select("item", "needed", F.explode("signature").alias("hash"))
+    sketches = stack(
+        _each_shingle(texts, width, F.xxhash64, "hash").where(F.col("hash") <= ceiling)
+        for width, ceiling in ceilings.items()
+    )
     hits = written(possibly_among(sketches, postings, "hash").distinct())
     return (
         salted_join(hits, postings, ["hash"], ["doc_id"])
@@ -122,14 +122,38 @@ def _candidates(texts: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _sketches(texts: DataFrame, width: int, ceiling: int) -> DataFrame:
-    """Each document's smallest shingle hashes, up to a ceiling, without building the shingles."""
+def _containments(
+    texts: DataFrame, index: DataFrame, candidates: DataFrame, widths: Iterable[int]
+) -> DataFrame:
+    """Each candidate's exact ``containment``, by a join on document and shingle.
+
+    A text is shingled once however many items it quotes, and hardly any shingles but those of
+    items are shuffled. Neither a much-quoted item nor a copy of the whole benchmark is a hot key.
+    """
+    shingle = F.explode("shingles").alias("shingle")
+    spaced = partial(F.concat_ws, " ")
+    own = stack(_each_shingle(texts, width, spaced, "shingle") for width in widths)
+    present = possibly_among(own, index.select(shingle), "shingle").distinct()
+    return (
+        salted_join(candidates, index, ["item"], ["doc_id"])
+        .select("doc_id", "item_id", "item", F.size("shingles").alias("size"), shingle)
+        .join(present, ["doc_id", "shingle"], "left_semi")
+        .groupBy("doc_id", "item_id", "item", "size")
+        .count()
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.col("count") / F.col("size")).alias("containment"))
+    )
+
+
+def _each_shingle(
+    texts: DataFrame, width: int, combine: Callable[..., Column], name: str
+) -> DataFrame:
+    """A row for every run of ``width`` words: ``doc_id``, and the words combined as ``name``."""
     words = F.col("words")
     starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
-    hashed = F.xxhash64(*(F.get(words, F.col("start") + place) for place in range(width)))
+    combined = combine(*(F.get(words, F.col("start") + place) for place in range(width)))
     return (
         texts.select("doc_id", _words("text").alias("words"))
         .select("doc_id", "words", F.explode(starts).alias("start"))
-        .select("doc_id", hashed.alias("hash"))
-        .where(F.col("hash") <= ceiling)
+        .select("doc_id", combined.alias(name))
     )

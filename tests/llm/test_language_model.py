@@ -58,6 +58,16 @@ def test_an_untrained_model_gives_each_id_its_share():
     assert np.exp(logs[0]) == pytest.approx([5 / 55, 10 / 55, 1], rel=1e-5)
 
 
+def test_windows_score_the_same_together_as_one_by_one():
+    dice, shape = np.random.default_rng(0), Architecture()
+    model = AttentionModel.untrained(np.arange(1.0, 501), shape, seed=0)
+    model.weights[:] = dice.normal(0, 0.3, model.weights.shape)
+    ids = dice.zipf(1.2, (600, shape.context + 1)) % 500
+    real = dice.integers(1, shape.stride + 1, len(ids))
+    alone = [model.log_probabilities(ids[[n]], real[[n]])[0] for n in range(len(ids))]
+    assert np.allclose(model.log_probabilities(ids, real), alone, atol=1e-5)
+
+
 def test_the_gradient_equals_finite_differences(model):
     ids, real, _ = windows([1, 2, 3, 1, 2, 0, 0], [5])
     slopes = np.zeros_like(model.weights)

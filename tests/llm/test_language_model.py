@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import by_id, documents, odd_rows, prose, text, words_of
+from townledger.errors import InputError
 from townledger.llm import language_model
 from townledger.llm.attention import Architecture, AttentionModel, cut_windows
 from townledger.llm.language_model import Training
@@ -101,6 +102,28 @@ def test_training_in_shards_learns_word_order_and_odd_rows_are_scored_whole(spar
         assert (count, score) == (len(ids) + 1, pytest.approx(expected, rel=1e-4))
 
 
+@pytest.mark.parametrize("plan", [Training(), Training(shard_windows=50), Training(epochs=3)])
+def test_every_window_is_learned_from_once_an_epoch_at_any_size(spark, monkeypatch, plan):
+    rows = [(n, text(prose(n, 10 + n))) for n in range(60)]
+    encoded, learned = language_model.encode_texts(documents(spark, rows)), Counter()
+
+    def record(model, lessons, *_):
+        learned.update(bytes(row.ids) for row in lessons.collect())
+        return model
+
+    monkeypatch.setattr(language_model, "_train_round", record)
+    trained = language_model.train_model(encoded, plan=plan)
+    kind = np.min_scalar_type(trained.mark)
+    texts = [np.frombuffer(row.ids, kind) for row in encoded.rows.collect()]
+    every = windows(*texts, mark=trained.mark, shape=trained.shape).ids
+    assert learned == {ids: n * plan.epochs for ids, n in Counter(map(bytes, every)).items()}
+
+
+def test_a_part_of_an_epoch_is_refused():
+    with pytest.raises(InputError, match="epochs"):
+        Training(epochs=0.125)
+
+
 @pytest.mark.parametrize("common_words, trained_from", [(300_000, 20), (30, 20), (0, 2**63)])
 def test_word_counts_score_as_a_counter_does(spark, common_words, trained_from):
     rows = [(n, text(prose(n % 25, 60)).title()) for n in range(60)] + odd_rows()

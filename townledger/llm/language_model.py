@@ -1,11 +1,12 @@
 """Training the self-attention model across a cluster, and scoring whole texts with it.
 
 Texts are encoded once and stored. The counts of all training ids shape the output tree and set its
-biases. Training then runs in rounds of local SGD: Spark deals windows from all training documents
+biases. Training then runs in rounds of local SGD: Spark deals every window of every training text
 into shards of bounded size, each shard improves a copy of the model, and Spark averages the
 changes. Only the model is ever collected, and its size depends on the vocabulary alone.
 """
 
+import gc
 import math
 from dataclasses import dataclass, replace
 from functools import partial
@@ -31,11 +32,12 @@ from townledger.llm.batches import (
 from townledger.llm.corpus import texts_of
 from townledger.llm.subwords import encoder_for, tokenizer_path
 from townledger.llm.tasks import Batches, map_batches
-from townledger.workspace import written
+from townledger.workspace import release_shuffles, written
 
 # Added to every id's count, so that one never seen in training keeps some probability.
 _PSEUDO_COUNT = 0.1
 _WINDOWS_AT_ONCE = 1 << 14
+_LESSONS = "draw long, real long, ids binary"
 _CHANGES = "row long, change array<float>"
 
 
@@ -43,12 +45,12 @@ _CHANGES = "row long, change array<float>"
 class Training:
     """How the model is trained.
 
-    ``epochs`` is how often a training window is drawn on average, over all ``rounds``; a corpus
-    too small to fill a shard that way is drawn from more densely. A shard has about
-    ``shard_windows`` windows, which Adagrad takes in steps of ``step_windows``.
+    Every training window is learned from in exactly ``epochs`` of the ``rounds``, whatever the size
+    of the corpus. A shard has about ``shard_windows`` windows, which Adagrad takes in steps of
+    ``step_windows``.
     """
 
-    epochs: float = 0.125
+    epochs: int = 1
     rounds: int = 4
     shard_windows: int = 1 << 16
     step_windows: int = 128
@@ -56,10 +58,10 @@ class Training:
     seed: int = 0
 
     def __post_init__(self):
-        for name in ("rounds", "shard_windows", "step_windows"):
+        for name in ("epochs", "rounds", "shard_windows", "step_windows"):
             check_count(name, getattr(self, name))
-        if not 0 < self.epochs <= self.rounds:
-            raise InputError("the epochs must be positive and no more than the rounds")
+        if self.epochs > self.rounds:
+            raise InputError("the epochs must be no more than the rounds")
 
 
 @dataclass(frozen=True)
@@ -90,17 +92,13 @@ def train_model(
     available = counts.sum() / shape.stride + counts[-1]
     if not available:
         return model
-    rate = min(1.0, max(plan.epochs / plan.rounds, plan.shard_windows / available))
-    shards = max(1, round(rate * available / plan.shard_windows))
-    lessons = written(
-        map_batches(
-            texts.rows,
-            partial(_draw_windows, texts.vocabulary, shape, plan, rate),
-            "round int, draw long, real long, ids binary",
-        )
-    )
+    shards = max(1, round(available * plan.epochs / plan.rounds / plan.shard_windows))
     for number in range(plan.rounds):
-        model = _train_round(model, lessons.where(F.col("round") == number), shards, plan)
+        # Windows overlap, so storing them all would take twice the space of the encoded texts.
+        deal = partial(_deal_windows, texts.vocabulary, shape, plan, number)
+        model = _train_round(model, map_batches(texts.rows, deal, _LESSONS), shards, plan)
+        gc.collect()  # The JVM keeps a shuffle for as long as Python has a frame that used it.
+        release_shuffles(texts.rows.sparkSession)
     return model
 
 
@@ -148,21 +146,20 @@ def _windows_of(chunk: pa.RecordBatch, mark: int, shape: Architecture) -> Window
     return cut_windows(*unpack_arrays(chunk["ids"], np.min_scalar_type(mark)), mark, shape)
 
 
-def _draw_windows(
-    mark: int, shape: Architecture, plan: Training, rate: float, batches: Batches
+def _deal_windows(
+    mark: int, shape: Architecture, plan: Training, number: int, batches: Batches
 ) -> Batches:
-    """Each round's windows. A draw depends on a window's place alone, so a retry repeats it."""
+    """The windows whose turn it is. A turn depends on the place alone, so a retry repeats it."""
     for chunk in chunks(batches, "ids"):
         ids, real, owners = _windows_of(chunk, mark, shape)
         places = np.arange(len(owners)) - np.searchsorted(owners, owners)
         documents = scrambled(chunk["doc_id"].to_numpy().view(np.uint64), plan.seed)
         identities = scrambled(documents[owners] + places.view(np.uint64), 0)
-        for number in range(plan.rounds):
-            draws = (scrambled(identities, number) >> 2).view(np.int64)
-            drawn = np.flatnonzero(draws <= int(rate * 2**62))
-            packed = pack_arrays(ids[drawn].ravel(), np.arange(len(drawn) + 1) * ids.shape[1])
-            columns = [np.full(len(drawn), number, np.int32), draws[drawn], real[drawn], packed]
-            yield pa.record_batch(columns, ["round", "draw", "real", "ids"])
+        turns = (identities >> 32).view(np.int64)
+        dealt = np.flatnonzero((turns + number) % plan.rounds < plan.epochs)
+        draws = (scrambled(identities[dealt], number) >> 2).view(np.int64)
+        packed = pack_arrays(ids[dealt].ravel(), np.arange(len(dealt) + 1) * ids.shape[1])
+        yield pa.record_batch({"draw": draws, "real": real[dealt], "ids": packed})
 
 
 def _train_round(

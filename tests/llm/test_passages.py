@@ -26,6 +26,44 @@ def exactly_repeated_words(words: dict[int, list[str]]) -> set[tuple[int, int]]:
     return repeated
 
 
+def nearly_repeated_words(words: dict[int, list[str]]) -> set[tuple[int, int]]:
+    """The words of all runs of 50 that are similar to an earlier run and begin and end in it."""
+    earlier, repeated = {}, set()
+    for doc_id, own in sorted(words.items()):
+        shingles = [hash(tuple(own[n : n + 5])) for n in range(len(own) - 4)]
+        runs = [frozenset(shingles[n : n + 46]) for n in range(len(own) - 49)]
+        for start, run in enumerate(runs):
+            others = (o for o in earlier.get(shingles[start], ()) if shingles[start + 45] in o)
+            if any(len(run & other) / len(run | other) >= 0.8 for other in others):
+                repeated.update((doc_id, place) for place in range(start, start + 50))
+        for run in runs:
+            for shingle in run:
+                earlier.setdefault(shingle, set()).add(run)
+    return repeated
+
+
+def changed(words: list[str], *places: int, mark: str = "changed") -> list[str]:
+    return [f"{mark}{n}" if n in places else word for n, word in enumerate(words)]
+
+
+def behind_a_variant(seed: int) -> list[list[str]]:
+    passage = prose(seed, 60)
+    return [changed(passage, 15, 45), passage, changed(passage, 30)]
+
+
+def behind_its_lines(seed: int) -> list[list[str]]:
+    passage = prose(seed, 60)
+    lines = [passage[n : n + 20] + prose(10_000 + 100 * seed + n, 30) for n in (0, 20, 40)]
+    return [*lines, passage, changed(passage, 30)]
+
+
+def chain_of_variants(seed: int) -> list[list[str]]:
+    dice, chain = random.Random(seed), [prose(seed, 70)]
+    for step in range(7):
+        chain.append(changed(chain[-1], dice.randrange(70), mark=f"step{step}-"))
+    return chain
+
+
 def verified_words(passages, words: dict[int, list[str]]) -> set[tuple[int, int]]:
     """The words that the passages cover, each of which must be as similar as it claims."""
     covered = set()
@@ -98,6 +136,23 @@ def test_no_exact_repeat_is_missed_in_texts_made_of_the_same_short_phrases(spark
     assert exactly_repeated_words(words) <= verified_words(repeated_passages(docs), words)
 
 
+def test_near_copies_are_found_when_older_texts_hold_parts_of_them(spark, as_if_large, monkeypatch):
+    # The texts and their edits are made up for the test.
+    kinds = [behind_a_variant, behind_its_lines, chain_of_variants] * 40
+    words = dict(enumerate(own for seed, kind in enumerate(kinds) for own in kind(seed)))
+    docs = documents(spark, [(doc_id, text(own)) for doc_id, own in words.items()])
+    monkeypatch.setattr("townledger.llm.near_copies._SHARD_BYTES", 40_000)
+    repeated, covered = nearly_repeated_words(words), verified_words(repeated_passages(docs), words)
+    copies, missed = ({doc_id for doc_id, _ in each} for each in (repeated, repeated - covered))
+    assert len(copies) >= 360 and len(missed) <= len(copies) / 100
+
+
+def test_a_similar_passage_is_found_although_a_split_goes_through_it():
+    ours = [-n if n // 5 in (3, 8, 14) else n for n in range(96)]
+    spans = [own for own, *_ in similar_spans(ours, list(range(96)), PassageRule())]
+    assert set().union(*spans) == set(range(20, 96))
+
+
 def test_the_first_occurrence_stays_and_odd_rows_pass(spark):
     passage, before, after = prose(1, 60), "Kept,\t as\nit was: ", "the\xa0end.\n"
     respelled = "\n".join(passage).upper().replace("É", "é")

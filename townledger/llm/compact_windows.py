@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from townledger.errors import InputError, check_count
-from townledger.llm.batches import spans
+from townledger.llm.batches import offsets_of, spans
 
 # Equal hashes are ordered by a permutation of their places, which keeps the trees shallow.
 _SHUFFLE = 0x9E3779B1
@@ -152,6 +152,28 @@ def join_intervals(
         yield Candidate(start, end, source_ids[lowest], *there, familiar)
 
 
+def shared_stretches(
+    shared: Places, later: Places, rule: PassageRule
+) -> Iterator[tuple[int, int, bytes]]:
+    """The stretches of one document around the passages with enough ``shared`` windows.
+
+    Each has its start, its end, which may overshoot, and a bit for each of its words: whether the
+    shortest passage that begins there has enough windows that come ``later`` than another text's.
+    """
+
+    def has_enough(own: Places) -> np.ndarray:
+        covered = spans(own.first, own.last - own.first + 1)
+        return np.bincount(covered, minlength=shared.last.max() + 1) >= rule.min_shared
+
+    starts, margin = np.flatnonzero(has_enough(shared)), rule.min_shingles
+    if not len(starts):
+        return
+    is_suspect = has_enough(later)
+    for run in np.split(starts, np.flatnonzero(np.diff(starts) > rule.min_words + 2 * margin) + 1):
+        start, end = max(run[0] - margin, 0), run[-1] + rule.min_words + margin
+        yield start, end, np.packbits(is_suspect[start:end]).tobytes()
+
+
 def verified_spans(
     ours: np.ndarray, theirs: np.ndarray, copies: np.ndarray, rule: PassageRule
 ) -> Iterator[tuple[range, range, float]]:
@@ -173,29 +195,35 @@ def similar_spans(
     """The long enough spans of two lists of shingles that reach the threshold, and how well.
 
     Spans begin and end on shared shingles. One that falls short, or that has a gap longer than
-    the shortest passage could bear, is split at its widest gap.
+    the shortest passage could bear, is split at its widest gap. A split may go through a similar
+    passage, so the shortest spans over what is left are measured too.
     """
     here, there = _matches(ours, theirs)
     gaps = np.maximum(np.diff(here), np.abs(np.diff(there) - 1) + 1)
     widest_allowed = rule.min_shingles * (1 - rule.threshold) + rule.shingle_words
     breaks = (np.flatnonzero(np.diff(here) > widest_allowed) + 1).tolist()
     pieces = list(zip([0, *breaks], [*breaks, len(here)])) if len(here) else []
+    is_left = np.ones(len(ours), bool)
     while pieces:
         low, high = pieces.pop()
         own = range(here[low], here[high - 1] + 1)
         other = range(there[low:high].min(), there[low:high].max() + 1)
         if len(own) < rule.min_shingles or len(other) < rule.min_shingles * rule.threshold:
             continue
-        mine, source = set(ours[own.start : own.stop]), set(theirs[other.start : other.stop])
-        shared = len(mine & source)
-        similarity = shared / (len(mine) + len(source) - shared)
+        similarity = _jaccard(ours[own.start : own.stop], theirs[other.start : other.stop])
         if similarity >= rule.threshold:
+            is_left[own.start : own.stop] = False
             yield own, other, similarity
         else:
             inner = gaps[low : high - 1]
             widest = np.flatnonzero(inner == inner.max())
             cut = low + widest[len(widest) // 2] + 1
             pieces += [(low, cut), (cut, high)]
+    for own, other in _shortest_spans(here, there, is_left, len(theirs), rule):
+        similarity = _jaccard(ours[own.start : own.stop], theirs[other.start : other.stop])
+        if similarity >= rule.threshold and is_left[own.start : own.stop].any():
+            is_left[own.start : own.stop] = False
+            yield own, other, similarity
 
 
 def first_copies(ours: np.ndarray, theirs: np.ndarray, length: int) -> np.ndarray:
@@ -207,6 +235,35 @@ def first_copies(ours: np.ndarray, theirs: np.ndarray, length: int) -> np.ndarra
     return np.where(places < len(offered), places, -1)
 
 
+def _jaccard(ours: list[int], theirs: list[int]) -> float:
+    mine, source = set(ours), set(theirs)
+    shared = len(mine & source)
+    return shared / (len(mine) + len(source) - shared)
+
+
+def _shortest_spans(
+    here: np.ndarray, there: np.ndarray, is_left: np.ndarray, size: int, rule: PassageRule
+) -> Iterator[tuple[range, range]]:
+    """From each match, the shortest span that has enough matches and a shingle that is left.
+
+    Its counterpart among their ``size`` shingles lies between the matches or, where those are too
+    scattered, in line with the first or with the last of them.
+    """
+    lasts = np.searchsorted(here, here + rule.min_shingles - 1)
+    firsts, left = np.flatnonzero(lasts < len(here)), offsets_of(is_left)
+    lasts = lasts[firsts]
+    starts, stops = here[firsts], here[lasts] + 1
+    is_dense = (lasts - firsts + 1) / (stops - starts) >= rule.threshold
+    chosen = np.stack([firsts, lasts, starts, stops], 1)[is_dense & (left[stops] > left[starts])]
+    for first, last, start, stop in chosen.tolist():
+        own, places = range(start, stop), there[first : last + 1].tolist()
+        others = [range(min(places), max(places) + 1)]
+        if len(own) / len(others[0]) < rule.threshold:
+            begins = places[0], places[-1] + 1 - len(own)
+            others = [range(max(begin, 0), min(begin + len(own), size)) for begin in begins]
+        yield from ((own, o) for o in others if len(o) >= rule.min_shingles * rule.threshold)
+
+
 def _matches(ours: list[int], theirs: list[int]) -> np.ndarray:
     """The places of our shingles that they have, and of their copies nearest to the last shift."""
     places: dict[int, list[int]] = {}

@@ -8,9 +8,13 @@
 4. Those stretches are compared with their sources shingle by shingle.
 5. A passage made up of older, shorter phrases has no one source by its links. Where all its
    min-hashes are familiar yet the source lacks it, it is matched by a hash of its words.
+6. The earliest holders of a passage's min-hashes need not be similar to it while a later one is.
+   So what is still uncut is looked for among all holders, by ``near_copies``.
 
 So no exact repeat is missed: its first occurrence either brings a new min-hash, and is then the
 last source that the repeat's windows lead to, or it does not, and then both go through step 5.
+And two passages that share enough min-hashes are compared whatever else holds those, unless the
+later one is cut already or has too few shingles of the other.
 
 Words lie between ASCII white space, have A-Z in lower case, and are compared by 32-bit hashes.
 """
@@ -44,18 +48,21 @@ from townledger.llm.compact_windows import (
     compact_windows,
     first_copies,
     join_intervals,
+    shared_stretches,
     verified_spans,
 )
 from townledger.llm.corpus import WHITE_SPACE, possibly_among, texts_of
+from townledger.llm.near_copies import PLACES, STRETCHES, any_within, with_near_copies
 from townledger.llm.tasks import Batches, map_batches
 from townledger.operators.joins import salted_join, split_by_keys
 from townledger.workspace import release_shuffles, written
 
-_PLACES = ("doc_id", "start", "end", "source_id", "source_start", "source_end")
-_CANDIDATES = pa.schema({**dict.fromkeys(_PLACES, pa.int64()), "familiar": pa.binary()})
+_CANDIDATES = pa.schema({**dict.fromkeys(PLACES, pa.int64()), "familiar": pa.binary()})
 _FINDINGS = pa.schema(
-    {**dict.fromkeys(_PLACES, pa.int64()), "similarity": pa.float64(), "wording": pa.binary()}
+    {**dict.fromkeys(PLACES, pa.int64()), "similarity": pa.float64(), "wording": pa.binary()}
 )
+_BOUND = pa.struct({"start": pa.int64(), "end": pa.int64(), "suspects": pa.binary()})
+_BOUNDS = pa.schema({"doc_id": pa.int64(), "bounds": pa.list_(_BOUND)})
 _FINDINGS_AT_ONCE = 10_000
 _WORD_BYTES = 4
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
@@ -71,9 +78,9 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     without an id are left out, and no rows give no rows.
     """
     texts = texts_of(docs)
+    links = written(_earliest_windows(texts, rule))
     by_document = (
-        _earliest_windows(texts, rule)
-        .groupBy("doc_id")
+        links.groupBy("doc_id")
         .agg(F.collect_list(F.struct("place", "source_id", "source_place")).alias("links"))
         .where(F.size("links") >= rule.min_shared)
     )
@@ -82,7 +89,9 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     stretches = _with_both_stretches(candidates, texts)
     findings = written(map_batches(stretches, partial(_verify, rule), _FINDINGS))
     verified = findings.where("wording IS NULL").drop("wording")
-    return verified.unionByName(_equal_wordings(findings.where("wording IS NOT NULL")))
+    found = written(verified.unionByName(_equal_wordings(findings.where("wording IS NOT NULL"))))
+    release_shuffles(docs.sparkSession)
+    return with_near_copies(found, written(_shared_stretches(links, texts, found, rule)), rule)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -272,7 +281,7 @@ def _equal_wordings(wordings: DataFrame) -> DataFrame:
         .groupBy(*track, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .selectExpr(
-            *_PLACES[:4],
+            *PLACES[:4],
             "start + shift AS source_start",
             "`end` + shift AS source_end",
             "1D AS similarity",
@@ -280,6 +289,52 @@ def _equal_wordings(wordings: DataFrame) -> DataFrame:
     )
 
 
+def _shared_stretches(
+    links: DataFrame, texts: DataFrame, found: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The stretches that hold both sides of every pair of passages with enough equal min-hashes."""
+    later = F.when(F.col("source_id") < F.col("doc_id"), F.col("place"))
+    sources = links.selectExpr("source_id AS doc_id", "source_place AS place")
+    by_document = (
+        links.select("doc_id", "place", later.alias("later"))
+        .unionByName(sources.distinct(), allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(F.collect_set("place").alias("shared"), F.collect_set("later").alias("later"))
+        .where(F.size("shared") >= rule.min_shared)
+    )
+    bounds = written(map_batches(by_document, partial(_bounds, rule), _BOUNDS))
+    cuts = found.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("cuts"))
+    wanted = possibly_among(texts, bounds).dropDuplicates(["doc_id"]).join(bounds, "doc_id")
+    return map_batches(wanted.join(cuts, "doc_id", "left"), partial(_stretches, rule), STRETCHES)
+
+
+def _bounds(rule: PassageRule, batches: Batches) -> Batches:
+    for batch in batches:
+        rows = []
+        for doc_id, *lists in zip(batch["doc_id"].to_pylist(), batch["shared"], batch["later"]):
+            shared, later = (Places.unpacked(each.values.to_numpy()) for each in lists)
+            if bounds := list(shared_stretches(shared, later, rule)):
+                rows.append((doc_id, bounds))
+        yield batch_of(rows, _BOUNDS)
+
+
+def _stretches(rule: PassageRule, batches: Batches) -> Batches:
+    for chunk in chunks(batches):
+        hashes, offsets = _word_hashes(chunk["text"])
+        rows = []
+        for row, (low, high) in zip(chunk.drop_columns("text").to_pylist(), pairwise(offsets)):
+            is_uncut = np.ones(high - low, bool)
+            for start, end in row["cuts"] or ():
+                is_uncut[start:end] = False
+            for start, end, suspects in map(dict.values, row["bounds"]):
+                words, uncut = hashes[low:high][start:end], is_uncut[start:end]
+                is_open = any_within(uncut, rule.min_words)
+                is_open &= np.unpackbits(np.frombuffer(suspects, np.uint8), count=len(is_open)) > 0
+                flags = is_open.tobytes() if is_open.any() else None
+                rows.append((row["doc_id"], start, words.tobytes(), uncut.tobytes(), flags))
+        yield batch_of(rows, STRETCHES)
+
+
 def _cut_texts(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         texts, removed = zip(*map(_cut, chunk["text"].to_pylist(), chunk["cuts"].to_pylist()))

@@ -102,6 +102,16 @@ def test_a_span_is_trimmed_to_shared_shingles_and_split_where_it_falls_short():
     assert not list(similar_spans(ours, list(range(45)), rule))
 
 
+@pytest.mark.parametrize("head, tail", [(49, 49), (200, 20), (20, 200)])
+def test_a_span_is_measured_whole_before_it_is_split_at_inserted_words(head, tail):
+    passage = prose(1, head + tail)
+    copy = passage[:head] + prose(2, 10) + passage[head:]
+    ours, theirs = ([hash(tuple(w[n : n + 5])) for n in range(len(w) - 4)] for w in (copy, passage))
+    assert list(similar_spans(ours, theirs, PassageRule())) == [
+        (range(len(ours)), range(len(theirs)), pytest.approx(jaccard(copy, passage)))
+    ]
+
+
 def test_all_exact_repeats_of_the_sample_are_found_and_all_findings_hold(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     words = {doc_id: words_of(content) for doc_id, content in by_id(docs.collect()).items()}

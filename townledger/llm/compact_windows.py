@@ -194,15 +194,16 @@ def similar_spans(
 ) -> Iterator[tuple[range, range, float]]:
     """The long enough spans of two lists of shingles that reach the threshold, and how well.
 
-    Spans begin and end on shared shingles. One that falls short, or that has a gap longer than
-    the shortest passage could bear, is split at its widest gap. A split may go through a similar
-    passage, so the shortest spans over what is left are measured too.
+    Spans begin and end on shared shingles. Each is measured whole, and split at its widest gap
+    only if it falls short: first at gaps of ours that the shortest passage could not bear. A split
+    may go through a similar passage, so the shortest spans over what is left are measured too.
     """
     here, there = _matches(ours, theirs)
-    gaps = np.maximum(np.diff(here), np.abs(np.diff(there) - 1) + 1)
+    own_gaps = np.diff(here)
+    gaps = np.maximum(own_gaps, np.abs(np.diff(there) - 1) + 1)
     widest_allowed = rule.min_shingles * (1 - rule.threshold) + rule.shingle_words
-    breaks = (np.flatnonzero(np.diff(here) > widest_allowed) + 1).tolist()
-    pieces = list(zip([0, *breaks], [*breaks, len(here)])) if len(here) else []
+    gaps = np.where(own_gaps > widest_allowed, own_gaps + gaps.max(initial=0), gaps)
+    pieces = [(0, len(here))] if len(here) else []
     is_left = np.ones(len(ours), bool)
     while pieces:
         low, high = pieces.pop()

@@ -96,6 +96,14 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     assert all(result.collect() == [] for result in run_together(spark, runs))
 
 
+def test_sources_that_are_even_enough_keep_every_document_once(spark, tmp_path):
+    rows = [(n, text(prose(n, 10 + n % 7)), "abc"[n % 3]) for n in range(300)]
+    data_dir = write_folder(spark, tmp_path, rows)
+    docs = read_table(spark, data_dir, "documents")
+    assert_same_rows(jobs.source_mixing(spark, data_dir).select("doc_id"), [r[:1] for r in rows])
+    assert_same_rows(corpus_pipeline.mix_sources(spark, docs, data_dir), docs.collect())
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, planted_dir):
     docs, kept = read_table(spark, planted_dir, "documents"), []
     columns = docs.columns

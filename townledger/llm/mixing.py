@@ -31,12 +31,13 @@ class MixTarget:
 
     ``entropy`` is the least entropy of the weights, as a fraction of that of equal weights.
     ``max_epochs`` limits how often any source is repeated, and wins where the two conflict.
-    ``budget`` is the size of the mix, as a multiple of the corpus's tokens.
+    ``budget`` is the size of the mix, as a multiple of the corpus's tokens. At 1, documents are
+    dropped or repeated only as far as the weights demand.
     """
 
     entropy: float = 0.98
     max_epochs: float = 4.0
-    budget: float = 0.8
+    budget: float = 1.0
 
     def __post_init__(self):
         if not 0 <= self.entropy <= 1:

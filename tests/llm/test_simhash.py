@@ -7,6 +7,7 @@ import xxhash
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, documents, odd_rows, prose, text, words_of
+from tests.test_scaling import executed_steps, most_broadcast_rows
 from townledger.errors import InputError
 from townledger.llm import simhash
 from townledger.operators.ordering import small_table
@@ -36,6 +37,19 @@ def signed(number: int) -> int:
     return number - (number >> 63 << 64)
 
 
+@pytest.fixture
+def stored_steps(monkeypatch) -> list:
+    """The executed steps of all the tables that the search stores on its way."""
+    steps, written = [], simhash.written
+
+    def watched(rows):
+        steps.extend(executed_steps(rows))
+        return written(rows)
+
+    monkeypatch.setattr(simhash, "written", watched)
+    return steps
+
+
 def test_groups_equal_those_of_comparing_all_pairs(spark):
     rows = [(n, text(prose(n % 10, 600), prose(100 + n, n // 10 * 6)).title()) for n in range(80)]
     texts = by_id(rows + odd_rows())
@@ -69,6 +83,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(kept, docs.where("doc_id NOT IN (901, 902, 906)").distinct().collect())
 
 
+def test_the_keys_of_all_fingerprints_are_not_broadcast(spark, stored_steps):
+    docs = documents(spark, [(n, text(prose(n // 2, 600), [str(n)])) for n in range(100)])
+    assert simhash.near_duplicates(docs).count() == 100
+    assert most_broadcast_rows(stored_steps) <= 100
+
+
 def test_too_few_blocks_are_refused():
     with pytest.raises(InputError, match="from 5 to 64"):
         simhash.block_masks(4, 4)

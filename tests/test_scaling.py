@@ -61,6 +61,11 @@ def most_shuffled_rows(steps: list[tuple[str, JavaObject]]) -> int:
     return max((each.apply("shuffleRecordsWritten").value() for each in shuffles), default=0)
 
 
+def most_broadcast_rows(steps: list[tuple[str, JavaObject]]) -> int:
+    broadcasts = [step.metrics() for name, step in steps if name == "BroadcastExchange"]
+    return max((each.apply("numOutputRows").value() for each in broadcasts), default=0)
+
+
 @pytest.mark.parametrize(
     "job, shuffles",
     [

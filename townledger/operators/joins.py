@@ -100,6 +100,9 @@ def salted_join(
     be that large, which bounds their broadcast. The keys are counted in ``rows``, or in a cheaper
     ``census`` in the same proportions. ``how`` is inner or any left join; null matches nothing.
     ``one_per_key`` drops the table's repeats of a key, within the shuffle of the join itself.
+
+    Neither side is ever broadcast. Spark takes exploded rows to be as small as the files that they
+    came from, and would gather gigabytes of them in one place.
     """
     keys, census = list(keys), rows if census is None else census
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -113,7 +116,8 @@ def salted_join(
     copies = table.join(hot, keys, "left").withColumn("_part", every_part)
     if one_per_key:
         copies = copies.dropDuplicates([*keys, "_part"])
-    return spread.drop("_parts").join(copies.drop("_parts"), [*keys, "_part"], how).drop("_part")
+    shuffled = copies.drop("_parts").hint("merge")
+    return spread.drop("_parts").join(shuffled, [*keys, "_part"], how).drop("_part")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
@@ -10,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_same_rows
+from townledger import workspace
 from townledger.cli import JOBS
 from townledger.models import forecast
 from townledger.operators import repairs
 from townledger.operators.joins import join_on, salted_join
 from townledger.sources.inputs import Inputs
 from townledger.sources.schemas import DATASETS
-from townledger.sources.store import Draft
+from townledger.sources.store import Draft, Store
 
 COPIES = 30_000
 
@@ -167,6 +170,23 @@ def test_a_merge_shuffles_no_unchanged_row_and_joins_no_untouched_month(
     assert max(each.apply("numOutputRows").value() for each in joins) <= 1_000
 
 
+@pytest.mark.parametrize("job", ["income_revision_upsert"])
+def test_no_task_of_a_merge_sorts_a_large_share_of_the_ledger(spark, tables, out, monkeypatch, job):
+    data_dir = tables(
+        incomes=[made_up.line(str(n), "2024-09", made_up.TAX, 1.0) for n in range(2_000)],
+        income_revisions=[made_up.revision(1, "2024-10-01", "1", "2024-09", made_up.TAX, 2.0)],
+        report_files=[made_up.export(1, "2024-10-01", "09.2024,T,011,5,2.00")],
+    )
+    (ledger,) = Path(data_dir, "incomes.parquet").iterdir()
+    pq.write_table(pq.read_table(ledger), ledger, row_group_size=100)
+    monkeypatch.setattr(workspace, "SMALL_SCAN_BYTES", 8_000, raising=False)
+    before = spark.conf.get(limit := "spark.sql.files.maxPartitionBytes")
+    JOBS[job](spark, data_dir, out)
+    files = Store(spark, out).read("incomes").select(F.input_file_name()).collect()
+    assert len(files) >= 2_000 and max(Counter(files).values()) <= 700
+    assert spark.conf.get(limit) == before
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_one(spark, as_if_large, hot_key):
     key = F.when(F.col("id") % 10 > 0, F.lit(hot_key)).otherwise(F.col("id") % 100)

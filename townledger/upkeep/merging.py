@@ -3,7 +3,8 @@
 Beside each table lies a log, also by month, of the versions that are in force. Whatever does not
 beat the log is dropped first, so batches may come twice or in any order, a withdrawn line cannot
 come back through an older revision, and only months with real news are rewritten. The rows of a
-ledger that stay as they are go from file to file without a shuffle.
+ledger that stay as they are go from file to file without a shuffle. Each task sorts its rows by
+month on the way, so ledgers are rewritten under ``small_scans``.
 
 A merge is told the ``origin`` of its base ledger, a value that changes when that ledger does. Under
 a new origin it starts from the base again and puts all that the log holds on top.
@@ -35,7 +36,7 @@ from townledger.operators.totals import REPORT, classified_lines, total_fund
 from townledger.sources.store import Draft, Store, months_of
 from townledger.upkeep import LEDGER_JOB
 from townledger.upkeep.upserts import not_yet_logged
-from townledger.workspace import run_together, written
+from townledger.workspace import run_together, small_scans, written
 
 REVISION_LOG = "applied_revisions"
 REPORT_LOG = "merged_reports"
@@ -47,11 +48,12 @@ def merge_revisions(store: Store, incomes: DataFrame, origin: str, revisions: Da
     store.pin(LEDGER_JOB, "merge revisions")
     draft = Draft(store)
     news = _log_news(draft, REVISION_LOG, revisions, LINE, REVISION)
-    if store.note("incomes") != origin:
-        base = incomes.withColumn("revision_id", F.lit(None).cast("long"))
-        _rebuild(draft, "incomes", base, draft.read(REVISION_LOG), apply_revisions)
-    elif not _update(draft, "incomes", news, apply_revisions):
-        return
+    with small_scans(store.spark):
+        if store.note("incomes") != origin:
+            base = incomes.withColumn("revision_id", F.lit(None).cast("long"))
+            _rebuild(draft, "incomes", base, draft.read(REVISION_LOG), apply_revisions)
+        elif not _update(draft, "incomes", news, apply_revisions):
+            return
     draft.commit(origin)
 
 

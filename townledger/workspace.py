@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,10 @@ from townledger.sources.folders import Folder
 
 T = TypeVar("T")
 
+# Rows that are being sorted take some thirty times the space that they have in Parquet files.
+SMALL_SCAN_BYTES = 16 << 20
+_SCAN_LIMIT = "spark.sql.files.maxPartitionBytes"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
@@ -67,6 +72,24 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """Within the block, give a task at most ``SMALL_SCAN_BYTES`` of files, or one row group.
+
+    This bounds the memory of tasks that sort all that they read. It holds for the whole session,
+    so the block belongs around ``run_together``, not inside its actions.
+    """
+    if spark._jconf.filesMaxPartitionBytes() <= SMALL_SCAN_BYTES:
+        yield
+        return
+    before = spark.conf.get(_SCAN_LIMIT)
+    spark.conf.set(_SCAN_LIMIT, SMALL_SCAN_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SCAN_LIMIT, before)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, wait for all of them and return their results in order."""
     if len(actions) <= 1:

@@ -187,6 +187,29 @@ def test_no_task_of_a_merge_sorts_a_large_share_of_the_ledger(spark, tables, out
     assert spark.conf.get(limit) == before
 
 
+def test_a_large_batch_for_the_mart_is_not_broadcast(spark, tables, monkeypatch):
+    data_dir = tables(
+        incomes=[made_up.line(str(n), "2024-09", made_up.TAX, 1.0) for n in range(600)],
+        income_revisions=[
+            made_up.revision(n + first, day, str(n), "2024-09", made_up.TAX, 2.0)
+            for first, day in ((0, "2024-10-01"), (200, "2024-11-01"))
+            for n in range(first, first + 400)
+        ],
+    )
+    steps, replace_parts = [], Draft.replace_parts
+
+    def watched(draft, table, rows, *arguments, **options):
+        steps.extend(executed_steps(rows))
+        replace_parts(draft, table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Draft, "replace_parts", watched)
+    monkeypatch.setattr("townledger.operators.joins._fits_broadcast", lambda table: False)
+    monkeypatch.setattr("townledger.operators.joins.FILTER_WORDS", 16)
+    totals = JOBS["revenue_mart_incremental_refresh"](spark, data_dir)
+    assert_same_rows(totals.select("value", "row_count"), [(2e-6, 1)] * 600)
+    assert most_broadcast_rows(steps) <= 16
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_one(spark, as_if_large, hot_key):
     key = F.when(F.col("id") % 10 > 0, F.lit(hot_key)).otherwise(F.col("id") % 100)

@@ -57,8 +57,7 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     if _fits_broadcast(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
     suspects, _ = split_by_keys(rows, keys, *keys.columns)
-    found = salted_join(suspects, keys, keys.columns, [F.spark_partition_id()], "left_semi")
-    return found.select(*rows.columns)
+    return _join_suspects(suspects, keys, "left_semi").select(*rows.columns)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -66,8 +65,7 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     if _fits_broadcast(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_anti").select(*rows.columns)
     suspects, others = split_by_keys(rows, keys, *keys.columns)
-    cleared = salted_join(suspects, keys, keys.columns, [F.spark_partition_id()], "left_anti")
-    return others.unionByName(cleared)
+    return others.unionByName(_join_suspects(suspects, keys, "left_anti"))
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
@@ -120,6 +118,12 @@ def salted_join(
     return spread.drop("_parts").join(shuffled, [*keys, "_part"], how).drop("_part")
 
 
+def _join_suspects(suspects: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The exact join behind a bitmap. Its census is kept, as every pass sends the bitmap anew."""
+    census = checkpoint(suspects.select(*keys.columns))
+    return salted_join(suspects, keys, keys.columns, [F.spark_partition_id()], how, census)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether a table, written as text, measures less than the session's broadcast threshold."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()

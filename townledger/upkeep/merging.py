@@ -128,9 +128,9 @@ class RevenueMart:
             terms = [self.store.read(self.TABLE, months), self._terms(_standing(news), 1)]
             lines = news.select(*LINE)
             if self.LOG in self.store:
-                earlier = with_keys(self.store.read(self.LOG, months), lines)
+                earlier = written(with_keys(self.store.read(self.LOG, months), lines))
                 terms.append(self._terms(_standing(earlier), -1))
-                lines = lines.join(earlier, list(LINE), "left_anti")
+                lines = written(lines.join(earlier.hint("merge"), list(LINE), "left_anti"))
             originals = with_keys(self.incomes.where(within_periods(months)), lines)
             terms.append(self._terms(originals, -1))
             draft.replace_parts(self.TABLE, self._totals(terms), months)

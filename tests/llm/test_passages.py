@@ -3,13 +3,17 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, documents, odd_rows, prose, text, words_of
+from townledger.llm import near_copies
+from townledger.llm.batches import ngram_hashes, scrambled
 from townledger.llm.compact_windows import PassageRule, Places, compact_windows, similar_spans
 from townledger.llm.corpus import read_table
-from townledger.llm.passages import remove_passages, repeated_passages
+from townledger.llm.passages import _word_hashes, remove_passages, repeated_passages
 
 
 def jaccard(one: list[str], other: list[str]) -> float:
@@ -42,6 +46,19 @@ def nearly_repeated_words(words: dict[int, list[str]]) -> set[tuple[int, int]]:
     return repeated
 
 
+def comparable_words(words: dict[int, list[str]]) -> set[tuple[int, int]]:
+    """The words of all runs of 50 that share 4 of 8 min-hashes with a run of the text before."""
+    earlier, comparable = np.zeros((0, 8), np.uint64), set()
+    for doc_id, own in sorted(words.items()):
+        shingles = ngram_hashes(_word_hashes(pa.array([text(own)]))[0], 5)
+        runs = np.stack([sliding_window_view(scrambled(shingles, n), 46) for n in range(8)], 1)
+        minima = runs.min(axis=2)
+        for start in np.flatnonzero(((minima[:, None] == earlier).sum(2) >= 4).any(1)).tolist():
+            comparable.update((doc_id, place) for place in range(start, start + 50))
+        earlier = minima
+    return comparable
+
+
 def changed(words: list[str], *places: int, mark: str = "changed") -> list[str]:
     return [f"{mark}{n}" if n in places else word for n, word in enumerate(words)]
 
@@ -157,6 +174,77 @@ def test_near_copies_are_found_when_older_texts_hold_parts_of_them(spark, as_if_
     assert len(copies) >= 360 and len(missed) <= len(copies) / 100
 
 
+def test_a_common_line_does_not_send_a_passage_to_every_shard(spark, monkeypatch):
+    # The texts, their edits and the line that ends them all are made up for the test.
+    footer, shards, placed = prose(5_000, 8), near_copies._shards, []
+    words = dict(enumerate(own + footer for seed in range(60) for own in behind_a_variant(seed)))
+    docs = documents(spark, [(doc_id, text(own)) for doc_id, own in words.items()])
+
+    def watched(*arguments):
+        rows = shards(*arguments)
+        placed.extend(rows.collect())
+        return rows
+
+    monkeypatch.setattr(near_copies, "_shards", watched)
+    monkeypatch.setattr(near_copies, "_SHARD_BYTES", 600)
+    repeated, covered = nearly_repeated_words(words), verified_words(repeated_passages(docs), words)
+    visitors = [row.doc_id for row in placed if row.is_seeker]
+    assert len({row.shard for row in placed}) > 4
+    assert 0 < len(visitors) <= 2 * len(set(visitors))
+    assert len(repeated) > 6_000 and repeated & comparable_words(words) <= covered
+
+
+def test_every_source_that_could_be_similar_has_a_probe():
+    dice, rule, possible = np.random.default_rng(0), PassageRule(), 0
+    for _ in range(300):
+        distinct, kinds = np.unique(dice.integers(0, 2_000, 120), return_inverse=True)
+        uses = dice.integers(1, 1_000, len(distinct)) * (dice.random(len(distinct)) < 0.95)
+        is_open = np.arange(75) == dice.integers(75)
+        is_held = uses > 0
+        possible += (near_copies._within_reach(kinds, is_held[kinds], rule) & is_open).any()
+        probes = near_copies._probes(kinds, uses, is_open, is_open, rule)
+        is_held[probes] = False
+        assert len(probes) < 0.6 * len(distinct)
+        assert not (near_copies._within_reach(kinds, is_held[kinds], rule) & is_open).any()
+    assert possible > 250
+
+
+def test_a_text_of_few_repeated_lines_is_ruled_out_just_if_no_span_has_enough_held_kinds():
+    dice, rule, answers = np.random.default_rng(0), PassageRule(min_words=12), []
+    for _ in range(400):
+        lines = [np.arange(n, n + 3) for n in dice.integers(0, 18, 12)]
+        distinct, kinds = np.unique(np.concatenate(lines), return_inverse=True)
+        is_held, start = dice.random(len(distinct)) < 0.7, dice.integers(28)
+        ends = np.flatnonzero(is_held[kinds])
+        around = [kinds[a : b + 1] for a in ends[ends <= start] for b in ends[ends >= start + 7]]
+        if around:
+            answers.append(any(is_held[np.unique(span)].mean() >= 0.8 for span in around))
+            assert near_copies._sets_allow(kinds, is_held, np.array([start]), rule) == answers[-1]
+    assert 50 < sum(answers) < len(answers) - 50
+
+
+def test_counting_the_union_keeps_every_similar_span_and_rules_out_looser_copies():
+    dice, rule, spans = random.Random(0), PassageRule(), 0
+
+    def allowed(ours: list[int], theirs: list[int]) -> np.ndarray:
+        places = [[n for n, other in enumerate(theirs) if other == own] or [-1] for own in ours]
+        earliest, latest = (np.array([[each[end] for each in places]]) for end in (0, -1))
+        repeats = sum(len(each) - len(set(each)) for each in (ours, theirs))
+        return near_copies._within_union(earliest, latest, np.array([repeats]), rule)[0]
+
+    for _ in range(300):
+        ours, theirs = list(range(150)), list(range(150))
+        for side in dice.choices([ours, theirs], k=6):
+            place, first = dice.randrange(140), dice.randrange(1_000)
+            side[place : place + dice.randrange(9)] = range(first, first + dice.randrange(9))
+        is_allowed = allowed(ours, theirs)
+        for own, *_ in similar_spans(ours, theirs, rule):
+            spans += 1
+            assert is_allowed[own.start : own.stop - rule.min_shingles + 1].all()
+    assert spans > 200
+    assert not allowed(list(range(150)), [n if n % 6 else -1 - n for n in range(150)]).any()
+
+
 def test_a_similar_passage_is_found_although_a_split_goes_through_it():
     ours = [-n if n // 5 in (3, 8, 14) else n for n in range(96)]
     spans = [own for own, *_ in similar_spans(ours, list(range(96)), PassageRule())]

@@ -6,11 +6,15 @@ words are cut. Only bounds that no similar pair can fail rule out the others:
 
 1. A passage with too many shingles that no earlier stretch has needs no search. That settles the
    surroundings of a common line in one step, however many documents have the line.
-2. The stretches that share a shingle with the other passages are indexed in shards of bounded size,
-   verbatim copies once. A passage visits the shards that have one of its shingles, where the same
-   count rules out single sources. So pairs of stretches are never shuffled.
+2. The others are looked for by their *probes*: their rarest shingles, just so many that a stretch
+   with none of them cannot be similar. A footer that most documents have is then seldom a probe.
+3. The stretches that have a probe are indexed in shards of bounded size, verbatim copies once and
+   the holders of one probe side by side. A passage visits the shards that have one of its probes,
+   where the count of step 1 rules out single sources. So pairs of stretches are never shuffled.
 """
 
+import math
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, islice
@@ -34,7 +38,8 @@ from townledger.llm.compact_windows import PassageRule, similar_spans
 from townledger.llm.corpus import possibly_among
 from townledger.llm.tasks import Batches, map_batches
 from townledger.operators.joins import with_lookup
-from townledger.workspace import written
+from townledger.operators.ordering import with_total_before
+from townledger.workspace import release_shuffles, written
 
 # A stretch has its hashed ``words`` and a flag for each that is ``uncut``. If it has open passages,
 # ``open`` has a flag for each place at which a passage can begin.
@@ -50,13 +55,17 @@ _PASSAGES = pa.schema({**dict.fromkeys(PLACES, pa.int64()), "similarity": pa.flo
 _SHARD_BYTES = 1 << 19
 _COMPARED_AT_ONCE = 1 << 16
 _PASSAGES_AT_ONCE = 10_000
+# Beyond so many different shingles or spans, a search is cheaper than ruling it out set by set.
+_FEW_KINDS = 256
 # The bounds give way by this much, so that rounding rules out no pair right at the threshold.
 _ROUNDING = 1e-3
 
 
 def with_near_copies(found: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages ``found`` so far, and those that the open passages of the stretches add."""
+    release_shuffles(stretches.sparkSession)
     seekers = written(_seekers(stretches, rule))
+    release_shuffles(stretches.sparkSession)
     if seekers.isEmpty():
         return found
     more = map_batches(_shards(seekers, stretches, rule), partial(_search, rule), _PASSAGES)
@@ -73,61 +82,95 @@ def any_within(flags: np.ndarray, length: int) -> np.ndarray:
 def _seekers(stretches: DataFrame, rule: PassageRule) -> DataFrame:
     """The stretches with open passages that are old enough, and the shingles to look for."""
     opened = stretches.where(F.isnotnull("open"))
-    asked = written(_shingle_rows(opened.select(*_KEY, "words", "uncut"), rule))
+    asked = written(_shingle_rows(opened, rule))
     firsts = written(
-        possibly_among(_shingle_rows(stretches.select(*_KEY, "words"), rule), asked, "shingle")
+        possibly_among(_shingle_rows(stretches, rule), asked, "shingle")
         .groupBy("shingle")
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.max("doc_id").alias("last_id"),
+            F.count("*").alias("uses"),
+        )
         .where("first_id < last_id")
         .drop("last_id")
     )
+    release_shuffles(stretches.sparkSession)
     old = (
-        with_lookup(possibly_among(asked, firsts, "shingle"), firsts, ["shingle"], ["doc_id"])
+        with_lookup(asked, firsts, ["shingle"], ["doc_id"])
         .where("first_id < doc_id")
+        .repartition(*_KEY)
         .groupBy(*_KEY)
-        .agg(F.collect_set("shingle").alias("old"))
+        .agg(F.collect_list(F.struct("shingle", "uses")).alias("old"))
+    )
+    return map_batches(
+        opened.join(old.hint("merge"), _KEY), partial(_choose_seekers, rule), _SEEKERS
     )
-    return map_batches(opened.join(old, _KEY, "left"), partial(_choose_seekers, rule), _SEEKERS)
 
 
 def _shards(seekers: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
     """A partition for each shard: its sources, and then the seekers that visit it."""
     probes = seekers.select(*_KEY, F.explode("probes").alias("shingle"))
-    worded = stretches.select(*_KEY, "words")
-    hits = written(possibly_among(_shingle_rows(worded, rule), probes, "shingle"))
-    sources = written(
-        worded.join(hits.select(*_KEY).distinct(), _KEY)
-        .groupBy("words")
-        .agg(F.min(F.struct(*_KEY)).alias("first"))
-        .select("first.*", "words")
+    hits = written(_hits(probes, stretches, rule))
+    sources = written(_sources(hits, stretches))
+    directory = written(
+        hits.join(sources.select(*_KEY, "shard").hint("merge"), _KEY)
+        .groupBy("shingle", "shard")
+        .agg(F.min("doc_id").alias("first_id"))
+    )
+    release_shuffles(stretches.sparkSession)
+    visits = (
+        with_lookup(probes, directory, ["shingle"], ["doc_id"])
+        .where("first_id < doc_id")
+        .select(*_KEY, "shard")
+        .distinct()
     )
-    count = sources.agg(F.zeroifnull(F.sum(F.length("words")))).first()[0] // _SHARD_BYTES + 1
-    shard = F.pmod(F.hash(*_KEY), F.lit(count)).alias("shard")
-    directory = written(hits.join(sources.select(*_KEY), _KEY).select("shingle", shard).distinct())
-    visits = with_lookup(probes, directory, ["shingle"], ["doc_id"]).select(*_KEY, "shard")
+    visitors = seekers.drop("probes").join(visits.hint("merge"), _KEY)
     return (
-        sources.select("*", shard)
-        .unionByName(seekers.drop("probes").join(visits.distinct(), _KEY), allowMissingColumns=True)
+        sources.unionByName(visitors, allowMissingColumns=True)
         .withColumn("is_seeker", F.isnotnull("open"))
-        .repartitionById(count, "shard")
+        .repartitionById(sources.agg(F.zeroifnull(F.max("shard"))).first()[0] + 1, "shard")
         .sortWithinPartitions("shard", "is_seeker", *_KEY)
     )
 
 
+def _hits(probes: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each stretch's shingles that a later one probes for, and the ``demand`` for them."""
+    wanted = written(
+        probes.groupBy("shingle").agg(
+            F.max("doc_id").alias("last_id"), F.count("*").alias("demand")
+        )
+    )
+    held = written(possibly_among(_shingle_rows(stretches, rule), wanted, "shingle"))
+    hits = with_lookup(held, wanted, ["shingle"], ["doc_id"])
+    return hits.where("doc_id < last_id").drop("last_id")
+
+
+def _sources(hits: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The distinct stretches with hits, each in a ``shard`` by its probe that is most in demand."""
+    anchors = hits.groupBy(*_KEY).agg(F.max(F.struct("demand", "shingle")).alias("anchor"))
+    distinct = written(
+        stretches.join(anchors.hint("merge"), _KEY)
+        .groupBy("words")
+        .agg(F.min(F.struct(*_KEY, "anchor")).alias("first"))
+        .select("first.*", "words", F.length("words").alias("bytes"))
+    )
+    placed = with_total_before(distinct, "bytes", "before", ["anchor", *_KEY])
+    return placed.selectExpr(*_KEY, "words", f"int(before DIV {_SHARD_BYTES}) AS shard")
+
+
 def _shingle_rows(stretches: DataFrame, rule: PassageRule) -> DataFrame:
-    """A row for each shingle or, given the column ``uncut``, for each with an uncut word."""
+    """A row for each shingle of the stretches."""
 
     def shingled(batches: Batches) -> Batches:
         for chunk in chunks(batches, "words"):
             words, offsets = unpack_arrays(chunk["words"], np.uint32)
             shingles, owners = ngram_hashes(words, rule.shingle_words), owners_of(offsets)
             is_wanted = owners[: len(shingles)] == owners[rule.shingle_words - 1 :]
-            if "uncut" in chunk.column_names:
-                is_wanted &= any_within(unpack_arrays(chunk["uncut"], bool)[0], rule.shingle_words)
             rows = chunk.select(_KEY).take(owners[: len(shingles)][is_wanted])
             yield rows.append_column("shingle", pa.array(shingles[is_wanted].view(np.int64)))
 
-    return map_batches(stretches, shingled, "doc_id long, start long, shingle long")
+    worded = stretches.select(*_KEY, "words")
+    return map_batches(worded, shingled, "doc_id long, start long, shingle long")
 
 
 def _shingles_of(stretch: dict, rule: PassageRule) -> np.ndarray:
@@ -136,35 +179,134 @@ def _shingles_of(stretch: dict, rule: PassageRule) -> np.ndarray:
 
 
 def _choose_seekers(rule: PassageRule, batches: Batches) -> Batches:
-    """Shingles within a cut were not looked up, and count as old."""
     for chunk in chunks(batches, "words"):
         rows = []
-        for row in chunk.to_pylist():
-            ours, is_uncut = _shingles_of(row, rule), np.frombuffer(row["uncut"], bool)
-            is_old = np.isin(ours, np.array(row["old"] or [], np.int64))
-            is_old |= ~any_within(is_uncut, rule.shingle_words)
-            is_open = np.frombuffer(row["open"], bool) & _within_reach(ours, is_old, rule)
-            if is_open.any():
-                is_inside = any_within(np.pad(is_open, rule.min_shingles - 1), rule.min_shingles)
-                row |= {"open": is_open.tobytes(), "probes": np.unique(ours[is_old & is_inside])}
+        for row, old in zip(chunk.drop_columns("old").to_pylist(), chunk["old"]):
+            ours, (shingles, counts) = _shingles_of(row, rule), old.values.flatten()
+            distinct, kinds = np.unique(ours, return_inverse=True)
+            uses = np.zeros(len(distinct), np.int64)
+            uses[np.searchsorted(distinct, shingles.to_numpy())] = counts.to_numpy()
+            is_open = np.frombuffer(row["open"], bool) & _within_reach(kinds, uses[kinds] > 0, rule)
+            has_uncut = any_within(np.frombuffer(row["uncut"], bool), rule.min_words)
+            if is_open.any() and len(probes := _probes(kinds, uses, is_open, has_uncut, rule)):
+                row |= {"open": is_open.tobytes(), "probes": distinct[probes]}
                 rows.append(itemgetter(*_SEEKERS.names)(row))
         yield batch_of(rows, _SEEKERS)
 
 
-def _within_reach(ours: np.ndarray, is_shared: np.ndarray, rule: PassageRule) -> np.ndarray:
+def _probes(
+    kinds: np.ndarray,
+    uses: np.ndarray,
+    is_open: np.ndarray,
+    has_uncut: np.ndarray,
+    rule: PassageRule,
+) -> np.ndarray:
+    """The rarest kinds of shingles, so many that every source of an open passage has one of them.
+
+    A kind that no earlier stretch has is without ``uses``. Of kinds that are about equally rare,
+    those within open passages come first, since they rule out most.
+    """
+    is_inside = any_within(np.pad(is_open, rule.min_shingles - 1), rule.min_shingles)
+    is_outside = np.bincount(kinds[is_inside], minlength=len(uses)) == 0
+    old = np.flatnonzero(uses)
+    rarest = old[np.lexsort((uses[old], is_outside[old], np.log2(uses[old]).astype(int)))]
+    ranks = np.full(len(uses), -1)
+    ranks[rarest] = np.arange(len(rarest))
+
+    def suffice(count: int) -> bool:
+        is_held = ranks >= count
+        is_in_reach = _within_reach(kinds, is_held[kinds], rule)
+        starts = np.flatnonzero(is_in_reach & has_uncut)
+        return not ((is_in_reach & is_open).any() and _sets_allow(kinds, is_held, starts, rule))
+
+    most = 0 if suffice(0) else len(rarest) - _fewest_shared(kinds, is_open, rule) + 1
+    return rarest[: bisect_left(range(most), True, key=suffice)]
+
+
+def _sets_allow(
+    kinds: np.ndarray, is_held: np.ndarray, starts: np.ndarray, rule: PassageRule
+) -> bool:
+    """Whether enough of the *different* shingles may be held in a span around a passage in reach.
+
+    Counting rules out nothing in a text that repeats a few lines. But its spans have few different
+    sets of shingles, one for each number of kinds that join on the left and on the right.
+    """
+    size = len(is_held)
+    if size > min(_FEW_KINDS, len(kinds) * rule.threshold):
+        return True
+    gains, shared = is_held - rule.threshold, np.flatnonzero(is_held[kinds])
+    firsts = shared[np.searchsorted(shared, starts, "right") - 1]
+    lasts = shared[np.searchsorted(shared, starts + rule.min_shingles - 1)]
+    cores = set(zip(firsts.tolist(), lasts.tolist()))
+
+    def turns(outward: np.ndarray, core: int) -> np.ndarray:
+        """In which turn each kind joins a growing span: 0 if it is in the core, last if never."""
+        places = np.full(size, len(outward))
+        np.minimum.at(places, outward, np.arange(len(outward)))
+        return np.searchsorted(np.sort(places[places >= core]), places) + (places >= core)
+
+    def best_gain(first: int, last: int) -> float:
+        left, right = (turns(side, last - first + 1) for side in (kinds[last::-1], kinds[first:]))
+        table = np.zeros((left[kinds[: last + 1]].max() + 2, right[kinds[first:]].max() + 2))
+        np.add.at(table, (left, right), gains)
+        return gains.sum() - table[:0:-1, :0:-1].cumsum(0).cumsum(1).min()
+
+    return len(cores) > _FEW_KINDS or any(best_gain(*core) >= -_ROUNDING for core in cores)
+
+
+def _fewest_shared(kinds: np.ndarray, is_open: np.ndarray, rule: PassageRule) -> int:
+    """How many of our different shingles the source of an open passage has at least."""
+    fewest = _distinct_within(kinds, rule.min_shingles)[is_open].min()
+    return math.ceil(fewest * rule.threshold - _ROUNDING)
+
+
+def _within_reach(kinds: np.ndarray, is_shared: np.ndarray, rule: PassageRule) -> np.ndarray:
     """For each shortest passage, whether a span around it has enough shared shingles to be similar.
 
-    ``is_shared`` may have a row for each source. A span begins and ends on shared shingles.
-    Similarity is that of sets, so a missing shingle that we repeat is not held against it.
+    ``kinds`` numbers our different shingles, and ``is_shared`` may have a row for each source. A
+    span begins and ends on shared shingles. Similarity is that of sets, so a missing shingle that
+    we repeat is not held against it.
     """
-    _, kinds, counts = np.unique(ours, return_inverse=True, return_counts=True)
-    gains = np.where(is_shared, 1 - rule.threshold, -rule.threshold * (counts[kinds] == 1))
-    totals, starts = np.cumsum(gains, axis=-1), len(ours) - rule.min_shingles + 1
-    lowest = np.minimum.accumulate(np.where(is_shared, totals - gains, np.inf)[..., :starts], -1)
-    ends = np.where(is_shared, totals, -np.inf)[..., -starts:]
+    is_single = np.bincount(kinds)[kinds] == 1
+    gains = np.where(is_shared, 1 - rule.threshold, -rule.threshold * is_single)
+    totals = np.cumsum(gains, axis=-1)
+    return _rises(totals - gains, totals, is_shared, rule)
+
+
+def _within_union(
+    earliest: np.ndarray, latest: np.ndarray, repeats: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """Like ``_within_reach``, also counting what each source has in place of our missing shingles.
+
+    A row has the ``earliest`` and ``latest`` places of our shingles in a source, or -1. A span's
+    counterpart is no shorter than the span, or else than the way between the matches of its ends.
+    The two sets are smaller than those lengths by the ``repeats`` in both stretches at most.
+    """
+    is_shared, here = earliest >= 0, np.arange(earliest.shape[1])
+    gains = np.where(is_shared, 1 - rule.threshold, -2 * rule.threshold)
+    totals = np.cumsum(gains, axis=-1)
+    before, after = totals - gains, totals + rule.threshold * repeats[:, None]
+    shifted = before - rule.threshold * (latest - here), after - rule.threshold * (earliest - here)
+    return _rises(before, after, is_shared, rule) | _rises(*shifted, is_shared, rule)
+
+
+def _rises(
+    before: np.ndarray, after: np.ndarray, is_shared: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """For each shortest passage, whether a total is no lower after a span around it than before."""
+    starts = is_shared.shape[-1] - rule.min_shingles + 1
+    lowest = np.minimum.accumulate(np.where(is_shared, before, np.inf)[..., :starts], -1)
+    ends = np.where(is_shared, after, -np.inf)[..., -starts:]
     return np.maximum.accumulate(ends[..., ::-1], -1)[..., ::-1] >= lowest - _ROUNDING
 
 
+def _outer_places(shingles: np.ndarray) -> np.ndarray:
+    """Three rows: the different shingles, and the earliest and the latest place of each."""
+    distinct, earliest = np.unique(shingles, return_index=True)
+    from_end = np.unique(shingles[::-1], return_index=True)[1]
+    return np.stack([distinct, earliest, len(shingles) - 1 - from_end])
+
+
 def _distinct_within(kinds: np.ndarray, length: int) -> np.ndarray:
     """For each run of ``length`` consecutive values, how many different ones it has."""
     order = np.argsort(kinds, kind="stable")
@@ -181,10 +323,13 @@ class _Index:
         self._rule, self._sources = rule, list(sources)
         self._doc_ids = np.array([source["doc_id"] for source in self._sources])
         self._shingles = [_shingles_of(source, rule) for source in self._sources]
-        distinct = list(map(np.unique, self._shingles))
-        keys, holders = np.concatenate(distinct), owners_of(offsets_of(list(map(len, distinct))))
-        order = np.argsort(keys)
-        self._keys, self._holders = keys[order], holders[order]
+        entries = list(map(_outer_places, self._shingles))
+        sizes = np.array([each.shape[1] for each in entries])
+        self._repeats = np.array(list(map(len, self._shingles))) - sizes
+        entries = np.concatenate(entries, axis=1)
+        order = np.argsort(entries[0])
+        self._keys, self._holders = entries[0, order], owners_of(offsets_of(sizes))[order]
+        self._places = entries[1:, order]
 
     def passages(self, seeker: dict) -> Iterator[tuple]:
         """The seeker's passages that repeat a source and cut more of its words."""
@@ -196,40 +341,47 @@ class _Index:
             start = stretch["start"]
             return stretch["doc_id"], start + span.start, start + span.stop + overhang
 
-        for number, is_in_reach in self._rivals(seeker["doc_id"], ours, is_open):
-            if not (is_in_reach & is_open).any():
+        has_uncut = any_within(is_uncut, rule.min_words)
+        for number, is_in_reach, is_in_union in self._rivals(seeker["doc_id"], ours, is_open):
+            if not ((is_in_union & has_uncut).any() and (is_in_reach & is_open).any()):
                 continue
             theirs = self._shingles[number].tolist()
             for own, other, similarity in similar_spans(ours.tolist(), theirs, rule):
                 if is_uncut[own.start : own.stop + overhang].any():
                     is_uncut[own.start : own.stop + overhang] = False
                     yield *place(seeker, own), *place(self._sources[number], other), similarity
-            is_open &= any_within(is_uncut, rule.min_words)
+            has_uncut = any_within(is_uncut, rule.min_words)
+            is_open &= has_uncut
             if not is_open.any():
                 return
 
     def _rivals(
         self, doc_id: int, ours: np.ndarray, is_open: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """The earlier sources, those with most of our shingles first, and what each could match."""
         distinct, kinds = np.unique(ours, return_inverse=True)
         firsts = np.searchsorted(self._keys, distinct)
         counts = np.searchsorted(self._keys, distinct, "right") - firsts
-        holders, held = self._holders[spans(firsts, counts)], owners_of(offsets_of(counts))
+        entries, held = spans(firsts, counts), owners_of(offsets_of(counts))
+        holders = self._holders[entries]
         overlaps = np.bincount(holders, minlength=len(self._sources))
-        fewest = _distinct_within(kinds, self._rule.min_shingles)[is_open].min()
-        has_enough = overlaps >= fewest * self._rule.threshold - _ROUNDING
+        has_enough = overlaps >= _fewest_shared(kinds, is_open, self._rule)
         rivals = np.flatnonzero(has_enough & (self._doc_ids < doc_id))
         rivals = rivals[np.argsort(-overlaps[rivals], kind="stable")]
         step = _COMPARED_AT_ONCE // len(ours) + 1
         for first in range(0, len(rivals), step):
             some, rows = rivals[first : first + step], np.full(len(self._sources), -1)
             rows[some] = np.arange(len(some))
-            is_shared = np.zeros((len(some) + 1, len(distinct)), bool)
-            is_shared[rows[holders], held] = True
-            reaches = _within_reach(ours, is_shared[:-1].take(kinds, axis=1), self._rule)
+            matches = np.full((len(some) + 1, len(distinct)), -1)
+            matches[rows[holders], held] = entries
+            matches = matches[:-1].take(kinds, axis=1)
+            reaches = _within_reach(kinds, matches >= 0, self._rule)
             is_useful = (reaches & is_open).any(axis=1)
-            yield from zip(some[is_useful].tolist(), reaches[is_useful])
+            some, matches = some[is_useful], matches[is_useful]
+            places = np.where(matches >= 0, self._places[:, matches], -1)
+            repeats = self._repeats[some] + len(ours) - len(distinct)
+            unions = _within_union(*places, repeats, self._rule)
+            yield from zip(some.tolist(), reaches[is_useful], unions)
 
 
 def _search(rule: PassageRule, batches: Batches) -> Batches:

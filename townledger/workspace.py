@@ -1,5 +1,6 @@
 """Where intermediate results live, and how independent Spark actions share the cluster."""
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -67,8 +68,9 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let the executors free the disk space of shuffles whose results have been stored.
 
     Spark removes a shuffle's files once the session's own JVM has collected its garbage, which an
-    idle one does only every half hour.
+    idle one does only every half hour. The JVM in turn keeps what Python has not yet collected.
     """
+    gc.collect()
     spark._jvm.System.gc()
 
 

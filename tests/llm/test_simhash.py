@@ -89,6 +89,14 @@ def test_the_keys_of_all_fingerprints_are_not_broadcast(spark, stored_steps):
     assert most_broadcast_rows(stored_steps) <= 100
 
 
+def test_dropping_near_duplicates_broadcasts_no_more_rows_than_documents(spark, stored_steps):
+    docs = documents(spark, [(n, text(prose(n // 2, 600), [str(n)])) for n in range(100)])
+    kept = {row.doc_id for row in simhash.drop_near_duplicates(docs).collect()}
+    prints = {n: plain_fingerprint(content) for n, content in by_id(docs.collect()).items()}
+    assert kept == set(plain_components(prints, 4).values())
+    assert most_broadcast_rows(stored_steps) <= 100
+
+
 def test_too_few_blocks_are_refused():
     with pytest.raises(InputError, match="from 5 to 64"):
         simhash.block_masks(4, 4)

@@ -75,6 +75,23 @@ def test_the_sample_keeps_its_bounds(spark, bound):
     assert 0 < np.count_nonzero(model.ratios) <= 400
 
 
+def test_the_sample_arrives_in_small_portions_and_gives_the_same_model(spark, monkeypatch):
+    docs, portions = documents(spark, ROWS), []
+    fetch = type(docs).toLocalIterator
+
+    def watched(rows):
+        portions.extend(rows.rdd.glom().map(len).collect())
+        return fetch(rows)
+
+    monkeypatch.setattr(type(docs), "toLocalIterator", watched)
+    monkeypatch.setattr(quality, "_INDICATORS_AT_ONCE", 400, raising=False)
+    model = quality.fit_quality_model(docs, labels_of(spark, LABELS))
+    assert sum(portions) == len(LABELS) and max(portions) <= 8
+    rows = [quality.ngram_indicators(pa.array([ROWS[n][1]]))[0] for n, _ in LABELS]
+    whole = quality.fit_examples(rows, np.array([2.0 * label - 1 for _, label in LABELS]), 1.0)
+    assert np.array_equal(model.weights, whole.weights) and model.bias == whole.bias
+
+
 def test_without_labels_every_text_scores_one_half(spark):
     docs = documents(spark, ROWS)
     model = quality.fit_quality_model(docs, labels_of(spark, []))

@@ -10,6 +10,7 @@ from tests.llm.corpora import by_id, documents, odd_rows, prose, text, words_of
 from tests.test_scaling import executed_steps, most_broadcast_rows
 from townledger.errors import InputError
 from townledger.llm import simhash
+from townledger.operators import identity, joins
 from townledger.operators.ordering import small_table
 
 
@@ -97,6 +98,16 @@ def test_dropping_near_duplicates_broadcasts_no_more_rows_than_documents(spark,
     assert most_broadcast_rows(stored_steps) <= 100
 
 
+def test_no_broadcast_grows_with_the_number_of_near_duplicates(spark, stored_steps, monkeypatch):
+    monkeypatch.setattr(identity, "written", simhash.written)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 8)
+    rows = [(n, text(prose(n // 10, 300), prose(100 + n, 3))) for n in range(100)]
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    firsts = set(plain_components({n: plain_fingerprint(own) for n, own in rows}, 4).values())
+    assert most_broadcast_rows(stored_steps + executed_steps(kept)) <= 8
+    assert len(firsts) < 50 and sorted(row.doc_id for row in kept.collect()) == sorted(firsts)
+
+
 def test_too_few_blocks_are_refused():
     with pytest.raises(InputError, match="from 5 to 64"):
         simhash.block_masks(4, 4)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from townledger.errors import check_count
@@ -20,13 +20,14 @@ from townledger.llm.batches import (
     ngram_hashes,
     offsets_of,
     owners_of,
+    pack_arrays,
     scrambled,
     split_words,
     string_hashes,
 )
 from townledger.llm.corpus import bounded_sample, texts_of, whole_text
 from townledger.llm.tasks import Batches, map_batches, map_column
-from townledger.workspace import written
+from townledger.workspace import release_shuffles, written
 
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
@@ -39,6 +40,8 @@ ACCEPTED = 0.5
 _SHAPES = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"))
 _MAX_PASSES = 50
 _TOLERANCE = 0.05
+_INDICATOR_BYTES = 4
+_INDICATORS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -92,28 +95,10 @@ def fit_quality_model(
     Without any label, the model scores every text one half.
     """
     check_count("the number of examples", max_examples)
-    texts = texts_of(docs)
-    agreed = (
-        labels.select("doc_id", F.col("label").cast("int"))
-        .where("label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.avg("label").alias("label"))
-        .where("label IN (0, 1)")
-        .join(texts.select("doc_id").distinct(), "doc_id")
-    )
-    chosen = F.broadcast(written(bounded_sample(agreed, max_examples)))
-    examples = written(
-        texts.join(chosen, "doc_id")
-        .distinct()
-        .transform(map_batches, _examples, "doc_id long, label double, features array<int>")
-    )
-    taken = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sizes = examples.select("doc_id", F.size("features").alias("size"))
-    fitting = sizes.withColumn("taken", taken).where(F.col("taken") <= max_indicators)
-    sample = examples.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow()
-    order = np.argsort(sample["doc_id"].to_numpy(), kind="stable")
-    rows = [sample["features"][index].values.to_numpy() for index in order]
-    return fit_examples(rows, 2 * sample["label"].to_numpy()[order] - 1, cost)
+    sample = _fetched(_labelled_examples(docs, labels, max_examples), max_indicators)
+    release_shuffles(docs.sparkSession)
+    rows = [np.frombuffer(example.features, np.int32) for example in sample]
+    return fit_examples(rows, np.array([2 * example.label - 1 for example in sample]), cost)
 
 
 def fit_examples(rows: list[np.ndarray], signs: np.ndarray, cost: float) -> QualityModel:
@@ -163,11 +148,43 @@ def _score(spark: SparkSession, model: QualityModel) -> Column:
     return map_column(spark, whole_text(), score, "double")
 
 
+def _labelled_examples(docs: DataFrame, labels: DataFrame, count: int) -> DataFrame:
+    """The ``doc_id``, ``label`` and packed ``features`` of at most so many documents."""
+    texts = texts_of(docs)
+    agreed = (
+        labels.select("doc_id", F.col("label").cast("int"))
+        .where("label IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.avg("label").alias("label"))
+        .where("label IN (0, 1)")
+        .join(texts.select("doc_id").distinct().hint("merge"), "doc_id")
+    )
+    chosen = F.broadcast(written(bounded_sample(agreed, count)))
+    return written(
+        texts.join(chosen, "doc_id")
+        .distinct()
+        .transform(map_batches, _examples, "doc_id long, label double, features binary")
+    )
+
+
+def _fetched(examples: DataFrame, max_indicators: int) -> list[Row]:
+    """The examples that fit within so many indicators, in the order of their ids.
+
+    They arrive a small portion at a time. Collected at once, they would pass through the JVM in
+    several copies, and it would keep the memory that those took for the rest of the session.
+    """
+    taken = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    sizes = examples.selectExpr("doc_id", f"length(features) DIV {_INDICATOR_BYTES} AS size")
+    fitting = written(sizes.withColumn("taken", taken).where(F.col("taken") <= max_indicators))
+    portions = fitting.agg(F.zeroifnull(F.max("taken"))).first()[0] // _INDICATORS_AT_ONCE + 1
+    sample = examples.join(F.broadcast(fitting), "doc_id", "left_semi").repartition(portions)
+    return sorted(sample.toLocalIterator())
+
+
 def _examples(batches: Batches) -> Batches:
     for chunk in chunks(batches):
-        features, offsets = ngram_indicators(chunk["text"])
-        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), features)
-        yield chunk.select(["doc_id", "label"]).append_column("features", lists)
+        features = pack_arrays(*ngram_indicators(chunk["text"]))
+        yield chunk.select(["doc_id", "label"]).append_column("features", features)
 
 
 def _log_count_ratios(rows: list[np.ndarray], signs: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from townledger.llm.corpus import texts_of
 from townledger.llm.tasks import Batches, map_batches
 from townledger.operators.identity import smallest_connected
 from townledger.operators.joins import salted_join, split_by_keys
-from townledger.workspace import written
+from townledger.workspace import release_shuffles, written
 
 BITS = 64
 SEED = 42
@@ -86,11 +86,12 @@ def link_fingerprints(prints: DataFrame, max_distance: int, blocks: int) -> Data
     """Add the ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``."""
     masks = block_masks(max_distance, blocks)
     classes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    links = map_batches(
-        _tile_pairs(classes, masks), partial(_verified_links, max_distance), "high long, low long"
-    )
-    roots = smallest_connected(written(links.distinct())).selectExpr("high AS node", "low")
-    components = classes.join(roots, "node", "left").select(
+    links = written(_links(classes, masks, max_distance))
+    release_shuffles(prints.sparkSession)
+    roots = smallest_connected(links).selectExpr("high AS node", "low")
+    release_shuffles(prints.sparkSession)
+    # Stored ids look small enough to broadcast, but take many times that space as a hash table.
+    components = classes.join(roots.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("low", "node").alias("component_id")
     )
     return salted_join(prints, components, ["fingerprint"], ["doc_id"])
@@ -98,11 +99,12 @@ def link_fingerprints(prints: DataFrame, max_distance: int, blocks: int) -> Data
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row, with all its columns, of the first document in each group of ``near_duplicates``."""
-    groups = near_duplicates(docs, **options)
-    surplus = written(groups.where("doc_id != component_id OR n_rows > 1"))
+    is_surplus = "doc_id != component_id OR n_rows > 1"
+    surplus = written(near_duplicates(docs, **options).where(is_surplus))
+    release_shuffles(docs.sparkSession)
     suspects, others = split_by_keys(docs.where(F.isnotnull("doc_id")), surplus, "doc_id")
-    later = surplus.where("doc_id != component_id").select("doc_id")
-    firsts = suspects.dropDuplicates(["doc_id"]).join(later, "doc_id", "left_anti")
+    later = surplus.where("doc_id != component_id").select("doc_id").hint("merge")
+    firsts = suspects.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return others.unionByName(firsts)
 
 
@@ -113,6 +115,12 @@ def _fingerprints(shingle_words: int, batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": chunk["doc_id"], "fingerprint": prints})
 
 
+def _links(classes: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+    """Distinct pairs of nodes, ``high`` and ``low``, that connect all close fingerprints."""
+    verify = partial(_verified_links, max_distance)
+    return map_batches(_tile_pairs(classes, masks), verify, "high long, low long").distinct()
+
+
 def _tile_pairs(classes: DataFrame, masks: list[int]) -> DataFrame:
     """The ``members`` that share a key, in lists of one tile or two. Lone ones are dropped."""
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]

@@ -82,7 +82,8 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
         # The smallest node of a large group is the low end of most of its edges.
         onward = salted_join(edges, _lowest_neighbours(edges, "low"), ["low"], ["high"], "left")
         large_star = onward.selectExpr("high", "coalesce(lowest, low) AS low")
-        small_star = large_star.join(_lowest_neighbours(large_star, "high"), "high").selectExpr(
+        lowest = _lowest_neighbours(large_star, "high").hint("merge")
+        small_star = large_star.join(lowest, "high").selectExpr(
             "IF(low = lowest, high, low) AS high", "lowest AS low"
         )
         edges = written(small_star.distinct())

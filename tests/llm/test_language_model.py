@@ -3,15 +3,18 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import by_id, documents, odd_rows, prose, text, words_of
 from townledger.errors import InputError
-from townledger.llm import language_model
+from townledger.llm import language_model, unigram
 from townledger.llm.attention import Architecture, AttentionModel, cut_windows
 from townledger.llm.language_model import Training
 from townledger.llm.subwords import tokenizer_path
@@ -82,6 +85,27 @@ def test_the_gradient_equals_finite_differences(model):
         assert slopes[place] == pytest.approx((after - before) / 1e-6, abs=1e-4)
 
 
+@pytest.mark.parametrize("width", [1, 3, 16])
+def test_adding_to_rows_equals_plain_indexing(width):
+    matrix, rows = np.random.default_rng(0).random((9, width), np.float32), np.array([0, 4, 8])
+    expected, amounts = matrix.copy(), matrix[:3] * 2
+    expected[rows] += amounts
+    assert np.array_equal(language_model._add_to_rows(matrix, rows, amounts), expected[rows])
+    assert np.array_equal(matrix, expected)
+
+
+def test_several_chunks_share_one_lookup_of_the_common_words(monkeypatch):
+    lookup = Mock(wraps=unigram.pc.index_in)
+    monkeypatch.setattr(unigram.pc, "index_in", lookup)
+    common = SimpleNamespace(value=pa.table({"word": ["a", unigram.END], "count": [5, 2]}))
+    batches = [pa.record_batch({"doc_id": [n], "text": [f"b{n} A " * n]}) for n in range(10)]
+    scored = pa.Table.from_batches(unigram._score_common_words(common, batches)).to_pylist()
+    assert lookup.call_count == 2
+    assert [(row["doc_id"], row["n_known"], row["rare"]) for row in scored] == [
+        (n, n + 1, [f"b{n}"] * n) for n in range(10)
+    ]
+
+
 def test_training_in_shards_learns_word_order_and_odd_rows_are_scored_whole(spark):
     cycle = "one two three four five six seven".split()
     rows = [(n, text((cycle * 40)[n % 7 :])) for n in range(200)]

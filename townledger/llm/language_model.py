@@ -191,8 +191,8 @@ def _train_shard(start: AttentionModel, shard: pa.Table, plan: Training) -> pa.T
     for first in range(0, len(ids), plan.step_windows):
         step = slice(first, first + plan.step_windows)
         rows, slopes = model.gradient(ids[step], real[step])
-        squares[rows] += slopes * slopes
-        model.weights[rows] += plan.learning_rate * slopes / np.sqrt(squares[rows])
+        totals = _add_to_rows(squares, rows, slopes * slopes)
+        _add_to_rows(model.weights, rows, plan.learning_rate * slopes / np.sqrt(totals))
     changes = model.weights - start.weights
     rows = np.flatnonzero(changes.any(axis=1))
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * start.shape.width
@@ -200,6 +200,14 @@ def _train_shard(start: AttentionModel, shard: pa.Table, plan: Training) -> pa.T
     return pa.table({"row": rows, "change": lists})
 
 
+def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """Add to some distinct rows and return them. Each is put back as one item, which is faster."""
+    totals, whole_row = matrix.take(rows, axis=0), f"V{matrix.strides[0]}"
+    totals += amounts
+    matrix.view(whole_row).put(rows, totals.view(whole_row))
+    return totals
+
+
 def _score(shared: Broadcast, batches: Batches) -> Batches:
     for chunk in chunks(batches, "ids"):
         model = shared.value

@@ -4,7 +4,9 @@ The commonest words are broadcast and scored where the text is read. All others,
 but rare, are looked up exactly by a join.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townledger.llm.batches import chunks, owners_of, split_words
+from townledger.llm.batches import Words, chunks, offsets_of, owners_of, split_words
 from townledger.llm.corpus import texts_of
 from townledger.llm.tasks import Batches, map_batches
 from townledger.operators.joins import salted_join
@@ -29,6 +31,7 @@ _COMMON_WORD_BYTES = 32
 # A task holds at most about this many counts.
 _COUNTS_AT_ONCE = 1 << 18
 _CENSUS_SHARE = 0.01
+_CHUNKS_A_LOOKUP = 8
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -115,19 +118,35 @@ def _score_common_words(common: Broadcast, batches: Batches) -> Batches:
     ends = counts[pc.equal(known, END).to_numpy()].sum()
     # The place -1 stands for a word that is not common.
     logs = np.append(np.log10(counts + SMOOTHING), 0)
-    for chunk in chunks(batches):
-        words = split_words(pc.ascii_lower(chunk["text"]))
-        places = pc.index_in(words.distinct, known).fill_null(-1).to_numpy()[words.codes]
+    for doc_ids, words, places in _looked_up(batches, known):
         rare = np.flatnonzero(places < 0)
         rare_offsets, lengths = np.searchsorted(rare, words.offsets), np.diff(words.offsets)
         rare_words = words.distinct.take(words.codes[rare])
-        word_logs = np.bincount(owners_of(words.offsets), logs[places], len(chunk))
+        word_logs = np.bincount(owners_of(words.offsets), logs[places], len(doc_ids))
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"],
+                "doc_id": doc_ids,
                 "n_tokens": lengths + 1,
                 "n_known": lengths - np.diff(rare_offsets) + (ends > 0),
                 "logs": word_logs + np.log10(ends + SMOOTHING),
                 "rare": pa.ListArray.from_arrays(rare_offsets.astype(np.int32), rare_words),
             }
         )
+
+
+def _looked_up(
+    batches: Batches, known: pa.ChunkedArray
+) -> Iterator[tuple[pa.Array, Words, np.ndarray]]:
+    """Each chunk's ids, its words, and their places among the ``known`` ones, or -1.
+
+    Arrow hashes all known words anew for every lookup, so several chunks share one.
+    """
+    split = (
+        (pa.concat_arrays([chunk["doc_id"]]), split_words(pc.ascii_lower(chunk["text"])))
+        for chunk in chunks(batches)
+    )
+    while some := list(islice(split, _CHUNKS_A_LOOKUP)):
+        distinct = [words.distinct for _, words in some]
+        places = pc.index_in(pa.chunked_array(distinct), known).fill_null(-1).to_numpy()
+        for (doc_ids, words), first in zip(some, offsets_of([*map(len, distinct)])):
+            yield doc_ids, words, places[first:].take(words.codes)

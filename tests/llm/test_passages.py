@@ -1,6 +1,7 @@
 """Repeated passages, against every subsequence of small corpora."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from townledger.llm import near_copies
 from townledger.llm.batches import ngram_hashes, scrambled
 from townledger.llm.compact_windows import PassageRule, Places, compact_windows, similar_spans
 from townledger.llm.corpus import read_table
-from townledger.llm.passages import _word_hashes, remove_passages, repeated_passages
+from townledger.llm.passages import _verify, _word_hashes, remove_passages, repeated_passages
 
 
 def jaccard(one: list[str], other: list[str]) -> float:
@@ -251,6 +252,19 @@ def test_a_similar_passage_is_found_although_a_split_goes_through_it():
     assert set().union(*spans) == set(range(20, 96))
 
 
+def test_candidates_are_hashed_together_and_verified_each_by_its_own_words(monkeypatch):
+    hashing, words = Mock(wraps=ngram_hashes), np.arange(80, dtype=np.uint32)
+    monkeypatch.setattr("townledger.llm.passages.ngram_hashes", hashing)
+    place = dict(start=0, end=80, source_id=-1, source_start=0, source_end=80, familiar=bytes(10))
+    rows = [
+        dict(place, doc_id=length, ours=words.tobytes(), theirs=words[:length].tobytes())
+        for length in (0, 3, 60, 49, 80)
+    ]
+    found = pa.Table.from_batches(_verify(PassageRule(), [pa.RecordBatch.from_pylist(rows)]))
+    assert found["doc_id"].to_pylist() == found["end"].to_pylist() == [60, 80]
+    assert hashing.call_count == 2
+
+
 def test_the_first_occurrence_stays_and_odd_rows_pass(spark):
     passage, before, after = prose(1, 60), "Kept,\t as\nit was: ", "the\xa0end.\n"
     respelled = "\n".join(passage).upper().replace("É", "é")

@@ -10,6 +10,7 @@ for all of them, and only about 2 n / t of the n nodes have room for a subsequen
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -199,17 +200,21 @@ def similar_spans(
     may go through a similar passage, so the shortest spans over what is left are measured too.
     """
     here, there = _matches(ours, theirs)
+    if not len(here) or here[-1] - here[0] + 1 < rule.min_shingles:
+        return
     own_gaps = np.diff(here)
     gaps = np.maximum(own_gaps, np.abs(np.diff(there) - 1) + 1)
     widest_allowed = rule.min_shingles * (1 - rule.threshold) + rule.shingle_words
     gaps = np.where(own_gaps > widest_allowed, own_gaps + gaps.max(initial=0), gaps)
-    pieces = [(0, len(here))] if len(here) else []
+    pieces = [(0, len(here))]
     is_left = np.ones(len(ours), bool)
     while pieces:
         low, high = pieces.pop()
         own = range(here[low], here[high - 1] + 1)
+        if len(own) < rule.min_shingles:
+            continue
         other = range(there[low:high].min(), there[low:high].max() + 1)
-        if len(own) < rule.min_shingles or len(other) < rule.min_shingles * rule.threshold:
+        if len(other) < rule.min_shingles * rule.threshold:
             continue
         similarity = _jaccard(ours[own.start : own.stop], theirs[other.start : other.stop])
         if similarity >= rule.threshold:
@@ -220,6 +225,8 @@ def similar_spans(
             widest = np.flatnonzero(inner == inner.max())
             cut = low + widest[len(widest) // 2] + 1
             pieces += [(low, cut), (cut, high)]
+    if not is_left[here[0] : here[-1] + 1].any():
+        return
     for own, other in _shortest_spans(here, there, is_left, len(theirs), rule):
         similarity = _jaccard(ours[own.start : own.stop], theirs[other.start : other.stop])
         if similarity >= rule.threshold and is_left[own.start : own.stop].any():
@@ -229,11 +236,18 @@ def similar_spans(
 
 def first_copies(ours: np.ndarray, theirs: np.ndarray, length: int) -> np.ndarray:
     """For each of our runs of ``length`` shingles, where they first have the same ones, or -1."""
-    totals = (np.cumsum(np.append(np.uint64(0), each)) for each in (ours, theirs))
-    wanted, offered = (each[length:] - each[:-length] for each in totals)
-    _, firsts, kinds = np.unique(np.append(offered, wanted), return_index=True, return_inverse=True)
-    places = firsts[kinds[len(offered) :]]
-    return np.where(places < len(offered), places, -1)
+    wanted, offered = _run_sums(ours, length), _run_sums(theirs, length)
+    if not len(offered):
+        return np.full(len(wanted), -1)
+    order = offered.argsort(kind="stable")
+    places = order.take(offered[order].searchsorted(wanted), mode="clip")
+    return np.where(offered[places] == wanted, places, -1)
+
+
+def _run_sums(shingles: np.ndarray, length: int) -> np.ndarray:
+    totals = np.zeros(len(shingles) + 1, np.uint64)
+    shingles.cumsum(out=totals[1:])
+    return totals[length:] - totals[:-length]
 
 
 def _jaccard(ours: list[int], theirs: list[int]) -> float:
@@ -267,6 +281,11 @@ def _shortest_spans(
 
 def _matches(ours: list[int], theirs: list[int]) -> np.ndarray:
     """The places of our shingles that they have, and of their copies nearest to the last shift."""
+    only_places = dict(zip(theirs, range(len(theirs))))
+    if len(only_places) == len(theirs):
+        found = np.fromiter(map(only_places.get, ours, repeat(-1)), np.int64, len(ours))
+        matched = np.flatnonzero(found >= 0)
+        return np.array([matched, found[matched]])
     places: dict[int, list[int]] = {}
     for place, shingle in enumerate(theirs):
         places.setdefault(shingle, []).append(place)
@@ -282,4 +301,5 @@ def _matches(ours: list[int], theirs: list[int]) -> np.ndarray:
 
 def _nearest(options: list[int], wanted: int) -> int:
     after = bisect_left(options, wanted, 1, len(options) - 1)
-    return min(options[after - 1 : after + 1], key=lambda option: abs(option - wanted))
+    lower, upper = options[after - 1], options[after]
+    return lower if wanted - lower <= upper - wanted else upper

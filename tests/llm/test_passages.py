@@ -10,7 +10,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, documents, odd_rows, prose, text, words_of
-from townledger.llm import near_copies
+from townledger.llm import buckets, near_copies
 from townledger.llm.batches import ngram_hashes, scrambled
 from townledger.llm.compact_windows import PassageRule, Places, compact_windows, similar_spans
 from townledger.llm.corpus import read_table
@@ -265,6 +265,53 @@ def test_candidates_are_hashed_together_and_verified_each_by_its_own_words(monke
     assert hashing.call_count == 2
 
 
+def test_windows_and_shingles_travel_packed_and_any_number_of_buckets_finds_the_same(
+    spark, monkeypatch
+):
+    # The texts and their edits are made up for the test.
+    kinds = [behind_a_variant, behind_its_lines, chain_of_variants] * 8
+    texts = [own + prose(5_000, 60) for seed, kind in enumerate(kinds) for own in kind(seed)]
+    docs = documents(spark, [(n - 50, text(own)) for n, own in enumerate(texts)])
+    map_batches, shuffled = buckets.map_batches, []
+
+    def watched(rows, *arguments):
+        shuffled.append(rows)
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(buckets, "map_batches", watched)
+    expected = repeated_passages(docs.coalesce(1)).collect()
+    assert len({row.doc_id for row in expected}) == len(texts) - 1
+    assert max(rows.count() for rows in shuffled) <= len(texts) + 1
+    monkeypatch.setattr(buckets, "_BUCKET_RECORDS", 2_000)
+    assert_same_rows(repeated_passages(docs), expected)
+
+
+def test_spans_of_texts_that_repeat_themselves_are_as_similar_as_their_sets():
+    dice, rule, spans = random.Random(0), PassageRule(), 0
+    for _ in range(100):
+        lines = [list(range(n, n + dice.randrange(3, 30))) for n in dice.sample(range(300), 7)]
+        ours, theirs = (sum(dice.choices(lines[n : n + 6], k=25), []) for n in (0, 1))
+        for own, other, similarity in similar_spans(ours, theirs, rule):
+            mine, source = {ours[n] for n in own}, {theirs[n] for n in other}
+            assert similarity == len(mine & source) / len(mine | source) >= rule.threshold
+            spans += 1
+    assert spans > 200
+
+
+def test_a_shard_hashes_and_sorts_a_stretch_once_for_all_its_comparisons(monkeypatch):
+    hashing, sorting = Mock(wraps=ngram_hashes), Mock(wraps=near_copies.Shingles)
+    monkeypatch.setattr(near_copies, "ngram_hashes", hashing)
+    monkeypatch.setattr(near_copies, "Shingles", sorting)
+    words, flags = np.arange(300, dtype=np.uint32), dict(uncut=b"\1" * 300, open=b"\1" * 251)
+    rows = [
+        dict(flags, doc_id=n, start=0, words=own.tobytes(), shard=0, is_seeker=n >= 5)
+        for n, own in enumerate([*np.split(words, 5), words, words])
+    ]
+    found = near_copies._search(PassageRule(), [pa.RecordBatch.from_pylist(rows)])
+    assert pa.Table.from_batches(found)["source_id"].to_pylist() == [*range(5)] * 2
+    assert (hashing.call_count, sorting.call_count) == (1, len(rows))
+
+
 def test_the_first_occurrence_stays_and_odd_rows_pass(spark):
     passage, before, after = prose(1, 60), "Kept,\t as\nit was: ", "the\xa0end.\n"
     respelled = "\n".join(passage).upper().replace("É", "é")

@@ -8,9 +8,9 @@ for all of them, and only about 2 n / t of the n nodes have room for a subsequen
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ from townledger.llm.batches import offsets_of, spans
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 1 << 32)
 _LOW_HALF = (1 << 32) - 1
+_SORTED_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -92,21 +93,58 @@ class Candidate(NamedTuple):
     familiar: bytes
 
 
+class Shingles:
+    """The shingles of a stretch, sorted once for all comparisons that it takes part in.
+
+    ``earlier`` has the place where each one last occurred, or -1, and ``repeats`` counts the
+    shingles before each place that had occurred.
+    """
+
+    def __init__(self, values: Sequence[int] | np.ndarray):
+        self.values = np.asarray(values)
+        self.order = self.values.argsort(kind="stable")
+        self.ordered = self.values.take(self.order)
+        self.earlier = np.full(len(values), -1)
+        self.repeats = np.zeros(len(values) + 1, np.int64)
+        (equal,) = (self.ordered[1:] == self.ordered[:-1]).nonzero()
+        if len(equal):
+            self.earlier[self.order[equal + 1]] = self.order[equal]
+            (self.earlier >= 0).cumsum(out=self.repeats[1:])
+
+    def distinct(self, span: range) -> int:
+        """How many different shingles a span has."""
+        if self.repeats[span.start] == self.repeats[span.stop]:
+            return len(span)
+        return np.count_nonzero(self.earlier[span.start : span.stop] < span.start)
+
+
+def tie_breakers(starts: np.ndarray, size: int) -> np.ndarray:
+    """What orders equal hashes, for the ``size`` places of texts that begin at ``starts``."""
+    places = np.arange(size) - np.repeat(starts, np.diff(starts, append=size))
+    return (places * _SHUFFLE).astype(np.uint32)
+
+
 def compact_windows(
-    hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, least: int, function: int
+    hashes: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    least: int,
+    function: int,
+    ties: np.ndarray | None = None,
 ) -> tuple[np.ndarray, Places]:
     """The text and the place of every window with room for ``least`` shingles.
 
     Text ``i`` has ``lengths[i]`` hashes from ``starts[i]`` on. All trees grow a level at a time.
+    Several hash functions may share the texts' ``tie_breakers``.
     """
-    places = np.arange(len(hashes)) - np.repeat(starts, np.diff(starts, append=len(hashes)))
-    ties = (places * _SHUFFLE & _LOW_HALF).view(np.uint64)
-    ranks = np.append(hashes >> 32 << 32 | ties, np.uint64(0))
+    ranks = np.append(hashes, np.uint64(0)).astype("<u8", copy=False)
+    ranks.view("<u4")[:-2:2] = tie_breakers(starts, len(hashes)) if ties is None else ties
     texts, left, right = np.arange(len(starts)), np.zeros_like(lengths), lengths
     levels = [np.zeros((4, 0), np.int64)]
-    while (has_room := right - left >= least).any():
-        texts, left, right = texts[has_room], left[has_room], right[has_room]
-        borders = np.column_stack([left, right]) + starts[texts, None]
+    while len(roomy := np.flatnonzero(right - left >= least)):
+        texts, left, right = texts[roomy], left[roomy], right[roomy]
+        origins = starts[texts]
+        borders = np.column_stack([origins + left, origins + right])
         smallest = np.minimum.reduceat(ranks[: borders[-1, 1] + 1], borders.ravel())[::2]
         centre = (smallest * np.uint64(_UNSHUFFLE) & np.uint64(_LOW_HALF)).view(np.int64)
         first, last = np.maximum(left, centre - least + 1), np.minimum(centre, right - least)
@@ -153,6 +191,13 @@ def join_intervals(
         yield Candidate(start, end, source_ids[lowest], *there, familiar)
 
 
+def has_enough(own: Places, size: int, rule: PassageRule) -> np.ndarray:
+    """For each of ``size`` shortest passages, whether enough of the windows cover it."""
+    turns = np.bincount(own.first, minlength=size)
+    turns[1:] -= np.bincount(own.last, minlength=size)[:-1]
+    return turns.cumsum() >= rule.min_shared
+
+
 def shared_stretches(
     shared: Places, later: Places, rule: PassageRule
 ) -> Iterator[tuple[int, int, bytes]]:
@@ -161,17 +206,14 @@ def shared_stretches(
     Each has its start, its end, which may overshoot, and a bit for each of its words: whether the
     shortest passage that begins there has enough windows that come ``later`` than another text's.
     """
-
-    def has_enough(own: Places) -> np.ndarray:
-        covered = spans(own.first, own.last - own.first + 1)
-        return np.bincount(covered, minlength=shared.last.max() + 1) >= rule.min_shared
-
-    starts, margin = np.flatnonzero(has_enough(shared)), rule.min_shingles
+    size, margin = shared.last.max() + 1, rule.min_shingles
+    (starts,) = has_enough(shared, size, rule).nonzero()
     if not len(starts):
         return
-    is_suspect = has_enough(later)
-    for run in np.split(starts, np.flatnonzero(np.diff(starts) > rule.min_words + 2 * margin) + 1):
-        start, end = max(run[0] - margin, 0), run[-1] + rule.min_words + margin
+    is_suspect = has_enough(later, size, rule)
+    (breaks,) = (starts[1:] - starts[:-1] > rule.min_words + 2 * margin).nonzero()
+    for before, last in pairwise([-1, *breaks.tolist(), -1]):
+        start, end = max(starts[before + 1] - margin, 0), starts[last] + rule.min_words + margin
         yield start, end, np.packbits(is_suspect[start:end]).tobytes()
 
 
@@ -183,15 +225,22 @@ def verified_spans(
     if len(copies) and np.array_equal(ours, theirs):
         yield range(len(ours)), range(len(theirs)), 1.0
         return
-    for own, other, similarity in similar_spans(ours.tolist(), theirs.tolist(), rule):
+    for own, other, similarity in similar_spans(ours, theirs, rule):
         is_left[own.start : own.stop - length + 1] = False
         yield own, other, similarity
-    for place in np.flatnonzero(is_left):
-        yield range(place, place + length), range(copies[place], copies[place] + length), 1.0
+    for place, copy in zip(is_left.nonzero()[0].tolist(), copies[is_left].tolist()):
+        yield range(place, place + length), range(copy, copy + length), 1.0
 
 
 def similar_spans(
-    ours: list[int], theirs: list[int], rule: PassageRule
+    ours: Sequence[int] | np.ndarray, theirs: Sequence[int] | np.ndarray, rule: PassageRule
+) -> Iterator[tuple[range, range, float]]:
+    """The ``matching_spans`` of two lists of shingles that are compared just once."""
+    return matching_spans(Shingles(ours), Shingles(theirs), rule)
+
+
+def matching_spans(
+    ours: Shingles, theirs: Shingles, rule: PassageRule
 ) -> Iterator[tuple[range, range, float]]:
     """The long enough spans of two lists of shingles that reach the threshold, and how well.
 
@@ -202,34 +251,32 @@ def similar_spans(
     here, there = _matches(ours, theirs)
     if not len(here) or here[-1] - here[0] + 1 < rule.min_shingles:
         return
-    own_gaps = np.diff(here)
-    gaps = np.maximum(own_gaps, np.abs(np.diff(there) - 1) + 1)
-    widest_allowed = rule.min_shingles * (1 - rule.threshold) + rule.shingle_words
-    gaps = np.where(own_gaps > widest_allowed, own_gaps + gaps.max(initial=0), gaps)
-    pieces = [(0, len(here))]
-    is_left = np.ones(len(ours), bool)
+    pieces, gaps = [(0, len(here))], None
+    is_left, earlier = np.ones(len(ours.values), bool), ours.earlier.take(here)
     while pieces:
         low, high = pieces.pop()
         own = range(here[low], here[high - 1] + 1)
         if len(own) < rule.min_shingles:
             continue
-        other = range(there[low:high].min(), there[low:high].max() + 1)
+        places = there[low:high]
+        other = range(places[places.argmin()], places[places.argmax()] + 1)
         if len(other) < rule.min_shingles * rule.threshold:
             continue
-        similarity = _jaccard(ours[own.start : own.stop], theirs[other.start : other.stop])
+        shared = np.count_nonzero(earlier[low:high] < own.start)
+        similarity = shared / (ours.distinct(own) + theirs.distinct(other) - shared)
         if similarity >= rule.threshold:
             is_left[own.start : own.stop] = False
-            yield own, other, similarity
+            yield own, other, float(similarity)
         else:
+            gaps = _gaps(here, there, rule) if gaps is None else gaps
             inner = gaps[low : high - 1]
-            widest = np.flatnonzero(inner == inner.max())
-            cut = low + widest[len(widest) // 2] + 1
+            (widest,) = (inner == inner[inner.argmax()]).nonzero()
+            cut = low + int(widest[len(widest) // 2]) + 1
             pieces += [(low, cut), (cut, high)]
-    if not is_left[here[0] : here[-1] + 1].any():
+    if gaps is None:
         return
-    for own, other in _shortest_spans(here, there, is_left, len(theirs), rule):
-        similarity = _jaccard(ours[own.start : own.stop], theirs[other.start : other.stop])
-        if similarity >= rule.threshold and is_left[own.start : own.stop].any():
+    for own, other, similarity in _shortest_spans(ours, theirs, here, there, is_left, rule):
+        if np.count_nonzero(is_left[own.start : own.stop]):
             is_left[own.start : own.stop] = False
             yield own, other, similarity
 
@@ -250,56 +297,96 @@ def _run_sums(shingles: np.ndarray, length: int) -> np.ndarray:
     return totals[length:] - totals[:-length]
 
 
-def _jaccard(ours: list[int], theirs: list[int]) -> float:
-    mine, source = set(ours), set(theirs)
-    shared = len(mine & source)
-    return shared / (len(mine) + len(source) - shared)
+def _gaps(here: np.ndarray, there: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """How wide the gap after each match counts."""
+    own_gaps = here[1:] - here[:-1]
+    gaps = np.maximum(own_gaps, np.abs(there[1:] - there[:-1] - 1) + 1)
+    widest_allowed = rule.min_shingles * (1 - rule.threshold) + rule.shingle_words
+    return np.where(own_gaps > widest_allowed, own_gaps + gaps.max(initial=0), gaps)
 
 
 def _shortest_spans(
-    here: np.ndarray, there: np.ndarray, is_left: np.ndarray, size: int, rule: PassageRule
-) -> Iterator[tuple[range, range]]:
-    """From each match, the shortest span that has enough matches and a shingle that is left.
+    ours: Shingles,
+    theirs: Shingles,
+    here: np.ndarray,
+    there: np.ndarray,
+    is_left: np.ndarray,
+    rule: PassageRule,
+) -> Iterator[tuple[range, range, float]]:
+    """From each match, the shortest span with enough matches and a shingle left, if it is similar.
 
-    Its counterpart among their ``size`` shingles lies between the matches or, where those are too
-    scattered, in line with the first or with the last of them.
+    Its counterpart lies between the matches or, where those are too scattered, in line with the
+    first or with the last of them.
     """
-    lasts = np.searchsorted(here, here + rule.min_shingles - 1)
-    firsts, left = np.flatnonzero(lasts < len(here)), offsets_of(is_left)
-    lasts = lasts[firsts]
-    starts, stops = here[firsts], here[lasts] + 1
-    is_dense = (lasts - firsts + 1) / (stops - starts) >= rule.threshold
-    chosen = np.stack([firsts, lasts, starts, stops], 1)[is_dense & (left[stops] > left[starts])]
-    for first, last, start, stop in chosen.tolist():
-        own, places = range(start, stop), there[first : last + 1].tolist()
-        others = [range(min(places), max(places) + 1)]
-        if len(own) / len(others[0]) < rule.threshold:
-            begins = places[0], places[-1] + 1 - len(own)
-            others = [range(max(begin, 0), min(begin + len(own), size)) for begin in begins]
-        yield from ((own, o) for o in others if len(o) >= rule.min_shingles * rule.threshold)
-
-
-def _matches(ours: list[int], theirs: list[int]) -> np.ndarray:
+    lasts = here.searchsorted(here + (rule.min_shingles - 1))
+    lasts = lasts[: lasts.searchsorted(len(here))]
+    starts, stops, (left,) = here[: len(lasts)], here.take(lasts) + 1, is_left.nonzero()
+    matches = lasts - np.arange(-1, len(lasts) - 1)
+    has_left = left.searchsorted(stops) > left.searchsorted(starts)
+    (firsts,) = ((matches / (stops - starts) >= rule.threshold) & has_left).nonzero()
+    if not len(firsts):
+        return
+    starts, stops, matches = starts[firsts], stops[firsts], matches[firsts]
+    borders, places = np.array([firsts, firsts + matches]).T.ravel(), np.concatenate([there, [0]])
+    lows = np.minimum.reduceat(places, borders)[::2]
+    highs = np.maximum.reduceat(places, borders)[::2] + 1
+    lengths = stops - starts
+    is_scattered = lengths / (highs - lows) < rule.threshold
+    # Without repeats, a counterpart between the matches shares just those.
+    is_plain = (ours.repeats[starts] == ours.repeats[stops]) & ~is_scattered
+    is_plain &= theirs.repeats[lows] == theirs.repeats[highs]
+    similarities = np.where(is_plain, matches / (lengths + highs - lows - matches), np.nan)
+    pairs = np.array([starts, stops, lows, highs])
+    if is_scattered.any():
+        copies = is_scattered + 1
+        begins = np.array([there[firsts], there[firsts + matches - 1] + 1 - lengths])
+        in_line = np.array([begins, begins + lengths]).clip(0, len(theirs.values))
+        pairs, similarities = pairs.repeat(copies, axis=1), similarities.repeat(copies)
+        pairs[2:, is_scattered.repeat(copies)] = in_line.T[is_scattered].reshape(-1, 2).T
+    similarities[pairs[3] - pairs[2] < rule.min_shingles * rule.threshold] = 0
+    (unknown,), step = np.isnan(similarities).nonzero(), _SORTED_AT_ONCE // rule.min_shingles
+    for first in range(0, len(unknown), step):
+        some = unknown[first : first + step]
+        similarities[some] = _jaccards(ours.values, theirs.values, pairs[:, some])
+    is_similar = similarities >= rule.threshold
+    for pair, similarity in zip(pairs.T[is_similar].tolist(), similarities[is_similar].tolist()):
+        yield range(*pair[:2]), range(*pair[2:]), similarity
+
+
+def _jaccards(ours: np.ndarray, theirs: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The similarities of short spans; ``pairs`` has rows of our starts and stops, then theirs."""
+
+    def padded(shingles: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        places = starts[:, None] + np.arange((stops - starts).max())
+        return shingles.take(np.minimum(places, stops[:, None] - 1))
+
+    def distinct(rows: np.ndarray) -> np.ndarray:
+        rows.sort(axis=1)
+        return (rows[:, 1:] != rows[:, :-1]).sum(axis=1) + 1
+
+    mine, source = padded(ours, *pairs[:2]), padded(theirs, *pairs[2:])
+    union = distinct(np.concatenate([mine, source], axis=1))
+    return (distinct(mine) + distinct(source) - union) / union
+
+
+def _matches(ours: Shingles, theirs: Shingles) -> tuple[np.ndarray, np.ndarray]:
     """The places of our shingles that they have, and of their copies nearest to the last shift."""
-    only_places = dict(zip(theirs, range(len(theirs))))
-    if len(only_places) == len(theirs):
-        found = np.fromiter(map(only_places.get, ours, repeat(-1)), np.int64, len(ours))
-        matched = np.flatnonzero(found >= 0)
-        return np.array([matched, found[matched]])
-    places: dict[int, list[int]] = {}
-    for place, shingle in enumerate(theirs):
-        places.setdefault(shingle, []).append(place)
-    here, there, shift = [], [], 0
-    for place, options in enumerate(map(places.get, ours)):
-        if options:
-            match = options[0] if len(options) == 1 else _nearest(options, place + shift)
-            shift = match - place
-            here.append(place)
-            there.append(match)
-    return np.array([here, there], np.int64)
-
-
-def _nearest(options: list[int], wanted: int) -> int:
-    after = bisect_left(options, wanted, 1, len(options) - 1)
-    lower, upper = options[after - 1], options[after]
-    return lower if wanted - lower <= upper - wanted else upper
+    lows, highs = np.empty((2, len(ours.order)), np.intp)
+    lows[ours.order] = theirs.ordered.searchsorted(ours.ordered)
+    highs[ours.order] = theirs.ordered.searchsorted(ours.ordered, "right")
+    (here,) = (highs > lows).nonzero()
+    lows = lows.take(here)
+    there = theirs.order.take(lows)
+    if not theirs.repeats[-1]:
+        return here, there
+    lasts = highs.take(here) - 1
+    (unsure,) = (lasts > lows).nonzero()
+    # Each match takes its shift from the one before it, and the first from the zero at the end.
+    options, shifts = theirs.order.tolist(), [*(there - here).tolist(), 0]
+    columns = (each.tolist() for each in (unsure, here[unsure], lows[unsure] + 1, lasts[unsure]))
+    for number, place, second, last in zip(*columns):
+        wanted = place + shifts[number - 1]
+        after = bisect_left(options, wanted, second, last)
+        lower, upper = options[after - 1], options[after]
+        shifts[number] = (lower if wanted - lower <= upper - wanted else upper) - place
+    return here, here + np.array(shifts[:-1], np.intp)

@@ -17,11 +17,12 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +35,21 @@ from townledger.llm.batches import (
     spans,
     unpack_arrays,
 )
-from townledger.llm.compact_windows import PassageRule, similar_spans
-from townledger.llm.corpus import possibly_among
+from townledger.llm.buckets import (
+    LARGEST,
+    PACKED,
+    bucket_count,
+    buckets_of,
+    least_of,
+    map_buckets,
+    numbered,
+    packed,
+    records_of,
+    unpacked,
+)
+from townledger.llm.compact_windows import PassageRule, Shingles, matching_spans
 from townledger.llm.tasks import Batches, map_batches
-from townledger.operators.joins import with_lookup
+from townledger.operators.joins import stack, with_lookup
 from townledger.operators.ordering import with_total_before
 from townledger.workspace import release_shuffles, written
 
@@ -51,6 +63,14 @@ PLACES = ("doc_id", "start", "end", "source_id", "source_start", "source_end")
 
 _KEY = ["doc_id", "start"]
 _SEEKERS = STRETCHES.append(pa.field("probes", pa.list_(pa.int64())))
+_HOLDERS = pa.schema(
+    dict.fromkeys((*_KEY, "demand", "anchor"), pa.int64())
+    | {"words": pa.binary(), "hits": pa.list_(pa.int64())}
+)
+# What a task knows of a shingle, and which bucket of stretches wants to know what all tasks do.
+_TALLY = np.dtype([(name, np.int64) for name in ("shingle", "least", "count", "asker")])
+_TOTAL = np.dtype(_TALLY.descr[:3])
+_NOBODY = -1
 _PASSAGES = pa.schema({**dict.fromkeys(PLACES, pa.int64()), "similarity": pa.float64()})
 _SHARD_BYTES = 1 << 19
 _COMPARED_AT_ONCE = 1 << 16
@@ -63,12 +83,14 @@ _ROUNDING = 1e-3
 
 def with_near_copies(found: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages ``found`` so far, and those that the open passages of the stretches add."""
+    count = bucket_count(stretches.agg(F.zeroifnull(F.sum(F.length("uncut")))).first()[0])
     release_shuffles(stretches.sparkSession)
-    seekers = written(_seekers(stretches, rule))
-    release_shuffles(stretches.sparkSession)
+    stretches = stretches.withColumn("bucket", F.pmod(F.hash(*_KEY), F.lit(count)))
+    seekers = written(_seekers(stretches, count, rule))
     if seekers.isEmpty():
         return found
-    more = map_batches(_shards(seekers, stretches, rule), partial(_search, rule), _PASSAGES)
+    release_shuffles(stretches.sparkSession)
+    more = map_batches(_shards(seekers, stretches, count, rule), partial(_search, rule), _PASSAGES)
     source = F.min(F.struct(*PLACES[3:], "similarity")).alias("source")
     return found.unionByName(more.groupBy(*PLACES[:3]).agg(source).select(*PLACES[:3], "source.*"))
 
@@ -79,41 +101,20 @@ def any_within(flags: np.ndarray, length: int) -> np.ndarray:
     return totals[length:] > totals[:-length]
 
 
-def _seekers(stretches: DataFrame, rule: PassageRule) -> DataFrame:
+def _seekers(stretches: DataFrame, count: int, rule: PassageRule) -> DataFrame:
     """The stretches with open passages that are old enough, and the shingles to look for."""
+    tallies = map_buckets(stretches.drop("uncut"), count, partial(_tally_uses, rule, count))
+    repeated = map_buckets(tallies, count, partial(_totals, 2))
     opened = stretches.where(F.isnotnull("open"))
-    asked = written(_shingle_rows(opened, rule))
-    firsts = written(
-        possibly_among(_shingle_rows(stretches, rule), asked, "shingle")
-        .groupBy("shingle")
-        .agg(
-            F.min("doc_id").alias("first_id"),
-            F.max("doc_id").alias("last_id"),
-            F.count("*").alias("uses"),
-        )
-        .where("first_id < last_id")
-        .drop("last_id")
-    )
-    release_shuffles(stretches.sparkSession)
-    old = (
-        with_lookup(asked, firsts, ["shingle"], ["doc_id"])
-        .where("first_id < doc_id")
-        .repartition(*_KEY)
-        .groupBy(*_KEY)
-        .agg(F.collect_list(F.struct("shingle", "uses")).alias("old"))
-    )
-    return map_batches(
-        opened.join(old.hint("merge"), _KEY), partial(_choose_seekers, rule), _SEEKERS
-    )
+    return map_buckets(stack([opened, repeated]), count, partial(_choose_seekers, rule), _SEEKERS)
 
 
-def _shards(seekers: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
+def _shards(seekers: DataFrame, stretches: DataFrame, count: int, rule: PassageRule) -> DataFrame:
     """A partition for each shard: its sources, and then the seekers that visit it."""
     probes = seekers.select(*_KEY, F.explode("probes").alias("shingle"))
-    hits = written(_hits(probes, stretches, rule))
-    sources = written(_sources(hits, stretches))
+    sources = written(_sources(_holders(probes, stretches.drop("uncut", "open"), count, rule)))
     directory = written(
-        hits.join(sources.select(*_KEY, "shard").hint("merge"), _KEY)
+        sources.select("doc_id", "shard", F.explode("hits").alias("shingle"))
         .groupBy("shingle", "shard")
         .agg(F.min("doc_id").alias("first_id"))
     )
@@ -126,72 +127,131 @@ def _shards(seekers: DataFrame, stretches: DataFrame, rule: PassageRule) -> Data
     )
     visitors = seekers.drop("probes").join(visits.hint("merge"), _KEY)
     return (
-        sources.unionByName(visitors, allowMissingColumns=True)
+        stack([sources.drop("hits"), visitors])
         .withColumn("is_seeker", F.isnotnull("open"))
         .repartitionById(sources.agg(F.zeroifnull(F.max("shard"))).first()[0] + 1, "shard")
         .sortWithinPartitions("shard", "is_seeker", *_KEY)
     )
 
 
-def _hits(probes: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each stretch's shingles that a later one probes for, and the ``demand`` for them."""
-    wanted = written(
-        probes.groupBy("shingle").agg(
-            F.max("doc_id").alias("last_id"), F.count("*").alias("demand")
-        )
-    )
-    held = written(possibly_among(_shingle_rows(stretches, rule), wanted, "shingle"))
-    hits = with_lookup(held, wanted, ["shingle"], ["doc_id"])
-    return hits.where("doc_id < last_id").drop("last_id")
+def _holders(probes: DataFrame, stretches: DataFrame, count: int, rule: PassageRule) -> DataFrame:
+    """The stretches with ``hits``, shingles that a later one probes for.
+
+    The ``anchor`` is the hit that is most in ``demand``.
+    """
+    wanted = map_batches(probes, partial(_tally_probes, count), PACKED)
+    held = map_buckets(stretches, count, partial(_ask_for_all, rule, count))
+    demands = map_buckets(wanted.union(held), count, partial(_totals, 1))
+    return map_buckets(stack([stretches, demands]), count, partial(_choose_holders, rule), _HOLDERS)
 
 
-def _sources(hits: DataFrame, stretches: DataFrame) -> DataFrame:
+def _sources(holders: DataFrame) -> DataFrame:
     """The distinct stretches with hits, each in a ``shard`` by its probe that is most in demand."""
-    anchors = hits.groupBy(*_KEY).agg(F.max(F.struct("demand", "shingle")).alias("anchor"))
     distinct = written(
-        stretches.join(anchors.hint("merge"), _KEY)
-        .groupBy("words")
-        .agg(F.min(F.struct(*_KEY, "anchor")).alias("first"))
+        holders.groupBy("words")
+        .agg(F.min(F.struct(*_KEY, "demand", "anchor", "hits")).alias("first"))
         .select("first.*", "words", F.length("words").alias("bytes"))
     )
-    placed = with_total_before(distinct, "bytes", "before", ["anchor", *_KEY])
-    return placed.selectExpr(*_KEY, "words", f"int(before DIV {_SHARD_BYTES}) AS shard")
-
-
-def _shingle_rows(stretches: DataFrame, rule: PassageRule) -> DataFrame:
-    """A row for each shingle of the stretches."""
-
-    def shingled(batches: Batches) -> Batches:
-        for chunk in chunks(batches, "words"):
-            words, offsets = unpack_arrays(chunk["words"], np.uint32)
-            shingles, owners = ngram_hashes(words, rule.shingle_words), owners_of(offsets)
-            is_wanted = owners[: len(shingles)] == owners[rule.shingle_words - 1 :]
-            rows = chunk.select(_KEY).take(owners[: len(shingles)][is_wanted])
-            yield rows.append_column("shingle", pa.array(shingles[is_wanted].view(np.int64)))
-
-    worded = stretches.select(*_KEY, "words")
-    return map_batches(worded, shingled, "doc_id long, start long, shingle long")
-
-
-def _shingles_of(stretch: dict, rule: PassageRule) -> np.ndarray:
-    words = np.frombuffer(stretch["words"], np.uint32)
-    return ngram_hashes(words, rule.shingle_words).view(np.int64)
-
-
-def _choose_seekers(rule: PassageRule, batches: Batches) -> Batches:
-    for chunk in chunks(batches, "words"):
-        rows = []
-        for row, old in zip(chunk.drop_columns("old").to_pylist(), chunk["old"]):
-            ours, (shingles, counts) = _shingles_of(row, rule), old.values.flatten()
-            distinct, kinds = np.unique(ours, return_inverse=True)
-            uses = np.zeros(len(distinct), np.int64)
-            uses[np.searchsorted(distinct, shingles.to_numpy())] = counts.to_numpy()
-            is_open = np.frombuffer(row["open"], bool) & _within_reach(kinds, uses[kinds] > 0, rule)
-            has_uncut = any_within(np.frombuffer(row["uncut"], bool), rule.min_words)
-            if is_open.any() and len(probes := _probes(kinds, uses, is_open, has_uncut, rule)):
-                row |= {"open": is_open.tobytes(), "probes": distinct[probes]}
-                rows.append(itemgetter(*_SEEKERS.names)(row))
-        yield batch_of(rows, _SEEKERS)
+    placed = with_total_before(distinct, "bytes", "before", ["demand", "anchor", *_KEY])
+    release_shuffles(holders.sparkSession)
+    return placed.selectExpr(*_KEY, "words", "hits", f"int(before DIV {_SHARD_BYTES}) AS shard")
+
+
+def _all_shingles(stretches: pa.Table, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of one stretch after another, and the number of each one's stretch."""
+    words, offsets = unpack_arrays(stretches["words"].combine_chunks(), np.uint32)
+    shingles, owners = ngram_hashes(words, rule.shingle_words), owners_of(offsets)
+    is_whole = owners[: len(shingles)] == owners[rule.shingle_words - 1 :]
+    return shingles[is_whole].view(np.int64), owners[: len(shingles)][is_whole]
+
+
+def _tallies(count: int, shingles: np.ndarray, *columns: np.ndarray | int) -> pa.RecordBatch:
+    """A task sends one tally for each different shingle, so a common one crowds no bucket."""
+    return packed(records_of(_TALLY, shingles, *columns), buckets_of(shingles, count))
+
+
+def _tally_uses(rule: PassageRule, count: int, stretches: pa.Table) -> Batches:
+    """Each shingle's first document and its uses. Open stretches ask for the totals."""
+    shingles, owners = _all_shingles(stretches, rule)
+    distinct, groups = numbered(shingles)
+    first_ids = least_of(groups, stretches["doc_id"].to_numpy().take(owners), len(distinct))
+    askers, is_open = np.full(len(distinct), _NOBODY), stretches["open"].is_valid().to_numpy()
+    askers[groups[is_open.take(owners)]] = stretches["bucket"][0].as_py()
+    yield _tallies(count, distinct, first_ids, np.bincount(groups), askers)
+
+
+def _tally_probes(count: int, batches: Batches) -> Batches:
+    """Each probe's demand and its last document. Ids are inverted, which makes that the least."""
+    for batch in batches:
+        distinct, groups = numbered(batch["shingle"].to_numpy())
+        last_ids = least_of(groups, ~batch["doc_id"].to_numpy(), len(distinct))
+        yield _tallies(count, distinct, last_ids, np.bincount(groups), _NOBODY)
+
+
+def _ask_for_all(rule: PassageRule, count: int, stretches: pa.Table) -> Batches:
+    distinct = pc.unique(_all_shingles(stretches, rule)[0]).to_numpy()
+    yield _tallies(count, distinct, LARGEST, 0, stretches["bucket"][0].as_py())
+
+
+def _totals(at_least: int, rows: pa.Table) -> Batches:
+    """Tell the askers the totals of the shingles that are counted ``at_least`` so often."""
+    tallies = unpacked(rows, _TALLY)
+    shingles, groups = numbered(tallies["shingle"])
+    least = least_of(groups, tallies["least"], len(shingles))
+    counts = np.bincount(groups, tallies["count"])
+    asked = np.flatnonzero((counts >= at_least).take(groups) & (tallies["asker"] != _NOBODY))
+    totals = (column.take(groups[asked]) for column in (shingles, least, counts))
+    yield packed(records_of(_TOTAL, *totals), tallies["asker"][asked])
+
+
+def _totals_of(shingles: np.ndarray, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle's least value and count by the rows of ``_totals``; 0 counts if it has none."""
+    totals = unpacked(rows, _TOTAL)
+    places = pc.index_in(shingles, pa.array(totals["shingle"])).fill_null(-1).to_numpy()
+    return np.append(totals["least"], LARGEST)[places], np.append(totals["count"], 0)[places]
+
+
+def _choose_holders(rule: PassageRule, rows: pa.Table) -> Batches:
+    stretches = rows.filter(rows["words"].is_valid())
+    shingles, owners = _all_shingles(stretches, rule)
+    inverted_ids, demands = _totals_of(shingles, rows)
+    hits = np.flatnonzero(stretches["doc_id"].to_numpy().take(owners) < ~inverted_ids)
+    shingles, demands = shingles[hits], demands[hits]
+    holders, starts, sizes = np.unique(owners[hits], return_index=True, return_counts=True)
+    most = np.maximum.reduceat(demands, starts)
+    favourites = np.where(demands == most.repeat(sizes), shingles, ~LARGEST)
+    anchors = np.maximum.reduceat(favourites, starts)
+    doc_ids, firsts, words = stretches.select([*_KEY, "words"]).take(holders).columns
+    lists = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), shingles)
+    yield from pa.table([doc_ids, firsts, most, anchors, words, lists], _HOLDERS).to_batches()
+
+
+def _with_shingles(stretches: pa.RecordBatch, rule: PassageRule) -> Iterator[dict]:
+    """Each stretch with its ``shingles``, all hashed in one go."""
+    shingles, owners = _all_shingles(pa.table(stretches), rule)
+    borders = pairwise(owners.searchsorted(np.arange(len(stretches) + 1)).tolist())
+    for row, (low, high) in zip(stretches.drop_columns("words").to_pylist(), borders):
+        yield row | {"shingles": Shingles(shingles[low:high])}
+
+
+def _choose_seekers(rule: PassageRule, rows: pa.Table) -> Batches:
+    stretches = rows.select(STRETCHES.names).filter(rows["words"].is_valid())
+    shingles, owners = _all_shingles(stretches, rule)
+    first_ids, counts = _totals_of(shingles, rows)
+    counts[first_ids >= stretches["doc_id"].to_numpy().take(owners)] = 0
+    seekers, borders = [], owners.searchsorted(np.arange(len(stretches) + 1)).tolist()
+    for row, (low, high) in zip(stretches.to_pylist(), pairwise(borders)):
+        distinct, kinds = np.unique(shingles[low:high], return_inverse=True)
+        uses = np.zeros(len(distinct), np.int64)
+        uses[kinds] = counts[low:high]
+        is_open = np.frombuffer(row["open"], bool) & _within_reach(kinds, uses[kinds] > 0, rule)
+        if not is_open.any():
+            continue
+        has_uncut = any_within(np.frombuffer(row["uncut"], bool), rule.min_words)
+        if len(probes := _probes(kinds, uses, is_open, has_uncut, rule)):
+            row |= {"open": is_open.tobytes(), "probes": distinct[probes]}
+            seekers.append(itemgetter(*_SEEKERS.names)(row))
+    yield batch_of(seekers, _SEEKERS)
 
 
 def _probes(
@@ -237,21 +297,33 @@ def _sets_allow(
     gains, shared = is_held - rule.threshold, np.flatnonzero(is_held[kinds])
     firsts = shared[np.searchsorted(shared, starts, "right") - 1]
     lasts = shared[np.searchsorted(shared, starts + rule.min_shingles - 1)]
-    cores = set(zip(firsts.tolist(), lasts.tolist()))
-
-    def turns(outward: np.ndarray, core: int) -> np.ndarray:
-        """In which turn each kind joins a growing span: 0 if it is in the core, last if never."""
-        places = np.full(size, len(outward))
-        np.minimum.at(places, outward, np.arange(len(outward)))
-        return np.searchsorted(np.sort(places[places >= core]), places) + (places >= core)
-
-    def best_gain(first: int, last: int) -> float:
-        left, right = (turns(side, last - first + 1) for side in (kinds[last::-1], kinds[first:]))
-        table = np.zeros((left[kinds[: last + 1]].max() + 2, right[kinds[first:]].max() + 2))
-        np.add.at(table, (left, right), gains)
-        return gains.sum() - table[:0:-1, :0:-1].cumsum(0).cumsum(1).min()
-
-    return len(cores) > _FEW_KINDS or any(best_gain(*core) >= -_ROUNDING for core in cores)
+    if not 0 < len(cores := set(zip(firsts.tolist(), lasts.tolist()))) <= _FEW_KINDS:
+        return bool(cores)
+    # A span reaches the end of the next core. It begins with that or where another kind joins.
+    begins = np.arange(firsts[-1] + 1)
+    ends = lasts[firsts.searchsorted(begins)]
+    is_turn = _next_places(kinds)[: len(begins)] > ends
+    is_turn[firsts] = True
+    begins, ends, step = begins[is_turn], ends[is_turn], _COMPARED_AT_ONCE // size
+    gains = np.append(gains[kinds], 0)
+
+    def best_gain(some: slice) -> float:
+        places = np.arange(begins[some][0], len(kinds), dtype=np.int32)
+        joins = np.full((len(begins[some]), size + 1), len(kinds), np.int32)
+        cells = (begins[some].searchsorted(places, "right") - 1) * (size + 1) + kinds[places]
+        np.minimum.at(joins.ravel(), cells, places)
+        joins = np.sort(np.minimum.accumulate(joins[::-1])[::-1], axis=1)
+        return gains.take(joins[:, :-1]).cumsum(axis=1)[joins[:, 1:] > ends[some, None]].max()
+
+    return any(best_gain(slice(n, n + step)) >= -_ROUNDING for n in range(0, len(begins), step))
+
+
+def _next_places(kinds: np.ndarray) -> np.ndarray:
+    """For each place, the next one with the same kind, or else the end."""
+    order = kinds.astype(np.min_scalar_type(kinds.max())).argsort(kind="stable")
+    places, is_repeat = np.full(len(kinds), len(kinds)), np.diff(kinds[order]) == 0
+    places[order[:-1][is_repeat]] = order[1:][is_repeat]
+    return places
 
 
 def _fewest_shared(kinds: np.ndarray, is_open: np.ndarray, rule: PassageRule) -> int:
@@ -300,18 +372,18 @@ def _rises(
     return np.maximum.accumulate(ends[..., ::-1], -1)[..., ::-1] >= lowest - _ROUNDING
 
 
-def _outer_places(shingles: np.ndarray) -> np.ndarray:
+def _outer_places(shingles: Shingles) -> np.ndarray:
     """Three rows: the different shingles, and the earliest and the latest place of each."""
-    distinct, earliest = np.unique(shingles, return_index=True)
-    from_end = np.unique(shingles[::-1], return_index=True)[1]
-    return np.stack([distinct, earliest, len(shingles) - 1 - from_end])
+    firsts = np.flatnonzero(shingles.earlier.take(shingles.order) < 0)
+    lasts = np.append(firsts[1:], len(shingles.order)) - 1
+    return np.array([shingles.ordered[firsts], shingles.order[firsts], shingles.order[lasts]])
 
 
 def _distinct_within(kinds: np.ndarray, length: int) -> np.ndarray:
     """For each run of ``length`` consecutive values, how many different ones it has."""
-    order = np.argsort(kinds, kind="stable")
-    is_repeat = (np.diff(kinds[order]) == 0) & (np.diff(order) < length)
-    first, last = np.maximum(order[1:][is_repeat] - length + 1, 0), order[:-1][is_repeat]
+    following = _next_places(kinds)
+    last = np.flatnonzero(following < np.minimum(np.arange(len(kinds)) + length, len(kinds)))
+    first = np.maximum(following[last] - length + 1, 0)
     turns = np.bincount(first, minlength=len(kinds)) - np.bincount(last + 1, minlength=len(kinds))
     return length - np.cumsum(turns)[: len(kinds) - length + 1]
 
@@ -322,18 +394,21 @@ class _Index:
     def __init__(self, sources: Iterable[dict], rule: PassageRule):
         self._rule, self._sources = rule, list(sources)
         self._doc_ids = np.array([source["doc_id"] for source in self._sources])
-        self._shingles = [_shingles_of(source, rule) for source in self._sources]
+        self._shingles = [source["shingles"] for source in self._sources]
         entries = list(map(_outer_places, self._shingles))
         sizes = np.array([each.shape[1] for each in entries])
-        self._repeats = np.array(list(map(len, self._shingles))) - sizes
+        self._repeats = np.array([each.repeats[-1] for each in self._shingles])
         entries = np.concatenate(entries, axis=1)
         order = np.argsort(entries[0])
-        self._keys, self._holders = entries[0, order], owners_of(offsets_of(sizes))[order]
-        self._places = entries[1:, order]
+        keys, self._holders = entries[0].take(order), owners_of(offsets_of(sizes)).take(order)
+        self._borders = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+        self._keys = keys.take(self._borders[:-1])
+        # The last entry stands for a shingle that a source lacks.
+        self._places = np.pad(entries[1:].take(order, axis=1), [(0, 0), (0, 1)], constant_values=-1)
 
     def passages(self, seeker: dict) -> Iterator[tuple]:
         """The seeker's passages that repeat a source and cut more of its words."""
-        rule, ours = self._rule, _shingles_of(seeker, self._rule)
+        rule, ours = self._rule, seeker["shingles"]
         is_uncut, is_open = (np.frombuffer(seeker[name], bool).copy() for name in ("uncut", "open"))
         overhang = rule.shingle_words - 1
 
@@ -345,40 +420,51 @@ class _Index:
         for number, is_in_reach, is_in_union in self._rivals(seeker["doc_id"], ours, is_open):
             if not ((is_in_union & has_uncut).any() and (is_in_reach & is_open).any()):
                 continue
-            theirs = self._shingles[number].tolist()
-            for own, other, similarity in similar_spans(ours.tolist(), theirs, rule):
-                if is_uncut[own.start : own.stop + overhang].any():
+            uncut = np.count_nonzero(is_uncut)
+            for own, other, similarity in matching_spans(ours, self._shingles[number], rule):
+                if np.count_nonzero(is_uncut[own.start : own.stop + overhang]):
                     is_uncut[own.start : own.stop + overhang] = False
                     yield *place(seeker, own), *place(self._sources[number], other), similarity
-            has_uncut = any_within(is_uncut, rule.min_words)
-            is_open &= has_uncut
-            if not is_open.any():
-                return
+            if np.count_nonzero(is_uncut) < uncut:
+                has_uncut = any_within(is_uncut, rule.min_words)
+                is_open &= has_uncut
+                if not is_open.any():
+                    return
 
     def _rivals(
-        self, doc_id: int, ours: np.ndarray, is_open: np.ndarray
+        self, doc_id: int, shingles: Shingles, is_open: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """The earlier sources, those with most of our shingles first, and what each could match."""
-        distinct, kinds = np.unique(ours, return_inverse=True)
-        firsts = np.searchsorted(self._keys, distinct)
-        counts = np.searchsorted(self._keys, distinct, "right") - firsts
-        entries, held = spans(firsts, counts), owners_of(offsets_of(counts))
-        holders = self._holders[entries]
+        ours, is_new = shingles.values, shingles.earlier.take(shingles.order) < 0
+        distinct, kinds = shingles.ordered[is_new], np.empty(len(ours), np.intp)
+        kinds[shingles.order] = is_new.cumsum() - 1
+        keys = self._keys.searchsorted(distinct).clip(max=len(self._keys) - 1)
+        firsts = self._borders.take(keys)
+        counts = (self._borders.take(keys + 1) - firsts) * (self._keys.take(keys) == distinct)
+        entries, held = spans(firsts, counts), np.arange(len(distinct)).repeat(counts)
+        holders = self._holders.take(entries)
         overlaps = np.bincount(holders, minlength=len(self._sources))
         has_enough = overlaps >= _fewest_shared(kinds, is_open, self._rule)
         rivals = np.flatnonzero(has_enough & (self._doc_ids < doc_id))
+        if not len(rivals):
+            return
         rivals = rivals[np.argsort(-overlaps[rivals], kind="stable")]
+        ranks = np.full(len(self._sources), len(rivals), np.min_scalar_type(len(rivals)))
+        ranks[rivals] = np.arange(len(rivals))
+        by_rank, borders = ranks.take(holders).argsort(kind="stable"), offsets_of(overlaps[rivals])
         step = _COMPARED_AT_ONCE // len(ours) + 1
         for first in range(0, len(rivals), step):
-            some, rows = rivals[first : first + step], np.full(len(self._sources), -1)
-            rows[some] = np.arange(len(some))
-            matches = np.full((len(some) + 1, len(distinct)), -1)
-            matches[rows[holders], held] = entries
-            matches = matches[:-1].take(kinds, axis=1)
-            reaches = _within_reach(kinds, matches >= 0, self._rule)
+            some = rivals[first : first + step]
+            own = by_rank[borders[first] : borders[first + len(some)]]
+            rows = (np.arange(len(some)) * len(distinct)).repeat(overlaps[some])
+            matches = np.full((len(some), len(distinct)), -1)
+            matches.ravel()[rows + held.take(own)] = entries.take(own)
+            reaches = _within_reach(kinds, (matches >= 0).take(kinds, axis=1), self._rule)
             is_useful = (reaches & is_open).any(axis=1)
-            some, matches = some[is_useful], matches[is_useful]
-            places = np.where(matches >= 0, self._places[:, matches], -1)
+            if not is_useful.any():
+                continue
+            some = some[is_useful]
+            places = self._places.take(matches[is_useful].take(kinds, axis=1), axis=1)
             repeats = self._repeats[some] + len(ours) - len(distinct)
             unions = _within_union(*places, repeats, self._rule)
             yield from zip(some.tolist(), reaches[is_useful], unions)
@@ -386,7 +472,7 @@ class _Index:
 
 def _search(rule: PassageRule, batches: Batches) -> Batches:
     def passages() -> Iterator[tuple]:
-        rows = (row for chunk in chunks(batches, "words") for row in chunk.to_pylist())
+        rows = (row for chunk in chunks(batches, "words") for row in _with_shingles(chunk, rule))
         for (_, is_seeker), alike in groupby(rows, itemgetter("shard", "is_seeker")):
             if not is_seeker:
                 index = _Index(alike, rule)

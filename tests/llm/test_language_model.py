@@ -1,6 +1,7 @@
 """The attention model against slow, plain arithmetic, and the word counts against a Counter."""
 
 import math
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from types import SimpleNamespace
@@ -17,7 +18,7 @@ from townledger.errors import InputError
 from townledger.llm import language_model, unigram
 from townledger.llm.attention import Architecture, AttentionModel, cut_windows
 from townledger.llm.language_model import Training
-from townledger.llm.subwords import tokenizer_path
+from townledger.llm.subwords import encoder_for, tokenizer_path
 from townledger.llm.unigram import unigram_scores
 
 SHAPE = Architecture(width=4, context=6, stride=3)
@@ -85,6 +86,67 @@ def test_the_gradient_equals_finite_differences(model):
         assert slopes[place] == pytest.approx((after - before) / 1e-6, abs=1e-4)
 
 
+@pytest.mark.parametrize(
+    "counts, width",
+    [(np.ones(2), 4), (np.ones(200), 3), (2.0 ** np.arange(20), 4), (1 / np.arange(1, 300), 16)],
+    ids=["one node", "ties", "chain", "long tail"],
+)
+def test_the_gradient_is_right_for_short_and_long_paths(counts, width):
+    dice, shape = np.random.default_rng(0), replace(SHAPE, width=width)
+    start = AttentionModel.untrained(counts, shape, seed=0)
+    model = replace(start, weights=dice.normal(0, 0.4, start.weights.shape))
+    ids = dice.integers(0, len(counts), (40, shape.context + 1))
+    real = dice.integers(1, shape.stride + 1, len(ids))
+    rows, slopes = model.gradient(ids, real)
+    assert len(set(rows)) == len(rows)
+    for nudge in dice.normal(0, 1e-6, (5, *model.weights.shape)):
+        above, below = (
+            replace(model, weights=model.weights + each).log_probabilities(ids, real).sum()
+            for each in (nudge, -nudge)
+        )
+        assert (slopes * nudge[rows]).sum() == pytest.approx((above - below) / 2, rel=1e-5)
+
+
+def test_each_training_step_sees_the_weights_that_the_one_before_left(model):
+    ids, real, _ = windows(list(np.random.default_rng(0).integers(0, MARK, 200)))
+    steps = zip(range(0, len(ids), 2), model.gradients(ids, real, 2), strict=True)
+    for first, (rows, slopes) in steps:
+        alone = model.gradient(ids[first : first + 2], real[first : first + 2])
+        assert np.array_equal(rows, alone[0]) and np.array_equal(slopes, alone[1])
+        model.weights[rows] += 0.01 * slopes
+
+
+def test_a_gradient_holds_no_vectors_for_all_steps_near_the_root():
+    def peak_bytes(depth: int) -> int:
+        model = AttentionModel.untrained(np.ones(2**depth), Architecture(), seed=0)
+        ids = np.random.default_rng(0).integers(0, 2**depth, (128, 33))
+        tracemalloc.start()
+        try:
+            model.gradient(ids, np.full(len(ids), 16))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    vectors_of_one_level = 128 * 16 * 16 * 4
+    assert peak_bytes(6) - peak_bytes(1) < vectors_of_one_level
+
+
+def test_a_word_that_several_chunks_share_is_encoded_once(monkeypatch):
+    path = tokenizer_path()
+    encode = Mock(wraps=encoder_for(path).encode)
+    monkeypatch.setattr(encoder_for(path), "encode", encode)
+    texts = [f"Shared w\u00f6rd{n}, " * n for n in range(10)]
+    batches = [pa.record_batch({"doc_id": [n], "text": [each]}) for n, each in enumerate(texts)]
+    encoded = pa.Table.from_batches(language_model._encode(path, batches)).to_pylist()
+    asked = Counter(word for call in encode.call_args_list for word in call.args[0].to_pylist())
+    assert asked[" shared"] == 2
+    tokenizer = Tokenizer.from_file(path)
+    assert [(row["doc_id"], np.frombuffer(row["ids"], np.uint16).tolist()) for row in encoded] == [
+        (n, tokenizer.encode("".join(f" {word}" for word in words_of(each))).ids)
+        for n, each in enumerate(texts)
+    ]
+
+
 @pytest.mark.parametrize("width", [1, 3, 16])
 def test_adding_to_rows_equals_plain_indexing(width):
     matrix, rows = np.random.default_rng(0).random((9, width), np.float32), np.array([0, 4, 8])

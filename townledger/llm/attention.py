@@ -7,8 +7,10 @@ counts (Morin and Bengio, 2005): exactly normalised, at about ten dot products f
 """
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,10 @@ _ATTENDED_AT_ONCE = 256
 _DESCENDED_AT_ONCE = 1024
 # From so many occurrences on, an id's path is cheaper as one matrix product than step by step.
 _FREQUENT = 64
+# Most paths pass so many levels from the root. Their nodes are the last that Huffman's rule makes.
+_TOP_LEVELS = 6
+# The routes of so many training steps are looked up while the tree is in the processor's cache.
+_ROUTED_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -91,8 +97,47 @@ class CodeTree(NamedTuple):
         return cls(offsets_of(depths), depths, *(steps[name].copy() for name in steps.dtype.names))
 
 
+class _Turns(NamedTuple):
+    """Steps in the tree. Signs and log odds are halved, as the tanh form of the sigmoid needs."""
+
+    nodes: np.ndarray
+    signs: np.ndarray
+    log_odds: np.ndarray
+
+    @classmethod
+    def at(cls, tree: CodeTree, steps: np.ndarray) -> "_Turns":
+        nodes = tree.nodes.take(steps).astype(np.intp)
+        return cls(nodes, tree.signs.take(steps) * 0.5, tree.log_odds.take(steps) * 0.5)
+
+    def errors(self, vectors: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """Each step's slope by the dot product of its node's vector and its state, as a row."""
+        errors = np.einsum("ij,ij->i", vectors, states)
+        errors *= self.signs
+        errors += self.log_odds
+        np.subtract(1, np.tanh(errors, out=errors), out=errors)
+        errors *= self.signs
+        return _spread(errors, vectors)
+
+
+class _Routes(NamedTuple):
+    """The ``rows`` of the weights that some windows use, and their targets' paths.
+
+    ``top`` has a step for each top level and target, with the sign 0 where a path has none. ``low``
+    has the other steps, of the targets in ``owners``. The places are those among the ``rows``.
+    """
+
+    rows: np.ndarray
+    top: _Turns
+    low: _Turns
+    owners: np.ndarray
+    input_places: np.ndarray
+    low_places: np.ndarray
+
+
 class _Attended(NamedTuple):
     inputs: np.ndarray
+    columns: np.ndarray
+    latest: np.ndarray
     probes: np.ndarray
     attention: np.ndarray
     mixtures: np.ndarray
@@ -134,41 +179,33 @@ class AttentionModel:
         return -losses.reshape(len(ids), -1) * self._is_real(real)
 
     def gradient(self, ids: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of ``weights`` that the windows' log probability depends on, and its slopes."""
-        width, stride = self.shape.width, self.shape.stride
-        seen = self._attend(ids)
-        depths, steps, nodes, states, logits = self._descend(*self._by_target(seen.states, ids))
-        counted = np.repeat(self._is_real(real).ravel(), depths)
-        errors = (counted * self.tree.signs[steps] * (1 - np.tanh(logits / 2)) / 2)[:, None]
-        nodes *= errors
-        states *= errors
-        targets = owners_of(offsets_of(depths))
-        d_states = _sums(targets, nodes, len(depths)).reshape(seen.states.shape)
-        query, key, value = self._projections
-        d_mixtures = _times(d_states, value.T)
-        d_attention = d_mixtures @ seen.inputs.swapaxes(1, 2)
-        d_logits = seen.attention * (d_attention - _row_sums(d_mixtures * seen.mixtures))
-        d_probes = d_logits @ seen.inputs * width**-0.5
-        d_inputs = d_logits.swapaxes(1, 2) @ seen.probes
-        d_inputs += seen.attention.swapaxes(1, 2) @ d_mixtures
-        d_inputs[:, -stride:] += d_states + _times(d_probes, key @ query.T)
-        d_product = _outer_sum(seen.inputs[:, -stride:], d_probes)
-        slopes = [
-            d_inputs.reshape(-1, width),
-            states,
-            d_inputs.sum(0),
-            d_product @ key,
-            d_product.T @ query,
-            _outer_sum(seen.mixtures, d_states),
-        ]
-        dense = np.arange(2 * self.mark + 1, len(self.weights))
-        touched = np.concatenate([ids[:, :-1].ravel(), self._node_rows(steps), dense])
-        rows, places = _distinct(touched, len(self.weights))
-        return rows, _sums(places, np.concatenate(slopes), len(rows))
+        """Distinct rows of ``weights``, and the slopes of the windows' log probability by them.
+
+        Its slopes by all other rows are zero.
+        """
+        return next(self.gradients(ids, real, len(ids)))
+
+    def gradients(
+        self, ids: np.ndarray, real: np.ndarray, step_windows: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ``gradient`` of so many windows at a time, each at the weights as they then are."""
+        steps = [slice(first, first + step_windows) for first in range(0, len(ids), step_windows)]
+        for first in range(0, len(steps), _ROUTED_AT_ONCE):
+            some = steps[first : first + _ROUTED_AT_ONCE]
+            for step, routes in zip(some, [self._route(ids[step], real[step]) for step in some]):
+                yield routes.rows, self._slopes(ids[step], routes)
+
+    @property
+    def _nodes(self) -> np.ndarray:
+        return self.weights[self.mark + 1 : 2 * self.mark + 1]
 
     @property
-    def _projections(self) -> list[np.ndarray]:
-        return np.split(self.weights[-3 * self.shape.width :], 3)
+    def _first_top_node(self) -> int:
+        return max(self.mark + 1 - 2**_TOP_LEVELS, 0)
+
+    @property
+    def _projections(self) -> np.ndarray:
+        return self.weights[-3 * self.shape.width :].reshape(3, self.shape.width, -1)
 
     def _node_rows(self, steps: np.ndarray) -> np.ndarray:
         return self.tree.nodes.take(steps) + (self.mark + 1)
@@ -182,15 +219,82 @@ class AttentionModel:
         query, key, value = self._projections
         inputs = self.weights.take(ids[:, :-1], axis=0)
         inputs += self.weights[2 * self.mark + 1 :][:context]
-        states = inputs[:, -stride:].copy()
-        probes = _times(states, query @ key.T * self.shape.width**-0.5)
-        attention = probes @ inputs.swapaxes(1, 2)
+        columns, latest = inputs.swapaxes(1, 2).copy(), inputs[:, -stride:].copy()
+        probes = _times(latest, query @ key.T * self.shape.width**-0.5)
+        attention = probes @ columns
         np.exp(attention.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=attention), out=attention)
         attention *= _causal_mask(context, stride)
-        attention /= _row_sums(attention)
+        attention /= _spread(_row_sums(attention), attention)
         mixtures = attention @ inputs
-        states += _times(mixtures, value)
-        return _Attended(inputs, probes, attention, mixtures, states)
+        states = _times(mixtures, value)
+        states += latest
+        return _Attended(inputs, columns, latest, probes, attention, mixtures, states)
+
+    def _route(self, ids: np.ndarray, real: np.ndarray) -> _Routes:
+        """All that a gradient needs and that does not depend on the weights."""
+        tree, first_node = self.tree, self.mark + 1
+        inputs, targets = ids[:, :-1].ravel(), ids[:, -self.shape.stride :].astype(np.intp).ravel()
+        starts, is_real = tree.starts.take(targets), self._is_real(real).ravel()
+        below = tree.depths.take(targets) + np.arange(-_TOP_LEVELS, 0)[:, None]
+        top = _Turns.at(tree, starts + np.maximum(below, 0))
+        np.multiply(top.signs, (below >= 0) & is_real, out=top.signs)
+        lengths = np.maximum(below[0], 0) * is_real
+        owners = np.arange(len(targets)).repeat(lengths)
+        shifts = starts + lengths - lengths.cumsum()
+        low = _Turns.at(tree, shifts.take(owners) + np.arange(len(owners)))
+        always = np.arange(first_node + self._first_top_node, len(self.weights))
+        touched = np.concatenate([inputs, first_node + low.nodes, always])
+        rows, places = _distinct(touched, len(self.weights))
+        places = places[: -len(always)]
+        return _Routes(rows, top, low, owners, places[: len(inputs)], places[len(inputs) :])
+
+    def _slopes(self, ids: np.ndarray, routes: _Routes) -> np.ndarray:
+        """Training magnifies rounding, so another order of any sum here gives other scores."""
+        width, stride = self.shape.width, self.shape.stride
+        seen = self._attend(ids)
+        states = seen.states.reshape(-1, width)
+        slopes, d_states = self._low_slopes(states, routes)
+        self._add_top_slopes(states, routes.top, slopes, d_states)
+        d_states = d_states.reshape(seen.states.shape)
+        query, key, value = self._projections
+        d_value = _outer_sum(seen.mixtures, d_states)
+        d_mixtures = _times(d_states, value.T.copy())
+        d_logits = d_mixtures @ seen.columns
+        d_logits -= _spread(_row_sums(d_mixtures * seen.mixtures), d_logits)
+        d_logits *= seen.attention
+        d_inputs = seen.attention.swapaxes(1, 2) @ d_mixtures
+        d_inputs += d_logits.swapaxes(1, 2) @ seen.probes
+        d_probes = d_logits @ seen.inputs
+        d_probes *= width**-0.5
+        d_product = _outer_sum(seen.latest, d_probes)
+        d_states += _times(d_probes, key @ query.T)
+        d_inputs[:, -stride:] += d_states
+        _add_rows(slopes, routes.input_places, d_inputs)
+        dense = [d_inputs.sum(0), d_product @ key, d_product.T @ query, d_value]
+        np.concatenate(dense, out=slopes[-sum(map(len, dense)) :])
+        return slopes
+
+    def _low_slopes(self, states: np.ndarray, routes: _Routes) -> tuple[np.ndarray, np.ndarray]:
+        """What the steps below the top levels give to the slopes of the rows and of the states."""
+        nodes, met = self._nodes.take(routes.low.nodes, axis=0), states.take(routes.owners, axis=0)
+        errors = routes.low.errors(nodes, met)
+        slopes = np.zeros((len(routes.rows), self.shape.width), states.dtype)
+        _add_rows(slopes, routes.low_places, np.multiply(met, errors, out=met))
+        d_states = np.zeros(states.shape, states.dtype)
+        _add_rows(d_states, routes.owners, np.multiply(nodes, errors, out=nodes))
+        return slopes, d_states
+
+    def _add_top_slopes(
+        self, states: np.ndarray, top: _Turns, slopes: np.ndarray, d_states: np.ndarray
+    ) -> None:
+        """Add what the top levels give. A level has a step for each state, so none is copied."""
+        vectors, first = self._nodes, self._first_top_node
+        d_nodes = slopes[self.mark + 1 + first - len(self.weights) :]
+        for level in map(_Turns, *top):
+            nodes = vectors.take(level.nodes, axis=0)
+            errors = level.errors(nodes, states)
+            d_states += np.multiply(nodes, errors, out=nodes)
+            _add_rows(d_nodes, level.nodes - first, np.multiply(errors, states, out=errors))
 
     def _by_target(self, states: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows' states one after another, and the id that each of them predicts."""
@@ -201,27 +305,30 @@ class AttentionModel:
         tree, counts = self.tree, np.bincount(targets)
         order, borders = np.argsort(targets, kind="stable"), offsets_of(counts)
         losses = np.empty(len(targets), states.dtype)
-        for target in np.flatnonzero(counts >= _FREQUENT).tolist():
+        frequent = np.flatnonzero(counts >= _FREQUENT)
+        steps = spans(tree.starts[frequent], tree.depths[frequent])
+        sides = self.weights.take(self._node_rows(steps), axis=0) * tree.signs[steps, None]
+        log_odds, paths = tree.log_odds[steps, None], offsets_of(tree.depths[frequent]).tolist()
+        for target, (start, stop) in zip(frequent.tolist(), pairwise(paths)):
             own = order[borders[target] : borders[target + 1]]
-            path = np.arange(tree.starts[target], tree.starts[target + 1])
-            sides = self.weights.take(self._node_rows(path), axis=0) * tree.signs[path, None]
-            logits = sides @ states.take(own, axis=0).T + tree.log_odds[path, None]
+            logits = sides[start:stop] @ states.take(own, axis=0).T
+            logits += log_odds[start:stop]
             losses[own] = _logistic_losses(logits).sum(0)
         rare = np.flatnonzero((counts < _FREQUENT).take(targets))
         for first in range(0, len(rare), _DESCENDED_AT_ONCE):
             own = rare[first : first + _DESCENDED_AT_ONCE]
-            depths, *_, logits = self._descend(states.take(own, axis=0), targets[own])
+            depths, logits = self._descend(states.take(own, axis=0), targets[own])
             losses[own] = np.add.reduceat(_logistic_losses(logits), offsets_of(depths)[:-1])
         return losses
 
-    def _descend(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The targets' depths, and for each step its place, node, state and logit."""
+    def _descend(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The targets' depths, and the logit of each step."""
         depths = self.tree.depths.take(targets)
         steps = spans(self.tree.starts.take(targets), depths)
         nodes = self.weights.take(self._node_rows(steps), axis=0)
         states = np.repeat(states, depths, axis=0)
         leaning = np.einsum("ij,ij->i", nodes, states) * self.tree.signs.take(steps)
-        return depths, steps, nodes, states, leaning + self.tree.log_odds.take(steps)
+        return depths, leaning + self.tree.log_odds.take(steps)
 
 
 @cache
@@ -231,8 +338,23 @@ def _causal_mask(context: int, stride: int) -> np.ndarray:
     return ((distances >= 0) / np.maximum(distances, 1) ** 2).astype(np.float32)
 
 
+@cache
+def _choices(count: int) -> list[np.ndarray]:
+    """The unit matrix in blocks of columns. It has two at least, or BLAS would take a vector."""
+    unit = np.eye(max(count, 2), dtype=np.float32)
+    return [part.copy() for part in np.array_split(unit, -(-count // _SUMMED_AT_ONCE), axis=1)]
+
+
 def _logistic_losses(logits: np.ndarray) -> np.ndarray:
-    return np.log1p(np.exp(-np.abs(logits))) - np.minimum(logits, 0)
+    losses, misses = np.abs(logits), np.zeros(logits.shape, logits.dtype)
+    np.log1p(np.exp(np.negative(losses, out=losses), out=losses), out=losses)
+    losses -= np.minimum(logits, misses, out=misses)
+    return losses
+
+
+def _spread(values: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """A value for each row, all along the row. On short rows that is faster than broadcasting."""
+    return values.repeat(like.shape[-1]).reshape(like.shape)
 
 
 def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
@@ -248,18 +370,18 @@ def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _distinct(numbers: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct numbers below a limit and the place of each among those, without a sort."""
-    is_there, places = np.zeros(limit, bool), np.empty(limit, np.intp)
-    is_there[numbers] = True
-    distinct = np.flatnonzero(is_there)
-    places[distinct] = np.arange(len(distinct))
+    """The distinct numbers below a limit, by last occurrence, and the place of each among those."""
+    places, own = np.empty(limit, np.intp), np.arange(len(numbers))
+    places[numbers] = own
+    distinct = numbers.compress(places[numbers] == own)
+    places[distinct] = own[: len(distinct)]
     return distinct, places[numbers]
 
 
-def _sums(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    """The sum of each group's rows. Taken as complex numbers, two columns are added at once."""
-    pairs = rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
-    totals = np.zeros((pairs.shape[1], count), pairs.dtype)
-    for total, column in zip(totals, pairs.T):
-        np.add.at(total, groups, column)
-    return totals.T.copy().view(rows.dtype)
+def _add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the total at its place. Taken as complex numbers, two columns go at once."""
+    if totals.shape[1] % 2 == 0:
+        pair = f"c{2 * rows.itemsize}"
+        totals, rows = totals.view(pair), rows.view(pair)
+    cells = np.arange(totals.size).reshape(totals.shape).take(places, axis=0)
+    np.add.at(totals.ravel(), cells.ravel(), rows.ravel())

@@ -10,6 +10,7 @@ import gc
 import math
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from townledger.llm.batches import (
     split_words,
     unpack_arrays,
 )
+from townledger.llm.buckets import map_buckets
 from townledger.llm.corpus import texts_of
 from townledger.llm.subwords import encoder_for, tokenizer_path
 from townledger.llm.tasks import Batches, map_batches
@@ -37,8 +39,9 @@ from townledger.workspace import release_shuffles, written
 # Added to every id's count, so that one never seen in training keeps some probability.
 _PSEUDO_COUNT = 0.1
 _WINDOWS_AT_ONCE = 1 << 14
+_CHUNKS_AN_ENCODING = 8
 _LESSONS = "draw long, real long, ids binary"
-_CHANGES = "row long, change array<float>"
+_CHANGES = pa.schema({"row": pa.int64(), "change": pa.list_(pa.float32())})
 
 
 @dataclass(frozen=True)
@@ -116,13 +119,22 @@ def model_scores(texts: EncodedTexts, model: AttentionModel) -> DataFrame:
 
 
 def _encode(tokenizer: str, batches: Batches) -> Batches:
-    for chunk in chunks(batches):
-        encoder, words = encoder_for(tokenizer), split_words(pc.ascii_lower(chunk["text"]))
-        ids, offsets = encoder.encode(pc.binary_replace_slice(words.distinct, 0, 0, " "))
-        lengths = np.diff(offsets)[words.codes]
-        ids = ids.astype(np.min_scalar_type(encoder.size))[spans(offsets[words.codes], lengths)]
-        packed = pack_arrays(ids, offsets_of(lengths)[words.offsets])
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": packed})
+    """Several chunks are encoded together, so that a word which they share is encoded once."""
+    split = (
+        (pa.concat_arrays([chunk["doc_id"]]), split_words(pc.ascii_lower(chunk["text"])))
+        for chunk in chunks(batches)
+    )
+    while some := list(islice(split, _CHUNKS_AN_ENCODING)):
+        encoder, distinct = encoder_for(tokenizer), [words.distinct for _, words in some]
+        shared = pa.concat_arrays(distinct).dictionary_encode()
+        ids, offsets = encoder.encode(pc.binary_replace_slice(shared.dictionary, 0, 0, " "))
+        ids, sizes = ids.astype(np.min_scalar_type(encoder.size)), np.diff(offsets)
+        for (doc_ids, words), first in zip(some, offsets_of([*map(len, distinct)])):
+            codes = shared.indices.to_numpy()[first:].take(words.codes)
+            lengths = sizes.take(codes)
+            own = ids.take(spans(offsets.take(codes), lengths))
+            packed = pack_arrays(own, offsets_of(lengths)[words.offsets])
+            yield pa.record_batch({"doc_id": doc_ids, "ids": packed})
 
 
 def _id_counts(texts: EncodedTexts) -> np.ndarray:
@@ -167,11 +179,13 @@ def _train_round(
 ) -> AttentionModel:
     shared, width = lessons.sparkSession.sparkContext.broadcast(model), model.shape.width
     means = F.array(*(F.avg(F.col("change")[place]) for place in range(width)))
+    dealt = lessons.withColumn("bucket", F.pmod(F.hash("draw"), F.lit(shards)))
+
+    def train(shard: pa.Table) -> Batches:
+        yield from _train_shard(shared.value, shard, plan).to_batches()
+
     changes = (
-        lessons.withColumn("shard", F.pmod(F.hash("draw"), F.lit(shards)))
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _train_shard(shared.value, shard, plan), _CHANGES)
+        map_buckets(dealt, shards, train, _CHANGES)
         .groupBy("row")
         .agg(means.alias("change"))
         .toArrow()
@@ -188,9 +202,7 @@ def _train_shard(start: AttentionModel, shard: pa.Table, plan: Training) -> pa.T
     ids, _ = unpack_arrays(shard["ids"].combine_chunks(), np.min_scalar_type(start.mark))
     ids, real = ids.reshape(len(shard), -1), shard["real"].to_numpy()
     model, squares = replace(start, weights=start.weights.copy()), np.ones_like(start.weights)
-    for first in range(0, len(ids), plan.step_windows):
-        step = slice(first, first + plan.step_windows)
-        rows, slopes = model.gradient(ids[step], real[step])
+    for rows, slopes in model.gradients(ids, real, plan.step_windows):
         totals = _add_to_rows(squares, rows, slopes * slopes)
         _add_to_rows(model.weights, rows, plan.learning_rate * slopes / np.sqrt(totals))
     changes = model.weights - start.weights

@@ -187,6 +187,30 @@ def test_no_task_of_a_merge_sorts_a_large_share_of_the_ledger(spark, tables, out
     assert spark.conf.get(limit) == before
 
 
+def test_new_reports_and_their_listing_add_no_scan_of_the_input_ledger(
+    spark, tables, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    octobers = [f"10.2024,T,01{n},5,2.00" for n in range(100)]
+    data_dir = tables(
+        incomes=[made_up.line(str(n), "2024-09", made_up.TAX, 1.0) for n in range(100)],
+        report_files=[made_up.export(1, "2024-11-01", "09.2024,T,011,5,2.00", *octobers)],
+    )
+    writes, replace_parts = {}, Draft.replace_parts
+
+    def watched(draft, table, rows, *arguments, **options):
+        writes[table] = rows
+        replace_parts(draft, table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Draft, "replace_parts", watched)
+    reports = JOBS["monthly_report_merge"](spark, data_dir)
+    steps = executed_steps(writes["incomes"]) + executed_steps(reports)
+    scanned = [step.relation().location() for name, step in steps if name == "Scan parquet"]
+    assert sum("incomes.parquet" in each.rootPaths().toString() for each in scanned) == 2
+    actions = Counter(row.merge_action for row in reports.collect())
+    assert actions == {"kept": 99, "replaced": 1, "added": 100}
+
+
 def test_a_large_batch_for_the_mart_is_not_broadcast(spark, tables, monkeypatch):
     data_dir = tables(
         incomes=[made_up.line(str(n), "2024-09", made_up.TAX, 1.0) for n in range(600)],

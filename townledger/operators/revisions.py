@@ -67,15 +67,30 @@ def delivered_reports(lines: DataFrame) -> DataFrame:
     )
 
 
-def replace_reports(ledger: DataFrame, lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """Put the ``lines`` of each report's winning file in place of the rows of one ledger."""
-    kept = without_keys(ledger, winners.select("cod_budget", "rep_period"))
+def resent_reports(original: DataFrame, winners: DataFrame) -> DataFrame:
+    """The keys of those ``winners`` whose report the ``original`` ledgers already have."""
+    known = original.select(*BUDGET_REPORT).distinct()
+    return known.join(winners.select(*BUDGET_REPORT).hint("merge"), list(BUDGET_REPORT))
+
+
+def replace_reports(
+    ledger: DataFrame, lines: DataFrame, winners: DataFrame, resent: DataFrame | None = None
+) -> DataFrame:
+    """Put the ``lines`` of each report's winning file in place of the rows of one ledger.
+
+    Given its ``resent_reports``, the ledger is searched for those alone instead of all winners.
+    """
+    outdated = winners if resent is None else resent
+    kept = without_keys(ledger, outdated.select("cod_budget", "rep_period"))
     fresh = with_keys(lines, winners.select("cod_budget", "rep_period", "file_id"))
     return kept.unionByName(fresh, allowMissingColumns=True).select(*ledger.columns)
 
 
 def merge_summary(merged: DataFrame, winners: DataFrame, original: DataFrame) -> DataFrame:
-    """Per report of the merged ledgers: its file, its size, its total and what the merge did."""
+    """Per report of the merged ledgers: its file, its size, its total and what the merge did.
+
+    Of the ``original`` ledgers, their ``resent_reports`` are enough.
+    """
     amount = F.when(F.col("fund_typ") == TOTAL_FUND, F.col("fakt_amt"))
     kept = (
         merged.where("file_id IS NULL")

@@ -78,12 +78,16 @@ def monthly_report_merge(
         lines = exports.parse_exports(unseen, inputs.dictionary()).where("reason IS NULL")
         return with_city(lines, inputs.table("city_codes"))
 
+    def find_resent(winners: DataFrame) -> DataFrame:
+        is_touched = within_periods(months_of(winners))
+        return revisions.resent_reports(_stacked(ledgers).where(is_touched), winners)
+
     is_ledger = F.col("budget_item").isin(*ledgers)
-    merging.merge_reports(store, ledgers, origin, files.where(is_ledger), parse)
+    resent = merging.merge_reports(
+        store, ledgers, origin, files.where(is_ledger), parse, find_resent
+    )
     merged = _stacked({item: store.read(item.lower()) for item in ledgers})
-    winners = store.read(merging.REPORT_LOG)
-    is_touched = within_periods(months_of(winners))
-    return revisions.merge_summary(merged, winners, _stacked(ledgers).where(is_touched))
+    return revisions.merge_summary(merged, store.read(merging.REPORT_LOG), resent)
 
 
 def month_close_publish(

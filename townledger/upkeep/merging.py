@@ -63,19 +63,24 @@ def merge_reports(
     origin: str,
     files: DataFrame,
     parse: Callable[[DataFrame], DataFrame],
-) -> None:
+    find_resent: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """Merge exports into stored ledgers, which start as those given by budget_item.
 
     ``parse`` turns files into their loadable lines, and gets only those that no run has seen.
+    ``find_resent`` tells which reports of the log the given ledgers have. Only those are taken out
+    of a new base, and they are returned, so that the ledgers are searched for them once in a run.
     """
     store.pin(LEDGER_JOB, "merge reports")
     files = not_yet_logged(files, store, SEEN_FILES, "file_id")
     has_new_base = store.note(SEEN_FILES) != origin
     if not has_new_base and files.isEmpty():
-        return
+        return find_resent(store.read(REPORT_LOG))
     draft, lines = Draft(store), written(parse(files))
     draft.append(SEEN_FILES, files.select("file_id").distinct())
     news = _log_news(draft, REPORT_LOG, delivered_reports(lines), BUDGET_REPORT, DELIVERY)
+    winners = draft.read(REPORT_LOG)
+    resent = written(find_resent(winners)) if has_new_base else find_resent(winners)
 
     def merge(item: str) -> None:
         table, is_own = item.lower(), F.col("budget_item") == item
@@ -83,12 +88,14 @@ def merge_reports(
         if has_new_base and table in store:
             received = stack([received, store.read(table).where("file_id IS NOT NULL")])
 
-        def change(ledger: DataFrame, winners: DataFrame) -> DataFrame:
-            return replace_reports(ledger, received, winners)
+        def change(ledger: DataFrame, reports: DataFrame) -> DataFrame:
+            # A stored ledger also holds the reports of earlier exports, so any may be outdated.
+            outdated = resent.where(is_own) if has_new_base else reports
+            return replace_reports(ledger, received, reports, outdated)
 
         if has_new_base:
             base = ledgers[item].withColumn("file_id", F.lit(None).cast("long"))
-            _rebuild(draft, table, base, draft.read(REPORT_LOG).where(is_own), change)
+            _rebuild(draft, table, base, winners.where(is_own), change)
         else:
             _update(draft, table, news.where(is_own), change)
 
@@ -96,6 +103,7 @@ def merge_reports(
         run_together(store.spark, [partial(merge, item) for item in ledgers])
     draft.commit(origin)
     store.compact(SEEN_FILES)
+    return resent
 
 
 class RevenueMart:

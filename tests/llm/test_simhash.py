@@ -1,13 +1,14 @@
 """SimHash groups, against fingerprints and links that are worked out bit by bit."""
 
 import random
+from itertools import combinations
 
 import pytest
 import xxhash
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, documents, odd_rows, prose, text, words_of
-from tests.test_scaling import executed_steps, most_broadcast_rows
+from tests.test_scaling import executed_steps, most_broadcast_rows, most_shuffled_rows
 from townledger.errors import InputError
 from townledger.llm import simhash
 from townledger.operators import identity, joins
@@ -38,6 +39,14 @@ def signed(number: int) -> int:
     return number - (number >> 63 << 64)
 
 
+def assert_all_links_are_found(spark, values: list[int], distance: int, blocks: int) -> None:
+    prints = dict(enumerate(values))
+    rows = [(doc_id, signed(value)) for doc_id, value in prints.items()]
+    table = small_table(spark, rows, "doc_id long, fingerprint long")
+    linked = simhash.link_fingerprints(table, distance, blocks)
+    assert_same_rows(linked.drop("fingerprint"), plain_components(prints, distance).items())
+
+
 @pytest.fixture
 def stored_steps(monkeypatch) -> list:
     """The executed steps of all the tables that the search stores on its way."""
@@ -77,6 +86,42 @@ def test_chains_and_crowded_keys_lose_no_link(spark, as_if_large, monkeypatch, d
     assert_same_rows(linked.drop("fingerprint"), plain_components(prints, distance).items())
 
 
+@pytest.mark.parametrize("distance, blocks", [(4, 7), (4, 8), (2, 4), (0, 1)])
+def test_a_pair_that_shares_just_one_key_is_linked_whichever_it_is(spark, distance, blocks):
+    dice, values = random.Random(0), []
+    for changed_blocks in combinations(range(blocks), distance):
+        value = dice.getrandbits(64)
+        values += [value, value ^ sum(1 << block for block in changed_blocks)]
+    assert_all_links_are_found(spark, values, distance, blocks)
+
+
+def test_a_fingerprint_is_shuffled_once_for_several_of_its_keys(spark, as_if_large, stored_steps):
+    dice = random.Random(0)
+    assert_all_links_are_found(spark, [dice.getrandbits(64) for _ in range(500)], 4, 7)
+    assert most_shuffled_rows(stored_steps) <= 9 * 500
+
+
+def test_a_hot_route_is_not_left_to_one_task(spark, as_if_large, configure, stored_steps):
+    configure({"spark.sql.shuffle.partitions": "30"})
+    dice, two_blocks = random.Random(0), sum(1 << bit for bit in range(64) if bit % 7 in (0, 2))
+    values = [dice.getrandbits(64) | two_blocks for _ in range(900)]
+    values += [value ^ 0b1111000 for value in values[:100]]
+    assert_all_links_are_found(spark, values, 4, 7)
+    assert most_shuffled_rows(stored_steps) == 8 * len(values)
+
+
+def test_null_and_empty_texts_link_and_repeated_ids_are_counted(spark):
+    words = text(prose(1, 50))
+    rows = [(1, None), (2, ""), (2, ""), (3, " "), (3, words), (4, words), (None, words)]
+    docs = small_table(spark, rows, "doc_id long, text string")
+    own = signed(plain_fingerprint(words))
+    assert_same_rows(
+        simhash.near_duplicates(docs),
+        [(1, 0, 1, 1), (2, 0, 1, 2), (3, 0, 1, 1), (3, own, 3, 1), (4, own, 3, 1)],
+    )
+    assert simhash.near_duplicates(docs.limit(0)).isEmpty()
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, odd_rows())
     kept = simhash.drop_near_duplicates(docs)

simhash_near_dedup: shuffle a fingerprint once for several of its keys

Symptom: Finding near duplicates shuffled 70 rows for each distinct fingerprint, nearly all of which matched nothing.
Evidence: On 0.51 GB, the 35 keys of each fingerprint were shuffled once to be counted (94 MB) and again to be joined with the counts (198 MB). Of 8.3 million keyed rows, 39,356 groups remained.
Fix: Keys with two blocks in common travel as one row, 9 for a fingerprint, and the receiving task expands, counts and groups them. Block pairs that would overload a task still go through the salted join. The keys and their verification are unchanged.
Effect: at 0.6 GB of input CPU 261 -> 294 s, shuffle 0.48 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.63 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 101 MB; at 6 GB of input CPU 1422 -> 1261 s, shuffle 4.88 -> 0.85 GB, spill 2.00 -> 0.00 GB, read 6.39 -> 6.34 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 705 -> 141 MB; with hot keys, at 0.6 GB of input CPU 249 -> 292 s, shuffle 0.40 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 503 -> 140 MB.

@@ -3,6 +3,9 @@
 Cut into ``blocks`` parts, two fingerprints that differ in at most ``d`` bits agree in at least
 ``blocks - d`` of them (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). Every
 choice of that many parts is a join key, so each close pair meets under some key.
+
+Keys that have two parts in common travel together. A fingerprint is shuffled by the bits of those
+two, its ``route``, and the task that receives it works out the keys.
 """
 
 from functools import partial
@@ -11,16 +14,17 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.errors import InputError, check_count
+from townledger.functions import constant
 from townledger.llm.batches import chunks
 from townledger.llm.corpus import texts_of
 from townledger.llm.tasks import Batches, map_batches
 from townledger.operators.identity import smallest_connected
 from townledger.operators.joins import salted_join, split_by_keys
-from townledger.workspace import release_shuffles, written
+from townledger.workspace import checkpoint, release_shuffles, written
 
 BITS = 64
 SEED = 42
@@ -29,7 +33,7 @@ SEED = 42
 TILE_SIZE = 1024
 _SHINGLES_AT_ONCE = 1 << 15
 
-# The share of the keyed rows that is counted to tell which keys to spread. It changes no result.
+# The share of the rows that is counted to find hot routes and keys. It changes no result.
 _CENSUS_SHARE = 0.02
 
 
@@ -84,9 +88,9 @@ def near_duplicates(
 
 def link_fingerprints(prints: DataFrame, max_distance: int, blocks: int) -> DataFrame:
     """Add the ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``."""
-    masks = block_masks(max_distance, blocks)
+    routes = _masks_by_route(max_distance, blocks)
     classes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    links = written(_links(classes, masks, max_distance))
+    links = written(_links(classes, routes, max_distance))
     release_shuffles(prints.sparkSession)
     roots = smallest_connected(links).selectExpr("high AS node", "low")
     release_shuffles(prints.sparkSession)
@@ -115,23 +119,31 @@ def _fingerprints(shingle_words: int, batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": chunk["doc_id"], "fingerprint": prints})
 
 
-def _links(classes: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+def _masks_by_route(max_distance: int, blocks: int) -> dict[int, list[int]]:
+    """Each of the ``block_masks`` under a mask of two of its parts, or of its only one.
+
+    The parts are dealt into fewer piles than a mask has parts, so every mask has two of one pile.
+    Only such pairs are needed: at distance 4, nine for the 35 masks of seven blocks.
+    """
+    masks, parts = block_masks(max_distance, blocks), block_masks(blocks - 1, blocks)
+    piles = blocks - max_distance - 1
+    pairs = [a | b for pile in range(piles) for a, b in combinations(parts[pile::piles], 2)]
+    routes: dict[int, list[int]] = {}
+    for mask in masks:
+        route_mask = next((pair for pair in pairs if mask & pair == pair), mask)
+        routes.setdefault(route_mask, []).append(mask)
+    return routes
+
+
+def _links(classes: DataFrame, routes: dict[int, list[int]], max_distance: int) -> DataFrame:
     """Distinct pairs of nodes, ``high`` and ``low``, that connect all close fingerprints."""
     verify = partial(_verified_links, max_distance)
-    return map_batches(_tile_pairs(classes, masks), verify, "high long, low long").distinct()
+    return map_batches(_tile_pairs(classes, routes), verify, "high long, low long").distinct()
 
 
-def _tile_pairs(classes: DataFrame, masks: list[int]) -> DataFrame:
+def _tile_pairs(classes: DataFrame, routes: dict[int, list[int]]) -> DataFrame:
     """The ``members`` that share a key, in lists of one tile or two. Lone ones are dropped."""
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    keyed = classes.withColumn("key", F.explode(F.array(*keys)))
-    shared = keyed.groupBy("key").count().where("count > 1")
-    tile = F.pmod(F.hash("fingerprint"), F.ceil(F.col("count") / TILE_SIZE))
-    tiles = written(
-        salted_join(keyed, shared, ["key"], ["node"], census=keyed.sample(_CENSUS_SHARE, seed=0))
-        .groupBy("key", "count", tile.alias("tile"))
-        .agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
-    )
+    tiles = written(_tiles(classes, routes))
     crowded = tiles.where(F.col("count") > TILE_SIZE)
     others = crowded.selectExpr("key", "tile AS other_tile", "members AS others")
     across = (
@@ -142,6 +154,50 @@ def _tile_pairs(classes: DataFrame, masks: list[int]) -> DataFrame:
     return tiles.select("members").union(across)
 
 
+def _tiles(classes: DataFrame, routes: dict[int, list[int]]) -> DataFrame:
+    """The ``members`` of each ``tile`` of the keys whose ``count`` of fingerprints is over one.
+
+    One task counts all the keys of a route. A route with more than a partition's share of the rows
+    would overload that task, so its keys are shuffled one by one and salted instead. Fewer routes
+    than partitions can be that hot, which bounds their broadcast.
+    """
+    partitions = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    route_masks = constant(list(routes), "array<long>")
+    masks = F.map_from_arrays(route_masks, constant(list(routes.values()), "array<array<long>>"))
+    routed, route = classes.withColumn("route_mask", F.explode(route_masks)), _key("route_mask")
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        each = rows.select("*", route.alias("route"))
+        each = each.withColumn("mask", F.explode(masks[F.col("route_mask")]))
+        return each.select("node", "fingerprint", "route", _key("mask").alias("key"))
+
+    def tiled(rows: DataFrame) -> DataFrame:
+        tile = F.pmod(F.hash("fingerprint"), F.ceil(F.col("count") / TILE_SIZE))
+        members = F.collect_list(F.struct("node", "fingerprint")).alias("members")
+        return rows.groupBy("key", "route", "count", tile.alias("tile")).agg(members).drop("route")
+
+    census = routed.sample(_CENSUS_SHARE, seed=0)
+    share = census.count() // partitions + 1
+    sizes = census.groupBy(route.alias("hot_route")).count()
+    hot = F.broadcast(checkpoint(sizes.where(F.col("count") > share)))
+    is_hot = route == F.col("hot_route")
+
+    # Rows multiply after this shuffle, so Spark must not merge partitions by their shuffled size.
+    local = keyed(routed.join(hot, is_hot, "left_anti").repartition(partitions, route))
+    local = local.withColumn("count", F.count("*").over(Window.partitionBy("key", "route")))
+
+    spread = keyed(routed.join(hot, is_hot, "left_semi"))
+    shared = spread.groupBy("key").count().where("count > 1")
+    key_census = keyed(census.join(hot, is_hot, "left_semi"))
+    spread = salted_join(spread, shared, ["key"], ["node"], census=key_census)
+    return tiled(local.where("count > 1")).union(tiled(spread))
+
+
+def _key(mask: str) -> Column:
+    """A hash of a column of masks and of the fingerprint's bits under it."""
+    return F.xxhash64(mask, F.col("fingerprint").bitwiseAND(F.col(mask)))
+
+
 def _verified_links(max_distance: int, batches: Batches) -> Batches:
     """Link each member of a list to the smallest that it reaches there: n - 1 links at most."""
     for batch in batches:

@@ -39,6 +39,26 @@ def test_duplicates_are_repeats_or_conflicts(spark, tables):
     )
 
 
+def test_amounts_that_merely_add_up_like_repeats_are_conflicts(spark, tables):
+    amounts = [[0.0, None], [-1.0, -2.0, None], [1.0, 2.0, 3.0], [2.0**56, 0.0], [-2.0, -2.0]]
+    rows = [line("A", MARCH, code, a) for code, some in enumerate(amounts) for a in some]
+    found = quality.duplicate_ledger_lines(spark, tables(expenses=rows))
+    conflicts = [(0, "conflict", 0.0), (1, "conflict", -2.0), (2, "conflict", 3.0)]
+    assert_same_rows(
+        found.select("code", "kind", "excess_amt"),
+        [*conflicts, (3, "conflict", 0.0), (4, "repeat", -2.0)],
+    )
+
+
+def test_null_and_empty_keys_make_duplicate_lines_of_their_own(spark, tables):
+    keys = [(budget, fund) for budget in (None, "", "01") for fund in (None, "", "T", "t")]
+    rows = [line("A", MARCH, TAX, 1.0, cod_budget=budget, fund_typ=fund) for budget, fund in keys]
+    assert_same_rows(
+        quality.duplicate_ledger_lines(spark, tables(incomes=rows * 2, expenses=rows)),
+        [("INC", budget, month(MARCH), fund, TAX, 2, "repeat", 1.0) for budget, fund in keys],
+    )
+
+
 def test_funds_must_add_up_to_the_cent(spark, tables):
     funds = {1: (0.1, 0.2, 0.3), 2: (1.0, None, 1.01), 3: (1.0, 2.0, None), 4: (None, None, 5.0)}
     rows = [line("A", MARCH, n, a, fund_typ=f) for n in funds for f, a in zip("CST", funds[n])]

@@ -94,6 +94,11 @@ def test_each_ledger_is_read_once_and_stays_in_the_jvm(spark, odd_dir, job, shuf
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SortAggregate", " ".join(names))
 
 
+def test_the_search_for_duplicates_shuffles_five_keys_and_four_numbers(spark, odd_dir):
+    steps = dict(executed_steps(JOBS["duplicate_ledger_lines"](spark, odd_dir)))
+    assert steps["Exchange"].output().size() == 5 + 4
+
+
 def test_the_bridge_of_one_city_filters_on_fund_city_and_months_at_the_scan(spark, odd_dir):
     steps = executed_steps(JOBS["city_bridge_labels"](spark, odd_dir))
     scans = [step.metadata().toString() for name, step in steps if name == "Scan parquet"]

@@ -47,20 +47,28 @@ def wiped_out_totals(ledger: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 
 def duplicate_lines(ledger: DataFrame) -> DataFrame:
-    """The lines with several rows: whether their amounts agree, and what the extra rows add."""
+    """The lines with several rows: whether their amounts agree, and what the extra rows add.
+
+    Nearly every row is a line of its own and gets shuffled, so a line carries no minimum: amounts
+    agree exactly if they add up to their count times the largest. Grouping by the fund first keeps
+    the texts that seldom change together at the end of a shuffled row, which compresses better.
+    """
     line = ("categ", "cod_budget", "rep_period", "fund_typ", "code")
-    all_or_none_known = F.count("cents").isin(0, F.count("*"))
-    agree = all_or_none_known & F.min("cents").eqNullSafe(F.max("cents"))
+    all_equal = (F.col("nulls") == 0) & (F.col("total") == F.try_multiply("row_count", "largest"))
+    kind = F.when(F.isnull("largest") | all_equal, "repeat").otherwise("conflict")
+    excess = units(F.col("total") - F.col("largest"))
     return (
         ledger.where("code IS NOT NULL")
         .withColumn("cents", cents("fakt_amt"))
-        .groupBy(*line)
+        .groupBy("fund_typ", "categ", "cod_budget", "rep_period", "code")
         .agg(
             F.count("*").alias("row_count"),
-            F.when(agree, "repeat").otherwise("conflict").alias("kind"),
-            units(F.sum("cents") - F.max("cents")).alias("excess_amt"),
+            F.count_if(F.isnull("cents")).alias("nulls"),
+            F.max("cents").alias("largest"),
+            F.sum("cents").alias("total"),
         )
         .where("row_count > 1")
+        .select(*line, "row_count", kind.alias("kind"), excess.alias("excess_amt"))
     )
 
 

@@ -97,8 +97,10 @@ def test_a_pair_that_shares_just_one_key_is_linked_whichever_it_is(spark, distan
 
 def test_a_fingerprint_is_shuffled_once_for_several_of_its_keys(spark, as_if_large, stored_steps):
     dice = random.Random(0)
-    assert_all_links_are_found(spark, [dice.getrandbits(64) for _ in range(500)], 4, 7)
-    assert most_shuffled_rows(stored_steps) <= 9 * 500
+    values = [dice.getrandbits(64) for _ in range(500)]
+    values += [value ^ 1 for value in values[:10]]
+    assert_all_links_are_found(spark, values, 4, 7)
+    assert most_shuffled_rows(stored_steps) == 9 * len(values)
 
 
 def test_a_hot_route_is_not_left_to_one_task(spark, as_if_large, configure, stored_steps):
